@@ -1,0 +1,92 @@
+"""A stored table that a stream keeps current."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from itertools import takewhile
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from gamereach.sources.versions import Version, VersionedFolder
+
+_ROWS = "rows"
+
+
+@dataclass(frozen=True)
+class RunningTable:
+    """A snapshot and the changes that later batches made to it, merged when read.
+
+    A batch writes only its own changes, so its cost does not depend on the size of the table.
+    They are published under the batch's number, and a batch that is run again counts once.
+
+    Attributes:
+        merge: Reduces any union of snapshot and change rows to the rows they amount to, in the
+            same columns. Without it, rows are only appended.
+        max_changes: When this many batches lie on top of the snapshot, a new one is written.
+    """
+
+    spark: SparkSession
+    path: str
+    merge: Callable[[DataFrame], DataFrame] | None = None
+    max_changes: int = 32
+
+    @property
+    def _snapshots(self) -> VersionedFolder:
+        return VersionedFolder(self.spark, f"{self.path}/snapshots")
+
+    @property
+    def _changes(self) -> VersionedFolder:
+        return VersionedFolder(self.spark, f"{self.path}/changes")
+
+    def _versions(self, n_batches: float) -> list[Version]:
+        """What the table consisted of after so many batches."""
+        snapshot = next((v for v in self._snapshots.history() if v.number <= n_batches), None)
+        covered = snapshot.number if snapshot else 0
+        later = takewhile(lambda version: version.number > covered, self._changes.history())
+        return [v for v in (snapshot, *later) if v and v.number <= n_batches]
+
+    def _union(self, versions: Sequence[Version]) -> DataFrame:
+        return self.spark.read.parquet(*[f"{version.path}/{_ROWS}" for version in versions])
+
+    def start_with(self, rows: DataFrame) -> None:
+        """Give the table its content before the first batch, unless it has some already."""
+        if self._snapshots.latest() is None:
+            with self._snapshots.publish(0) as snapshot:
+                snapshot.write(_ROWS, rows)
+
+    def add(self, batch_id: int, changes: DataFrame) -> DataFrame:
+        """Store a batch's changes, and return them as stored."""
+        latest = self._changes.latest()
+        if latest and latest.number > batch_id + 1:
+            raise RuntimeError(f"{self.path} is ahead of its stream, whose progress must be lost.")
+        earlier = self._versions(batch_id) if self.merge else []
+        if len(earlier) > self.max_changes:
+            with self._snapshots.publish(batch_id) as snapshot:
+                snapshot.write(_ROWS, self.merge(self._union(earlier)))
+        with self._changes.publish(batch_id + 1) as version:
+            return version.write(_ROWS, changes)
+
+    def unmerged_before(self, batch_id: int) -> DataFrame | None:
+        """The snapshot and change rows that a batch found, for callers that filter them first."""
+        versions = self._versions(batch_id)
+        return self._union(versions) if versions else None
+
+    def read(self) -> DataFrame:
+        """The table as of the last finished batch."""
+        versions = self._versions(math.inf)
+        if not versions:
+            raise FileNotFoundError(f"Nothing has been written to {self.path}.")
+        return self.merge(self._union(versions)) if self.merge else self._union(versions)
+
+
+def summed_by(*keys: str) -> Callable[[DataFrame], DataFrame]:
+    """The merge of a table of counts, whose changes are differences."""
+
+    def merge(rows: DataFrame) -> DataFrame:
+        counts = rows.drop(*keys).columns
+        return rows.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in counts])
+
+    return merge
