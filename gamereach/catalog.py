@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 
@@ -40,11 +40,6 @@ class Layout:
     indicator_lists: Mapping[str, str] = field(default_factory=dict)
     counted_lists: Mapping[str, str] = field(default_factory=dict)
 
-    @property
-    def schema(self) -> str:
-        """The table's schema in DDL form."""
-        return ", ".join(f"`{name}` {data_type}" for name, data_type in self.columns.items())
-
     @property
     def model_columns(self) -> list[str]:
         """All columns but the key and the descriptive ones."""
@@ -67,6 +62,22 @@ class Layout:
     def lists(self) -> list[str]:
         return [*self.indicator_lists, *self.counted_lists]
 
+    def with_inputs(self, names: Iterable[str]) -> Layout:
+        """The layout of only the key, the target and some of the inputs."""
+        kept = {self.key, self.target, *names}
+
+        def among(roles: Mapping[str, str]) -> dict[str, str]:
+            return {name: value for name, value in roles.items() if name in kept}
+
+        return replace(
+            self,
+            columns=among(self.columns),
+            descriptive=(),
+            dates=[name for name in self.dates if name in kept],
+            indicator_lists=among(self.indicator_lists),
+            counted_lists=among(self.counted_lists),
+        )
+
     def require(self, table: DataFrame, names: Iterable[str] | None = None) -> None:
         """Fail unless the table has the named columns, by default all, with their types."""
         found = dict(table.dtypes)

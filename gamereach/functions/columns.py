@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import zlib
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from typing import Any
 
 from pyspark.sql import Column
@@ -16,11 +16,20 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def all_quoted(names: Iterable[str]) -> list[str]:
+    return [quoted(name) for name in names]
+
+
 def sql_double(value: float | None) -> str:
     """SQL text for exactly this double."""
     return "double(NULL)" if value is None else f"double('{float(value)!r}')"
 
 
+def sql_number(name: str) -> str:
+    """SQL text for a numeric column as a double, with NaN as null."""
+    return f"nanvl(double({quoted(name)}), NULL)"
+
+
 def constant(value: Any, data_type: str) -> Column:
     """An array, map or struct literal that is a single node of the plan whatever its size."""
     return F.from_json(F.lit(json.dumps(value)), data_type, {"mode": "FAILFAST"})

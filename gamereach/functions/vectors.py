@@ -24,18 +24,15 @@ def to_vector(entries: Column, width: int) -> Column:
 
     No cast leads from a struct to a vector, but the JSON reader builds one from the fields of
     its storage form, which keeps the conversion in the JVM and the row sparse.
+
+    Values are rounded to single precision. A scaler's last bits depend on the order in which its
+    sums were merged, and they would otherwise decide on which side of a threshold a tie falls.
     """
     stored = F.struct(
         F.expr("0 AS type"),
         F.expr(f"{width} AS size"),
         entries["slot"].alias("indices"),
-        entries["value"].alias("values"),
+        entries["value"].cast("array<float>").alias("values"),
     )
     schema = StructType([StructField("vector", VectorUDT())])
     return F.from_json(F.to_json(F.struct(stored.alias("vector"))), schema)["vector"]
-
-
-def to_entries(vector: Column | str) -> Column:
-    """The entries of a vector made by :func:`to_vector`."""
-    stored = F.unwrap_udt(vector)
-    return F.arrays_zip(stored["indices"], stored["values"]).cast(ENTRIES_TYPE)

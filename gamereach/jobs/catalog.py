@@ -14,7 +14,7 @@ from gamereach.operators.profile import column_roles
 from gamereach.operators.temporal import latest_rows
 from gamereach.operators.validation import find_problems
 from gamereach.runtime import checkpoint, concurrently
-from gamereach.sources.catalog_csv import accepted, parse_catalog, rejected
+from gamereach.sources.catalog_csv import accepted, parse_catalog, rejected, require_headers
 from gamereach.sources.records import read_records
 from gamereach.sources.versions import Version, VersionedFolder
 
@@ -38,7 +38,18 @@ def ingest_records(records: DataFrame, output: str, layout: Layout = GAMES) -> D
 
 def ingest_files(spark: SparkSession, path: str, output: str, layout: Layout = GAMES) -> DataFrame:
     """:func:`ingest_records` for CSV files with a header and the layout's columns in order."""
-    return ingest_records(read_records(spark, path), output, layout)
+    records = read_records(spark, path)
+    require_headers(records, layout)
+    return ingest_records(records, output, layout)
+
+
+def open_catalog(spark: SparkSession, path: str) -> DataFrame:
+    """A catalog from a Parquet table, or from the output folder of a job that writes one."""
+    version = VersionedFolder(spark, path).latest()
+    if version is None:
+        return spark.read.parquet(path)
+    stored = version.read("catalog")
+    return listed(stored) if "delisted" in stored.columns else stored
 
 
 def quarantine_unlabelled(version: Version, catalog: DataFrame, recipe: Recipe) -> DataFrame:
@@ -74,15 +85,18 @@ def prune(catalog: DataFrame, output: str, layout: Layout = GAMES) -> DataFrame:
     return roles
 
 
-def refresh(catalog: DataFrame, crawls: DataFrame, output: str, layout: Layout = GAMES) -> DataFrame:
+def refresh(
+    catalog: DataFrame, crawls: DataFrame, output: str, layout: Layout = GAMES
+) -> DataFrame:
     """Merge crawls into the stored copy of a catalog, and return the games now listed.
 
     The given catalog only starts the copy; later runs build on what is stored, so they need
-    only the crawls since. Merging a crawl again changes nothing. Writes ``tracked_catalog``.
+    only the crawls since. Merging a crawl again changes nothing. Writes ``catalog``, in which
+    delisted games stay as hidden rows; :func:`open_catalog` leaves them out.
     """
     store = VersionedFolder(catalog.sparkSession, output)
     earlier = store.latest()
-    known = earlier.read("tracked_catalog") if earlier else tracked(catalog)
+    known = earlier.read("catalog") if earlier else tracked(catalog)
     with store.publish() as version:
-        merged = version.write("tracked_catalog", merge_crawls(known, crawls, layout))
+        merged = version.write("catalog", merge_crawls(known, crawls, layout))
     return listed(merged).drop("crawled_at")

@@ -21,14 +21,14 @@ from gamereach.sources.versions import Version, VersionedFolder
 
 
 class FeatureTable(NamedTuple):
-    """The key, ``class_code`` and ``entries`` of the labelled games, and the state that made them."""
+    """Key, ``class_code`` and ``entries`` of the labelled games, and the state that made them."""
 
     preparation: Preparation
     rows: DataFrame
 
     @classmethod
     def build(cls, catalog: DataFrame, recipe: Recipe = Recipe()) -> FeatureTable:
-        """Fit and apply the preparation. If the split comes first, rows also have ``split_name``."""
+        """Fit and apply the preparation. With ``split_first``, rows also have ``split_name``."""
         layout = recipe.layout
         layout.require(catalog, [layout.key, *layout.model_columns])
         games = recipe.labelled(catalog)
@@ -36,7 +36,7 @@ class FeatureTable(NamedTuple):
             preparation = Preparation.fit(games, recipe)
             return cls(preparation, preparation.transform_labelled(games))
         preparation, split = prepare_and_split(games, recipe)
-        divided = games.withColumn("split_name", split_name(split.fold_no))
+        divided = games.withColumn("split_name", split_name(split.is_train))
         return cls(preparation, preparation.transform_labelled(divided, ["split_name"]))
 
     def long_form(self) -> DataFrame:
@@ -53,7 +53,7 @@ def feature_csv_path(version: Version) -> str:
 
 
 def export_features(catalog: DataFrame, output: str, recipe: Recipe = Recipe()) -> FeatureTable:
-    """Write the feature table as CSV to ``features``, with ``model`` and ``quarantine`` beside it."""
+    """Write the CSV table ``features``, its fitted state as ``model``, and ``quarantine``."""
     spark = catalog.sparkSession
     table = FeatureTable.build(catalog, recipe)
     table = table._replace(rows=checkpoint(table.rows))

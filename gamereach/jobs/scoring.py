@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gamereach.catalog import Layout
-from gamereach.functions.columns import quoted
+from gamereach.functions.columns import all_quoted, quoted
 from gamereach.model.popularity import PopularityModel
 from gamereach.operators.profile import nan_to_null
 from gamereach.runtime import checkpoint, concurrently
@@ -93,15 +93,19 @@ def score_feature_files(
     carried: Sequence[str] = (),
 ) -> DataFrame:
     """:func:`score_feature_records` for a CSV file, a folder of them or a pattern."""
-    records = read_records(spark, path, quoting=quoting)
     return score_feature_records(
-        records, model_folder, output, already_scaled=already_scaled, quoting=quoting, carried=carried
+        read_records(spark, path, quoting=quoting),
+        model_folder,
+        output,
+        already_scaled=already_scaled,
+        quoting=quoting,
+        carried=carried,
     )
 
 
 def _with_fingerprint(catalog: DataFrame, layout: Layout) -> DataFrame:
     """The key and inputs of each game, with a digest that changes exactly when the inputs do."""
-    inputs = nan_to_null(catalog.selectExpr(*map(quoted, [layout.key, *layout.inputs])))
+    inputs = nan_to_null(catalog.selectExpr(*all_quoted([layout.key, *layout.inputs])))
     # Adding 0 turns -0.0 into 0.0, which is the same number but other text.
     values = ", ".join(
         f"{quoted(name)} + 0 AS {quoted(name)}" if name in layout.measures else quoted(name)
@@ -132,15 +136,16 @@ def update_predictions(catalog: DataFrame, model_folder: str, output: str) -> Da
         same_model = read_json(spark, f"{earlier.path}/scored_by.json") == identity
         is_stale = F.expr("change_kind != 'unchanged'") if same_model else F.lit(True)
         stored = earlier.read("predictions").drop("change_kind", "old_score")
+        stored = stored.withColumnRenamed("fingerprint", "old_fingerprint")
         compared = checkpoint(
-            games.join(stored.withColumnRenamed("fingerprint", "old_fingerprint"), layout.key, "left")
+            games.join(stored, layout.key, "left")
             .withColumns({"change_kind": F.expr(_CHANGE_KIND), "old_score": F.col("score")})
-            .withColumn("to_score", F.when(is_stale, F.struct(*map(quoted, layout.inputs))))
+            .withColumn("to_score", F.when(is_stale, F.struct(*all_quoted(layout.inputs))))
             .drop(*layout.inputs, "old_fingerprint")
         )
-        stale = compared.where("to_score IS NOT NULL").select(layout.key, *tracking, "to_score.*")
-        rescored = model.score_games(stale, tracking)
-        predictions = rescored.union(compared.where("to_score IS NULL").select(rescored.columns))
+        stale = compared.where("to_score IS NOT NULL").select("*", "to_score.*")
+        current = compared.where("to_score IS NULL").drop("to_score")
+        predictions = model.score_games(stale, tracking).unionByName(current)
     with store.publish() as version:
         write_json(spark, f"{version.path}/scored_by.json", identity)
         return version.write("predictions", predictions)

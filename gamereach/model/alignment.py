@@ -7,7 +7,7 @@ once, on its header. Values are then read from those places.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,18 +21,19 @@ from gamereach.model.features import FeatureSpace
 NOWHERE = 2**31 - 1
 
 
-def locate(names: Column, wanted: Sequence[str], always: Iterable[int]) -> Column:
-    """``(slot, place)`` for the first occurrence of each wanted name, in slot order.
+def locate_features(names: Column, space: FeatureSpace) -> Column:
+    """``(slot, place)`` for the first occurrence of each feature's name, in slot order.
 
-    Args:
-        always: Slots that are listed even if their name is absent.
+    Features other than indicators are listed even if their name is absent.
     """
-    given = F.transform(
-        F.coalesce(names, F.array()),
-        lambda name, place: F.struct(index_of(name, wanted).alias("slot"), place.alias("place")),
-    )
+
+    def at_place(name: Column, place: Column) -> Column:
+        return F.struct(index_of(name, space.names).alias("slot"), place.alias("place"))
+
+    given = F.transform(names, at_place)
     absent = constant(
-        [{"slot": slot, "place": NOWHERE} for slot in always], "array<struct<slot: int, place: int>>"
+        [{"slot": slot, "place": NOWHERE} for slot in space.dense_slots],
+        "array<struct<slot: int, place: int>>",
     )
     # Unwanted names have a null slot and sort first, where they equal the null before the array.
     return bind(
@@ -47,12 +48,8 @@ def was_found(at: Column) -> Column:
     return at["place"] != NOWHERE
 
 
-def locate_features(names: Column, space: FeatureSpace) -> Column:
-    return locate(names, space.names, space.dense_slots)
-
-
 def read_entries(located: Column, texts: Column, space: FeatureSpace) -> Column:
-    """Unscaled entries. A value is null where it is absent or junk; indicators of 0 are left out."""
+    """Unscaled entries, with null for absent values and junk. Indicators of 0 are left out."""
     dense = set(space.dense_slots)
     is_dense = constant([slot in dense for slot in range(space.width)], "array<boolean>")
 
@@ -68,7 +65,7 @@ def read_entries(located: Column, texts: Column, space: FeatureSpace) -> Column:
 
 def payload_lists(payload: Column) -> tuple[Column, Column]:
     """A request's names and texts, last first, because the last entry of a name counts."""
-    return F.reverse(payload["feature"]), F.reverse(payload["raw_value"])
+    return F.reverse(F.coalesce(payload["feature"], F.array())), F.reverse(payload["raw_value"])
 
 
 def payload_entries(payload: Column, space: FeatureSpace) -> Column:

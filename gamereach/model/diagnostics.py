@@ -8,27 +8,27 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gamereach.functions.columns import constant
+from gamereach.functions.columns import constant, quoted
 from gamereach.functions.tokens import tokens
-from gamereach.functions.vectors import to_entries
 from gamereach.model.popularity import PopularityModel
 from gamereach.model.training import LABEL, TrainingSet
-from gamereach.operators.forest import arranged
+from gamereach.operators.forest import partition_count
 from gamereach.operators.labels import decode_score
 from gamereach.operators.metrics import regression_metrics
 from gamereach.operators.split import Shuffle
+from gamereach.runtime import checkpoint
 
 
 def error_by_token(model: PopularityModel, rows: DataFrame, list_column: str) -> DataFrame:
     """The regression metrics among the games that hold each ``token`` of a raw list column."""
     scored = model.forest.transform(rows)
-    per_token = scored.select(LABEL, "score", F.explode(tokens(list_column)).alias("token"))
-    return regression_metrics(per_token, LABEL, by=["token"])
+    token = F.explode(tokens(quoted(list_column))).alias("token")
+    return regression_metrics(scored.select(LABEL, "score", token), LABEL, by=["token"])
 
 
 def probabilities_by_class(model: PopularityModel, rows: DataFrame) -> DataFrame:
     """One row per game and class, with a classifier's probability. Ties go to the lowest code."""
-    key = model.preparation.layout.key
+    key = quoted(model.preparation.layout.key)
     return (
         model.forest.transform(rows)
         .select(key, LABEL, vector_to_array("probability").alias("shares"))
@@ -67,17 +67,17 @@ def permutation_importance(model: PopularityModel, data: TrainingSet) -> DataFra
     Two seeded orders of the test games pair each game with a donor, one to one. That single join
     serves all columns: each takes its features from the donor in turn.
     """
-    key, seed = data.recipe.layout.key, data.recipe.seed
+    test, seed = data.test.withColumnRenamed(data.recipe.layout.key, "key"), data.recipe.seed
 
     def in_order(rows: DataFrame, order_seed: int) -> DataFrame:
-        return Shuffle.fit(data.test, key, order_seed).number(rows)
-
-    own = model.forest.transform(data.test).select(
-        key, LABEL, F.expr(f"pow({LABEL} - score, 2) AS base_error"), to_entries("features").alias("own")
-    )
-    donated = data.test.select(key, to_entries("features").alias("donated"))
-    pairs = in_order(own, seed + 1).join(in_order(donated, seed + 2).drop(key), "shuffle_no")
-    pairs = arranged(pairs, key, data.sizes.n_test)
+        return Shuffle.fit(test, "key", order_seed).number(rows)
+
+    base_error = F.expr(f"pow({LABEL} - score, 2) AS base_error")
+    own = model.forest.transform(test).select("key", LABEL, base_error, F.expr("entries AS own"))
+    donated = test.select("key", F.expr("entries AS donated"))
+    pairs = in_order(own, seed + 1).join(in_order(donated, seed + 2).drop("key"), "shuffle_no")
+    # Every pair is scored once per column, which is more work than its size lets Spark expect.
+    pairs = checkpoint(pairs.repartition(partition_count(data.sizes.n_rows), "key"))
     base_mse = pairs.agg(F.avg("base_error")).first()[0]
 
     spans = constant(

@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gamereach.catalog import Layout
-from gamereach.functions.columns import quoted
+from gamereach.functions.columns import all_quoted, quoted
 from gamereach.functions.dates import DATE_PARTS, date_parts, parse_date
 from gamereach.functions.tokens import token_count, tokens
 from gamereach.model.features import DATE_PART, FLAG, INDICATOR, NUMERIC, Feature
 from gamereach.operators.impute import fill_numbers, fill_values, fit_medians, fit_modes
-from gamereach.operators.profile import MAX_MISSING_SHARE, is_too_sparse, overview
+from gamereach.operators.profile import MAX_MISSING_SHARE, is_too_sparse
 from gamereach.operators.reshape import stack
-from gamereach.operators.vocabulary import indicator_name
+from gamereach.operators.vocabulary import held_tokens, indicator_name
 from gamereach.runtime import concurrently
 
 
@@ -42,19 +42,21 @@ class Encoder:
     ) -> Encoder:
         """Learn the fills. An unreadable date is filled, but is no gap under the sparsity rule."""
         dated = _with_dates(games, layout.dates, layout.date_forms)
-        gaps, medians, modes = concurrently(
+        counts = ["count(*)", *[f"count({quoted(name)})" for name in layout.dates]]
+        medians, modes, (n_rows, *n_dates) = concurrently(
             games.sparkSession,
-            lambda: overview(games.selectExpr(*map(quoted, layout.inputs))).collect(),
             lambda: fit_medians(games, layout.measures),
             lambda: fit_modes(dated, [*layout.flags, *layout.lists, *layout.dates]),
+            lambda: games.selectExpr(*counts).first(),
         )
-        fills = medians | modes
-        usable = [
-            row.column_name
-            for row in gaps
-            if not is_too_sparse(row.n_missing, row.n_rows, max_missing_share)
-        ]
-        return cls(layout, {name: fills[name] for name in usable if fills.get(name) is not None})
+        n_present = medians.n_present | modes.n_present | dict(zip(layout.dates, n_dates))
+        fills = {
+            name: fill
+            for name, fill in (medians.values | modes.values).items()
+            if fill is not None
+            and not is_too_sparse(n_rows - n_present[name], n_rows, max_missing_share)
+        }
+        return cls(layout, fills)
 
     @property
     def blocks(self) -> list[Feature]:
@@ -101,9 +103,7 @@ class Encoder:
         """One row per row and feature, except indicators that are 0. Needs no vocabulary."""
         encoded = self.transform(table)
         scalars = stack(encoded, self.names_of(NUMERIC, FLAG, DATE_PART), "feature", ids, "double")
-        indicators = (
-            stack(encoded, list(self.prefixes), "column_name", ids, "array<string>")
-            .select(*ids, "column_name", F.expr("explode(value) AS token"))
-            .select(*ids, indicator_name(self.prefixes).alias("feature"), F.expr("1D AS value"))
+        indicators = held_tokens(encoded, list(self.prefixes), ids).select(
+            *all_quoted(ids), indicator_name(self.prefixes).alias("feature"), F.expr("1D AS value")
         )
         return scalars.unionByName(indicators).withColumnRenamed("value", "feature_value")

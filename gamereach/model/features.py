@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gamereach.functions.columns import constant
+from gamereach.functions.columns import all_quoted, constant, quoted
 from gamereach.functions.vectors import entry, to_vector
 from gamereach.operators.scale import Scale
 
@@ -69,12 +69,12 @@ class FeatureSpace:
         return F.transform(entries, rescale)
 
     def with_vectors(self, rows: DataFrame) -> DataFrame:
-        """Replace ``entries`` with the vector column ``features`` that MLlib takes."""
-        return rows.withColumn("features", to_vector(F.col("entries"), self.width)).drop("entries")
+        """Add ``features``: the rows' ``entries`` as the vectors that MLlib takes."""
+        return rows.withColumn("features", to_vector(F.col("entries"), self.width))
 
     def long_form(self, rows: DataFrame, key: str) -> DataFrame:
         """One row per entry: the key, ``feature``, ``feature_value`` and the other columns."""
-        others = rows.drop(key, "entries").columns
+        key, others = quoted(key), all_quoted(rows.drop(key, "entries").columns)
         name = constant(self.names, "array<string>")[F.col("slot")]
         # An outer explode keeps Spark from adding a filter that would compute the entries again.
         return (

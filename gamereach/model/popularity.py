@@ -11,7 +11,7 @@ from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gamereach.functions.columns import constant
+from gamereach.functions.columns import all_quoted, constant
 from gamereach.model.alignment import align_columns, payload_entries
 from gamereach.model.features import FeatureSpace
 from gamereach.model.preparation import Preparation
@@ -69,7 +69,7 @@ class PopularityModel:
             labels = constant(list(classes), "array<string>")
             probabilities = F.map_from_arrays(labels, vector_to_array("probability"))
         return self.forest.transform(rows).select(
-            *rows.drop("features").columns,
+            *all_quoted(rows.drop("entries", "features").columns),
             "score",
             decode_score(F.col("score"), classes).alias("predicted_owners"),
             probabilities.alias("probabilities"),
@@ -86,7 +86,7 @@ class PopularityModel:
     def score_payloads(self, requests: DataFrame, keep: Sequence[str]) -> DataFrame:
         """Score the unscaled name-value lists in ``payload``. Gaps and junk count as 0."""
         entries = self.space.for_model(payload_entries(F.col("payload"), self.space))
-        return self.score_entries(requests.select(*keep, entries.alias("entries")))
+        return self.score_entries(requests.select(*all_quoted(keep), entries.alias("entries")))
 
     def score_columns(
         self, table: DataFrame, keep: Sequence[str], *, already_scaled: bool = False

@@ -10,14 +10,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gamereach.catalog import Layout
-from gamereach.functions.columns import constant, quoted
+from gamereach.functions.columns import all_quoted, constant, quoted
 from gamereach.functions.vectors import ENTRIES_TYPE, entry
 from gamereach.model.encoding import Encoder
 from gamereach.model.features import INDICATOR, NUMERIC, Feature, FeatureSpace
 from gamereach.model.recipe import Recipe
 from gamereach.model.selection import screen
 from gamereach.operators.labels import encode_label, fit_classes
-from gamereach.operators.scale import Scale
+from gamereach.operators.scale import Scale, apply_scales
 from gamereach.operators.vocabulary import token_slots
 from gamereach.runtime import checkpoint, collect_at_most, concurrently
 from gamereach.sources.files import read_json, require, write_json
@@ -73,18 +73,18 @@ class Preparation:
         self.layout.require(table, self.encoder.fills)
         aliases = {f"kept_{place}": name for place, name in enumerate([self.layout.key, *keep])}
         inputs = table.selectExpr(
-            *map(quoted, self.encoder.fills),
+            *all_quoted(self.encoder.fills),
             *[f"{quoted(name)} AS {alias}" for alias, name in aliases.items()],
         )
-        entries = self.space.for_model(self._unscaled_entries()).alias("entries")
-        return self.encoder.transform(inputs).select(*aliases, entries).withColumnsRenamed(aliases)
+        scaled = apply_scales(self.encoder.transform(inputs), self.space.scales)
+        return scaled.select(*aliases, self._entries()).toDF(*aliases.values(), "entries")
 
     def transform_labelled(self, games: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """Like :meth:`transform`, with each game's ``class_code``."""
         code = encode_label(F.col(quoted(self.layout.target)), self.classes)
         return self.transform(games.withColumn("class_code", code), ["class_code", *keep])
 
-    def _unscaled_entries(self) -> Column:
+    def _entries(self) -> Column:
         """The entries of an encoded row: runs of scalar features and of one list's indicators."""
         runs = [constant([], ENTRIES_TYPE)]
         for source, members in groupby(

@@ -51,7 +51,9 @@ class Recipe:
 
     def _is_labelled(self) -> Column:
         target = F.col(quoted(self.layout.target))
-        return target.isNotNull() & target.isin(*self.classes) if self.classes else target.isNotNull()
+        if self.classes:
+            return target.isNotNull() & target.isin(*self.classes)
+        return target.isNotNull()
 
     def labelled(self, catalog: DataFrame) -> DataFrame:
         """The games that training can learn from."""
@@ -59,7 +61,8 @@ class Recipe:
 
     def unlabelled(self, catalog: DataFrame) -> DataFrame:
         """All other games, each with the ``reason``."""
-        reason = F.when(F.isnull(quoted(self.layout.target)), MISSING_TARGET).otherwise(UNKNOWN_BUCKET)
+        is_missing = F.isnull(quoted(self.layout.target))
+        reason = F.when(is_missing, MISSING_TARGET).otherwise(UNKNOWN_BUCKET)
         return catalog.where(~self._is_labelled()).withColumn("reason", reason)
 
     def split(self, games: DataFrame) -> Split:

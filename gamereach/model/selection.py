@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gamereach.functions.columns import constant, index_of
+from gamereach.functions.columns import all_quoted, constant, index_of
 from gamereach.functions.tails import SIGNIFICANCE, is_significant
 from gamereach.model.encoding import Encoder
 from gamereach.model.features import DATE_PART, FLAG, INDICATOR, NUMERIC
@@ -17,6 +18,8 @@ from gamereach.operators.chi_square import chi_square, token_cells, value_cells
 from gamereach.operators.moments import moments, pool
 from gamereach.operators.ordering import rank_report, running_total
 from gamereach.operators.reshape import stack_numbers
+from gamereach.operators.split import Split
+from gamereach.runtime import checkpoint, concurrently
 
 FEATURE_ORDER = ["block_no", "feature"]
 
@@ -40,7 +43,14 @@ class Tallies:
         cells = value_cells(encoded, encoder.names_of(FLAG, DATE_PART), ids).unionByName(
             token_cells(encoded, encoder.prefixes, ids)
         )
-        return cls(label, by, moments(numbers, [*ids, "feature"]), cells, games.groupBy(*ids).count())
+        class_sizes = games.groupBy(all_quoted(ids)).count()
+        return cls(label, by, moments(numbers, [*ids, "feature"]), cells, class_sizes)
+
+    def stored(self) -> Tallies:
+        """The same tallies, computed once for several uses."""
+        tables = (self.class_moments, self.cells, self.class_sizes)
+        steps = [partial(checkpoint, table) for table in tables]
+        return Tallies(self.label, self.by, *concurrently(self.cells.sparkSession, *steps))
 
     def without_each_fold(self, n_folds: int) -> Tallies:
         """From tallies by ``fold_no``, those of all other folds for each ``left_out`` fold."""
@@ -49,7 +59,7 @@ class Tallies:
 
         def summed(counts: DataFrame, *keys: str) -> DataFrame:
             copies = counts.withColumn("left_out", others)
-            return copies.groupBy(*ids, *keys).agg(F.expr("sum(count) AS count"))
+            return copies.groupBy(*all_quoted(ids), *keys).agg(F.expr("sum(count) AS count"))
 
         return Tallies(
             self.label,
@@ -73,7 +83,7 @@ class Tallies:
 
 
 def screen(games: DataFrame, encoder: Encoder, level: float = SIGNIFICANCE) -> DataFrame:
-    """One row per candidate feature: its test, ``kept``, ``kind``, ``source_column``, ``block_no``."""
+    """Per candidate feature: its test, ``kept``, ``kind``, ``source_column`` and ``block_no``."""
     blocks, feature = encoder.blocks, F.col("feature")
     block_no = F.coalesce(
         index_of(feature, [block.name for block in blocks]),
@@ -120,16 +130,16 @@ def selection_report(screened: DataFrame) -> DataFrame:
     )
 
 
-def stability(training: DataFrame, encoder: Encoder, candidates: DataFrame, n_folds: int):
-    """How often each candidate is kept when each ``fold_no`` of the training games is left out.
-
-    The games are tallied once, by fold. An indicator that none of the tested games has is not
-    among the tallies, and counts with a p-value of 1.
+def stability(games: DataFrame, encoder: Encoder, split: Split) -> DataFrame:
+    """How often each candidate is kept when each fold of the training games is left out in turn.
 
-    Args:
-        candidates: The ``feature`` names to report on.
+    The games are tallied once, by fold. Test games only add to the list of candidates. An
+    indicator that none of the tested games has is not tested, and counts with a p-value of 1.
     """
-    tests = Tallies.of(training, encoder, ["fold_no"]).without_each_fold(n_folds).all_tests()
+    n_folds = split.sizes.n_folds
+    by_fold = Tallies.of(games.withColumn("fold_no", split.fold_no), encoder, ["fold_no"]).stored()
+    candidates = by_fold.cells.select("feature").union(by_fold.class_moments.select("feature"))
+    tests = by_fold.without_each_fold(n_folds).all_tests()
     outcomes = tests.groupBy("feature").agg(
         F.expr("count(*) AS n_tests"),
         F.expr("count_if(kept) AS n_kept"),
@@ -138,7 +148,7 @@ def stability(training: DataFrame, encoder: Encoder, candidates: DataFrame, n_fo
     )
     is_numeric = F.col("feature").isin(encoder.names_of(NUMERIC))
     if_absent = F.when(~is_numeric & F.expr(f"coalesce(n_tests, 0) < {n_folds}"), 1.0)
-    return candidates.join(outcomes, "feature", "left").select(
+    return candidates.distinct().join(outcomes, "feature", "left").select(
         "feature",
         F.expr("int(coalesce(n_kept, 0)) AS n_rounds_kept"),
         F.least("lowest", if_absent).alias("min_p_value"),

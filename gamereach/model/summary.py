@@ -33,6 +33,9 @@ def feature_summary(table: DataFrame, space: FeatureSpace) -> DataFrame:
             "kind",
             f"{table.count()}L AS n_rows",
             "coalesce(count, 0) AS n_missing",
-            *[f"if(abs({name}) <= {NEGLIGIBLE}, 0, {name}) AS {name}" for name in SUMMARY_STATISTICS],
+            *[
+                f"if(abs({name}) <= {NEGLIGIBLE}, 0, {name}) AS {name}"
+                for name in SUMMARY_STATISTICS
+            ],
         )
     )

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame
 
-from gamereach.functions.vectors import to_entries
+from gamereach.functions.columns import quoted
 from gamereach.model.popularity import PopularityModel
 from gamereach.model.preparation import Preparation
 from gamereach.model.recipe import Recipe
@@ -18,11 +18,12 @@ from gamereach.operators.forest import (
     arranged,
     fit_classifier,
     fit_regressor,
+    partition_count,
 )
 from gamereach.operators.labels import fit_classes
 from gamereach.operators.metrics import regression_metrics
 from gamereach.operators.split import Split, SplitSizes
-from gamereach.runtime import concurrently, small_table
+from gamereach.runtime import checkpoint, concurrently, small_table
 
 LABEL = "class_code"
 
@@ -36,7 +37,7 @@ class TrainingError(ValueError):
 
 
 def prepare_and_split(games: DataFrame, recipe: Recipe) -> tuple[Preparation, Split]:
-    """Fit the preparation and the split on labelled games, in the order that the recipe asks for."""
+    """Fit the preparation and the split on labelled games, in the recipe's order."""
     spark = games.sparkSession
     if not recipe.split_first:
         preparation, split = concurrently(
@@ -48,7 +49,16 @@ def prepare_and_split(games: DataFrame, recipe: Recipe) -> tuple[Preparation, Sp
         lambda: recipe.split(games),
         lambda: recipe.classes or fit_classes(games, recipe.layout.target),
     )
-    return Preparation.fit(games.where(split.fold_no.isNotNull()), recipe, classes), split
+    return Preparation.fit(games.where(split.is_train), recipe, classes), split
+
+
+def encode_for_fitting(
+    games: DataFrame, n_games: int, preparation: Preparation, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Labelled games with ``class_code``, ``entries`` and ``features``, arranged and stored."""
+    layout = preparation.layout
+    games = arranged(games, layout.key, layout.target, partition_count(n_games))
+    return checkpoint(preparation.space.with_vectors(preparation.transform_labelled(games, keep)))
 
 
 @dataclass(frozen=True)
@@ -56,7 +66,7 @@ class TrainingSet:
     """The labelled games of a catalog, encoded once for any number of fits.
 
     Attributes:
-        rows: The key, ``class_code``, ``fold_no`` (null for test games) and ``features``.
+        rows: The key, ``class_code``, ``fold_no`` (null for test games), ``entries``, ``features``.
     """
 
     recipe: Recipe
@@ -74,10 +84,8 @@ class TrainingSet:
         games = recipe.labelled(catalog)
         preparation, split = prepare_and_split(games, recipe)
         divided = games.withColumn("fold_no", split.fold_no)
-        rows = preparation.space.with_vectors(
-            preparation.transform_labelled(divided, ["fold_no", *keep])
-        )
-        return cls(recipe, preparation, split.sizes, arranged(rows, layout.key, split.sizes.n_rows))
+        rows = encode_for_fitting(divided, split.sizes.n_rows, preparation, ["fold_no", *keep])
+        return cls(recipe, preparation, split.sizes, rows)
 
     @property
     def train(self) -> DataFrame:
@@ -87,10 +95,13 @@ class TrainingSet:
     def test(self) -> DataFrame:
         return self.rows.where("fold_no IS NULL")
 
-    @property
-    def feature_table(self) -> DataFrame:
-        """The rows with ``entries`` in place of their vectors."""
-        return self.rows.withColumn("entries", to_entries("features")).drop("features")
+    @cached_property
+    def _folds(self) -> DataFrame:
+        """The training rows in the fewer partitions that suit fits running side by side."""
+        key = self.recipe.layout.key
+        n_partitions = partition_count(self.sizes.n_train, self.sizes.n_folds)
+        rows = self.train.select(quoted(key), "fold_no", LABEL, "features")
+        return checkpoint(arranged(rows, key, LABEL, n_partitions))
 
     def require_features(self) -> None:
         if not self.preparation.space.width:
@@ -117,10 +128,11 @@ class TrainingSet:
     def out_of_fold_scores(self, settings: ForestSettings | None = None) -> DataFrame:
         """The training rows, each with the ``score`` of a forest fitted on the other folds."""
         self.require_folds()
+        folds = self._folds
 
         def score_fold(fold_no: int) -> DataFrame:
-            forest = self._fit(self.rows.where(f"fold_no != {fold_no}"), settings)
-            return forest.transform(self.rows.where(f"fold_no = {fold_no}"))
+            forest = self._fit(folds.where(f"fold_no != {fold_no}"), settings)
+            return forest.transform(folds.where(f"fold_no = {fold_no}"))
 
         steps = [partial(score_fold, fold_no) for fold_no in range(self.sizes.n_folds)]
         return reduce(DataFrame.unionByName, concurrently(self.rows.sparkSession, *steps))

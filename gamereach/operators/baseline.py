@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gamereach.functions.columns import quoted
 from gamereach.operators.lookup import join_lookup
 from gamereach.runtime import checkpoint
 
@@ -17,9 +18,8 @@ def group_mean_scores(
     Adds ``overall_mean``, ``group_mean`` and ``n_support``, the number of training rows behind
     the latter. A row whose group is null or unknown to training gets the overall mean.
     """
-    groups = checkpoint(
-        train.groupBy(group).agg(F.count("*").alias("n_support"), F.sum(label).alias("label_sum"))
-    )
+    totals = [F.count("*").alias("n_support"), F.sum(quoted(label)).alias("label_sum")]
+    groups = checkpoint(train.groupBy(quoted(group)).agg(*totals))
     overall = groups.selectExpr("sum(label_sum) / sum(n_support)").first()[0]
     overall_mean = F.lit(overall).cast("double")
     return (

@@ -12,9 +12,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gamereach.functions.columns import all_quoted, quoted
 from gamereach.functions.tails import chi_square_tail
 from gamereach.operators.reshape import stack
-from gamereach.operators.vocabulary import TOKEN_KEY, indicator_name
+from gamereach.operators.vocabulary import TOKEN_KEY, held_tokens, indicator_name
 from gamereach.runtime import checkpoint
 
 # In a table of two rows and two columns all four cells miss their expectation by the same gap,
@@ -31,18 +32,14 @@ _WITH_CONTINUITY_CORRECTION = """
 def value_cells(table: DataFrame, columns: Sequence[str], ids: Sequence[str]) -> DataFrame:
     """The cells of columns that hold whole numbers or booleans. ``ids`` include the class."""
     values = stack(table, columns, "feature", ids, "int").where("value IS NOT NULL")
-    return values.groupBy(*ids, "feature", "value").count()
+    return values.groupBy(*all_quoted(ids), "feature", "value").count()
 
 
 def token_cells(table: DataFrame, prefixes: Mapping[str, str], ids: Sequence[str]) -> DataFrame:
     """The cells of columns that hold arrays of distinct tokens. ``ids`` include the class."""
-    return (
-        stack(table, list(prefixes), "column_name", ids, "array<string>")
-        .select(*ids, "column_name", F.expr("explode(value) AS token"))
-        .groupBy(*ids, *TOKEN_KEY)
-        .count()
-        .select(*ids, indicator_name(prefixes).alias("feature"), F.expr("1 AS value"), "count")
-    )
+    counts = held_tokens(table, list(prefixes), ids).groupBy(*all_quoted(ids), *TOKEN_KEY).count()
+    feature = indicator_name(prefixes).alias("feature")
+    return counts.select(*all_quoted(ids), feature, F.expr("1 AS value"), "count")
 
 
 def contingency(cells: DataFrame, label: str) -> DataFrame:
@@ -50,7 +47,7 @@ def contingency(cells: DataFrame, label: str) -> DataFrame:
     cells = checkpoint(cells)
     values = cells.groupBy("feature", "value").agg(F.expr("sum(count) AS in_value"))
     classes = (
-        cells.groupBy("feature", label)
+        cells.groupBy("feature", quoted(label))
         .agg(F.expr("sum(count) AS in_class"))
         .withColumn("total", F.sum("in_class").over(Window.partitionBy("feature")))
     )
@@ -60,7 +57,7 @@ def contingency(cells: DataFrame, label: str) -> DataFrame:
         .select(
             "feature",
             "value",
-            label,
+            quoted(label),
             F.expr("coalesce(count, 0) AS count"),
             F.expr("double(in_value) * in_class / total AS expected"),
         )
@@ -77,15 +74,14 @@ def chi_square(
         class_sizes: The ``count`` of rows in each class.
         by: Columns of both tables that separate independent sets of tests.
     """
-    test = Window.partitionBy(*by)
+    test = Window.partitionBy(all_quoted(by))
     margins = class_sizes.select(
-        *by,
-        label,
+        *all_quoted([*by, label]),
         F.expr("count AS in_class"),
         F.sum("count").over(test).alias("total"),
         F.count("*").over(test).alias("n_classes"),
     )
-    feature = [*by, "feature"]
+    feature = [*all_quoted(by), "feature"]
     in_value = F.sum("count").over(Window.partitionBy(*feature, "value"))
     # An empty cell adds its expected count, so those of one value are added in a single step.
     per_value = (

@@ -10,12 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from gamereach.catalog import Layout
-from gamereach.functions.columns import quoted
+from gamereach.functions.columns import all_quoted, quoted
 from gamereach.operators.temporal import latest_rows
 
 CRAWL_ORDER = ["crawled_at", "update_id"]
 TRACKING = ["update_id", "crawled_at", "delisted"]
 
+_UNCRAWLED = {
+    "update_id": "bigint(NULL)",
+    "crawled_at": "CAST(NULL AS timestamp_ntz)",
+    "delisted": "false",
+}
 _CRAWL_IS_NEWER = """
     crawl.update_id IS NOT NULL AND (
         known.update_id IS NULL
@@ -25,13 +30,9 @@ _CRAWL_IS_NEWER = """
 
 
 def tracked(catalog: DataFrame) -> DataFrame:
-    """A catalog that no crawl has touched yet. Any crawl counts as newer than its rows."""
-    return catalog.selectExpr(
-        "*",
-        "bigint(NULL) AS update_id",
-        "CAST(NULL AS timestamp_ntz) AS crawled_at",
-        "false AS delisted",
-    )
+    """The catalog with the tracking columns it lacks. Any crawl is newer than an uncrawled row."""
+    lacking = [name for name in TRACKING if name not in catalog.columns]
+    return catalog.selectExpr("*", *[f"{_UNCRAWLED[name]} AS {name}" for name in lacking])
 
 
 def listed(catalog: DataFrame) -> DataFrame:
@@ -41,7 +42,8 @@ def listed(catalog: DataFrame) -> DataFrame:
 
 def latest_crawls(crawls: DataFrame, key: str, columns: list[str]) -> DataFrame:
     """Each game's latest crawl: its key, the given columns and the tracking columns."""
-    return latest_rows(crawls.selectExpr(*map(quoted, [key, *columns, *TRACKING])), [key], CRAWL_ORDER)
+    needed = crawls.selectExpr(*all_quoted([key, *columns, *TRACKING]))
+    return latest_rows(needed, [key], CRAWL_ORDER)
 
 
 def merge_crawls(catalog: DataFrame, crawls: DataFrame, layout: Layout) -> DataFrame:

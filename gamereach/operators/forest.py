@@ -15,16 +15,15 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gamereach.runtime import checkpoint
+from gamereach.functions.columns import quoted
 
 Forest = RandomForestRegressionModel | RandomForestClassificationModel
 
-# Every task sends a histogram per open node, however few rows it has. Partitions should
-# therefore be large, but small tables still get a few, to use more than one core.
-ROWS_PER_PARTITION = 100_000
-MIN_PARTITIONS = 8
-# The memory that one task may use for those histograms in one pass.
+# The memory that one task may use for the histograms of open nodes in one pass.
 HISTOGRAM_MEGABYTES = 64
+# Sending and merging one task's histograms costs about as much as adding this many rows to them.
+HISTOGRAM_COST_IN_ROWS = 256
+MAX_ROWS_PER_PARTITION = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -54,14 +53,25 @@ class ForestSettings:
         }
 
 
-def arranged(rows: DataFrame, key: str, n_rows: int) -> DataFrame:
-    """The rows checkpointed in an arrangement that depends on their keys alone.
+def partition_count(n_rows: int, n_fits: int = 1) -> int:
+    """How many partitions to fit on, when so many fits share the cluster.
+
+    More partitions shorten each task but add histograms to merge, and the two balance near a
+    square root. Powers of two fill the usual numbers of cores without a ragged last wave.
+    """
+    balanced = max(1, math.isqrt(n_rows // (HISTOGRAM_COST_IN_ROWS * n_fits)))
+    return max(2 ** (balanced.bit_length() - 1), math.ceil(n_rows / MAX_ROWS_PER_PARTITION))
+
+
+def arranged(rows: DataFrame, key: str, label: str, n_partitions: int) -> DataFrame:
+    """The rows in an arrangement that depends on nothing but their keys and labels.
 
     MLlib draws its samples partition by partition, so only then does a seed fix the forest,
-    whatever the files or the cluster look like, and even if tasks are run again.
+    whatever the files or the cluster look like. Rows of one label are put together because they
+    tend to reach the same nodes, whose histograms then stay in the processor's cache.
     """
-    n_partitions = max(MIN_PARTITIONS, math.ceil(n_rows / ROWS_PER_PARTITION))
-    return checkpoint(rows.repartition(n_partitions, key).sortWithinPartitions(key))
+    key, label = quoted(key), quoted(label)
+    return rows.repartition(n_partitions, key).sortWithinPartitions(label, key)
 
 
 def fit_regressor(
@@ -87,7 +97,8 @@ def only_slots(rows: DataFrame, slots: Sequence[int]) -> DataFrame:
 
 def score_by_mean(train: DataFrame, test: DataFrame, label: str) -> DataFrame:
     """What a model without features can do: give every test row the mean training label."""
-    return test.withColumn("score", F.lit(train.agg(F.avg(label)).first()[0]).cast("double"))
+    (mean,) = train.agg(F.avg(quoted(label))).first()
+    return test.withColumn("score", F.lit(mean).cast("double"))
 
 
 def ranked_importances(forest: Forest, names: Sequence[str]) -> list[tuple[str, float]]:

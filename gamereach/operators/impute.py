@@ -3,23 +3,38 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gamereach.functions.columns import quoted, sql_double
+from gamereach.functions.columns import quoted, sql_double, sql_number
 from gamereach.operators.quantiles import MEDIAN, exact_quantiles
-from gamereach.operators.reshape import stack_numbers, stack_texts
+from gamereach.operators.reshape import rewrite, stack_numbers, stack_texts
 
 
-def fit_medians(table: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
-    """Each column's exact median; None for a column without values."""
+class Fills(NamedTuple):
+    """Per column: its fill value, None if it has no values, and how many values it has."""
+
+    values: dict[str, Any]
+    n_present: dict[str, int]
+
+
+def _collect_fills(found: DataFrame, columns: Sequence[str]) -> Fills:
+    fills = Fills(dict.fromkeys(columns), dict.fromkeys(columns, 0))
+    for name, n_present, value in found.collect():
+        fills.values[name], fills.n_present[name] = value, n_present
+    return fills
+
+
+def fit_medians(table: DataFrame, columns: Sequence[str]) -> Fills:
+    """Each column's exact median."""
     medians = exact_quantiles(stack_numbers(table, columns, "measure"), ["measure"], MEDIAN)
-    return dict.fromkeys(columns) | dict(medians.collect())
+    return _collect_fills(medians, columns)
 
 
-def fit_modes(table: DataFrame, columns: Sequence[str]) -> dict[str, str | None]:
-    """Each column's most frequent value as text, the smallest on a tie; None without values.
+def fit_modes(table: DataFrame, columns: Sequence[str]) -> Fills:
+    """Each column's most frequent value as text, the smallest on a tie.
 
     Spark's ``mode`` holds all distinct values in one task. Two plain aggregates do not.
     """
@@ -29,18 +44,16 @@ def fit_modes(table: DataFrame, columns: Sequence[str]) -> dict[str, str | None]
         .groupBy("column_name", "value")
         .count()
         .groupBy("column_name")
-        .agg(F.expr("min(struct(-count AS rarity, value)).value"))
+        .agg(F.sum("count"), F.expr("min(struct(-count AS rarity, value)).value"))
     )
-    return dict.fromkeys(columns) | dict(modes.collect())
+    return _collect_fills(modes, columns)
 
 
 def fill_numbers(table: DataFrame, fills: Mapping[str, float | None]) -> DataFrame:
     """Turn the named columns into doubles, with nulls and NaN replaced."""
-    return table.withColumns(
-        {
-            name: F.expr(f"coalesce(nanvl(double({quoted(name)}), NULL), {sql_double(fill)})")
-            for name, fill in fills.items()
-        }
+    return rewrite(
+        table,
+        {name: f"coalesce({sql_number(name)}, {sql_double(fill)})" for name, fill in fills.items()},
     )
 
 

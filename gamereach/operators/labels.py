@@ -22,7 +22,8 @@ def fit_classes(table: DataFrame, target: str) -> list[str]:
 
 def ranges_in_order(buckets: DataFrame) -> list[str]:
     """The ownership ranges of the bucket table, each at the place that ``bucket_no`` gives."""
-    rows = sorted(collect_at_most(buckets.select("bucket_no", "owners_range"), MAX_CLASSES, "ranges"))
+    numbered = buckets.select("bucket_no", "owners_range")
+    rows = sorted(collect_at_most(numbered, MAX_CLASSES, "ranges"))
     if [row.bucket_no for row in rows] != list(range(len(rows))):
         raise ValueError("Bucket numbers must count from 0 without gaps or repeats.")
     return [row.owners_range for row in rows]

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gamereach.runtime import checkpoint
+from gamereach.functions.columns import all_quoted, quoted
+from gamereach.runtime import checkpoint, shuffle_partitions
 
 BROADCAST_SETTING = "spark.gamereach.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
@@ -37,9 +38,9 @@ def join_lookup(
     if fits_in_memory(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
     rows, lookup = _with_salt_counts(rows, lookup, keys)
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), "n_salts")).drop("n_salts")
-    copies = lookup.withColumn("salt", F.expr("explode(sequence(0L, n_salts - 1))")).drop("n_salts")
-    return salted.join(copies, [*keys, "salt"], how).drop("salt")
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(quoted(spread_by)), "n_salts"))
+    copies = lookup.withColumn("salt", F.expr("explode(sequence(0L, n_salts - 1))"))
+    return salted.join(copies, [*keys, "salt"], how).drop("salt", "n_salts")
 
 
 def _with_salt_counts(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> list[DataFrame]:
@@ -47,8 +48,8 @@ def _with_salt_counts(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> li
     if rows.isStreaming:
         # Nobody knows yet which keys of a stream will be frequent, so all are spread alike.
         return [side.withColumn("n_salts", F.lit(STREAM_SALTS)) for side in (rows, lookup)]
-    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key_hash = F.xxhash64(*keys)
+    n_tasks = shuffle_partitions(rows.sparkSession)
+    key_hash = F.xxhash64(*all_quoted(keys))
     counts = checkpoint(rows.groupBy(key_hash.alias("frequent_key")).count())
     rows_per_task = max(1, (counts.agg(F.sum("count")).first()[0] or 0) / n_tasks)
     # Fewer than n_tasks keys can each have more than one task's share of the rows.

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gamereach.functions.columns import quoted
+from gamereach.functions.columns import all_quoted, quoted
 
 _R2 = "if(label_variance = 0, double(mse = 0), 1 - mse / label_variance)"
 
@@ -21,7 +21,7 @@ def regression_metrics(
     """
     label, score = quoted(label), quoted(score)
     return (
-        scored.groupBy(*by)
+        scored.groupBy(all_quoted(by))
         .agg(
             F.expr("count(*) AS n_eval"),
             F.expr(f"avg({label}) AS mean_label"),
@@ -34,13 +34,13 @@ def regression_metrics(
 
 
 def confusion(scored: DataFrame, actual: str, predicted: str, n_classes: int) -> DataFrame:
-    """``n_games`` for every pair of class codes, 0 included, and the actual class's ``n_actual``."""
+    """``n_games`` for every pair of class codes, 0 included, and the row total ``n_actual``."""
     pairs = scored.sparkSession.range(0, n_classes**2, 1, 1).selectExpr(
         f"id div {n_classes} AS {quoted(actual)}", f"id % {n_classes} AS {quoted(predicted)}"
     )
-    counts = scored.groupBy(actual, predicted).agg(F.expr("count(*) AS n_games"))
+    counts = scored.groupBy(quoted(actual), quoted(predicted)).agg(F.expr("count(*) AS n_games"))
     return (
         pairs.join(counts, [actual, predicted], "left")
         .fillna({"n_games": 0})
-        .withColumn("n_actual", F.sum("n_games").over(Window.partitionBy(actual)))
+        .withColumn("n_actual", F.sum("n_games").over(Window.partitionBy(quoted(actual))))
     )

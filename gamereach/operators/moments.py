@@ -12,10 +12,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gamereach.functions.columns import all_quoted
+
 
 def moments(values: DataFrame, groups: Sequence[str]) -> DataFrame:
     """The moments of the ``value`` column in each group."""
-    return values.groupBy(*groups).agg(
+    return values.groupBy(all_quoted(groups)).agg(
         F.expr("count(*) AS n_rows"),
         F.expr("count(value) AS n_values"),
         F.expr("if(min(value) = max(value), min(value), avg(value)) AS mean"),
@@ -27,12 +29,12 @@ def moments(values: DataFrame, groups: Sequence[str]) -> DataFrame:
 
 def counted_moments(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
     """The moments of groups given as distinct non-null ``value``s, each with its ``count``."""
-    centres = counts.groupBy(*groups).agg(
+    centres = counts.groupBy(all_quoted(groups)).agg(
         F.expr("if(min(value) = max(value), min(value), sum(count * value) / sum(count)) AS mean")
     )
     return (
         counts.join(centres, list(groups))
-        .groupBy(*groups, "mean")
+        .groupBy(*all_quoted(groups), "mean")
         .agg(
             F.expr("sum(count) AS n_rows"),
             F.expr("sum(count) AS n_values"),
@@ -49,13 +51,13 @@ def pool(parts: DataFrame, groups: Sequence[str]) -> DataFrame:
     Also gives ``n_parts``, the number of parts with values, and the sums of squares
     ``ss_between`` and ``ss_within`` those parts.
     """
-    group = Window.partitionBy(*groups)
+    group = Window.partitionBy(all_quoted(groups))
     low, high = F.min("low").over(group), F.max("high").over(group)
     mean = F.sum(F.expr("n_values * mean")).over(group) / F.sum("n_values").over(group)
     between, within = "sum(n_values * pow(mean - centre, 2))", "sum(n_values * variance)"
     return (
         parts.withColumn("centre", F.when(low < high, mean).otherwise(low))
-        .groupBy(*groups)
+        .groupBy(all_quoted(groups))
         .agg(
             F.expr("sum(n_rows) AS n_rows"),
             F.expr("sum(n_values) AS n_values"),

@@ -12,7 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gamereach.runtime import checkpoint
+from gamereach.functions.columns import all_quoted
+from gamereach.runtime import checkpoint, shuffle_partitions
 
 
 def sorted_slices(table: DataFrame, order: Sequence[Column | str]) -> DataFrame:
@@ -21,16 +22,22 @@ def sorted_slices(table: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     The bounds come from a sample, so the result is checkpointed: all its readers, and tasks
     that are run again, must see the same slices.
     """
-    return checkpoint(table.repartitionByRange(*order).withColumn("slice_no", F.spark_partition_id()))
+    ranges = table.repartitionByRange(*order)
+    return checkpoint(ranges.withColumn("slice_no", F.spark_partition_id()))
+
+
+def slice_per_task(sliced: DataFrame) -> DataFrame:
+    """Prepare slices for a window. Left to hashing, several would land in the same task."""
+    return sliced.repartitionById(shuffle_partitions(sliced.sparkSession), "slice_no")
 
 
 def slice_totals(sliced: DataFrame, groups: Sequence[str], weight: Column) -> DataFrame:
     """Per slice and group: the weight ``in_slice``, ``before_slice`` and ``in_group``."""
-    whole = Window.partitionBy(*groups).orderBy("slice_no")
+    whole = Window.partitionBy(all_quoted(groups)).orderBy("slice_no")
     earlier = whole.rowsBetween(Window.unboundedPreceding, -1)
     everything = whole.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        sliced.groupBy("slice_no", *groups)
+        sliced.groupBy("slice_no", *all_quoted(groups))
         .agg(F.sum(weight).alias("in_slice"))
         .withColumns(
             {
@@ -45,12 +52,17 @@ def running_total(
     table: DataFrame, name: str, weight: Column, order: Sequence[str], groups: Sequence[str] = ()
 ) -> DataFrame:
     """Add the summed weight of the group's earlier rows. Group keys must not be null."""
-    sliced = sorted_slices(table, [*groups, *order])
+    sliced = sorted_slices(table, all_quoted([*groups, *order]))
     keys = ["slice_no", *groups]
-    earlier = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    total = F.col("before_slice") + F.coalesce(F.sum(weight).over(earlier), F.lit(0))
-    joined = sliced.join(slice_totals(sliced, groups, weight), keys)
-    return joined.select(*table.columns, total.alias(name))
+    in_slice = Window.partitionBy(all_quoted(keys)).orderBy(all_quoted(order))
+    earlier = in_slice.rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        slice_per_task(sliced)
+        .withColumn("before_row", F.sum(weight).over(earlier))
+        .join(slice_totals(sliced, groups, weight), keys)
+        .withColumn(name, F.expr("before_slice + coalesce(before_row, 0)"))
+        .select(all_quoted([*table.columns, name]))
+    )
 
 
 def number_rows(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gamereach.catalog import NUMERIC_TYPES, Layout
-from gamereach.functions.columns import constant, quoted
+from gamereach.functions.columns import all_quoted, constant, quoted
 from gamereach.operators.moments import moments
 from gamereach.operators.ordering import rank_report
 from gamereach.operators.quantiles import MEDIAN, QUARTILES, exact_quantiles
@@ -88,7 +88,7 @@ def summarize(values: DataFrame, groups: Sequence[str]) -> DataFrame:
         moments(values, groups)
         .join(quartiles, list(groups), "left")
         .selectExpr(
-            *groups,
+            *all_quoted(groups),
             "n_values",
             "mean AS mean_value",
             "sqrt(try_divide(variance * n_values, n_values - 1)) AS sample_std",
@@ -107,13 +107,13 @@ def summarize_columns(table: DataFrame, measures: Sequence[str]) -> DataFrame:
 
 def profile_by_class(table: DataFrame, measures: Sequence[str], target: str) -> DataFrame:
     """Gaps, mean, variance and exact median of each numeric column within each class."""
-    values = stack_numbers(table.dropna(subset=[target]), measures, "measure", [target])
+    values = stack_numbers(table.dropna(subset=[quoted(target)]), measures, "measure", [target])
     groups = [target, "measure"]
     return (
         moments(values, groups)
         .join(exact_quantiles(values, groups, MEDIAN), groups, "left")
         .selectExpr(
-            *map(quoted, groups),
+            *all_quoted(groups),
             "n_rows AS n_games",
             "n_rows - n_values AS n_missing",
             "mean AS mean_value",

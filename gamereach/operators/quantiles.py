@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gamereach.functions.columns import sql_double
+from gamereach.functions.columns import all_quoted, sql_double
 from gamereach.operators.ordering import slice_totals, sorted_slices
 
 MEDIAN = {"median_value": 0.5}
@@ -22,13 +22,14 @@ QUARTILES = {"q1": 0.25, "median_value": 0.5, "q3": 0.75}
 def exact_quantiles(
     values: DataFrame, groups: Sequence[str], shares: Mapping[str, float]
 ) -> DataFrame:
-    """One row per group that has a non-null ``value``, with a column for each named share.
+    """One row per group that has a non-null ``value``, with ``n_ranked`` and each named quantile.
 
     Quantile p of n values lies at zero-based place p(n - 1), interpolated linearly. Group keys
     must not be null.
     """
-    counts = values.where("value IS NOT NULL").groupBy(*groups, "value").count()
-    sliced = sorted_slices(counts, [*groups, "value"])
+    group = all_quoted(groups)
+    counts = values.where("value IS NOT NULL").groupBy(*group, "value").count()
+    sliced = sorted_slices(counts, [*group, "value"])
     places = {name: f"({sql_double(share)} * (in_group - 1))" for name, share in shares.items()}
 
     holds_a_place = " OR ".join(
@@ -37,12 +38,13 @@ def exact_quantiles(
     )
     wanted = slice_totals(sliced, groups, F.col("count")).where(holds_a_place)
     keys = ["slice_no", *groups]
-    so_far = F.sum("count").over(Window.partitionBy(*keys).orderBy("value"))
+    so_far = F.sum("count").over(Window.partitionBy("slice_no", *group).orderBy("value"))
     placed = sliced.join(wanted, keys).withColumn("start", so_far + F.expr("before_slice - count"))
 
-    def interpolated(name: str, place: str):
+    def interpolated(name: str, place: str) -> Column:
         below = f"max(value) FILTER (WHERE start <= floor({place}))"
         above = f"max(value) FILTER (WHERE start <= ceil({place}))"
         return F.expr(f"{below} + ({above} - {below}) * max({place} - floor({place})) AS {name}")
 
-    return placed.groupBy(*groups).agg(*[interpolated(*item) for item in places.items()])
+    quantiles = [interpolated(name, place) for name, place in places.items()]
+    return placed.groupBy(group).agg(F.expr("max(in_group) AS n_ranked"), *quantiles)

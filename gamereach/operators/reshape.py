@@ -1,20 +1,30 @@
-"""Wide tables in long form, so that one aggregate serves any number of columns."""
+"""Treating many columns at once. In long form, one aggregate serves any number of them."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from gamereach.functions.columns import quoted
+from gamereach.functions.columns import all_quoted, quoted
 from gamereach.runtime import small_table
 
 
+def rewrite(table: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
+    """Replace columns, in their places, with SQL expressions."""
+    return table.selectExpr(
+        *[
+            f"{expressions[name]} AS {quoted(name)}" if name in expressions else quoted(name)
+            for name in dict.fromkeys([*table.columns, *expressions])
+        ]
+    )
+
+
 def stack(
     table: DataFrame, columns: Sequence[str], name: str, ids: Sequence[str], data_type: str
 ) -> DataFrame:
     """One row per row and column: the ids, the column's name under ``name``, and ``value``."""
-    kept, stacked = [quoted(column) for column in ids], [quoted(column) for column in columns]
+    kept, stacked = all_quoted(ids), all_quoted(columns)
     if not stacked:
         blanks = [f"string(NULL) AS {quoted(name)}", f"CAST(NULL AS {data_type}) AS value"]
         return table.selectExpr(*kept, *blanks).limit(0)
@@ -27,7 +37,7 @@ def stack_numbers(
 ) -> DataFrame:
     """Numeric columns in long form, as doubles, with NaN turned into null."""
     stacked = stack(table, columns, name, ids, "double")
-    return stacked.selectExpr(*map(quoted, [*ids, name]), "nanvl(value, NULL) AS value")
+    return stacked.selectExpr(*all_quoted([*ids, name]), "nanvl(value, NULL) AS value")
 
 
 def stack_texts(table: DataFrame, columns: Sequence[str], ids: Sequence[str] = ()) -> DataFrame:

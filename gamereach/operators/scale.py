@@ -7,11 +7,10 @@ from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from gamereach.functions.columns import quoted, sql_double
+from gamereach.functions.columns import sql_double, sql_number
 from gamereach.operators.moments import moments
-from gamereach.operators.reshape import stack_numbers
+from gamereach.operators.reshape import rewrite, stack_numbers
 
 
 class Scale(NamedTuple):
@@ -35,12 +34,8 @@ def fit_scales(table: DataFrame, columns: Sequence[str]) -> dict[str, Scale]:
 
 def apply_scales(table: DataFrame, scales: Mapping[str, Scale]) -> DataFrame:
     """Rescale the named columns. Nulls and NaN come out as null."""
-    return table.withColumns(
-        {
-            name: F.expr(
-                f"(nanvl(double({quoted(name)}), NULL) - {sql_double(scale.mean)})"
-                f" / {sql_double(scale.deviation)}"
-            )
-            for name, scale in scales.items()
-        }
-    )
+    rescaled = {
+        name: f"({sql_number(name)} - {sql_double(mean)}) / {sql_double(deviation)}"
+        for name, (mean, deviation) in scales.items()
+    }
+    return rewrite(table, rescaled)

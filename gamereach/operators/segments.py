@@ -11,7 +11,8 @@ from gamereach.functions.columns import constant
 from gamereach.runtime import checkpoint, small_table
 
 _NODE_SCHEMA = (
-    "node_no int, node_depth int, n_games bigint, mean_label double, split_token string, gain double"
+    "node_no int, node_depth int, n_games bigint, mean_label double, split_token string,"
+    " gain double"
 )
 
 # A split lowers the sum of squares by imbalance^2 / (n_with * n_without * n). The imbalance is a

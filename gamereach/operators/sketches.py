@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gamereach.functions.columns import constant, quoted
+from gamereach.functions.columns import all_quoted, constant, quoted, sql_number
 from gamereach.operators.profile import nan_to_null
 from gamereach.operators.quantiles import QUARTILES
 from gamereach.operators.reshape import stack, stack_numbers, stack_texts, with_every
@@ -25,15 +25,27 @@ MERGE_GROUPS = 256
 
 def approx_quartiles(table: DataFrame, measures: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Per group and measure: the exact count and extremes, and estimated quartiles."""
-    estimates = F.percentile_approx("value", list(QUARTILES.values()), QUANTILE_ACCURACY)
+
+    def summary(name: str) -> Column:
+        value, shares = sql_number(name), tuple(QUARTILES.values())
+        estimates = f"percentile_approx({value}, array{shares}, {QUANTILE_ACCURACY})"
+        return F.expr(
+            f"struct(count({value}) AS n, min({value}) AS low, {estimates} AS quartiles,"
+            f" max({value}) AS high) AS {quoted(name)}"
+        )
+
+    # The measures stay side by side, because with over 128 groups Spark sorts a sketch's input.
     return (
-        stack_numbers(table, measures, "measure", by)
-        .groupBy(*by, "measure")
-        .agg(
-            F.expr("count(value) AS n_values"),
-            F.expr("min(value) AS min_value"),
-            *[estimates[place].alias(name) for place, name in enumerate(QUARTILES)],
-            F.expr("max(value) AS max_value"),
+        table.groupBy(all_quoted(by))
+        .agg(*map(summary, measures))
+        .unpivot(all_quoted(by), all_quoted(measures), "measure", "summary")
+        .selectExpr(
+            *all_quoted(by),
+            "measure",
+            "summary.n AS n_values",
+            "summary.low AS min_value",
+            *[f"summary.quartiles[{place}] AS {name}" for place, name in enumerate(QUARTILES)],
+            "summary.high AS max_value",
         )
     )
 
@@ -44,7 +56,7 @@ def fill_with_approx_medians(table: DataFrame, key: str, measures: Sequence[str]
     medians = values.groupBy("measure").agg(F.percentile_approx("value", 0.5, QUANTILE_ACCURACY))
     fill = constant(dict(medians.collect()), "map<string, double>")[F.col("measure")]
     return values.select(
-        key,
+        quoted(key),
         "measure",
         F.isnull("value").alias("was_missing"),
         F.coalesce("value", fill).alias("filled_value"),
@@ -58,7 +70,7 @@ def approx_cardinalities(table: DataFrame, lists: Sequence[str]) -> DataFrame:
     hashes = nan_to_null(table).selectExpr(
         *[
             f"if({name} IS NULL, NULL, xxhash64({name})) AS {name}"
-            for name in map(quoted, table.columns)
+            for name in all_quoted(table.columns)
         ]
     )
     values = (

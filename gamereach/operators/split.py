@@ -100,15 +100,11 @@ class SplitSizes:
 
 def _last_reached(reached: list[Column]) -> Column:
     """The number of the last fold whose start a row has reached; null for a test row."""
-    fold_no = F.lit(None).cast("int")
-    for number, condition in enumerate(reached):
-        fold_no = F.when(condition, number).otherwise(fold_no)
-    return fold_no
+    return F.nullif(sum((start.cast("int") for start in reached), F.lit(-1)), F.lit(-1))
 
 
-def split_name(fold_no: Column) -> Column:
-    """``test`` for a row without a fold, else ``train``."""
-    return F.when(fold_no.isNull(), "test").otherwise("train")
+def split_name(is_train: Column) -> Column:
+    return F.when(is_train, "train").otherwise("test")
 
 
 def numbered_split(
@@ -122,12 +118,12 @@ def numbered_split(
     shuffle = Shuffle.fit(table, key, seed)
     sizes = SplitSizes(shuffle.n_rows, test_share, n_folds)
     place = F.col("shuffle_no")
-    fold_no = _last_reached([place >= start for start in sizes.fold_starts])
+    is_train = place >= sizes.n_test
     return shuffle.number(table).withColumns(
         {
-            "split_name": split_name(fold_no),
-            "train_no": F.when(place >= sizes.n_test, place - sizes.n_test),
-            "fold_no": fold_no,
+            "split_name": split_name(is_train),
+            "train_no": F.when(is_train, place - sizes.n_test),
+            "fold_no": _last_reached([place >= start for start in sizes.fold_starts]),
         }
     )
 
@@ -157,13 +153,16 @@ class Split:
         sizes = SplitSizes(shuffle.n_rows, test_share, n_folds)
         return cls(shuffle, sizes, tuple(shuffle.rows_at(table, sizes.fold_starts)))
 
+    def _has_reached(self, first_row: tuple[str, Any]) -> Column:
+        digest, key = self.shuffle.digest, F.col(quoted(self.shuffle.key))
+        first_digest, first_key = first_row
+        return (digest > first_digest) | ((key >= first_key) & (digest == first_digest))
+
+    @property
+    def is_train(self) -> Column:
+        return self._has_reached(self.first_rows[0]) if self.first_rows else F.lit(False)
+
     @property
     def fold_no(self) -> Column:
         """A training row's fold; null for a test row."""
-        digest, key = self.shuffle.digest, F.col(quoted(self.shuffle.key))
-        return _last_reached(
-            [
-                (digest > first_digest) | ((digest == first_digest) & (key >= first_key))
-                for first_digest, first_key in self.first_rows
-            ]
-        )
+        return _last_reached([self._has_reached(first_row) for first_row in self.first_rows])

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gamereach.functions.columns import quoted
-from gamereach.operators.ordering import sorted_slices
+from gamereach.functions.columns import all_quoted, quoted
+from gamereach.operators.ordering import slice_per_task, sorted_slices
 
 
 def latest_rows(table: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -16,7 +16,7 @@ def latest_rows(table: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
     Every task reduces its rows to one per key before the shuffle, so frequent keys do no harm.
     """
-    newest_first = Window.partitionBy(*keys).orderBy(*[F.desc(name) for name in order])
+    newest_first = Window.partitionBy(all_quoted(keys)).orderBy(*map(F.desc, all_quoted(order)))
     ranked = table.withColumn("recency", F.row_number().over(newest_first))
     return ranked.where("recency = 1").drop("recency")
 
@@ -38,33 +38,34 @@ def join_next_event(
     which a probe's answer is the last event seen. The timeline is cut into slices of equal size,
     so a key with a large share of the rows is worked on by as large a share of the tasks.
     """
-    events = events.dropna(subset=[key, event_time])
+    events = events.dropna(subset=all_quoted([key, event_time]))
     found = [quoted(name) for name in events.columns if name != key]
 
-    def on_timeline(table: DataFrame, time: str, row_id: str, is_probe: bool, row) -> DataFrame:
-        place = [F.col(time).alias("time"), F.lit(is_probe).alias("is_probe")]
-        return table.select(F.col(key).alias("key"), *place, F.col(row_id).alias("id"), row)
+    def place(time: str, row_id: str) -> list[str]:
+        return [f"{quoted(key)} AS key", f"{quoted(time)} AS time", f"{quoted(row_id)} AS id"]
 
-    timeline = on_timeline(
-        probes, probe_time, probe_id, True, F.struct("*").alias("probe")
-    ).unionByName(
-        on_timeline(events, event_time, event_id, False, F.struct(*found).alias("event")),
-        allowMissingColumns=True,
+    asked = probes.selectExpr(
+        *place(probe_time, probe_id), "true AS is_probe", "struct(*) AS probe"
     )
+    happened = events.selectExpr(
+        *place(event_time, event_id), "false AS is_probe", f"struct({', '.join(found)}) AS event"
+    )
+    timeline = asked.unionByName(happened, allowMissingColumns=True)
     backwards = [F.desc("time"), F.desc("is_probe"), F.asc("id")]
     sliced = sorted_slices(timeline, ["key", *backwards])
 
     in_slice = Window.partitionBy("slice_no", "key").orderBy(*backwards)
     seen = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     identity = F.struct("is_probe", "id")
-    answered = sliced.withColumns(
-        {
-            "event": F.last("event", ignorenulls=True).over(seen),
-            "is_copy": identity.eqNullSafe(F.lag(identity).over(in_slice)),
-        }
-    ).where("is_probe AND NOT is_copy")
+    answers = {
+        "event": F.last("event", ignorenulls=True).over(seen),
+        "is_copy": identity.eqNullSafe(F.lag(identity).over(in_slice)),
+    }
     return (
-        answered.join(F.broadcast(_carried_events(sliced)), ["slice_no", "key"], "left")
+        slice_per_task(sliced)
+        .withColumns(answers)
+        .where("is_probe AND NOT is_copy")
+        .join(F.broadcast(_carried_events(sliced)), ["slice_no", "key"], "left")
         .selectExpr("probe", "if(time IS NULL, NULL, coalesce(event, carried)) AS event")
         .select("probe.*", "event.*")
     )
@@ -80,7 +81,8 @@ def _carried_events(sliced: DataFrame) -> DataFrame:
     events_last_seen_first = Window.partitionBy("slice_no", "key").orderBy(
         "is_probe", "time", F.desc("id")
     )
-    earlier = Window.partitionBy("key").orderBy("slice_no").rowsBetween(Window.unboundedPreceding, -1)
+    of_key = Window.partitionBy("key").orderBy("slice_no")
+    earlier = of_key.rowsBetween(Window.unboundedPreceding, -1)
     return (
         at_edges.withColumn("place", F.row_number().over(events_last_seen_first))
         .where("place = 1")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gamereach.catalog import Layout
-from gamereach.functions.columns import bind
+from gamereach.functions.columns import bind, quoted
 from gamereach.functions.dates import parse_date
 from gamereach.functions.tokens import has_padding, stripped_pieces
 from gamereach.operators.reshape import stack_texts
@@ -43,7 +43,7 @@ def find_problems(catalog: DataFrame, layout: Layout, known_classes: Sequence[st
     return (
         stack_texts(catalog, [layout.target, *layout.dates, *layout.lists], [layout.key])
         .select(
-            layout.key,
+            quoted(layout.key),
             "column_name",
             F.explode(F.array_compact(problems)).alias("problem"),
             text.alias("raw_value"),

@@ -7,11 +7,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gamereach.functions.columns import constant, index_of, quoted
+from gamereach.functions.columns import all_quoted, constant, index_of, quoted
 from gamereach.functions.tokens import tokens
 from gamereach.operators.lookup import fits_in_memory, join_lookup
 from gamereach.operators.ordering import number_rows
-from gamereach.operators.reshape import stack_texts
+from gamereach.operators.reshape import stack, stack_texts
 from gamereach.runtime import checkpoint
 
 TOKEN_KEY = ["column_name", "token"]
@@ -20,7 +20,13 @@ TOKEN_KEY = ["column_name", "token"]
 def token_rows(table: DataFrame, lists: Sequence[str], ids: Sequence[str] = ()) -> DataFrame:
     """One row per row, list and distinct token: the ids, ``column_name`` and ``token``."""
     token = F.explode(tokens("value")).alias("token")
-    return stack_texts(table, lists, ids).select(*ids, "column_name", token)
+    return stack_texts(table, lists, ids).select(*all_quoted(ids), "column_name", token)
+
+
+def held_tokens(table: DataFrame, lists: Sequence[str], ids: Sequence[str]) -> DataFrame:
+    """:func:`token_rows` for lists that are arrays of distinct tokens already."""
+    stacked = stack(table, lists, "column_name", ids, "array<string>")
+    return stacked.selectExpr(*all_quoted(ids), "column_name", "explode(value) AS token")
 
 
 def token_counts(table: DataFrame, lists: Sequence[str]) -> DataFrame:
@@ -59,7 +65,7 @@ def multi_hot(table: DataFrame, key: str, lists: Sequence[str]) -> DataFrame:
     vocabulary = checkpoint(token_rows(table, lists).distinct())
     encode = _slots_in_place if fits_in_memory(vocabulary) else _slots_by_join
     return encode(table, key, lists, vocabulary).select(
-        key,
+        quoted(key),
         F.lit(vocabulary.count()).cast("int").alias("n_slots"),
         F.sort_array("slots").alias("active_slots"),
     )
@@ -74,7 +80,7 @@ def _slots_in_place(
         choices = sorted(row.token for row in known if row.column_name == name)
         blocks.append(token_slots(tokens(quoted(name)), choices, first_slot))
         first_slot += len(choices)
-    return table.select(key, F.concat(*blocks).alias("slots"))
+    return table.select(quoted(key), F.concat(*blocks).alias("slots"))
 
 
 def _slots_by_join(
@@ -83,8 +89,8 @@ def _slots_by_join(
     ordered = vocabulary.withColumn("list_no", index_of(F.col("column_name"), lists))
     slots = number_rows(ordered, "slot", ["list_no", "token"]).drop("list_no")
     found = join_lookup(token_rows(table, lists, [key]), slots, TOKEN_KEY, "inner", key)
-    per_row = found.groupBy(key).agg(F.expr("collect_list(int(slot)) AS slots"))
-    joined = table.select(key).join(per_row, key, "left")
+    per_row = found.groupBy(quoted(key)).agg(F.expr("collect_list(int(slot)) AS slots"))
+    joined = table.select(quoted(key)).join(per_row, key, "left")
     return joined.withColumn("slots", F.coalesce("slots", F.array()))
 
 

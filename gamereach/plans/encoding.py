@@ -48,7 +48,7 @@ def parse_release_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """The measures with their gaps filled by each column's exact median."""
     games = read_table(spark, data_dir, "games").selectExpr(GAMES.key, *GAMES.measures)
-    return fill_numbers(games, fit_medians(games, GAMES.measures))
+    return fill_numbers(games, fit_medians(games, GAMES.measures).values)
 
 
 def approx_median_impute(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +61,7 @@ def impute_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     games = read_table(spark, data_dir, "games").select(
         GAMES.key, parse_date(F.col("release_date")).alias("released_on"), *GAMES.lists
     )
-    return fill_values(games, fit_modes(games, ["released_on", *GAMES.lists]))
+    return fill_values(games, fit_modes(games, ["released_on", *GAMES.lists]).values)
 
 
 def split_labels(spark: SparkSession, data_dir: str) -> DataFrame:

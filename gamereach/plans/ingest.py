@@ -8,19 +8,24 @@ from gamereach.catalog import GAMES
 from gamereach.jobs import catalog
 from gamereach.operators.labels import ranges_in_order
 from gamereach.runtime import scratch_folder
-from gamereach.sources.catalog_csv import infer_types
-from gamereach.sources.tables import read_table
+from gamereach.sources.catalog_csv import accepted, infer_types, scan_records
+from gamereach.sources.tables import read_table, spread_table
 
 
 def ingest_catalog_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw CSV export as a typed table with one row per game. Bad records are quarantined."""
-    records = read_table(spark, data_dir, "catalog_csv")
+    records = spread_table(spark, data_dir, "catalog_csv")
     return catalog.ingest_records(records, scratch_folder(spark, "ingest"))
 
 
 def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each column's type as the whole export implies it, with the counts that decide it."""
-    return infer_types(read_table(spark, data_dir, "catalog_csv"), list(GAMES.columns))
+    return infer_types(spread_table(spark, data_dir, "catalog_csv"), list(GAMES.columns))
+
+
+def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The export's well-formed records, with names from the header and types inferred."""
+    return accepted(scan_records(spread_table(spark, data_dir, "catalog_csv")))
 
 
 def validate_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,5 +42,6 @@ def prune_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalog with each game as its latest crawl found it, and without delisted games."""
-    games, crawls = read_table(spark, data_dir, "games"), read_table(spark, data_dir, "game_updates")
+    games = read_table(spark, data_dir, "games")
+    crawls = read_table(spark, data_dir, "game_updates")
     return catalog.refresh(games, crawls, scratch_folder(spark, "catalog"))

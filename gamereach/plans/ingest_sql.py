@@ -28,7 +28,9 @@ _TYPED = ", ".join(
     f"{_READERS[data_type](_FIELDS[name])} AS {name}" for name, data_type in GAMES.columns.items()
 )
 _IS_VALID = " AND ".join(
-    f"{name} IS NOT NULL" if name in (GAMES.key, *GAMES.flags) else f"({name} IS NULL) = ({text} IS NULL)"
+    f"{name} IS NOT NULL"
+    if name in (GAMES.key, *GAMES.flags)
+    else f"({name} IS NULL) = ({text} IS NULL)"
     for name, text in _FIELDS.items()
 )
 
@@ -106,7 +108,8 @@ VALIDATE_CATALOG = f"""
         UNION ALL
         SELECT app_id, column_name, 'padded_token', value FROM lists WHERE pieces != stripped
         UNION ALL
-        SELECT app_id, column_name, 'empty_token', value FROM lists WHERE list_contains(stripped, '')
+        SELECT app_id, column_name, 'empty_token', value FROM lists
+        WHERE list_contains(stripped, '')
         UNION ALL
         SELECT app_id, column_name, 'repeated_token', value FROM lists
         WHERE list_unique(stripped) < len(stripped))

@@ -20,8 +20,8 @@ def unseen_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the measures of new games still resemble those of the catalog."""
-    games, new_games = read_table(spark, data_dir, "games"), read_table(spark, data_dir, "new_games")
-    return drift(games, new_games, GAMES.measures)
+    games = read_table(spark, data_dir, "games")
+    return drift(games, read_table(spark, data_dir, "new_games"), GAMES.measures)
 
 
 def request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The results of :mod:`gamereach.plans.monitoring` in DuckDB's SQL."""
 
-from gamereach.plans.shared_sql import LIST_ROWS, MEASURE_ROWS, f_tests, tokens
+from gamereach.plans.shared_sql import EVERY_MEASURE, LIST_ROWS, MEASURE_ROWS, f_tests, tokens
 
 KNOWN_TOKENS = f"""
     known AS (
@@ -30,9 +30,9 @@ FEATURE_DRIFT = f"""
             avg(value) FILTER (is_new) AS new_mean,
             (new_mean - base_mean) / coalesce(nullif(stddev_pop(value) FILTER (NOT is_new), 0), 1)
                 AS mean_shift
-        FROM sides GROUP BY measure)
+        FROM {EVERY_MEASURE} LEFT JOIN sides USING (measure) GROUP BY measure)
     SELECT compared.*, f_value, p_value, coalesce(p_value < 0.05, false) AS drifted
-    FROM compared JOIN ({f_tests("sides", "measure", "is_new")}) USING (measure)
+    FROM compared LEFT JOIN ({f_tests("sides", "measure", "is_new")}) USING (measure)
 """
 
 REQUEST_OUTCOMES = """

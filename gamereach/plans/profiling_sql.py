@@ -1,7 +1,7 @@
 """The exact results of :mod:`gamereach.plans.profiling` in DuckDB's SQL."""
 
 from gamereach.catalog import GAMES
-from gamereach.plans.shared_sql import MEASURE_ROWS, present, texts
+from gamereach.plans.shared_sql import EVERY_MEASURE, MEASURE_ROWS, present, texts
 
 PREVIEW_ROWS = f"SELECT app_id, {', '.join(GAMES.model_columns)} FROM games ORDER BY app_id LIMIT 5"
 
@@ -28,7 +28,8 @@ NUMERIC_SUMMARY = f"""
         stddev_samp(value) AS sample_std, min(value) AS min_value,
         quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.5) AS median_value,
         quantile_cont(value, 0.75) AS q3, max(value) AS max_value
-    FROM (SELECT {MEASURE_ROWS} FROM games) GROUP BY measure
+    FROM {EVERY_MEASURE} LEFT JOIN (SELECT {MEASURE_ROWS} FROM games) USING (measure)
+    GROUP BY measure
 """
 
 CLASS_MEASURE_PROFILE = f"""

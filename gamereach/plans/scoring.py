@@ -11,7 +11,7 @@ from gamereach.jobs.training import fit_model
 from gamereach.operators.crawls import listed, merge_crawls, tracked
 from gamereach.runtime import scratch_folder
 from gamereach.sources.feature_csv import TARGET_HEADER
-from gamereach.sources.tables import read_table
+from gamereach.sources.tables import read_table, spread_table
 
 
 def saved_model(spark: SparkSession, data_dir: str) -> str:
@@ -28,20 +28,20 @@ def top_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_new_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ownership class of newly listed games, from their raw catalog rows."""
-    games, output = read_table(spark, data_dir, "new_games"), scratch_folder(spark, "predictions")
+    games, output = spread_table(spark, data_dir, "new_games"), scratch_folder(spark, "predictions")
     return scoring.score_games(games, saved_model(spark, data_dir), output).drop("probabilities")
 
 
 def score_request_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """A score for every request, however incomplete or dirty its payload."""
-    requests, model = read_table(spark, data_dir, "score_requests"), saved_model(spark, data_dir)
+    requests, model = spread_table(spark, data_dir, "score_requests"), saved_model(spark, data_dir)
     scored = scoring.score_requests(requests, model, scratch_folder(spark, "predictions"))
     return scored.drop("probabilities")
 
 
 def score_feature_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """A score for every sound record of the feature files. The others are quarantined."""
-    records, model = read_table(spark, data_dir, "feature_csv"), saved_model(spark, data_dir)
+    records, model = spread_table(spark, data_dir, "feature_csv"), saved_model(spark, data_dir)
     scored = scoring.score_feature_records(records, model, scratch_folder(spark, "predictions"))
     return scored.drop("probabilities")
 
@@ -68,9 +68,10 @@ def rescore_exported_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rescore_changed_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored predictions for the catalog, updated by scoring only what the crawls changed."""
-    games, crawls = read_table(spark, data_dir, "games"), read_table(spark, data_dir, "game_updates")
+    games = read_table(spark, data_dir, "games")
+    crawls = read_table(spark, data_dir, "game_updates")
     model, output = saved_model(spark, data_dir), scratch_folder(spark, "predictions")
-    scoring.update_predictions(games, model, output)
+    scoring.update_predictions(spread_table(spark, data_dir, "games"), model, output)
     refreshed = listed(merge_crawls(tracked(games), crawls, GAMES))
     current = scoring.update_predictions(refreshed, model, output)
     return current.select(GAMES.key, "change_kind", "old_score", "score", "predicted_owners")

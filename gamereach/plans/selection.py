@@ -25,9 +25,9 @@ def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     return Recipe().labelled(read_table(spark, data_dir, "games"))
 
 
-def _tallies(spark: SparkSession, data_dir: str) -> selection.Tallies:
+def _tallies(spark: SparkSession, data_dir: str, columns: list[str]) -> selection.Tallies:
     games = _labelled(spark, data_dir)
-    return selection.Tallies.of(games, Encoder.fit(games, GAMES))
+    return selection.Tallies.of(games, Encoder.fit(games, GAMES.with_inputs(columns)))
 
 
 def _in_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,12 +49,14 @@ def contingency_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anova_f_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numeric features ranked by how well they separate the ownership classes."""
-    return selection.anova_report(_tallies(spark, data_dir).f_tests())
+    tallies = _tallies(spark, data_dir, [*GAMES.measures, *GAMES.counted_lists])
+    return selection.anova_report(tallies.f_tests())
 
 
 def chi_square_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every token indicator, platform flag and date part tested for independence from the class."""
-    return selection.chi_square_report(_tallies(spark, data_dir).chi_square_tests())
+    tallies = _tallies(spark, data_dir, [*GAMES.flags, *GAMES.indicator_lists, *GAMES.dates])
+    return selection.chi_square_report(tallies.chi_square_tests())
 
 
 def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,10 +69,10 @@ def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def selection_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each feature is kept across cross-validation, to tell dependable ones from luck."""
     recipe, games = Recipe(), _labelled(spark, data_dir)
-    encoder, split = concurrently(spark, lambda: Encoder.fit(games, GAMES), lambda: recipe.split(games))
-    training = games.withColumn("fold_no", split.fold_no).where("fold_no IS NOT NULL")
-    candidates = encoder.long_form(games, []).select("feature").distinct()
-    return selection.stability(training, encoder, candidates, recipe.n_folds)
+    encoder, split = concurrently(
+        spark, lambda: Encoder.fit(games, GAMES), lambda: recipe.split(games)
+    )
+    return selection.stability(games, encoder, split)
 
 
 def chi_square_two_class(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +81,8 @@ def chi_square_two_class(spark: SparkSession, data_dir: str) -> DataFrame:
     held = games.select("is_hit", F.explode(tokens("tags")).alias("feature"), F.expr("1 AS value"))
     cells = checkpoint(held.groupBy(held.columns).count())
     holders = cells.groupBy("feature").agg(
-        F.expr("sum(if(is_hit, count, 0)) AS n_hits"), F.expr("sum(if(is_hit, 0, count)) AS n_others")
+        F.expr("sum(if(is_hit, count, 0)) AS n_hits"),
+        F.expr("sum(if(is_hit, 0, count)) AS n_others"),
     )
     tests = chi_square(cells, games.groupBy("is_hit").count(), "is_hit")
     return holders.join(tests, "feature").select(

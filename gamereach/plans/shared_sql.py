@@ -73,7 +73,8 @@ def _flushed(p_value: str) -> str:
     return f"list_transform([{p_value}], lambda p: CASE WHEN p < 1e-300 THEN 0 ELSE p END)[1]"
 
 
-_X, _A, _B = "(df_within / (df_within + df_between * f_value))", "(df_within / 2)", "(df_between / 2)"
+_X = "(df_within / (df_within + df_between * f_value))"
+_A, _B = "(df_within / 2)", "(df_between / 2)"
 
 F_TAIL = _flushed(f"""
     CASE
@@ -121,6 +122,7 @@ def f_tests(values: str, groups: str, label: str = "estimated_owners") -> str:
 
 
 MEASURE_ROWS = stacked(GAMES.measures, "measure", "{}::DOUBLE")
+EVERY_MEASURE = f"(SELECT unnest({texts(GAMES.measures)}) AS measure)"
 LIST_ROWS = stacked(GAMES.lists, "column_name")
 PREFIX = f"{texts(LIST_PREFIXES.values())}[list_position({texts(LIST_PREFIXES)}, column_name)]"
 
@@ -128,7 +130,8 @@ PREFIX = f"{texts(LIST_PREFIXES.values())}[list_position({texts(LIST_PREFIXES)},
 LABELLED = """
     labelled AS (SELECT * FROM games WHERE estimated_owners IS NOT NULL),
     classes AS (
-        SELECT estimated_owners, (row_number() OVER (ORDER BY estimated_owners) - 1)::INT AS class_code
+        SELECT estimated_owners,
+            (row_number() OVER (ORDER BY estimated_owners) - 1)::INT AS class_code
         FROM labelled GROUP BY estimated_owners)"""
 
 # sides, folds
@@ -145,7 +148,8 @@ SPLIT = """
 LATEST_CRAWLS = """
     latest AS (
         SELECT * FROM game_updates
-        QUALIFY row_number() OVER (PARTITION BY app_id ORDER BY crawled_at DESC, update_id DESC) = 1)"""
+        QUALIFY 1 = row_number() OVER (
+            PARTITION BY app_id ORDER BY crawled_at DESC, update_id DESC))"""
 
 # The last text given for each name in each request.
 REQUEST_TEXTS = """
@@ -155,12 +159,13 @@ REQUEST_TEXTS = """
         FROM (
             SELECT request_id, unnest(payload) AS item, generate_subscripts(payload, 1) AS place
             FROM requests)
-        QUALIFY row_number() OVER (PARTITION BY request_id, item.feature ORDER BY place DESC) = 1)"""
+        QUALIFY place = max(place) OVER (PARTITION BY request_id, item.feature))"""
 
 # The state that is fitted on a table named ``fitting``.
 FILLS = f"""
     dense AS (
-        SELECT column_name FROM (SELECT {stacked(GAMES.inputs, "column_name", "{} IS NULL")} FROM fitting)
+        SELECT column_name
+        FROM (SELECT {stacked(GAMES.inputs, "column_name", "{} IS NULL")} FROM fitting)
         GROUP BY column_name HAVING 2 * count(*) FILTER (value) <= count(*)),
     medians AS (
         SELECT measure, median(value) AS fill FROM (SELECT {MEASURE_ROWS} FROM fitting)
@@ -254,7 +259,7 @@ def both_tests(games: str) -> str:
 
 
 def prepared(fitting: str = "FROM labelled") -> str:
-    """Everything up to ``candidates`` and the ``kept`` ones with their scaler, for a query's games."""
+    """All steps up to ``candidates`` and the ``kept`` ones, fitted on the games of a query."""
     return f"""
     {LABELLED}, {SPLIT},
     fitting AS ({fitting}),

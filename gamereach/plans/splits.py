@@ -29,8 +29,8 @@ def _publisher_scores(spark: SparkSession, data_dir: str) -> tuple[DataFrame, li
         spark, lambda: recipe.split(games), lambda: fit_classes(games, GAMES.target)
     )
     code = encode_label(F.col(GAMES.target), classes).alias("class_code")
-    coded, is_test = games.select(GAMES.key, "publishers", code), split.fold_no.isNull()
-    train, test = coded.where(~is_test), coded.where(is_test)
+    coded = games.select(GAMES.key, "publishers", code)
+    train, test = coded.where(split.is_train), coded.where(~split.is_train)
     return group_mean_scores(train, test, GAMES.key, "publishers", "class_code"), classes
 
 

@@ -4,6 +4,7 @@ from gamereach.catalog import GAMES
 from gamereach.plans.ingest_sql import CRAWLED_CATALOG, PARSED_RECORDS
 from gamereach.plans.monitoring_sql import KNOWN_TOKENS
 from gamereach.plans.shared_sql import (
+    EVERY_MEASURE,
     LATEST_CRAWLS,
     MEASURE_ROWS,
     REQUEST_TEXTS,
@@ -24,7 +25,9 @@ STREAM_INGEST_CATALOG = f"""
     GROUP BY file_name
 """
 
-STREAM_REFRESH_CATALOG = f"SELECT * EXCLUDE ({', '.join(GAMES.descriptive)}) FROM ({CRAWLED_CATALOG})"
+STREAM_REFRESH_CATALOG = f"""
+    SELECT * EXCLUDE ({", ".join(GAMES.descriptive)}) FROM ({CRAWLED_CATALOG})
+"""
 
 STREAM_DAILY_NULL_PROFILE = f"""
     SELECT crawl_day, column_name, count(*) AS n_crawls, count(*) FILTER (value) AS missing_count,
@@ -43,8 +46,7 @@ STREAM_ANOVA = f"""
         WHERE NOT delisted AND estimated_owners IS NOT NULL)
     SELECT measure, coalesce(n_values, 0) AS n_games, coalesce(n_classes, 0)::INT AS n_classes,
         mean_value, deviation AS population_std, f_value
-    FROM (SELECT unnest({texts(GAMES.measures)}) AS measure)
-    LEFT JOIN ({f_tests("current_values", "measure")}) USING (measure)
+    FROM {EVERY_MEASURE} LEFT JOIN ({f_tests("current_values", "measure")}) USING (measure)
 """
 
 STREAM_NEW_TOKENS = f"""
@@ -69,7 +71,7 @@ STREAM_REQUEST_DRIFT = f"""
     readings AS (
         SELECT requested_at::DATE AS request_day, feature, given.request_id IS NULL AS absent,
             {feature_number("text")} AS reading
-        FROM (SELECT request_id, requested_at, unnest({texts(GAMES.measures)}) AS feature FROM requests)
+        FROM (SELECT *, unnest({texts(GAMES.measures)}) AS feature FROM requests)
         LEFT JOIN given USING (request_id, feature))
     SELECT request_day, feature AS measure, count(*) AS n_requests,
         count(*) FILTER (absent) AS n_absent,

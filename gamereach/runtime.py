@@ -30,12 +30,16 @@ class TooLargeError(ValueError):
     """Something that has to fit in one process, such as a model's feature list, does not."""
 
 
-def build_session(name: str = "gamereach", settings: Mapping[str, str] | None = None):
+def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and partitions are left to ``spark-submit``."""
     options = {**SESSION_DEFAULTS, **(settings or {})}
     return SparkSession.builder.appName(name).config(map=options).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which all executors can reach.
 

@@ -8,16 +8,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gamereach.catalog import Layout, SchemaError
-from gamereach.functions.columns import bind, constant, index_of, quoted
+from gamereach.functions.columns import all_quoted, bind, constant, index_of, quoted
 from gamereach.functions.csv import csv_fields, unless_missing
 from gamereach.functions.values import boolean, numeral, whole_number
 from gamereach.operators.reshape import with_every
+from gamereach.runtime import checkpoint
 from gamereach.sources.records import RECORD_IDS
 
 BAD_QUOTING = "bad_quoting"
 TOO_MANY_FIELDS = "too_many_fields"
 MALFORMED = (BAD_QUOTING, TOO_MANY_FIELDS)
 
+# Other names that exports use for a column, in lower case and without punctuation.
+HEADER_ALIASES = {"name": "gamename"}
+
 _READERS = {"bigint": whole_number, "double": numeral, "boolean": boolean}
 
 _INFERRED_TYPE = """
@@ -41,7 +45,8 @@ def parse_records(
     """Read the non-header records as the given columns, by position.
 
     Every record gives a row: its ids, the typed columns and a ``reason``, which is null unless
-    the record is rejected. Rejected records also keep their ``record_text``.
+    the record is rejected. Rejected records also keep their ``record_text``. Store the result
+    before filtering on the reason, or Spark splits each record again for every check.
 
     Args:
         columns: Names and types, each ``bigint``, ``double``, ``boolean`` or ``string``.
@@ -65,7 +70,7 @@ def parse_records(
         .withColumn("reason", F.get(constant(list(faults), "array<string>"), first_fault))
         .selectExpr(
             *RECORD_IDS,
-            *map(quoted, columns),
+            *all_quoted(columns),
             "reason",
             "if(reason IS NULL, NULL, record_text) AS record_text",
         )
@@ -77,10 +82,30 @@ def parse_catalog(records: DataFrame, layout: Layout) -> DataFrame:
     return parse_records(records, layout.columns, required=[layout.key, *layout.flags])
 
 
+def require_headers(records: DataFrame, layout: Layout) -> None:
+    """Fail unless every header names the layout's columns in order, since fields go by position.
+
+    Case, spaces and punctuation do not matter, so ``Peak CCU`` stands for ``peak_ccu``.
+    """
+
+    def plain(name: Column) -> Column:
+        letters = F.regexp_replace(F.lower(name), r"(?U)[\W_]", "")
+        return F.coalesce(constant(HEADER_ALIASES, "map<string, string>")[letters], letters)
+
+    found = F.transform(csv_fields(F.col("record_text")), plain)
+    expected = F.transform(constant(list(layout.columns), "array<string>"), plain)
+    misfit = records.where("record_no = 0").where(~found.eqNullSafe(expected)).first()
+    if misfit:
+        raise SchemaError(
+            f"The header of {misfit.file_name} should name the columns {', '.join(layout.columns)}"
+            f" but is: {misfit.record_text}"
+        )
+
+
 def accepted(parsed: DataFrame) -> DataFrame:
     """The typed columns of the sound records, followed by ``record_id``."""
     typed = parsed.drop(*RECORD_IDS, "reason", "record_text").columns
-    return parsed.where("reason IS NULL").selectExpr(*map(quoted, typed), "record_id")
+    return parsed.where("reason IS NULL").selectExpr(*all_quoted(typed), "record_id")
 
 
 def rejected(parsed: DataFrame) -> DataFrame:
@@ -89,7 +114,7 @@ def rejected(parsed: DataFrame) -> DataFrame:
 
 
 def infer_types(records: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Per column: how many fields of each kind all well-formed records hold, and the type that fits.
+    """Per column: the fields of each kind in all well-formed records, and the type that fits.
 
     One odd value anywhere changes a type, and the counts show how many there are.
     """
@@ -142,4 +167,4 @@ def scan_records(records: DataFrame) -> DataFrame:
     """Any CSV export as a table: names from its header, types inferred from all its values."""
     names = header_names(records)
     types = dict(infer_types(records, names).select("column_name", "inferred_type").collect())
-    return parse_records(records, {name: types[name] for name in names})
+    return checkpoint(parse_records(records, {name: types[name] for name in names}))

@@ -27,6 +27,13 @@ TARGET_HEADER = "Estimated_owners"
 
 # monotonically_increasing_id counts a task's rows in its lowest 33 bits.
 _IS_FIRST_IN_TASK = f"monotonically_increasing_id() % {2**33} = 0"
+_N_FIELDS = "octet_length(record_text) - octet_length(replace(record_text, ',', '')) + 1"
+_REASON = """
+    CASE
+        WHEN n_columns IS NULL THEN 'no_header'
+        WHEN n_fields > n_columns THEN 'too_many_fields'
+    END
+"""
 
 
 def write_feature_csv(rows: DataFrame, space: FeatureSpace, key: str, path: str) -> None:
@@ -34,31 +41,18 @@ def write_feature_csv(rows: DataFrame, space: FeatureSpace, key: str, path: str)
     header = io.StringIO()
     csv.writer(header).writerow([key, *space.names, TARGET_HEADER])
     first_line = F.when(F.expr(_IS_FIRST_IN_TASK), header.getvalue().removesuffix("\r\n"))
-    record = F.concat(
-        F.col(quoted(key)).cast("string"),
-        bind(F.col("entries"), lambda entries: _dense_fields(entries, space.width)),
-        F.expr("concat(',', class_code)"),
-    )
+    # The class code takes the slot after the last feature. Runs of empty slots are written in one
+    # step, and whole numbers lose their ".0".
+    zeros_before = f"""zip_with(
+        array_append(entries.slot, {space.width}), array_prepend(entries.slot, -1),
+        (slot, previous) -> repeat('0,', slot - previous - 1))"""
+    values = "array_append(CAST(entries.value AS array<string>), string(class_code))"
+    fields = f"zip_with({zeros_before}, {values}, (zeros, value) -> zeros || value)"
+    record = F.expr(f"concat({quoted(key)}, ',', replace(array_join({fields}, ','), '.0,', ','))")
     lines = rows.select(F.concat_ws("\n", first_line, record))
     lines.write.option("maxRecordsPerFile", 0).text(path)
 
 
-def _dense_fields(entries: Column, width: int) -> Column:
-    """A comma and a value for every slot. Runs of empty slots are written in one step."""
-
-    def zeros_before(slot: Column, place: Column) -> Column:
-        previous = F.coalesce(F.get(entries, place - 1)["slot"], F.lit(-1))
-        return F.repeat(F.lit(",0"), slot - previous - 1)
-
-    def field(entry: Column, place: Column) -> Column:
-        value, whole = entry["value"], entry["value"].try_cast("int")
-        text = F.when(value == whole, whole.cast("string")).otherwise(value.cast("string"))
-        return F.concat(zeros_before(entry["slot"], place), F.lit(","), text)
-
-    listed = F.array_join(F.transform(entries, field), "")
-    return F.concat(listed, zeros_before(F.lit(width), F.size(entries)))
-
-
 @dataclass(frozen=True)
 class FeatureFiles:
     """Records of feature files, each matched with the header of its own file.
@@ -103,15 +97,11 @@ class FeatureFiles:
                 ).alias("carried_places"),
             )
         )
+        others = records.where("record_no != 0")
         body = (
-            join_lookup(records.where("record_no != 0"), headers, ["file_name"], "left", "record_id")
-            .withColumn("n_fields", F.size(F.split(text, ",")))
-            .withColumn(
-                "reason",
-                F.when(F.isnull("n_columns"), "no_header").when(
-                    F.expr("n_fields > n_columns"), "too_many_fields"
-                ),
-            )
+            join_lookup(others, headers, ["file_name"], "left", spread_by="record_id")
+            .withColumn("n_fields", F.expr(_N_FIELDS))
+            .withColumn("reason", F.expr(_REASON))
         )
         return cls(space, headers, body, carried)
 

@@ -53,7 +53,8 @@ def _numbered(lines: DataFrame, blocks: DataFrame, place_in_block: str) -> DataF
 
 
 def _plain_records(lines: DataFrame) -> DataFrame:
-    lines = checkpoint(lines.where(_HAS_TEXT).withColumn("line_no", F.monotonically_increasing_id()))
+    lines = lines.where(_HAS_TEXT).withColumn("line_no", F.monotonically_increasing_id())
+    lines = checkpoint(lines)
     blocks = lines.groupBy(*_BLOCK).agg(
         F.expr("count(*) AS n_records"), F.expr("min(line_no) AS first_line")
     )
@@ -104,9 +105,9 @@ def _quoted_records(lines: DataFrame) -> DataFrame:
 
     in_file = Window.partitionBy("file_name").orderBy("block")
     outcomes = ["if_closed", "if_open", "started_if_closed", "started_if_open"]
-    blocks = lines.groupBy(*_BLOCK).agg(*[F.max_by(name, "line_no").alias(name) for name in outcomes])
+    at_last_line = [F.max_by(name, "line_no").alias(name) for name in outcomes]
     blocks = (
-        _follow_quotes(blocks, in_file)
+        _follow_quotes(lines.groupBy(*_BLOCK).agg(*at_last_line), in_file)
         .withColumn("begins_open", F.lag("if_closed", 1, 0).over(in_file) == 1)
         .selectExpr(*_BLOCK, "begins_open", f"{as_it_is('started_')} AS n_records")
     )

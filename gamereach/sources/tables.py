@@ -4,17 +4,34 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gamereach.sources.files import is_folder
+from gamereach.sources.files import is_folder, size_of
 
 # A backlog is worked off in batches of this many files, each of which survives a stop.
 FILES_PER_BATCH = 1_000
+# Up to this size, one more shuffle costs less than cores that wait for a few readers.
+SMALL_TABLE_BYTES = 512 * 1024 * 1024
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_parquet(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def spread_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table on which much work is to be done per row.
+
+    A small table in few files would be read by few tasks, and is dealt out to all cores first.
+    Any other table is left as it is.
+    """
+    table, n_cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    has_few_files = 2 * len(table.inputFiles()) <= n_cores
+    if has_few_files and size_of(spark, f"{data_dir}/{name}.parquet") <= SMALL_TABLE_BYTES:
+        return table.repartition(n_cores)
+    return table
+
+
+def stream_parquet(
+    spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Parquet files as a stream. At least one must be there to give the schema."""
     reader = spark.readStream.schema(spark.read.parquet(path).schema)
     reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gamereach.catalog import GAMES, Layout
-from gamereach.functions.columns import quoted
+from gamereach.functions.columns import all_quoted
 from gamereach.operators.crawls import latest_crawls, listed, tracked
 from gamereach.sources.catalog_csv import MALFORMED, accepted, parse_catalog, rejected
 from gamereach.streaming.runner import StreamJob, start
@@ -54,7 +54,7 @@ def _file_counts(records: DataFrame, set_aside: DataFrame) -> DataFrame:
 def ingest_records(
     records: DataFrame, output: str, layout: Layout = GAMES, every: str | None = None
 ) -> StreamJob:
-    """Append CSV records to a typed table or a quarantine as they arrive, and count them per file."""
+    """Append arriving CSV records to a typed table or a quarantine, and count them per file."""
     spark = records.sparkSession
     tables = IngestTables.at(spark, output)
 
@@ -71,7 +71,9 @@ def ingest_records(
     return StreamJob(query, tables.file_counts.read)
 
 
-def latest_crawl_table(spark: SparkSession, path: str, key: str, columns: list[str]) -> RunningTable:
+def latest_crawl_table(
+    spark: SparkSession, path: str, key: str, columns: list[str]
+) -> RunningTable:
     """A table of each game's latest crawl, delisting ones included."""
     return RunningTable(spark, path, lambda rows: latest_crawls(rows, key, columns))
 
@@ -86,7 +88,7 @@ def refresh(
     """Keep a stored copy of the catalog's model columns current from a stream of crawls."""
     spark, columns = crawls.sparkSession, layout.model_columns
     table = latest_crawl_table(spark, f"{output}/catalog", layout.key, columns)
-    table.start_with(tracked(catalog.selectExpr(*map(quoted, [layout.key, *columns]))))
+    table.start_with(tracked(catalog.selectExpr(*all_quoted([layout.key, *columns]))))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         table.add(batch_id, latest_crawls(batch, layout.key, columns))

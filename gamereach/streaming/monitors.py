@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gamereach.catalog import GAMES, Layout
-from gamereach.functions.columns import bind, constant, quoted
+from gamereach.functions.columns import constant, quoted
 from gamereach.functions.values import feature_number
-from gamereach.model.alignment import locate, payload_lists, was_found
+from gamereach.model.alignment import payload_lists
 from gamereach.operators.anova import f_test
 from gamereach.operators.crawls import latest_crawls, listed
 from gamereach.operators.lookup import join_lookup
@@ -87,29 +87,24 @@ def request_drift(
     Args:
         scales: The measures to watch, with the mean and deviation to compare against.
     """
-    measures = list(scales)
     names, texts = payload_lists(F.col("payload"))
-    readings = bind(
-        texts,
-        lambda given: F.transform(
-            locate(names, measures, always=range(len(measures))),
-            lambda at: F.struct(
-                at["slot"].alias("slot"),
-                was_found(at).alias("is_given"),
-                feature_number(F.get(given, at["place"])).alias("value"),
-            ),
-        ),
-    )
+    lists = {"names": names, "texts": texts, "wanted": constant(list(scales), "array<string>")}
+    places = [f"int(array_position(names, wanted[{slot}])) - 1" for slot in range(len(scales))]
+    readings = [f"struct({at} >= 0 AS is_given, get(texts, {at}) AS text)" for at in places]
     catalog = constant(
         [{"measure": name, **scale._asdict()} for name, scale in scales.items()],
         "array<struct<measure: string, mean: double, deviation: double>>",
     )[F.col("slot")]
     report = (
-        requests.select(
-            "request_id", F.expr("date(requested_at) AS request_day"), readings.alias("readings")
+        requests.withColumns(lists)
+        .selectExpr(
+            "request_id",
+            "date(requested_at) AS request_day",
+            f"array({', '.join(readings)}) AS readings",
         )
         .dropDuplicates(["request_id"])
-        .select("request_day", F.inline_outer("readings"))
+        .selectExpr("request_day", "posexplode_outer(readings) AS (slot, reading)")
+        .select("*", "reading.is_given", feature_number(F.col("reading.text")).alias("value"))
         .groupBy("request_day", "slot")
         .agg(
             F.expr("count(*) AS n_requests"),
@@ -146,8 +141,9 @@ def running_anova(
         return summed_by(*cell)(rows).where("count != 0")
 
     def contribution(crawled: DataFrame, sign: int) -> DataFrame:
-        games = listed(latest_crawls(crawled, key, columns)).dropna(subset=[target])
-        return stack_numbers(games, measures, "measure", [target]).dropna().withColumn("count", F.lit(sign))
+        games = listed(latest_crawls(crawled, key, columns)).dropna(subset=[quoted(target)])
+        values = stack_numbers(games, measures, "measure", [target])
+        return values.dropna().withColumn("count", F.lit(sign))
 
     games = latest_crawl_table(spark, f"{output}/games", key, columns)
     counts = RunningTable(spark, f"{output}/value_counts", net_counts)
@@ -159,10 +155,10 @@ def running_anova(
         if stored is None:
             counts.add(batch_id, net_counts(contribution(arrived, 1)))
         else:
-            before = stored.join(arrived.select(key), key, "left_semi").persist()
+            before = stored.join(arrived.select(quoted(key)), key, "left_semi").persist()
             try:
-                after = before.unionByName(arrived)
-                counts.add(batch_id, net_counts(contribution(after, 1).union(contribution(before, -1))))
+                now = contribution(before.unionByName(arrived), 1)
+                counts.add(batch_id, net_counts(now.union(contribution(before, -1))))
             finally:
                 before.unpersist()
         with reports.publish(batch_id + 1) as version:

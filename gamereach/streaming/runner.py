@@ -59,7 +59,9 @@ def maintain_report(
 ) -> StreamJob:
     """Keep a streaming aggregate stored in ``<output>/report``. Batches write only changed rows."""
     spark = aggregate.sparkSession
-    table = RunningTable(spark, f"{output}/report", lambda rows: latest_rows(rows, keys, ["batch_id"]))
+    table = RunningTable(
+        spark, f"{output}/report", merge=lambda rows: latest_rows(rows, keys, ["batch_id"])
+    )
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
         table.add(batch_id, changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")))

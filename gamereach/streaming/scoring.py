@@ -18,6 +18,6 @@ def score_requests(
     spark, path = requests.sparkSession, f"{output}/predictions"
     model = PopularityModel.load(spark, model_folder)
     scored = model.score_payloads(requests, ["request_id", "app_id", "requested_at"])
-    writer = scored.dropDuplicates(["request_id"]).writeStream.format("parquet").option("path", path)
-    query = start(spark, writer, output, every)
+    once = scored.dropDuplicates(["request_id"])
+    query = start(spark, once.writeStream.format("parquet").option("path", path), output, every)
     return StreamJob(query, lambda: spark.read.schema(scored.schema).parquet(path))

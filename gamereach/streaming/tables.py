@@ -10,6 +10,7 @@ from itertools import takewhile
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gamereach.functions.columns import all_quoted
 from gamereach.sources.versions import Version, VersionedFolder
 
 _ROWS = "rows"
@@ -87,6 +88,6 @@ def summed_by(*keys: str) -> Callable[[DataFrame], DataFrame]:
 
     def merge(rows: DataFrame) -> DataFrame:
         counts = rows.drop(*keys).columns
-        return rows.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in counts])
+        return rows.groupBy(all_quoted(keys)).agg(*[F.sum(name).alias(name) for name in counts])
 
     return merge

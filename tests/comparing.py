@@ -19,10 +19,6 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
-def sql_rows(data_dir: str, sql: str) -> list[tuple]:
-    return [tuple(row.values()) for row in run_sql(data_dir, sql).to_pylist()]
-
-
 def _close(actual, expected, absolute: float) -> bool:
     if isinstance(actual, float) and isinstance(expected, (int, float)):
         both_nan = math.isnan(actual) and math.isnan(expected)
@@ -37,7 +33,7 @@ def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
         return repr([value for value in row.values() if not isinstance(value, float)])
 
     assert len(actual) == len(expected)
-    for found, wanted in zip(sorted(actual, key=without_doubles), sorted(expected, key=without_doubles)):
+    for found, wanted in zip(*(sorted(rows, key=without_doubles) for rows in (actual, expected))):
         for name in wanted:
             absolute = 0.0 if name.endswith("p_value") else 1e-12
             assert _close(found[name], wanted[name], absolute), f"{name}: {found} != {wanted}"

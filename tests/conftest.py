@@ -4,7 +4,9 @@ import os
 
 import pytest
 
+from gamereach.jobs import training
 from gamereach.runtime import build_session
+from gamereach.sources.tables import read_table
 from tests import samples
 
 
@@ -56,3 +58,19 @@ def data_dir() -> str:
 def awkward_dir(tmp_path_factory) -> str:
     """A folder of small tables that are full of awkward values."""
     return samples.write_tables(tmp_path_factory.mktemp("awkward"), samples.awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def awkward_games(spark, awkward_dir):
+    return read_table(spark, awkward_dir, "games")
+
+
+@pytest.fixture(scope="session")
+def trained(awkward_games, tmp_path_factory) -> training.TrainingRun:
+    """The whole training job, run once on the awkward games with a small forest."""
+    return training.train(awkward_games, str(tmp_path_factory.mktemp("model")), samples.QUICK)
+
+
+@pytest.fixture(scope="session")
+def model_folder(trained) -> str:
+    return os.path.dirname(trained.version.path)

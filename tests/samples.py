@@ -14,11 +14,20 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from gamereach.catalog import GAMES
+from gamereach.model.recipe import Recipe
+from gamereach.operators.forest import ForestSettings
+
+QUICK = Recipe(forest=ForestSettings(n_trees=5, max_depth=3))
 
 _EDGES = [0, *[step * 10**power for power in range(4, 9) for step in (2, 5, 10)][:13]]
 RANGES = [f"{low}-{high}" for low, high in pairwise(_EDGES)]
 
-_TYPES = {"bigint": pa.int64(), "double": pa.float64(), "boolean": pa.bool_(), "string": pa.string()}
+_TYPES = {
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "boolean": pa.bool_(),
+    "string": pa.string(),
+}
 _GAME = {name: _TYPES[data_type] for name, data_type in GAMES.columns.items()}
 _TIME = pa.timestamp("us")
 _RECORD = {
@@ -51,9 +60,11 @@ SCHEMAS = {
 }
 
 # Tags that go with many owners. They differ in case or composition only, or upset CSV and SQL.
-POPULAR_TAGS = ["Co-op", "co-op", "2.5D", "Café", "Café", 'a "b"', "x`y'z", "two\nlines"]
-_OTHER_TAGS = ["", "\U0001f3b2", "～", "zero​", "back\\slash", "Puzzle", "null", "[]"]
-_PADDING = ["", "", "", " ", "\t", " ", "　 ", "\u0085", "\n"]
+POPULAR_TAGS = ["Co-op", "co-op", "2.5D", "Caf\u00e9", "Cafe\u0301"]
+POPULAR_TAGS += ['a "b"', "x`y'z", "two\nlines"]
+_OTHER_TAGS = ["", "\U0001f3b2", "\uff5e", "zero\u200b", "back\\slash", "Puzzle", "null", "[]"]
+_PADDING = ["", "", "", " ", "\t", "\u00a0", "\u3000 ", "\u0085", "\n"]
+_ODD_CLASSES = ["0-0", " 0-20000", ""]
 _ODD_DATES = [
     "Mar 2019",
     "2019-03-07",
@@ -76,7 +87,8 @@ _ODD_DATES = [
 ]
 _ODD_VALUES = [
     *["0", "1", "0.0", "-0", "7", " +4.99 ", "12E+0", ".5", "5.", "1e30", "TRUE", "false"],
-    *["", " true", "yes", "7d", "3f", "0x1F", "NaN", "Infinity", "1e999", "\t1", "1\n", "٣", "."],
+    *["", " true", "yes", "7d", "3f", "0x1F", "NaN", "Infinity", "1e999"],
+    *["\t1", "1\n", "\u0663", "."],
 ]
 _FEATURE_NAMES = [
     *GAMES.measures,
@@ -109,7 +121,9 @@ def records(files: dict[str, list[str | None]]) -> list[dict]:
     """The records of files given as lists of texts. A header of None is left out."""
     rows = [(name, *item) for name, texts in files.items() for item in enumerate(texts)]
     return [
-        dict(zip(_RECORD, (record_id, *row))) for record_id, row in enumerate(rows) if row[2] is not None
+        dict(zip(_RECORD, (record_id, *row)))
+        for record_id, row in enumerate(rows)
+        if row[2] is not None
     ]
 
 
@@ -141,7 +155,7 @@ def awkward_game(rng: random.Random, app_id: int) -> dict:
     values = {
         "game_name": rng.choice(['The "Game"', "a,b", "line\r\nbreak", "back\\", " NA", "NA"]),
         "release_date": date if rng.random() < 0.7 else rng.choice(_ODD_DATES),
-        "estimated_owners": RANGES[level] if rng.random() < 0.93 else rng.choice(["0-0", " 0-20000", ""]),
+        "estimated_owners": RANGES[level] if rng.random() < 0.93 else rng.choice(_ODD_CLASSES),
         "peak_ccu": rng.choice([0, 0, -1, 2**40 * level]),
         "required_age": rng.choice([0, 0, 17]),
         "price": rng.choice([0.0, -0.0, 0.1, 4.99 * level, math.nan]),
@@ -170,7 +184,8 @@ def _awkward_crawls(rng: random.Random) -> list[dict]:
     for update_id in rng.sample(range(10_000), 400):
         app_id = 7 if rng.random() < 1 / 3 else rng.randint(200, 330)
         values = awkward_game(rng, app_id)
-        rows.append(crawl(update_id, hour=rng.randint(0, 80), delisted=rng.random() < 0.1, **values))
+        hour, delisted = rng.randint(0, 80), rng.random() < 0.1
+        rows.append(crawl(update_id, hour=hour, delisted=delisted, **values))
     return rows + rng.choices(rows, k=40)
 
 
@@ -229,11 +244,13 @@ def _awkward_feature_csv(rng: random.Random) -> list[dict]:
 def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     rng = random.Random(seed)
     games = [awkward_game(rng, app_id) for app_id in range(-2, 300)]
-    games += [game(2**62), game(2**62 + 1, estimated_owners=RANGES[-1], metacritic_score=1, genres="Rare")]
+    games.append(game(2**62))
+    games.append(game(2**62 + 1, estimated_owners=RANGES[-1], metacritic_score=1, genres="Rare"))
     new_games = [awkward_game(rng, 2**33 + number) for number in range(40)]
     new_games += [game(1), game(2, tags="Brand new, Co-op", supported_languages="Eese,Fic")]
     crawls = _awkward_crawls(rng)
-    crawls += [crawl(20_000 + n, n % 3, 50 - n, tags="Fresh, Fresh,Puzzle", genres="Puzzle") for n in range(6)]
+    unseen = {"tags": "Fresh, Fresh,Puzzle", "genres": "Puzzle"}
+    crawls += [crawl(20_000 + n, n % 3, 50 - n, **unseen) for n in range(6)]
     return {
         "games": rng.sample(games, len(games)),
         "new_games": new_games,
