@@ -62,6 +62,16 @@ class Layout:
     def lists(self) -> list[str]:
         return [*self.indicator_lists, *self.counted_lists]
 
+    @property
+    def numeric_sources(self) -> list[str]:
+        """The inputs whose features are quantities."""
+        return [*self.measures, *self.counted_lists]
+
+    @property
+    def categorical_sources(self) -> list[str]:
+        """The inputs whose features take a few separate values."""
+        return [*self.flags, *self.indicator_lists, *self.dates]
+
     def with_inputs(self, names: Iterable[str]) -> Layout:
         """The layout of only the key, the target and some of the inputs."""
         kept = {self.key, self.target, *names}

@@ -14,7 +14,7 @@ from gamereach.jobs.catalog import open_catalog
 from gamereach.model.recipe import Recipe
 from gamereach.model.training import TrainingError
 from gamereach.operators.forest import ForestSettings
-from gamereach.operators.labels import ranges_in_order
+from gamereach.operators.labels import Buckets
 from gamereach.operators.profile import missing_values, summarize_columns
 from gamereach.operators.scale import fit_scales
 from gamereach.runtime import TooLargeError, build_session
@@ -50,7 +50,7 @@ def _recipe(spark: SparkSession, args: Namespace) -> Recipe:
         n_folds=args.folds,
         seed=args.seed,
         split_first=args.split_first,
-        classes=ranges_in_order(spark.read.parquet(args.buckets)) if args.buckets else None,
+        classes=Buckets.of(spark.read.parquet(args.buckets)).ranges if args.buckets else None,
         classify=args.classify,
         forest=ForestSettings(args.trees, args.depth, args.bins, args.seed),
     )
@@ -70,7 +70,7 @@ def profile(spark: SparkSession, args: Namespace) -> None:
 
 def validate(spark: SparkSession, args: Namespace) -> None:
     """List the values that training would reject, replace or merge."""
-    ranges = ranges_in_order(spark.read.parquet(args.buckets))
+    ranges = Buckets.of(spark.read.parquet(args.buckets)).ranges
     problems = catalog.validate(open_catalog(spark, args.catalog), ranges, args.output)
     _show(problems.groupBy("column_name", "problem").count().orderBy("column_name", "problem"))
 

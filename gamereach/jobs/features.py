@@ -14,7 +14,7 @@ from gamereach.model.recipe import Recipe
 from gamereach.model.training import prepare_and_split
 from gamereach.operators.scale import apply_scales, fit_scales
 from gamereach.operators.split import split_name
-from gamereach.runtime import checkpoint, concurrently
+from gamereach.runtime import checkpoint, concurrently, spread
 from gamereach.sources.feature_csv import write_feature_csv
 from gamereach.sources.files import write_json
 from gamereach.sources.versions import Version, VersionedFolder
@@ -34,9 +34,9 @@ class FeatureTable(NamedTuple):
         games = recipe.labelled(catalog)
         if not recipe.split_first:
             preparation = Preparation.fit(games, recipe)
-            return cls(preparation, preparation.transform_labelled(games))
+            return cls(preparation, preparation.transform_labelled(spread(games)))
         preparation, split = prepare_and_split(games, recipe)
-        divided = games.withColumn("split_name", split_name(split.is_train))
+        divided = spread(games).withColumn("split_name", split_name(split.is_train))
         return cls(preparation, preparation.transform_labelled(divided, ["split_name"]))
 
     def long_form(self) -> DataFrame:

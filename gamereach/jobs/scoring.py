@@ -11,7 +11,7 @@ from gamereach.catalog import Layout
 from gamereach.functions.columns import all_quoted, quoted
 from gamereach.model.popularity import PopularityModel
 from gamereach.operators.profile import nan_to_null
-from gamereach.runtime import checkpoint, concurrently
+from gamereach.runtime import checkpoint, concurrently, spread
 from gamereach.sources.feature_csv import FeatureFiles
 from gamereach.sources.files import read_json, write_json
 from gamereach.sources.records import read_records
@@ -38,7 +38,7 @@ def score_games(games: DataFrame, model_folder: str, output: str) -> DataFrame:
     spark = games.sparkSession
     model = PopularityModel.load(spark, model_folder)
     with VersionedFolder(spark, output).publish() as version:
-        return version.write("predictions", model.score_games(games))
+        return version.write("predictions", model.score_games(spread(games)))
 
 
 def score_requests(requests: DataFrame, model_folder: str, output: str) -> DataFrame:
@@ -46,9 +46,9 @@ def score_requests(requests: DataFrame, model_folder: str, output: str) -> DataF
     spark = requests.sparkSession
     model = PopularityModel.load(spark, model_folder)
     # Copies are dropped after scoring, so that narrow rows are shuffled and not payloads.
-    scored = model.score_payloads(requests, ["request_id", "app_id"]).dropDuplicates(["request_id"])
+    scored = model.score_payloads(spread(requests), ["request_id", "app_id"])
     with VersionedFolder(spark, output).publish() as version:
-        return version.write("predictions", scored)
+        return version.write("predictions", scored.dropDuplicates(["request_id"]))
 
 
 def score_feature_records(
@@ -124,7 +124,7 @@ def update_predictions(catalog: DataFrame, model_folder: str, output: str) -> Da
     spark = catalog.sparkSession
     model = PopularityModel.load(spark, model_folder)
     layout, identity = model.preparation.layout, {"forest": model.forest.uid}
-    games = _with_fingerprint(catalog, layout)
+    games = _with_fingerprint(spread(catalog), layout)
     tracking = ["fingerprint", "change_kind", "old_score"]
 
     store = VersionedFolder(spark, output)

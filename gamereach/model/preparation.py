@@ -16,10 +16,10 @@ from gamereach.model.encoding import Encoder
 from gamereach.model.features import INDICATOR, NUMERIC, Feature, FeatureSpace
 from gamereach.model.recipe import Recipe
 from gamereach.model.selection import screen
-from gamereach.operators.labels import encode_label, fit_classes
+from gamereach.operators.labels import encode_label
 from gamereach.operators.scale import Scale, apply_scales
 from gamereach.operators.vocabulary import token_slots
-from gamereach.runtime import checkpoint, collect_at_most, concurrently
+from gamereach.runtime import collect_at_most, concurrently
 from gamereach.sources.files import read_json, require, write_json
 
 # The candidates may be any number, but the kept ones travel with the model to every executor.
@@ -48,13 +48,11 @@ class Preparation:
         cls, games: DataFrame, recipe: Recipe = Recipe(), classes: Sequence[str] | None = None
     ) -> Preparation:
         """Fit on labelled games. The classes are theirs, unless given here or in the recipe."""
-        layout = recipe.layout
-        encoder, classes = concurrently(
+        (encoder, candidates), classes = concurrently(
             games.sparkSession,
-            lambda: Encoder.fit(games, layout, recipe.max_missing_share),
-            lambda: classes or recipe.classes or fit_classes(games, layout.target),
+            lambda: screen(games, recipe),
+            lambda: classes or recipe.classes_of(games),
         )
-        candidates = checkpoint(screen(games, encoder, recipe.significance))
         needed = candidates.where(f"kept OR kind = '{NUMERIC}'")
         rows = collect_at_most(needed, MAX_FEATURES, "features that pass selection")
         rows.sort(key=lambda row: (row.block_no, row.feature))

@@ -12,6 +12,7 @@ from gamereach.catalog import GAMES, Layout
 from gamereach.functions.columns import quoted
 from gamereach.functions.tails import SIGNIFICANCE
 from gamereach.operators.forest import ForestSettings
+from gamereach.operators.labels import fit_classes
 from gamereach.operators.profile import MAX_MISSING_SHARE
 from gamereach.operators.split import N_FOLDS, SEED, TEST_SHARE, Split
 from gamereach.operators.validation import MISSING_TARGET, UNKNOWN_BUCKET
@@ -65,5 +66,9 @@ class Recipe:
         reason = F.when(is_missing, MISSING_TARGET).otherwise(UNKNOWN_BUCKET)
         return catalog.where(~self._is_labelled()).withColumn("reason", reason)
 
+    def classes_of(self, games: DataFrame) -> list[str]:
+        """The classes in the order of their codes."""
+        return list(self.classes or fit_classes(games, self.layout.target))
+
     def split(self, games: DataFrame) -> Split:
         return Split.fit(games, self.layout.key, self.test_share, self.n_folds, self.seed)

@@ -1,89 +1,75 @@
-"""Feature selection: ANOVA for numeric features, chi-square for all others."""
+"""Feature selection: ANOVA for numeric features, chi-square for all others.
+
+Both tests work on tallies per class, whose size does not grow with the number of games. Each
+catalog column is read once for them, however many features it yields.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import partial
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gamereach.functions.columns import all_quoted, constant, index_of
+from gamereach.functions.columns import all_quoted, constant, index_of, quoted
 from gamereach.functions.tails import SIGNIFICANCE, is_significant
 from gamereach.model.encoding import Encoder
 from gamereach.model.features import DATE_PART, FLAG, INDICATOR, NUMERIC
-from gamereach.operators.anova import f_test
+from gamereach.model.recipe import Recipe
+from gamereach.operators.anova import anova, class_moments, f_test
 from gamereach.operators.chi_square import chi_square, token_cells, value_cells
-from gamereach.operators.moments import moments, pool
+from gamereach.operators.moments import pool
 from gamereach.operators.ordering import rank_report, running_total
-from gamereach.operators.reshape import stack_numbers
 from gamereach.operators.split import Split
 from gamereach.runtime import checkpoint, concurrently
 
 FEATURE_ORDER = ["block_no", "feature"]
 
 
-@dataclass(frozen=True)
-class Tallies:
-    """All that both tests need to know about a table, in sizes that do not grow with its rows."""
-
-    label: str
-    by: Sequence[str]
-    class_moments: DataFrame
-    cells: DataFrame
-    class_sizes: DataFrame
-
-    @classmethod
-    def of(cls, games: DataFrame, encoder: Encoder, by: Sequence[str] = ()) -> Tallies:
-        """Tally labelled games. Each column is read once, however many features it yields."""
-        label, encoded = encoder.layout.target, encoder.transform(games)
-        ids = [*by, label]
-        numbers = stack_numbers(encoded, encoder.names_of(NUMERIC), "feature", ids)
-        cells = value_cells(encoded, encoder.names_of(FLAG, DATE_PART), ids).unionByName(
-            token_cells(encoded, encoder.prefixes, ids)
-        )
-        class_sizes = games.groupBy(all_quoted(ids)).count()
-        return cls(label, by, moments(numbers, [*ids, "feature"]), cells, class_sizes)
-
-    def stored(self) -> Tallies:
-        """The same tallies, computed once for several uses."""
-        tables = (self.class_moments, self.cells, self.class_sizes)
-        steps = [partial(checkpoint, table) for table in tables]
-        return Tallies(self.label, self.by, *concurrently(self.cells.sparkSession, *steps))
-
-    def without_each_fold(self, n_folds: int) -> Tallies:
-        """From tallies by ``fold_no``, those of all other folds for each ``left_out`` fold."""
-        others = F.expr(f"explode(array_remove(sequence(0, {n_folds - 1}), fold_no))")
-        ids = ["left_out", self.label]
-
-        def summed(counts: DataFrame, *keys: str) -> DataFrame:
-            copies = counts.withColumn("left_out", others)
-            return copies.groupBy(*all_quoted(ids), *keys).agg(F.expr("sum(count) AS count"))
-
-        return Tallies(
-            self.label,
-            ["left_out"],
-            pool(self.class_moments.withColumn("left_out", others), [*ids, "feature"]),
-            summed(self.cells, "feature", "value"),
-            summed(self.class_sizes),
-        )
-
-    def f_tests(self, level: float = SIGNIFICANCE) -> DataFrame:
-        tests = f_test(self.class_moments, [*self.by, "feature"])
-        return tests.withColumn("kept", is_significant(F.col("p_value"), level))
-
-    def chi_square_tests(self, level: float = SIGNIFICANCE) -> DataFrame:
-        tests = chi_square(self.cells, self.class_sizes, self.label, self.by)
-        return tests.withColumn("kept", is_significant(F.col("p_value"), level))
-
-    def all_tests(self, level: float = SIGNIFICANCE) -> DataFrame:
-        others = self.chi_square_tests(level)
-        return self.f_tests(level).unionByName(others, allowMissingColumns=True)
-
-
-def screen(games: DataFrame, encoder: Encoder, level: float = SIGNIFICANCE) -> DataFrame:
-    """Per candidate feature: its test, ``kept``, ``kind``, ``source_column`` and ``block_no``."""
+def _cells(encoded: DataFrame, encoder: Encoder, ids: Sequence[str]) -> DataFrame:
+    scalars = value_cells(encoded, encoder.names_of(FLAG, DATE_PART), ids)
+    return scalars.unionByName(token_cells(encoded, encoder.prefixes, ids))
+
+
+def _with_verdict(tests: DataFrame, level: float) -> DataFrame:
+    return tests.withColumn("kept", is_significant(F.col("p_value"), level))
+
+
+def f_tests(games: DataFrame, encoder: Encoder, level: float = SIGNIFICANCE) -> DataFrame:
+    """The F test of every numeric feature over labelled games, and whether it is ``kept``."""
+    tests = anova(encoder.transform(games), encoder.names_of(NUMERIC), encoder.layout.target)
+    return _with_verdict(tests, level)
+
+
+def chi_square_tests(games: DataFrame, encoder: Encoder, level: float = SIGNIFICANCE) -> DataFrame:
+    """The chi-square test of every other feature, and whether it is ``kept``."""
+    target = encoder.layout.target
+    cells = _cells(encoder.transform(games), encoder, [target])
+    return _with_verdict(chi_square(cells, games.groupBy(quoted(target)).count(), target), level)
+
+
+def screen(games: DataFrame, recipe: Recipe) -> tuple[Encoder, DataFrame]:
+    """Fit an encoder on labelled games, and test all the features that it yields.
+
+    The table has each candidate's test, ``kept``, ``kind``, ``source_column`` and ``block_no``.
+    The two tests need different columns, so neither waits for the other's fill values.
+    """
+    layout = recipe.layout
+
+    def fit_and_test(columns: list[str], test: Callable) -> tuple[Mapping, DataFrame]:
+        part = Encoder.fit(games, layout.with_inputs(columns), recipe.max_missing_share)
+        return part.fills, checkpoint(test(games, part, recipe.significance))
+
+    (numeric_fills, numeric), (other_fills, others) = concurrently(
+        games.sparkSession,
+        lambda: fit_and_test(layout.numeric_sources, f_tests),
+        lambda: fit_and_test(layout.categorical_sources, chi_square_tests),
+    )
+    encoder = Encoder(layout, numeric_fills | other_fills)
+    return encoder, _with_origin(numeric.unionByName(others, allowMissingColumns=True), encoder)
+
+
+def _with_origin(tests: DataFrame, encoder: Encoder) -> DataFrame:
     blocks, feature = encoder.blocks, F.col("feature")
     block_no = F.coalesce(
         index_of(feature, [block.name for block in blocks]),
@@ -93,14 +79,13 @@ def screen(games: DataFrame, encoder: Encoder, level: float = SIGNIFICANCE) -> D
             if block.kind == INDICATOR
         ],
     )
-    described = constant(
+    origins = constant(
         [block._asdict() for block in blocks], "array<struct<kind: string, source_column: string>>"
-    )[F.col("block_no")]
+    )
     return (
-        Tallies.of(games, encoder)
-        .all_tests(level)
-        .withColumn("block_no", block_no)
-        .withColumns({"kind": described["kind"], "source_column": described["source_column"]})
+        tests.withColumns({"block_no": block_no, "origin": origins[block_no]})
+        .select("*", "origin.*")
+        .drop("origin")
     )
 
 
@@ -130,27 +115,49 @@ def selection_report(screened: DataFrame) -> DataFrame:
     )
 
 
-def stability(games: DataFrame, encoder: Encoder, split: Split) -> DataFrame:
+def stability(
+    games: DataFrame, encoder: Encoder, split: Split, level: float = SIGNIFICANCE
+) -> DataFrame:
     """How often each candidate is kept when each fold of the training games is left out in turn.
 
-    The games are tallied once, by fold. Test games only add to the list of candidates. An
-    indicator that none of the tested games has is not tested, and counts with a p-value of 1.
+    The games are tallied once, by fold, and each fold's tallies then count in every test but the
+    one that leaves it out. Test games only add to the list of candidates. An indicator that none
+    of the tested games has counts with a p-value of 1.
     """
-    n_folds = split.sizes.n_folds
-    by_fold = Tallies.of(games.withColumn("fold_no", split.fold_no), encoder, ["fold_no"]).stored()
-    candidates = by_fold.cells.select("feature").union(by_fold.class_moments.select("feature"))
-    tests = by_fold.without_each_fold(n_folds).all_tests()
+    target, n_folds = encoder.layout.target, split.sizes.n_folds
+    numeric, by_fold = encoder.names_of(NUMERIC), ["fold_no", target]
+    encoded = encoder.transform(games.withColumn("fold_no", split.fold_no))
+    moments, cells, sizes = concurrently(
+        games.sparkSession,
+        lambda: checkpoint(class_moments(encoded, numeric, by_fold)),
+        lambda: checkpoint(_cells(encoded, encoder, by_fold)),
+        lambda: checkpoint(encoded.groupBy(all_quoted(by_fold)).count()),
+    )
+
+    def in_each_test(tallies: DataFrame) -> DataFrame:
+        other_folds = f"explode(array_remove(sequence(0, {n_folds - 1}), fold_no))"
+        return tallies.withColumn("left_out", F.expr(other_folds))
+
+    def summed(counts: DataFrame, *keys: str) -> DataFrame:
+        groups = in_each_test(counts).groupBy("left_out", quoted(target), *keys)
+        return groups.agg(F.expr("sum(count) AS count"))
+
+    pooled = pool(in_each_test(moments), ["left_out", "feature", target])
+    tests = f_test(pooled, ["left_out", "feature"]).unionByName(
+        chi_square(summed(cells, "feature", "value"), summed(sizes), target, by=["left_out"]),
+        allowMissingColumns=True,
+    )
     outcomes = tests.groupBy("feature").agg(
         F.expr("count(*) AS n_tests"),
-        F.expr("count_if(kept) AS n_kept"),
+        F.count_if(is_significant(F.col("p_value"), level)).alias("n_kept"),
         F.expr("min(p_value) AS lowest"),
         F.expr("max(p_value) AS highest"),
     )
-    is_numeric = F.col("feature").isin(encoder.names_of(NUMERIC))
-    if_absent = F.when(~is_numeric & F.expr(f"coalesce(n_tests, 0) < {n_folds}"), 1.0)
-    return candidates.distinct().join(outcomes, "feature", "left").select(
+    candidates = cells.select("feature").union(moments.select("feature")).distinct()
+    was_absent = ~F.col("feature").isin(numeric) & F.expr(f"coalesce(n_tests, 0) < {n_folds}")
+    return candidates.join(outcomes, "feature", "left").select(
         "feature",
         F.expr("int(coalesce(n_kept, 0)) AS n_rounds_kept"),
-        F.least("lowest", if_absent).alias("min_p_value"),
-        F.greatest("highest", if_absent).alias("max_p_value"),
+        F.least("lowest", F.when(was_absent, 1.0)).alias("min_p_value"),
+        F.greatest("highest", F.when(was_absent, 1.0)).alias("max_p_value"),
     )

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import cached_property, partial, reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
@@ -20,13 +20,14 @@ from gamereach.operators.forest import (
     fit_regressor,
     partition_count,
 )
-from gamereach.operators.labels import fit_classes
 from gamereach.operators.metrics import regression_metrics
 from gamereach.operators.split import Split, SplitSizes
 from gamereach.runtime import checkpoint, concurrently, small_table
 
 LABEL = "class_code"
 
+Scorer = Callable[[Forest, DataFrame], DataFrame]
+
 _EVALUATION_SCHEMA = (
     "evaluation string, n_fit bigint, n_eval bigint, n_features int, mse double, r2 double"
 )
@@ -36,6 +37,10 @@ class TrainingError(ValueError):
     """The catalog does not hold enough to fit or to measure a model."""
 
 
+def _plain_scores(forest: Forest, rows: DataFrame) -> DataFrame:
+    return forest.transform(rows)
+
+
 def prepare_and_split(games: DataFrame, recipe: Recipe) -> tuple[Preparation, Split]:
     """Fit the preparation and the split on labelled games, in the recipe's order."""
     spark = games.sparkSession
@@ -45,9 +50,7 @@ def prepare_and_split(games: DataFrame, recipe: Recipe) -> tuple[Preparation, Sp
         )
         return preparation, split
     split, classes = concurrently(
-        spark,
-        lambda: recipe.split(games),
-        lambda: recipe.classes or fit_classes(games, recipe.layout.target),
+        spark, lambda: recipe.split(games), lambda: recipe.classes_of(games)
     )
     return Preparation.fit(games.where(split.is_train), recipe, classes), split
 
@@ -95,14 +98,6 @@ class TrainingSet:
     def test(self) -> DataFrame:
         return self.rows.where("fold_no IS NULL")
 
-    @cached_property
-    def _folds(self) -> DataFrame:
-        """The training rows in the fewer partitions that suit fits running side by side."""
-        key = self.recipe.layout.key
-        n_partitions = partition_count(self.sizes.n_train, self.sizes.n_folds)
-        rows = self.train.select(quoted(key), "fold_no", LABEL, "features")
-        return checkpoint(arranged(rows, key, LABEL, n_partitions))
-
     def require_features(self) -> None:
         if not self.preparation.space.width:
             raise TrainingError("No feature passes selection, so there is nothing to fit on.")
@@ -125,16 +120,20 @@ class TrainingSet:
         """A model fitted on all training games, by default with the recipe's forest."""
         return PopularityModel(self.preparation, self._fit(self.train, settings))
 
-    def out_of_fold_scores(self, settings: ForestSettings | None = None) -> DataFrame:
-        """The training rows, each with the ``score`` of a forest fitted on the other folds."""
+    def out_of_fold_scores(
+        self, settings: ForestSettings | None = None, score: Scorer = _plain_scores
+    ) -> DataFrame:
+        """The training rows, each scored by a forest that was fitted on the other folds."""
         self.require_folds()
-        folds = self._folds
+        key, n_folds = self.recipe.layout.key, self.sizes.n_folds
+        rows = self.train.select(quoted(key), "fold_no", LABEL, "features")
+        folds = checkpoint(arranged(rows, key, LABEL, partition_count(self.sizes.n_train, n_folds)))
 
         def score_fold(fold_no: int) -> DataFrame:
             forest = self._fit(folds.where(f"fold_no != {fold_no}"), settings)
-            return forest.transform(folds.where(f"fold_no = {fold_no}"))
+            return score(forest, folds.where(f"fold_no = {fold_no}"))
 
-        steps = [partial(score_fold, fold_no) for fold_no in range(self.sizes.n_folds)]
+        steps = [partial(score_fold, fold_no) for fold_no in range(n_folds)]
         return reduce(DataFrame.unionByName, concurrently(self.rows.sparkSession, *steps))
 
     def holdout_figures(self, model: PopularityModel) -> dict:
@@ -142,9 +141,9 @@ class TrainingSet:
         figures = regression_metrics(model.forest.transform(self.test), LABEL).first()
         return {"evaluation": "holdout", "n_fit": self.sizes.n_train, **figures.asDict()}
 
-    def cross_validation_figures(self, settings: ForestSettings | None = None) -> list[dict]:
+    def cross_validation_figures(self) -> list[dict]:
         """The error on each fold in turn, and last the unweighted means. One fit per fold."""
-        measured = regression_metrics(self.out_of_fold_scores(settings), LABEL, by=["fold_no"])
+        measured = regression_metrics(self.out_of_fold_scores(), LABEL, by=["fold_no"])
         folds = [
             {
                 "evaluation": f"fold_{row.fold_no}",

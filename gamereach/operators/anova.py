@@ -35,12 +35,16 @@ def f_test(class_moments: DataFrame, groups: Sequence[str]) -> DataFrame:
     )
 
 
+def class_moments(table: DataFrame, columns: Sequence[str], ids: Sequence[str]) -> DataFrame:
+    """The moments of each column, named by ``feature``, in one scan. ``ids`` include the class."""
+    return moments(stack_numbers(table, columns, "feature", ids), [*ids, "feature"])
+
+
 def anova(
     table: DataFrame, columns: Sequence[str], label: str, by: Sequence[str] = ()
 ) -> DataFrame:
-    """:func:`f_test` of each column, named by ``feature``, in one scan. Gaps are left out."""
-    values = stack_numbers(table, columns, "feature", [*by, label])
-    return f_test(moments(values, [*by, "feature", label]), [*by, "feature"])
+    """:func:`f_test` of each column against the label. Gaps are left out."""
+    return f_test(class_moments(table, columns, [*by, label]), [*by, "feature"])
 
 
 def drift(base: DataFrame, new: DataFrame, measures: Sequence[str]) -> DataFrame:

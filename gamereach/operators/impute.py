@@ -29,6 +29,8 @@ def _collect_fills(found: DataFrame, columns: Sequence[str]) -> Fills:
 
 def fit_medians(table: DataFrame, columns: Sequence[str]) -> Fills:
     """Each column's exact median."""
+    if not columns:
+        return Fills({}, {})
     medians = exact_quantiles(stack_numbers(table, columns, "measure"), ["measure"], MEDIAN)
     return _collect_fills(medians, columns)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,15 +21,6 @@ def fit_classes(table: DataFrame, target: str) -> list[str]:
     return sorted(row[0] for row in collect_at_most(labels, MAX_CLASSES, f"classes in {target}"))
 
 
-def ranges_in_order(buckets: DataFrame) -> list[str]:
-    """The ownership ranges of the bucket table, each at the place that ``bucket_no`` gives."""
-    numbered = buckets.select("bucket_no", "owners_range")
-    rows = sorted(collect_at_most(numbered, MAX_CLASSES, "ranges"))
-    if [row.bucket_no for row in rows] != list(range(len(rows))):
-        raise ValueError("Bucket numbers must count from 0 without gaps or repeats.")
-    return [row.owners_range for row in rows]
-
-
 def encode_label(label: Column, classes: Sequence[str]) -> Column:
     """The label's code; null if it is null or not among the classes."""
     return index_of(label, classes)
@@ -37,3 +29,26 @@ def encode_label(label: Column, classes: Sequence[str]) -> Column:
 def decode_score(score: Column, classes: Sequence[str]) -> Column:
     """The class whose code is the score truncated, so 1.9 gives class 1; null if there is none."""
     return F.get(constant(list(classes), "array<string>"), score.try_cast("int"))
+
+
+class Buckets(NamedTuple):
+    """The ownership ranges in numeric order, with their numbers."""
+
+    ranges: list[str]
+    numbers: list[int]
+
+    @classmethod
+    def of(cls, table: DataFrame) -> Buckets:
+        """Read a table of ``owners_range`` and ``bucket_no``."""
+        numbered = table.select("bucket_no", "owners_range")
+        rows = sorted(collect_at_most(numbered, MAX_CLASSES, "ownership ranges"))
+        return cls([row.owners_range for row in rows], [row.bucket_no for row in rows])
+
+    def number_of(self, label: Column) -> Column:
+        """The number of the range that equals the label, or null."""
+        return F.get(constant(self.numbers, "array<bigint>"), index_of(label, self.ranges))
+
+    def range_of(self, score: Column) -> Column:
+        """The range whose number is the score truncated, or null."""
+        place = F.array_position(constant(self.numbers, "array<bigint>"), score.try_cast("bigint"))
+        return decode_score(place - 1, self.ranges)

@@ -8,18 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gamereach.functions.columns import all_quoted, quoted
-from gamereach.runtime import checkpoint, shuffle_partitions
+from gamereach.runtime import checkpoint, memory_budget, shuffle_partitions
 
-BROADCAST_SETTING = "spark.gamereach.maxBroadcastBytes"
-DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 STREAM_SALTS = 16
 
 
 def fits_in_memory(table: DataFrame) -> bool:
     """Whether a table, measured as JSON text, is small enough to send to every executor."""
-    limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     size = table.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
-    return size <= limit
+    return size <= memory_budget(table.sparkSession)
 
 
 def join_lookup(

@@ -1,8 +1,8 @@
 """Exact quantiles of groups of any size.
 
-Spark's ``percentile`` and ``median`` hold every distinct value of a group in one task's memory.
-Here equal values are counted first, the counts are cut into sorted slices, and only the few
-slices in which a wanted place falls are put in order.
+Equal values are counted first. Spark's ``percentile`` can finish from there, but it holds every
+distinct value of a group in one task's memory, so it is used only if they are few. Otherwise the
+counts are cut into sorted slices, and only the slices in which a wanted place falls are sorted.
 """
 
 from __future__ import annotations
@@ -14,10 +14,14 @@ from pyspark.sql import functions as F
 
 from gamereach.functions.columns import all_quoted, sql_double
 from gamereach.operators.ordering import slice_totals, sorted_slices
+from gamereach.runtime import checkpoint, memory_budget
 
 MEDIAN = {"median_value": 0.5}
 QUARTILES = {"q1": 0.25, "median_value": 0.5, "q3": 0.75}
 
+# What ``percentile`` needs for a boxed value, its count and their place in its hash map.
+_BYTES_PER_VALUE = 64
+
 
 def exact_quantiles(
     values: DataFrame, groups: Sequence[str], shares: Mapping[str, float]
@@ -28,18 +32,37 @@ def exact_quantiles(
     must not be null.
     """
     group = all_quoted(groups)
-    counts = values.where("value IS NOT NULL").groupBy(*group, "value").count()
+    counts = checkpoint(values.where("value IS NOT NULL").groupBy(*group, "value").count())
+    if counts.count() * _BYTES_PER_VALUE > memory_budget(values.sparkSession):
+        return _quantiles_by_slices(counts, groups, shares)
+    return counts.groupBy(group).agg(
+        F.expr("sum(count) AS n_ranked"),
+        *[
+            F.expr(f"percentile(value, {sql_double(share)}, count) AS {name}")
+            for name, share in shares.items()
+        ],
+    )
+
+
+def _quantiles_by_slices(
+    counts: DataFrame, groups: Sequence[str], shares: Mapping[str, float]
+) -> DataFrame:
+    group = all_quoted(groups)
     sliced = sorted_slices(counts, [*group, "value"])
     places = {name: f"({sql_double(share)} * (in_group - 1))" for name, share in shares.items()}
-
     holds_a_place = " OR ".join(
         f"(ceil({place}) >= before_slice AND floor({place}) < before_slice + in_slice)"
         for place in places.values()
     )
-    wanted = slice_totals(sliced, groups, F.col("count")).where(holds_a_place)
-    keys = ["slice_no", *groups]
+    wanted = checkpoint(slice_totals(sliced, groups, F.col("count")).where(holds_a_place))
+    slice_numbers = [row.slice_no for row in wanted.select("slice_no").distinct().collect()]
+
     so_far = F.sum("count").over(Window.partitionBy("slice_no", *group).orderBy("value"))
-    placed = sliced.join(wanted, keys).withColumn("start", so_far + F.expr("before_slice - count"))
+    placed = (
+        sliced.where(F.col("slice_no").isin(slice_numbers))
+        .join(wanted, ["slice_no", *groups])
+        .withColumn("start", so_far + F.expr("before_slice - count"))
+    )
 
     def interpolated(name: str, place: str) -> Column:
         below = f"max(value) FILTER (WHERE start <= floor({place}))"

@@ -1,0 +1,79 @@
+"""The scores of smaller forests, read off a larger one.
+
+Trees are independent of each other, and each grows from the root without looking ahead. So the
+first n trees of a forest, cut off at depth d, are themselves a random forest of that size, and
+one fit at the largest size serves a whole grid of sizes.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import RandomForestRegressionModel
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from gamereach.functions.columns import all_quoted, constant
+from gamereach.runtime import scratch_folder
+
+
+class _Tree(NamedTuple):
+    """A tree's nodes, listed by id from the root's 0. A leaf has -1 for its children."""
+
+    predictions: list[float]
+    left_children: list[int]
+    right_children: list[int]
+
+    def leaf_scores(self, max_depth: int) -> list[float]:
+        """For each leaf from left to right, the score of its rows if the tree ended at a depth."""
+        scores, waiting = [], [(0, 0, self.predictions[0])]
+        while waiting:
+            node, depth, inherited = waiting.pop()
+            score = self.predictions[node] if depth <= max_depth else inherited
+            if self.left_children[node] < 0:
+                scores.append(score)
+            else:
+                waiting.append((self.right_children[node], depth + 1, score))
+                waiting.append((self.left_children[node], depth + 1, score))
+        return scores
+
+
+def _trees(spark: SparkSession, forest: RandomForestRegressionModel) -> list[_Tree]:
+    """A forest's trees. Only MLlib's saved form shows what inner nodes would predict."""
+    path = scratch_folder(spark, "forest")
+    forest.save(path)
+    trees = (
+        spark.read.parquet(f"{path}/data")
+        .select("treeID", "nodeData.*")
+        .groupBy("treeID")
+        .agg(F.expr("sort_array(collect_list(struct(id, prediction, leftChild, rightChild))) AS n"))
+        .select("treeID", "n.prediction", "n.leftChild", "n.rightChild")
+    )
+    return [_Tree(*nodes) for _, *nodes in sorted(trees.collect())]
+
+
+def subforest_scores(
+    forest: RandomForestRegressionModel, rows: DataFrame, sizes: Sequence[tuple[int, int]]
+) -> DataFrame:
+    """Every row once per size, with that size's ``n_trees``, ``max_depth`` and ``score``."""
+    trees, depths = _trees(rows.sparkSession, forest), sorted({depth for _, depth in sizes})
+    per_tree = {
+        f"at_depth_{depth}": F.zip_with(
+            constant([tree.leaf_scores(depth) for tree in trees], "array<array<double>>"),
+            vector_to_array("leaves"),
+            lambda scores, leaf: scores[leaf.cast("int")],
+        )
+        for depth in depths
+    }
+    means = ", ".join(
+        f"struct({n_trees} AS n_trees, {depth} AS max_depth,"
+        f" reduce(slice(at_depth_{depth}, 1, {n_trees}), 0D, (a, b) -> a + b) / {n_trees} AS score)"
+        for n_trees, depth in sizes
+    )
+    return (
+        forest.transform(rows, {forest.leafCol: "leaves"})
+        .withColumns(per_tree)
+        .selectExpr(*all_quoted(rows.columns), f"inline(array({means}))")
+    )

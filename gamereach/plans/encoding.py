@@ -12,7 +12,7 @@ from gamereach.jobs.features import standardize
 from gamereach.model.encoding import Encoder
 from gamereach.model.recipe import Recipe
 from gamereach.operators.impute import fill_numbers, fill_values, fit_medians, fit_modes
-from gamereach.operators.labels import encode_label, fit_classes, ranges_in_order
+from gamereach.operators.labels import Buckets, encode_label, fit_classes
 from gamereach.operators.sketches import fill_with_approx_medians
 from gamereach.operators.vocabulary import learn_vocabulary, multi_hot
 from gamereach.runtime import concurrently, scratch_folder
@@ -22,12 +22,12 @@ from gamereach.sources.tables import read_table
 def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each game's class as a code in text order, and as a bucket number in numeric order."""
     games, label = read_table(spark, data_dir, "games"), F.col(GAMES.target)
-    ranges = ranges_in_order(read_table(spark, data_dir, "owner_buckets"))
+    buckets = Buckets.of(read_table(spark, data_dir, "owner_buckets"))
     return games.select(
         GAMES.key,
         label,
         encode_label(label, fit_classes(games, GAMES.target)).alias("class_code"),
-        encode_label(label, ranges).cast("bigint").alias("bucket_no"),
+        buckets.number_of(label).alias("bucket_no"),
     )
 
 

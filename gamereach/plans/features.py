@@ -17,9 +17,9 @@ from gamereach.model.features import FeatureSpace
 from gamereach.model.preparation import Preparation
 from gamereach.model.recipe import Recipe
 from gamereach.model.summary import feature_summary
-from gamereach.runtime import checkpoint, scratch_folder
+from gamereach.runtime import checkpoint, scratch_folder, spread
 from gamereach.sources.feature_csv import FeatureFiles
-from gamereach.sources.tables import read_table, spread_table
+from gamereach.sources.tables import read_table
 from gamereach.sources.versions import VersionedFolder
 
 
@@ -50,14 +50,14 @@ def encode_new_games(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "preparation")
     save_preparation(read_table(spark, data_dir, "games"), folder)
     preparation = load_preparation(spark, folder)
-    rows = preparation.transform(spread_table(spark, data_dir, "new_games"))
+    rows = preparation.transform(spread(read_table(spark, data_dir, "new_games")))
     return preparation.space.long_form(rows, GAMES.key)
 
 
 def align_request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests conformed to the feature list, unscaled, showing which values fell back to 0."""
     space = _feature_space(spark, data_dir)
-    aligned = spread_table(spark, data_dir, "score_requests").select(
+    aligned = spread(read_table(spark, data_dir, "score_requests")).select(
         "request_id", payload_entries(F.col("payload"), space).alias("entries")
     )
     return space.long_form(aligned.dropDuplicates(["request_id"]), "request_id").selectExpr(
@@ -71,7 +71,7 @@ def align_request_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def scale_feature_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature files of differing layouts, aligned and scaled. Bad records are quarantined."""
     space = _feature_space(spark, data_dir)
-    files = FeatureFiles.of(spread_table(spark, data_dir, "feature_csv"), space)
+    files = FeatureFiles.of(read_table(spark, data_dir, "feature_csv"), space)
     with VersionedFolder(spark, scratch_folder(spark, "feature-files")).publish() as version:
         version.write("quarantine", files.rejected())
     return space.long_form(files.accepted().select("record_id", "entries"), "record_id")
@@ -79,5 +79,5 @@ def scale_feature_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feature file, how much of the model's input would silently fall back to 0."""
-    records = spread_table(spark, data_dir, "feature_csv")
+    records = read_table(spark, data_dir, "feature_csv")
     return FeatureFiles.of(records, _feature_space(spark, data_dir)).audit()

@@ -6,33 +6,33 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gamereach.catalog import GAMES
 from gamereach.jobs import catalog
-from gamereach.operators.labels import ranges_in_order
+from gamereach.operators.labels import Buckets
 from gamereach.runtime import scratch_folder
 from gamereach.sources.catalog_csv import accepted, infer_types, scan_records
-from gamereach.sources.tables import read_table, spread_table
+from gamereach.sources.tables import read_table
 
 
 def ingest_catalog_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw CSV export as a typed table with one row per game. Bad records are quarantined."""
-    records = spread_table(spark, data_dir, "catalog_csv")
+    records = read_table(spark, data_dir, "catalog_csv")
     return catalog.ingest_records(records, scratch_folder(spark, "ingest"))
 
 
 def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each column's type as the whole export implies it, with the counts that decide it."""
-    return infer_types(spread_table(spark, data_dir, "catalog_csv"), list(GAMES.columns))
+    return infer_types(read_table(spark, data_dir, "catalog_csv"), list(GAMES.columns))
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export's well-formed records, with names from the header and types inferred."""
-    return accepted(scan_records(spread_table(spark, data_dir, "catalog_csv")))
+    return accepted(scan_records(read_table(spark, data_dir, "catalog_csv")))
 
 
 def validate_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values that training would reject, could not decode, or would replace or merge."""
-    ranges = ranges_in_order(read_table(spark, data_dir, "owner_buckets"))
+    buckets = Buckets.of(read_table(spark, data_dir, "owner_buckets"))
     games = read_table(spark, data_dir, "games")
-    return catalog.validate(games, ranges, scratch_folder(spark, "validation"))
+    return catalog.validate(games, buckets.ranges, scratch_folder(spark, "validation"))
 
 
 def prune_columns(spark: SparkSession, data_dir: str) -> DataFrame:

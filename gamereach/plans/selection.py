@@ -15,7 +15,7 @@ from gamereach.model.encoding import Encoder
 from gamereach.model.recipe import Recipe
 from gamereach.operators.anova import anova
 from gamereach.operators.chi_square import chi_square, contingency, value_cells
-from gamereach.operators.labels import encode_label, ranges_in_order
+from gamereach.operators.labels import Buckets
 from gamereach.operators.segments import token_tree
 from gamereach.runtime import checkpoint, concurrently, scratch_folder
 from gamereach.sources.tables import read_table
@@ -25,16 +25,11 @@ def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     return Recipe().labelled(read_table(spark, data_dir, "games"))
 
 
-def _tallies(spark: SparkSession, data_dir: str, columns: list[str]) -> selection.Tallies:
-    games = _labelled(spark, data_dir)
-    return selection.Tallies.of(games, Encoder.fit(games, GAMES.with_inputs(columns)))
-
-
 def _in_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The games whose class is one of the ownership ranges, with its ``bucket_no``."""
-    ranges = ranges_in_order(read_table(spark, data_dir, "owner_buckets"))
+    buckets = Buckets.of(read_table(spark, data_dir, "owner_buckets"))
     games, label = read_table(spark, data_dir, "games"), F.col(GAMES.target)
-    return games.where(label.isin(ranges)).withColumn("bucket_no", encode_label(label, ranges))
+    return games.where(label.isin(buckets.ranges)).withColumn("bucket_no", buckets.number_of(label))
 
 
 def contingency_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,14 +44,16 @@ def contingency_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anova_f_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numeric features ranked by how well they separate the ownership classes."""
-    tallies = _tallies(spark, data_dir, [*GAMES.measures, *GAMES.counted_lists])
-    return selection.anova_report(tallies.f_tests())
+    games = _labelled(spark, data_dir)
+    encoder = Encoder.fit(games, GAMES.with_inputs(GAMES.numeric_sources))
+    return selection.anova_report(selection.f_tests(games, encoder))
 
 
 def chi_square_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every token indicator, platform flag and date part tested for independence from the class."""
-    tallies = _tallies(spark, data_dir, [*GAMES.flags, *GAMES.indicator_lists, *GAMES.dates])
-    return selection.chi_square_report(tallies.chi_square_tests())
+    games = _labelled(spark, data_dir)
+    encoder = Encoder.fit(games, GAMES.with_inputs(GAMES.categorical_sources))
+    return selection.chi_square_report(selection.chi_square_tests(games, encoder))
 
 
 def select_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gamereach.catalog import GAMES
 from gamereach.model.recipe import Recipe
 from gamereach.operators.baseline import group_mean_scores
-from gamereach.operators.labels import decode_score, encode_label, fit_classes, ranges_in_order
+from gamereach.operators.labels import Buckets, decode_score, encode_label, fit_classes
 from gamereach.operators.metrics import regression_metrics
 from gamereach.operators.reshape import with_every
 from gamereach.operators.split import numbered_split
@@ -52,7 +52,7 @@ def baseline_bucket_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     the ranges' numeric order, and so shows what mixing up the two orders would do.
     """
     scored, classes = _publisher_scores(spark, data_dir)
-    ranges = ranges_in_order(read_table(spark, data_dir, "owner_buckets"))
+    buckets = Buckets.of(read_table(spark, data_dir, "owner_buckets"))
     score = F.col("group_mean")
     return scored.select(
         GAMES.key,
@@ -60,7 +60,7 @@ def baseline_bucket_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_support",
         score.alias("score"),
         decode_score(score, classes).alias("predicted_owners"),
-        decode_score(score, ranges).alias("listed_owners"),
+        buckets.range_of(score).alias("listed_owners"),
     )
 
 

@@ -15,7 +15,11 @@ from pyspark.sql import functions as F
 from gamereach.functions.columns import constant
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+MEMORY_SETTING = "spark.gamereach.inMemoryBytes"
+DEFAULT_MEMORY_BYTES = 16 * 1024 * 1024
 MAX_CONCURRENT_STEPS = 6
+# Up to this size, one more shuffle costs less than cores that wait for a few readers.
+SMALL_INPUT_BYTES = 512 * 1024 * 1024
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -40,6 +44,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def memory_budget(spark: SparkSession) -> int:
+    """The bytes that a table may have to be broadcast, or to be held by a single task."""
+    return int(spark.conf.get(MEMORY_SETTING, str(DEFAULT_MEMORY_BYTES)))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which all executors can reach.
 
@@ -65,6 +74,18 @@ def checkpoint(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+def spread(table: DataFrame) -> DataFrame:
+    """Prepare an input for work that is heavy per row.
+
+    A small input in few files would be read by few tasks, and is dealt out to all cores first.
+    Any other table is left as it is.
+    """
+    if table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() > SMALL_INPUT_BYTES:
+        return table
+    n_cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(n_cores) if 0 < len(table.inputFiles()) <= n_cores / 2 else table
+
+
 def collect_at_most(table: DataFrame, limit: int, what: str) -> list[Row]:
     """All rows of a table that should be small. Fails rather than return a part of them."""
     rows = table.limit(limit + 1).collect()

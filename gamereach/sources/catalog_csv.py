@@ -12,7 +12,7 @@ from gamereach.functions.columns import all_quoted, bind, constant, index_of, qu
 from gamereach.functions.csv import csv_fields, unless_missing
 from gamereach.functions.values import boolean, numeral, whole_number
 from gamereach.operators.reshape import with_every
-from gamereach.runtime import checkpoint
+from gamereach.runtime import checkpoint, spread
 from gamereach.sources.records import RECORD_IDS
 
 BAD_QUOTING = "bad_quoting"
@@ -64,7 +64,7 @@ def parse_records(
             faults[f"invalid_{name}"] = f"{text} IS NOT NULL AND {quoted(name)} IS NULL"
     first_fault = F.expr(f"int(array_position(array({', '.join(faults.values())}), true)) - 1")
     return (
-        records.where("record_no != 0")
+        spread(records.where("record_no != 0"))
         .withColumn("fields", _fields())
         .withColumns(values)
         .withColumn("reason", F.get(constant(list(faults), "array<string>"), first_fault))
@@ -135,7 +135,7 @@ def infer_types(records: DataFrame, names: Sequence[str]) -> DataFrame:
     )
     kinds = ("missing", "whole", "decimal", "boolean", "other")
     counts = (
-        records.where("record_no != 0")
+        spread(records.where("record_no != 0"))
         .select(F.posexplode(padded).alias("place", "field"))
         .groupBy("place", kind.alias("kind"))
         .count()

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import csv
 import io
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -20,11 +21,15 @@ from gamereach.functions.values import feature_number
 from gamereach.model.alignment import locate_features, read_entries, was_found
 from gamereach.model.features import FeatureSpace
 from gamereach.operators.lookup import join_lookup
+from gamereach.runtime import spread
 from gamereach.sources.records import RECORD_IDS
 
 # The last column of an exported feature table, which holds the class code.
 TARGET_HEADER = "Estimated_owners"
 
+# With no quoting and a separator that never occurs, the CSV writer takes finished lines.
+_PASS_THROUGH = {"quote": "", "sep": "\x1f", "comment": "\x1e"}
+_CONTROL_CHARACTER = re.compile(r"[\x00-\x1f]")
 # monotonically_increasing_id counts a task's rows in its lowest 33 bits.
 _IS_FIRST_IN_TASK = f"monotonically_increasing_id() % {2**33} = 0"
 _N_FIELDS = "octet_length(record_text) - octet_length(replace(record_text, ',', '')) + 1"
@@ -37,20 +42,29 @@ _REASON = """
 
 
 def write_feature_csv(rows: DataFrame, space: FeatureSpace, key: str, path: str) -> None:
-    """Write key, ``entries`` and ``class_code`` as a folder of CSV files, each with a header."""
-    header = io.StringIO()
-    csv.writer(header).writerow([key, *space.names, TARGET_HEADER])
-    first_line = F.when(F.expr(_IS_FIRST_IN_TASK), header.getvalue().removesuffix("\r\n"))
-    # The class code takes the slot after the last feature. Runs of empty slots are written in one
-    # step, and whole numbers lose their ".0".
+    """Write key, ``entries`` and ``class_code`` as a folder of CSV files, each with a header.
+
+    Keys are written as they are, so they must be free of commas, quotes and line breaks.
+    """
+    names = io.StringIO()
+    csv.writer(names).writerow([key, *space.names, TARGET_HEADER])
+    header, record = names.getvalue().removesuffix("\r\n"), _dense_record(key, space.width)
+    if _CONTROL_CHARACTER.search(header):
+        # The CSV writer would alter this header, so each task puts it before its first line.
+        lines = rows.select(F.concat_ws("\n", F.when(F.expr(_IS_FIRST_IN_TASK), header), record))
+        lines.write.option("maxRecordsPerFile", 0).text(path)
+    else:
+        rows.select(record.alias(header)).write.options(**_PASS_THROUGH).csv(path, header=True)
+
+
+def _dense_record(key: str, width: int) -> Column:
+    """A row's line. Runs of empty slots are written in one step, and whole numbers lose ``.0``."""
     zeros_before = f"""zip_with(
-        array_append(entries.slot, {space.width}), array_prepend(entries.slot, -1),
+        array_append(entries.slot, {width}), array_prepend(entries.slot, -1),
         (slot, previous) -> repeat('0,', slot - previous - 1))"""
     values = "array_append(CAST(entries.value AS array<string>), string(class_code))"
     fields = f"zip_with({zeros_before}, {values}, (zeros, value) -> zeros || value)"
-    record = F.expr(f"concat({quoted(key)}, ',', replace(array_join({fields}, ','), '.0,', ','))")
-    lines = rows.select(F.concat_ws("\n", first_line, record))
-    lines.write.option("maxRecordsPerFile", 0).text(path)
+    return F.expr(f"concat({quoted(key)}, ',', replace(array_join({fields}, ','), '.0,', ','))")
 
 
 @dataclass(frozen=True)
@@ -97,7 +111,7 @@ class FeatureFiles:
                 ).alias("carried_places"),
             )
         )
-        others = records.where("record_no != 0")
+        others = spread(records.where("record_no != 0"))
         body = (
             join_lookup(others, headers, ["file_name"], "left", spread_by="record_id")
             .withColumn("n_fields", F.expr(_N_FIELDS))

@@ -32,12 +32,6 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.isDirectory(location)
 
 
-def size_of(spark: SparkSession, path: str) -> int:
-    """The bytes in a file, or in all files below a folder."""
-    system, location = _resolve(spark, path)
-    return system.getContentSummary(location).getLength()
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder; none if the folder does not exist."""
     system, location = _resolve(spark, folder)

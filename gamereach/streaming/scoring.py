@@ -17,7 +17,7 @@ def score_requests(
     """
     spark, path = requests.sparkSession, f"{output}/predictions"
     model = PopularityModel.load(spark, model_folder)
-    scored = model.score_payloads(requests, ["request_id", "app_id", "requested_at"])
-    once = scored.dropDuplicates(["request_id"])
-    query = start(spark, once.writeStream.format("parquet").option("path", path), output, every)
+    new = requests.dropDuplicates(["request_id"])
+    scored = model.score_payloads(new, ["request_id", "app_id", "requested_at"])
+    query = start(spark, scored.writeStream.format("parquet").option("path", path), output, every)
     return StreamJob(query, lambda: spark.read.schema(scored.schema).parquet(path))

@@ -21,12 +21,6 @@ from gamereach.sources.records import read_records
 from gamereach.sources.versions import VersionedFolder
 from tests.samples import csv_line
 
-TAGS = ["Tag_a", "Tag_A", 'Tag_"2.5D"', "Tag_two\nlines"]
-SPACE = FeatureSpace(
-    [Feature("price", NUMERIC, "price"), *[Feature(name, INDICATOR, "tags") for name in TAGS]],
-    {"price": Scale(10.0, 2.0)},
-)
-
 
 def texts_by_file(records) -> dict[str, list[str]]:
     """Each file's records in order, after checking that they are numbered without gaps."""
@@ -118,22 +112,25 @@ def test_a_file_with_other_columns_is_refused(spark, tmp_path):
         ingest_files(spark, str(tmp_path / "a.csv"), str(tmp_path / "out"))
 
 
-def test_exported_features_are_standard_csv_and_read_back_exactly(spark, tmp_path):
+@pytest.mark.parametrize("last_tag", ["Tag_back\\slash \U0001f3b2", "Tag_two\r\nlines"])
+def test_exported_features_are_standard_csv_and_read_back_exactly(spark, tmp_path, last_tag):
+    tags = [Feature(name, INDICATOR, "tags") for name in ("Tag_a", "Tag_A", 'Tag_"2.5D"', last_tag)]
+    space = FeatureSpace([Feature("price", NUMERIC, "price"), *tags], {"price": Scale(10.0, 2.0)})
     rows = [(10, 3, [(0, 0.1 + 0.2), (2, 1.0)]), (20, 0, [(0, -1e10), (1, 1.0), (4, 1.0)])]
     table = spark.createDataFrame(rows, f"id bigint, class_code int, entries {ENTRIES_TYPE}")
-    write_feature_csv(table, SPACE, "id", str(tmp_path / "out"))
+    write_feature_csv(table, space, "id", str(tmp_path / "out"))
 
     written = []
     for path in (tmp_path / "out").glob("part-*"):
         with path.open(newline="") as lines:
             written += csv.DictReader(lines)
-    header = ["id", *SPACE.names, "Estimated_owners"]
+    header = ["id", *space.names, "Estimated_owners"]
     assert sorted(written, key=lambda row: row["id"]) == [
         dict(zip(header, ["10", "0.30000000000000004", "0", "1", "0", "0", "3"])),
         dict(zip(header, ["20", "-1.0E10", "1", "0", "0", "1", "0"])),
     ]
     records = read_records(spark, str(tmp_path / "out"))
-    files = FeatureFiles.of(records, SPACE, quoting=True, carried=["id"])
+    files = FeatureFiles.of(records, space, quoting=True, carried=["id"])
     read_back = files.accepted(already_scaled=True).selectExpr("int(id)", "entries")
     assert dict(read_back.collect()) == {key: entries for key, _, entries in rows}
 

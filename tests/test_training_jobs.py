@@ -20,6 +20,7 @@ from gamereach.model import diagnostics, studies
 from gamereach.model.popularity import PopularityModel
 from gamereach.model.stages import CatalogFeatures
 from gamereach.model.training import TrainingError, TrainingSet
+from gamereach.operators.subforests import subforest_scores
 from gamereach.sources.tables import read_table
 from gamereach.sources.versions import VersionedFolder
 from tests.samples import QUICK, RANGES
@@ -130,6 +131,16 @@ def test_a_set_without_features_predicts_the_mean(trained):
     assert row.mse == approx(((test.class_code - train.class_code.mean()) ** 2).mean())
 
 
+def test_smaller_forests_can_be_read_off_a_larger_one(trained):
+    data, shallow = trained.data, QUICK.forest
+    deep = data.fit(replace(shallow, max_depth=7)).forest
+    found = subforest_scores(deep, data.rows, [(5, 3), (5, 7), (1, 7)]).collect()
+    for size, other in {(5, 3): trained.model.forest, (5, 7): deep, (1, 7): deep.trees[0]}.items():
+        rows = [row for row in found if (row.n_trees, row.max_depth) == size]
+        assert len(rows) == data.sizes.n_rows
+        assert [row.score for row in rows] == [other.predict(row.features) for row in rows]
+
+
 def test_shuffling_a_column_without_splits_changes_nothing(trained):
     report = diagnostics.permutation_importance(trained.model, trained.data).collect()
     assert {row.mse_increase for row in report if row.impurity_share == 0} == {0}
