@@ -115,7 +115,8 @@ def tune(spark: SparkSession, args: Namespace) -> None:
 
 def importances(spark: SparkSession, args: Namespace) -> None:
     """Print the features that matter most to a saved model."""
-    _show(scoring.top_features(spark, args.model, args.top), args.top)
+    top = scoring.top_features(spark, args.model, args.top)
+    _show(top.selectExpr("*", "repeat('#', int(ceil(importance * 40))) AS bar"), args.top)
 
 
 def score_games(spark: SparkSession, args: Namespace) -> None:

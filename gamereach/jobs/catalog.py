@@ -14,8 +14,8 @@ from gamereach.operators.profile import column_roles
 from gamereach.operators.temporal import latest_rows
 from gamereach.operators.validation import find_problems
 from gamereach.runtime import checkpoint, concurrently
-from gamereach.sources.catalog_csv import accepted, parse_catalog, rejected, require_headers
-from gamereach.sources.records import read_records
+from gamereach.sources.catalog_csv import accepted, parse_catalog, require_headers
+from gamereach.sources.records import read_records, rejected
 from gamereach.sources.versions import Version, VersionedFolder
 
 

@@ -14,11 +14,12 @@ from gamereach.operators.profile import nan_to_null
 from gamereach.runtime import checkpoint, concurrently, spread
 from gamereach.sources.feature_csv import FeatureFiles
 from gamereach.sources.files import read_json, write_json
-from gamereach.sources.records import read_records
+from gamereach.sources.records import read_records, rejected
 from gamereach.sources.versions import VersionedFolder
 
 TOP_FEATURES = 20
 
+_CHANGE_COLUMNS = ["fingerprint", "change_kind", "old_score"]
 _CHANGE_KIND = """
     CASE
         WHEN old_fingerprint IS NULL THEN 'inserted'
@@ -72,12 +73,13 @@ def score_feature_records(
     spark = records.sparkSession
     model = PopularityModel.load(spark, model_folder)
     files = FeatureFiles.of(records, model.space, quoting=quoting, carried=carried)
-    scored = model.score_entries(files.accepted(already_scaled=already_scaled))
+    scored = checkpoint(model.score_entries(files.aligned(already_scaled=already_scaled)))
+    sound = scored.where("reason IS NULL").drop("reason", "record_text")
     with VersionedFolder(spark, output).publish() as version:
         predictions, _ = concurrently(
             spark,
-            lambda: version.write("predictions", scored),
-            lambda: version.write("quarantine", files.rejected()),
+            lambda: version.write("predictions", sound),
+            lambda: version.write("quarantine", rejected(scored)),
         )
     return predictions
 
@@ -114,6 +116,23 @@ def _with_fingerprint(catalog: DataFrame, layout: Layout) -> DataFrame:
     return inputs.withColumn("fingerprint", F.expr(f"unhex(sha2(to_json(struct({values})), 256))"))
 
 
+def _revised(
+    stored: DataFrame, games: DataFrame, model: PopularityModel, same_model: bool
+) -> DataFrame:
+    """Stored predictions where they still hold, and new ones for all other games."""
+    layout = model.preparation.layout
+    is_stale = F.expr("change_kind != 'unchanged'") if same_model else F.lit(True)
+    compared = checkpoint(
+        games.join(stored.withColumnRenamed("fingerprint", "old_fingerprint"), layout.key, "left")
+        .withColumns({"change_kind": F.expr(_CHANGE_KIND), "old_score": F.col("score")})
+        .withColumn("to_score", F.when(is_stale, F.struct(*all_quoted(layout.inputs))))
+        .drop(*layout.inputs, "old_fingerprint")
+    )
+    stale = compared.where("to_score IS NOT NULL").select("*", "to_score.*")
+    current = compared.where("to_score IS NULL").drop("to_score")
+    return model.score_games(stale, _CHANGE_COLUMNS).unionByName(current)
+
+
 def update_predictions(catalog: DataFrame, model_folder: str, output: str) -> DataFrame:
     """Bring the stored ``predictions`` in line with a catalog, scoring only what changed.
 
@@ -123,29 +142,14 @@ def update_predictions(catalog: DataFrame, model_folder: str, output: str) -> Da
     """
     spark = catalog.sparkSession
     model = PopularityModel.load(spark, model_folder)
-    layout, identity = model.preparation.layout, {"forest": model.forest.uid}
-    games = _with_fingerprint(spread(catalog), layout)
-    tracking = ["fingerprint", "change_kind", "old_score"]
-
-    store = VersionedFolder(spark, output)
-    earlier = store.latest()
-    if earlier is None:
-        new = games.selectExpr("*", "'inserted' AS change_kind", "double(NULL) AS old_score")
-        predictions = model.score_games(new, tracking)
-    else:
+    games = _with_fingerprint(spread(catalog), model.preparation.layout)
+    store, identity = VersionedFolder(spark, output), {"forest": model.forest.uid}
+    if earlier := store.latest():
         same_model = read_json(spark, f"{earlier.path}/scored_by.json") == identity
-        is_stale = F.expr("change_kind != 'unchanged'") if same_model else F.lit(True)
-        stored = earlier.read("predictions").drop("change_kind", "old_score")
-        stored = stored.withColumnRenamed("fingerprint", "old_fingerprint")
-        compared = checkpoint(
-            games.join(stored, layout.key, "left")
-            .withColumns({"change_kind": F.expr(_CHANGE_KIND), "old_score": F.col("score")})
-            .withColumn("to_score", F.when(is_stale, F.struct(*all_quoted(layout.inputs))))
-            .drop(*layout.inputs, "old_fingerprint")
-        )
-        stale = compared.where("to_score IS NOT NULL").select("*", "to_score.*")
-        current = compared.where("to_score IS NULL").drop("to_score")
-        predictions = model.score_games(stale, tracking).unionByName(current)
+        predictions = _revised(earlier.read("predictions"), games, model, same_model)
+    else:
+        new = games.selectExpr("*", "'inserted' AS change_kind", "double(NULL) AS old_score")
+        predictions = model.score_games(new, _CHANGE_COLUMNS)
     with store.publish() as version:
         write_json(spark, f"{version.path}/scored_by.json", identity)
         return version.write("predictions", predictions)

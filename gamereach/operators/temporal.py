@@ -33,10 +33,11 @@ def join_next_event(
 ) -> DataFrame:
     """Give each probe the columns of the first event of its key strictly after it, or nulls.
 
-    Among simultaneous events the greatest id wins. Probes with one id are copies and come out
-    once. No pairs are formed: both tables are merged into one timeline, running backwards, on
-    which a probe's answer is the last event seen. The timeline is cut into slices of equal size,
-    so a key with a large share of the rows is worked on by as large a share of the tasks.
+    Among simultaneous events the greatest id wins. Copies of a row count once.
+
+    No pairs are formed: both tables are merged into one timeline, running backwards, on which a
+    probe's answer is the last event seen. The timeline is cut into slices of equal size, so a key
+    with a large share of the rows is worked on by as large a share of the tasks.
     """
     events = events.dropna(subset=all_quoted([key, event_time]))
     found = [quoted(name) for name in events.columns if name != key]
@@ -50,21 +51,16 @@ def join_next_event(
     happened = events.selectExpr(
         *place(event_time, event_id), "false AS is_probe", f"struct({', '.join(found)}) AS event"
     )
-    timeline = asked.unionByName(happened, allowMissingColumns=True)
+    timeline = asked.unionByName(happened, allowMissingColumns=True).distinct()
     backwards = [F.desc("time"), F.desc("is_probe"), F.asc("id")]
     sliced = sorted_slices(timeline, ["key", *backwards])
 
     in_slice = Window.partitionBy("slice_no", "key").orderBy(*backwards)
     seen = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    identity = F.struct("is_probe", "id")
-    answers = {
-        "event": F.last("event", ignorenulls=True).over(seen),
-        "is_copy": identity.eqNullSafe(F.lag(identity).over(in_slice)),
-    }
     return (
         slice_per_task(sliced)
-        .withColumns(answers)
-        .where("is_probe AND NOT is_copy")
+        .withColumn("event", F.last("event", ignorenulls=True).over(seen))
+        .where("is_probe")
         .join(F.broadcast(_carried_events(sliced)), ["slice_no", "key"], "left")
         .selectExpr("probe", "if(time IS NULL, NULL, coalesce(event, carried)) AS event")
         .select("probe.*", "event.*")

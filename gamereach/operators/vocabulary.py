@@ -16,6 +16,9 @@ from gamereach.runtime import checkpoint
 
 TOKEN_KEY = ["column_name", "token"]
 
+# A vocabulary in the plan is unpacked anew by every task, which beyond this size outweighs a join.
+MAX_TOKENS_IN_PLAN = 20_000
+
 
 def token_rows(table: DataFrame, lists: Sequence[str], ids: Sequence[str] = ()) -> DataFrame:
     """One row per row, list and distinct token: the ids, ``column_name`` and ``token``."""
@@ -63,10 +66,12 @@ def multi_hot(table: DataFrame, key: str, lists: Sequence[str]) -> DataFrame:
     vocabulary is looked up inside each row, with no shuffle. A large one is joined.
     """
     vocabulary = checkpoint(token_rows(table, lists).distinct())
-    encode = _slots_in_place if fits_in_memory(vocabulary) else _slots_by_join
+    n_slots = vocabulary.count()
+    is_small = n_slots <= MAX_TOKENS_IN_PLAN and fits_in_memory(vocabulary)
+    encode = _slots_in_place if is_small else _slots_by_join
     return encode(table, key, lists, vocabulary).select(
         quoted(key),
-        F.lit(vocabulary.count()).cast("int").alias("n_slots"),
+        F.lit(n_slots).cast("int").alias("n_slots"),
         F.sort_array("slots").alias("active_slots"),
     )
 

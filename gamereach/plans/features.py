@@ -19,6 +19,7 @@ from gamereach.model.recipe import Recipe
 from gamereach.model.summary import feature_summary
 from gamereach.runtime import checkpoint, scratch_folder, spread
 from gamereach.sources.feature_csv import FeatureFiles
+from gamereach.sources.records import rejected
 from gamereach.sources.tables import read_table
 from gamereach.sources.versions import VersionedFolder
 
@@ -71,10 +72,10 @@ def align_request_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def scale_feature_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature files of differing layouts, aligned and scaled. Bad records are quarantined."""
     space = _feature_space(spark, data_dir)
-    files = FeatureFiles.of(read_table(spark, data_dir, "feature_csv"), space)
+    aligned = FeatureFiles.of(read_table(spark, data_dir, "feature_csv"), space).aligned()
     with VersionedFolder(spark, scratch_folder(spark, "feature-files")).publish() as version:
-        version.write("quarantine", files.rejected())
-    return space.long_form(files.accepted().select("record_id", "entries"), "record_id")
+        version.write("quarantine", rejected(aligned))
+    return space.long_form(aligned.select("record_id", "entries"), "record_id")
 
 
 def feature_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -108,11 +108,6 @@ def accepted(parsed: DataFrame) -> DataFrame:
     return parsed.where("reason IS NULL").selectExpr(*all_quoted(typed), "record_id")
 
 
-def rejected(parsed: DataFrame) -> DataFrame:
-    """The records to quarantine, each with its text and the first reason found."""
-    return parsed.where("reason IS NOT NULL").select(*RECORD_IDS, "record_text", "reason")
-
-
 def infer_types(records: DataFrame, names: Sequence[str]) -> DataFrame:
     """Per column: the fields of each kind in all well-formed records, and the type that fits.
 

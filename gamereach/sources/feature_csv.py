@@ -119,22 +119,26 @@ class FeatureFiles:
         )
         return cls(space, headers, body, carried)
 
-    def accepted(self, *, already_scaled: bool = False) -> DataFrame:
-        """The ids, carried texts and model-ready ``entries`` of the sound records."""
-        fields = F.split("record_text", ",")
-        entries = read_entries(F.col("located"), fields, self.space)
-        return self.body.where("reason IS NULL").select(
+    def aligned(self, *, already_scaled: bool = False) -> DataFrame:
+        """Every record's ids, carried texts, model-ready ``entries`` and ``reason``.
+
+        A rejected record has no entries, and keeps its ``record_text`` instead.
+        """
+        fields, is_sound = F.split("record_text", ","), F.isnull("reason")
+        entries = self.space.for_model(
+            read_entries(F.col("located"), fields, self.space), already_scaled=already_scaled
+        )
+        return self.body.select(
             *RECORD_IDS,
             *[
                 F.get(fields, F.col("carried_places")[place]).alias(name)
                 for place, name in enumerate(self.carried)
             ],
-            self.space.for_model(entries, already_scaled=already_scaled).alias("entries"),
+            F.when(is_sound, entries).otherwise(F.array()).alias("entries"),
+            "reason",
+            F.when(~is_sound, F.col("record_text")).alias("record_text"),
         )
 
-    def rejected(self) -> DataFrame:
-        return self.body.where("reason IS NOT NULL").select(*RECORD_IDS, "record_text", "reason")
-
     def audit(self) -> DataFrame:
         """Per file: how its header differs from the model, and what would be lost or read as 0."""
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gamereach.functions.csv import ends_in_quotes
+from gamereach.operators.lookup import join_lookup
 from gamereach.operators.ordering import running_total
 from gamereach.runtime import checkpoint
 
@@ -40,13 +41,18 @@ def read_records(spark: SparkSession, path: str, *, quoting: bool = True) -> Dat
     return records.selectExpr(*RECORD_IDS, f"{without_break} AS record_text")
 
 
+def rejected(checked: DataFrame) -> DataFrame:
+    """Of records that were given a ``reason`` if faulty, those to quarantine."""
+    return checked.where("reason IS NOT NULL").select(*RECORD_IDS, "record_text", "reason")
+
+
 def _numbered(lines: DataFrame, blocks: DataFrame, place_in_block: str) -> DataFrame:
     """Give lines the id and number of their record, from ``n_records`` of each block."""
     in_file = Window.partitionBy("file_name").orderBy("block")
     blocks = running_total(blocks, "first_id", F.col("n_records"), _BLOCK)
     blocks = blocks.withColumn("file_start", F.first("first_id").over(in_file))
     return (
-        lines.join(checkpoint(blocks), _BLOCK)
+        join_lookup(lines, blocks, _BLOCK, "inner", spread_by="line_no")
         .withColumn("record_id", F.expr(f"first_id + {place_in_block}"))
         .withColumn("record_no", F.expr("record_id - file_start"))
     )

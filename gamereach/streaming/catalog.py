@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from gamereach.catalog import GAMES, Layout
 from gamereach.functions.columns import all_quoted
 from gamereach.operators.crawls import latest_crawls, listed, tracked
-from gamereach.sources.catalog_csv import MALFORMED, accepted, parse_catalog, rejected
+from gamereach.sources.catalog_csv import MALFORMED, accepted, parse_catalog
+from gamereach.sources.records import rejected
 from gamereach.streaming.runner import StreamJob, start
 from gamereach.streaming.tables import RunningTable, summed_by
 
@@ -94,4 +95,10 @@ def refresh(
         table.add(batch_id, latest_crawls(batch, layout.key, columns))
 
     query = start(spark, crawls.writeStream.foreachBatch(merge), output, every)
-    return StreamJob(query, lambda: listed(table.read()))
+    return StreamJob(query, lambda: read_refreshed(spark, output, layout))
+
+
+def read_refreshed(spark: SparkSession, output: str, layout: Layout = GAMES) -> DataFrame:
+    """The listed games in the output folder of :func:`refresh`, as of its last finished batch."""
+    table = latest_crawl_table(spark, f"{output}/catalog", layout.key, layout.model_columns)
+    return listed(table.read())

@@ -1,4 +1,7 @@
-"""Streams that watch the crawl feed and the scoring requests for signs that the model is stale."""
+"""Streams that watch the crawl feed and the scoring requests for signs that the model is stale.
+
+After every batch, each publishes its whole ``report`` as a new version of its output folder.
+"""
 
 from __future__ import annotations
 
@@ -19,9 +22,14 @@ from gamereach.operators.profile import is_too_sparse, nan_to_null
 from gamereach.operators.reshape import stack_numbers, with_every
 from gamereach.operators.scale import Scale
 from gamereach.operators.vocabulary import TOKEN_KEY, token_rows
-from gamereach.sources.versions import VersionedFolder
 from gamereach.streaming.catalog import latest_crawl_table
-from gamereach.streaming.runner import StreamJob, maintain_report, start
+from gamereach.streaming.runner import (
+    StreamJob,
+    maintain_report,
+    publish_report,
+    read_report,
+    start,
+)
 from gamereach.streaming.tables import RunningTable, summed_by
 
 
@@ -48,7 +56,7 @@ def daily_gaps(
             is_too_sparse(F.col("missing_count"), F.col("n_crawls")).alias("too_sparse"),
         )
     )
-    return maintain_report(report, ["crawl_day", "column_name"], output, every)
+    return maintain_report(report, output, every)
 
 
 def new_tokens(
@@ -62,21 +70,21 @@ def new_tokens(
     lists, key = list(layout.indicator_lists), layout.key
     sightings = token_rows(crawls, lists, ["update_id", key, "crawled_at"])
     known = token_rows(training_games, lists).distinct()
-    # A stream cannot count distinct values, but it can drop repeats and count the rest. Each
-    # sighting therefore becomes one mark for its crawl and one for its game.
-    marks = F.expr(f"stack(2, true, update_id, false, {quoted(key)}) AS (is_crawl, id)")
-    report = (
-        join_lookup(sightings, known, TOKEN_KEY, "left_anti", "update_id")
-        .select(*TOKEN_KEY, "crawled_at", marks)
-        .dropDuplicates([*TOKEN_KEY, "is_crawl", "id"])
-        .groupBy(*TOKEN_KEY)
-        .agg(
-            F.expr("min(if(is_crawl, crawled_at, NULL)) AS first_crawled_at"),
-            F.expr("count_if(is_crawl) AS n_crawls"),
-            F.expr("count_if(NOT is_crawl) AS n_games"),
-        )
+    per_game = (
+        join_lookup(sightings, known, TOKEN_KEY, "left_anti", spread_by="update_id")
+        .dropDuplicates([*TOKEN_KEY, "update_id"])
+        .groupBy(*TOKEN_KEY, quoted(key))
+        .agg(F.expr("min(crawled_at) AS first_crawled_at"), F.expr("count(*) AS n_crawls"))
     )
-    return maintain_report(report, TOKEN_KEY, output, every)
+
+    def per_token(totals: DataFrame) -> DataFrame:
+        return totals.groupBy(*TOKEN_KEY).agg(
+            F.expr("min(first_crawled_at) AS first_crawled_at"),
+            F.expr("sum(n_crawls) AS n_crawls"),
+            F.expr("count(*) AS n_games"),
+        )
+
+    return maintain_report(per_game, output, every, finish=per_token)
 
 
 def request_drift(
@@ -122,7 +130,7 @@ def request_drift(
             ((F.col("mean_value") - catalog["mean"]) / catalog["deviation"]).alias("mean_shift"),
         )
     )
-    return maintain_report(report, ["request_day", "measure"], output, every)
+    return maintain_report(report, output, every)
 
 
 def running_anova(
@@ -147,7 +155,6 @@ def running_anova(
 
     games = latest_crawl_table(spark, f"{output}/games", key, columns)
     counts = RunningTable(spark, f"{output}/value_counts", net_counts)
-    reports = VersionedFolder(spark, f"{output}/statistics")
 
     def revise(batch: DataFrame, batch_id: int) -> None:
         arrived = games.add(batch_id, latest_crawls(batch, key, columns))
@@ -161,11 +168,10 @@ def running_anova(
                 counts.add(batch_id, net_counts(now.union(contribution(before, -1))))
             finally:
                 before.unpersist()
-        with reports.publish(batch_id + 1) as version:
-            version.write("rows", _statistics(counts.read(), measures, target))
+        publish_report(_statistics(counts.read(), measures, target), output, batch_id)
 
     query = start(spark, crawls.writeStream.foreachBatch(revise), output, every)
-    return StreamJob(query, lambda: reports.current().read("rows"))
+    return StreamJob(query, lambda: read_report(spark, output))
 
 
 def _statistics(counts: DataFrame, measures: list[str], target: str) -> DataFrame:

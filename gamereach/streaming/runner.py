@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from gamereach.operators.temporal import latest_rows
-from gamereach.streaming.tables import RunningTable
+from gamereach.sources.versions import VersionedFolder
 
 # Remembering every id for ever takes more than the heap, so state goes to disk, and only its
 # changes are copied to the shared folder. A session's own choices take precedence.
@@ -54,17 +52,27 @@ def start(
             spark.conf.unset(name)
 
 
+def publish_report(report: DataFrame, output: str, batch_id: int) -> None:
+    """Publish a report as it stands after a batch, as a version of the output folder."""
+    with VersionedFolder(report.sparkSession, output).publish(batch_id + 1) as version:
+        version.write("report", report)
+
+
+def read_report(spark: SparkSession, output: str) -> DataFrame:
+    return VersionedFolder(spark, output).current().read("report")
+
+
 def maintain_report(
-    aggregate: DataFrame, keys: Sequence[str], output: str, every: str | None
+    aggregate: DataFrame,
+    output: str,
+    every: str | None,
+    finish: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamJob:
-    """Keep a streaming aggregate stored in ``<output>/report``. Batches write only changed rows."""
+    """Publish a streaming aggregate after every batch, or what ``finish`` makes of it."""
     spark = aggregate.sparkSession
-    table = RunningTable(
-        spark, f"{output}/report", merge=lambda rows: latest_rows(rows, keys, ["batch_id"])
-    )
 
-    def upsert(changed: DataFrame, batch_id: int) -> None:
-        table.add(batch_id, changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+    def publish(totals: DataFrame, batch_id: int) -> None:
+        publish_report(finish(totals) if finish else totals, output, batch_id)
 
-    writer = aggregate.writeStream.outputMode("update").foreachBatch(upsert)
-    return StreamJob(start(spark, writer, output, every), lambda: table.read().drop("batch_id"))
+    writer = aggregate.writeStream.outputMode("complete").foreachBatch(publish)
+    return StreamJob(start(spark, writer, output, every), lambda: read_report(spark, output))

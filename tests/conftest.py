@@ -13,8 +13,10 @@ from tests import samples
 @pytest.fixture(scope="session")
 def spark():
     settings = {
-        "spark.master": "local[*]",
-        "spark.driver.memory": "4g",
+        # A failed task gets a second attempt, as it would on a cluster.
+        "spark.master": "local[*,2]",
+        "spark.driver.memory": "3g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     }

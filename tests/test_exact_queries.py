@@ -2,47 +2,97 @@
 
 from __future__ import annotations
 
-import importlib
-
 import pytest
 
+from gamereach.plans import (
+    encoding,
+    encoding_sql,
+    features,
+    features_sql,
+    ingest,
+    ingest_sql,
+    monitoring,
+    monitoring_sql,
+    profiling,
+    profiling_sql,
+    selection,
+    selection_sql,
+    splits,
+    splits_sql,
+    streams,
+    streams_sql,
+)
+from tests import samples
 from tests.comparing import assert_matches_sql
 
-MODULES = (
-    "ingest",
-    "profiling",
-    "encoding",
-    "selection",
-    "splits",
-    "features",
-    "monitoring",
-    "streams",
-)
+SQL = {
+    ingest.ingest_catalog_csv: ingest_sql.INGEST_CATALOG_CSV,
+    ingest.infer_csv_types: ingest_sql.INFER_CSV_TYPES,
+    ingest.validate_catalog: ingest_sql.VALIDATE_CATALOG,
+    ingest.prune_columns: ingest_sql.PRUNE_COLUMNS,
+    ingest.refresh_catalog: ingest_sql.REFRESH_CATALOG,
+    profiling.preview_rows: profiling_sql.PREVIEW_ROWS,
+    profiling.table_overview: profiling_sql.TABLE_OVERVIEW,
+    profiling.null_profile: profiling_sql.NULL_PROFILE,
+    profiling.numeric_summary: profiling_sql.NUMERIC_SUMMARY,
+    profiling.class_measure_profile: profiling_sql.CLASS_MEASURE_PROFILE,
+    encoding.label_encode: encoding_sql.LABEL_ENCODE,
+    encoding.parse_release_dates: encoding_sql.PARSE_RELEASE_DATES,
+    encoding.impute_median: encoding_sql.IMPUTE_MEDIAN,
+    encoding.impute_mode: encoding_sql.IMPUTE_MODE,
+    encoding.split_labels: encoding_sql.SPLIT_LABELS,
+    encoding.token_vocabulary: encoding_sql.TOKEN_VOCABULARY,
+    encoding.multi_hot_encode: encoding_sql.MULTI_HOT_ENCODE,
+    encoding.language_counts: encoding_sql.LANGUAGE_COUNTS,
+    encoding.standardize_measures: encoding_sql.STANDARDIZE_MEASURES,
+    encoding.encode_catalog: encoding_sql.ENCODE_CATALOG,
+    selection.contingency_tables: selection_sql.CONTINGENCY_TABLES,
+    selection.anova_f_test: selection_sql.ANOVA_F_TEST,
+    selection.chi_square_test: selection_sql.CHI_SQUARE_TEST,
+    selection.select_features: selection_sql.SELECT_FEATURES,
+    selection.selection_stability: selection_sql.SELECTION_STABILITY,
+    selection.chi_square_two_class: selection_sql.CHI_SQUARE_TWO_CLASS,
+    selection.anova_by_genre: selection_sql.ANOVA_BY_GENRE,
+    selection.tag_tree_segments: selection_sql.TAG_TREE_SEGMENTS,
+    splits.train_test_split: splits_sql.TRAIN_TEST_SPLIT,
+    splits.cv_folds: splits_sql.CV_FOLDS,
+    splits.baseline_bucket_scores: splits_sql.BASELINE_BUCKET_SCORES,
+    splits.baseline_regression_metrics: splits_sql.BASELINE_REGRESSION_METRICS,
+    features.export_feature_table: features_sql.EXPORT_FEATURE_TABLE,
+    features.feature_table_report: features_sql.FEATURE_TABLE_REPORT,
+    features.split_first_features: features_sql.SPLIT_FIRST_FEATURES,
+    features.encode_new_games: features_sql.ENCODE_NEW_GAMES,
+    features.align_request_features: features_sql.ALIGN_REQUEST_FEATURES,
+    features.scale_feature_files: features_sql.SCALE_FEATURE_FILES,
+    features.feature_file_audit: features_sql.FEATURE_FILE_AUDIT,
+    monitoring.unseen_tokens: monitoring_sql.UNSEEN_TOKENS,
+    monitoring.feature_drift: monitoring_sql.FEATURE_DRIFT,
+    monitoring.request_outcomes: monitoring_sql.REQUEST_OUTCOMES,
+    streams.stream_ingest_catalog: streams_sql.STREAM_INGEST_CATALOG,
+    streams.stream_refresh_catalog: streams_sql.STREAM_REFRESH_CATALOG,
+    streams.stream_daily_null_profile: streams_sql.STREAM_DAILY_NULL_PROFILE,
+    streams.stream_anova: streams_sql.STREAM_ANOVA,
+    streams.stream_new_tokens: streams_sql.STREAM_NEW_TOKENS,
+    streams.stream_request_drift: streams_sql.STREAM_REQUEST_DRIFT,
+}
 
 
-def exact_queries() -> dict[str, tuple]:
-    """Each query with the SQL constant that bears its name."""
-    pairs = {}
-    for module in MODULES:
-        plans = importlib.import_module(f"gamereach.plans.{module}")
-        for name, sql in vars(importlib.import_module(f"{plans.__name__}_sql")).items():
-            query = getattr(plans, name.lower(), None)
-            if name.isupper() and getattr(query, "__module__", None) == plans.__name__:
-                pairs[name.lower()] = (query, sql)
-    return {name: pair for name, pair in pairs.items() if not name.startswith("_")}
+@pytest.fixture(scope="module")
+def empty_dir(tmp_path_factory) -> str:
+    return samples.write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
-QUERIES = exact_queries()
+@pytest.mark.parametrize("query", SQL)
+def test_on_the_supplied_tables(spark, data_dir, query):
+    assert_matches_sql(query(spark, data_dir), data_dir, SQL[query])
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_the_supplied_tables(spark, data_dir, name):
-    query, sql = QUERIES[name]
-    assert_matches_sql(query(spark, data_dir), data_dir, sql)
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("query", SQL)
+def test_on_awkward_tables_by_the_paths_for_large_ones(spark, awkward_dir, query):
+    assert_matches_sql(query(spark, awkward_dir), awkward_dir, SQL[query])
 
 
-@pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_awkward_tables_by_the_paths_for_large_ones(spark, awkward_dir, name):
-    query, sql = QUERIES[name]
-    assert_matches_sql(query(spark, awkward_dir), awkward_dir, sql)
+@pytest.mark.parametrize("query", SQL)
+def test_on_empty_tables(spark, empty_dir, query):
+    assert_matches_sql(query(spark, empty_dir), empty_dir, SQL[query])

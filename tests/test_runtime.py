@@ -7,6 +7,7 @@ from unittest.mock import Mock
 
 import pytest
 
+from gamereach.operators.crawls import latest_crawls
 from gamereach.plans import encoding, monitoring, splits
 from gamereach.runtime import concurrently, scratch_folder, shared_folder
 from gamereach.sources.tables import read_table
@@ -61,6 +62,11 @@ def test_scoring_is_one_narrow_pass_inside_the_jvm(spark, trained, awkward_dir,
     assert "about_the_game" not in games and "received_at" not in payloads
 
 
+def test_crawls_are_reduced_before_they_are_shuffled(spark, awkward_dir, plan_of):
+    crawls = read_table(spark, awkward_dir, "game_updates")
+    assert "row_number(), 1, Partial" in plan_of(latest_crawls(crawls, "app_id", ["tags"]))
+
+
 def test_scans_read_only_what_they_need(spark, awkward_dir, plan_of):
     split = plan_of(splits.train_test_split(spark, awkward_dir))
     assert "PushedFilters: [IsNotNull(estimated_owners)]" in split

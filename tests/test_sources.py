@@ -131,7 +131,7 @@ def test_exported_features_are_standard_csv_and_read_back_exactly(spark, tmp_pat
     ]
     records = read_records(spark, str(tmp_path / "out"))
     files = FeatureFiles.of(records, space, quoting=True, carried=["id"])
-    read_back = files.accepted(already_scaled=True).selectExpr("int(id)", "entries")
+    read_back = files.aligned(already_scaled=True).selectExpr("int(id)", "entries")
     assert dict(read_back.collect()) == {key: entries for key, _, entries in rows}
 
 

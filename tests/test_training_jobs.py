@@ -9,6 +9,7 @@ from pathlib import Path
 
 import pandas as pd
 import pytest
+from pyspark import TaskContext
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
@@ -64,6 +65,18 @@ def test_the_forest_does_not_depend_on_how_games_are_stored(trained, awkward_gam
     assert scores(model, awkward_games) == scores(trained.model, awkward_games)
 
 
+def test_lost_tasks_do_not_change_the_model(trained, awkward_games):
+    def lose_first_attempt(batches):
+        for batch in batches:
+            yield batch
+            if TaskContext.get().attemptNumber() == 0:
+                raise ConnectionError("lost on purpose")
+
+    unreliable = awkward_games.mapInArrow(lose_first_attempt, awkward_games.schema)
+    model = TrainingSet.build(unreliable, QUICK).fit()
+    assert scores(model, awkward_games) == scores(trained.model, awkward_games)
+
+
 def test_test_games_play_no_part_in_a_split_first_model(awkward_games):
     recipe = replace(QUICK, split_first=True, classes=RANGES)
     games = recipe.labelled(awkward_games)
