@@ -5,7 +5,7 @@ import os
 import pytest
 
 from gamereach.jobs import training
-from gamereach.runtime import MEMORY_SETTING, build_session
+from gamereach.runtime import build_session
 from gamereach.sources.tables import read_table
 from tests import samples
 
@@ -45,10 +45,8 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure):
-    """Make small tables take the paths of large ones: many slices, and nothing to broadcast."""
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    configure(MEMORY_SETTING, "-1")
+    for name, value in samples.AS_IF_LARGE.items():
+        configure(name, value)
 
 
 @pytest.fixture(scope="session")

@@ -16,9 +16,17 @@ import pyarrow.parquet as pq
 from gamereach.catalog import GAMES
 from gamereach.model.recipe import Recipe
 from gamereach.operators.forest import ForestSettings
+from gamereach.runtime import MEMORY_SETTING
 
 QUICK = Recipe(forest=ForestSettings(n_trees=5, max_depth=3))
 
+# Settings under which small tables take the paths of large ones: many slices, and no broadcasts.
+AS_IF_LARGE = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    MEMORY_SETTING: "-1",
+}
+
 _EDGES = [0, *[step * 10**power for power in range(4, 9) for step in (2, 5, 10)][:13]]
 RANGES = [f"{low}-{high}" for low, high in pairwise(_EDGES)]
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from gamereach.plans import (
@@ -78,21 +80,32 @@ SQL = {
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory) -> str:
-    return samples.write_tables(tmp_path_factory.mktemp("empty"), {})
-
+def comparisons(request, spark, data_dir, awkward_dir, tmp_path_factory):
+    """The comparison behind each selected test. One leaves most cores idle, so several run at once.
 
-@pytest.mark.parametrize("query", SQL)
-def test_on_the_supplied_tables(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), data_dir, SQL[query])
+    The awkward tables take the paths that are meant for large ones.
+    """
+    large = spark.newSession()
+    for name, value in samples.AS_IF_LARGE.items():
+        large.conf.set(name, value)
+    setups = {
+        "supplied": (spark, data_dir),
+        "awkward": (large, awkward_dir),
+        "empty": (spark, samples.write_tables(tmp_path_factory.mktemp("empty"), {})),
+    }
 
+    def compare(tables: str, query) -> None:
+        session, folder = setups[tables]
+        assert_matches_sql(query(session, folder), folder, SQL[query])
 
-@pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize("query", SQL)
-def test_on_awkward_tables_by_the_paths_for_large_ones(spark, awkward_dir, query):
-    assert_matches_sql(query(spark, awkward_dir), awkward_dir, SQL[query])
+    tests = [item for item in request.session.items if item.module is request.module]
+    cases = [(test.callspec.params["tables"], test.callspec.params["query"]) for test in tests]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(compare, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("query", SQL)
-def test_on_empty_tables(spark, empty_dir, query):
-    assert_matches_sql(query(spark, empty_dir), empty_dir, SQL[query])
+@pytest.mark.parametrize("tables", ["supplied", "awkward", "empty"])
+def test_result_equals_sql(comparisons, tables, query):
+    comparisons[tables, query].result()
