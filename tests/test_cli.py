@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import pytest
+
 from gamereach.catalog import GAMES
 from gamereach.cli import main
+from gamereach.jobs.catalog import open_catalog
 from gamereach.sources.versions import VersionedFolder
 from tests import samples
 
@@ -26,6 +29,55 @@ def test_from_csv_files_to_predictions(spark, awkward_dir, tmp_path, capsys):
     assert {row.predicted_owners for row in predictions} <= set(samples.RANGES)
 
 
+def test_one_jobs_output_is_the_next_ones_input(spark, awkward_dir, model_folder, tmp_path):
+    games, crawls = (f"{awkward_dir}/{name}.parquet" for name in ("games", "game_updates"))
+    catalog, features, direct, from_csv = (str(tmp_path / name) for name in "abcd")
+    assert main(["refresh", games, crawls, catalog]) == 0
+    assert main(["update-predictions", model_folder, catalog, direct]) == 0
+    assert main(["export", catalog, features]) == 0
+    exported = f"{VersionedFolder(spark, features).current().path}/features"
+    options = ["--already-scaled", "--quoting", "--carry", "app_id"]
+    assert main(["score-files", model_folder, exported, from_csv, *options]) == 0
+
+    def scored_games(output: str) -> set[int]:
+        predictions = VersionedFolder(spark, output).current().read("predictions")
+        return {int(row.app_id) for row in predictions.collect()}
+
+    listed = open_catalog(spark, catalog).collect()
+    labelled = [game for game in listed if game.estimated_owners is not None]
+    assert scored_games(direct) == {game.app_id for game in listed}
+    assert scored_games(from_csv) == {game.app_id for game in labelled}
+
+
+@pytest.mark.parametrize(
+    ("command", "written"),
+    [
+        ("validate {games} {owner_buckets} {output}", "v*/problems"),
+        ("prune {games} {output}", "v*/catalog"),
+        ("retrain {games} {game_updates} {output} --trees 2 --split-first", "v*/model/forest"),
+        ("score-requests {model} {score_requests} {output}", "v*/predictions"),
+        ("stream-ingest {catalog_csv} {output}", "file_counts"),
+        ("stream-refresh {games} {game_updates} {output}", "catalog/changes"),
+        ("stream-scores {model} {score_requests} {output}", "predictions/*.parquet"),
+        ("watch-gaps {game_updates} {output}", "v*/report"),
+        ("watch-anova {game_updates} {output}", "v*/report"),
+        ("watch-tokens {games} {game_updates} {output}", "v*/report"),
+        ("watch-requests {games} {score_requests} {output}", "v*/report"),
+    ],
+)
+def test_commands_write_their_output(awkward_dir, model_folder, tmp_path, command, written):
+    paths = {name: f"{awkward_dir}/{name}.parquet" for name in samples.SCHEMAS}
+    paths |= {"model": model_folder, "output": tmp_path}
+    assert main([word.format(**paths) for word in command.split()]) == 0
+    assert list(tmp_path.glob(written))
+
+
+def test_profile_prints_both_reports(spark, awkward_dir, capsys):
+    assert main(["profile", f"{awkward_dir}/games.parquet"]) == 0
+    printed = capsys.readouterr().out
+    assert "missing_pct" in printed and "median_value" in printed
+
+
 def test_a_missing_model_gives_a_message(spark, tmp_path, capsys):
     assert main(["importances", str(tmp_path)]) == 1
     assert f"Nothing has been published in {tmp_path}" in capsys.readouterr().err
