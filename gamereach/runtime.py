@@ -20,6 +20,7 @@ DEFAULT_MEMORY_BYTES = 16 * 1024 * 1024
 MAX_CONCURRENT_STEPS = 6
 # Up to this size, one more shuffle costs less than cores that wait for a few readers.
 SMALL_INPUT_BYTES = 512 * 1024 * 1024
+ROW_GROUP_BYTES = 16 * 1024 * 1024
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -74,6 +75,14 @@ def checkpoint(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+def store(table: DataFrame, purpose: str) -> DataFrame:
+    """Like ``checkpoint``, but as compressed Parquet, for tables that are large or read in part."""
+    spark = table.sparkSession
+    path = scratch_folder(spark, purpose)
+    table.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path, compression="zstd")
+    return spark.read.schema(table.schema).parquet(path)
+
+
 def spread(table: DataFrame) -> DataFrame:
     """Prepare an input for work that is heavy per row.
 
