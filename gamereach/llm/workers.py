@@ -1,0 +1,110 @@
+"""Running Python inside tasks, on Arrow batches."""
+
+from __future__ import annotations
+
+import io
+import zipfile
+from collections.abc import Callable, Iterable, Iterator
+from importlib import resources
+from importlib.resources.abc import Traversable
+from typing import Any
+from weakref import WeakSet
+
+import pyarrow as pa
+from pyspark import SparkContext
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
+from pyspark.sql.types import DataType
+
+from gamereach.runtime import scratch_folder
+from gamereach.sources.files import write_bytes
+
+PACKAGE = __name__.partition(".")[0]
+# Python objects take many times the room of their Arrow form, so batches are unpacked in slices.
+SLICE_BYTES = 4 * 1024 * 1024
+OUTPUT_ROWS = 2048
+
+Batches = Iterable[pa.RecordBatch]
+_supplied: WeakSet[SparkContext] = WeakSet()
+
+
+def supply_package(spark: SparkSession) -> None:
+    """Send this library's source to the executors once, so that they need not have it installed."""
+    if spark.sparkContext in _supplied:
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for name, source in _sources(resources.files(PACKAGE), PACKAGE):
+            archive.writestr(name, source)
+    path = scratch_folder(spark, PACKAGE) + ".zip"
+    write_bytes(spark, path, content.getvalue())
+    spark.sparkContext.addPyFile(path)
+    _supplied.add(spark.sparkContext)
+
+
+def _sources(folder: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:
+    for entry in folder.iterdir():
+        if entry.is_dir():
+            yield from _sources(entry, f"{prefix}/{entry.name}")
+        elif entry.name.endswith(".py"):
+            yield f"{prefix}/{entry.name}", entry.read_bytes()
+
+
+def slices(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """The same rows in non-empty batches of at most ``SLICE_BYTES``, or of a single row."""
+    for batch in batches:
+        if batch.num_rows > 1 and batch.nbytes > SLICE_BYTES:
+            half = batch.num_rows // 2
+            yield from slices([batch.slice(0, half), batch.slice(half)])
+        elif batch.num_rows:
+            yield batch
+
+
+def rows_of(batches: Batches) -> Iterator[tuple]:
+    for batch in slices(batches):
+        yield from zip(*(column.to_pylist() for column in batch.columns))
+
+
+def map_batches(table: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    supply_package(table.sparkSession)
+    return table.mapInArrow(function, schema)
+
+
+def map_to_rows(
+    table: DataFrame, function: Callable[[Batches], Iterable[tuple]], schema: str
+) -> DataFrame:
+    """Stream each partition through a generator of rows, which leave in batches of bounded size."""
+    row_type = pa.struct(to_arrow_schema(DataType.fromDDL(schema)))
+
+    def run(batches: Batches) -> Batches:
+        rows, size = [], 0
+        for row in function(batches):
+            rows.append(row)
+            size += sum(len(value) for value in row if isinstance(value, (str, bytes)))
+            if len(rows) == OUTPUT_ROWS or size > SLICE_BYTES:
+                yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
+                rows, size = [], 0
+        if rows:
+            yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
+
+    return map_batches(table, run, schema)
+
+
+def batched_udf(
+    spark: SparkSession, function: Callable[..., Any], data_type: str
+) -> Callable[..., Column]:
+    """A function of one document's values as a column function that runs on Arrow batches."""
+    supply_package(spark)
+    result_type = DataType.fromDDL(data_type)
+    arrow_type = to_arrow_type(result_type)
+
+    def run(*columns: pa.Array) -> pa.Array:
+        batch = pa.record_batch(list(columns), names=[str(i) for i in range(len(columns))])
+        parts = [
+            pa.array([function(*row) for row in rows_of([part])], arrow_type)
+            for part in slices([batch])
+        ]
+        return pa.chunked_array(parts, arrow_type).combine_chunks()
+
+    return F.arrow_udf(run, result_type)
