@@ -2,18 +2,40 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from itertools import cycle
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gamereach.llm.exact_dedup import exact_duplicate_groups
+from gamereach.llm.mixing import Mix, Recipe, Source
 from gamereach.llm.near_dedup import Similarity, near_duplicate_groups
 from gamereach.llm.packing import pack_documents
+from gamereach.llm.passage_dedup import remove_repeated_passages
+from gamereach.llm.quality import QualityModel, score_quality
+from gamereach.llm.search import quantise, top_k
 from gamereach.llm.tokenizing import tokenizer_file
+from gamereach.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 from gamereach.runtime import spread
 from gamereach.sources.tables import read_table
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
+URL_RULES = (
+    Rule(ALLOW, "org", "/"),
+    Rule(BLOCK, "example.org", "/es/"),
+    Rule(BLOCK, "example.org", "/en/1"),
+    Rule(ALLOW, "com", "/fr/"),
+    Rule(BLOCK, "com", "/de/"),
+)
+
+
+def rotating_weights(sources: Sequence[Source]) -> list[int]:
+    return [weight for _, weight in zip(sources, cycle((3, 1, 2)))]
+
+
+MIX = Recipe(rotating_weights, budget=1.5, max_copies=2)
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +52,34 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(_documents(spark, data_dir), Similarity(percent=85))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the runs of lines, of 50 words or more, that were seen earlier."""
+    return remove_repeated_passages(_documents(spark, data_dir))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth id, the 20 other embeddings of highest inner product, in 64ths."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", quantise(F.col("embedding"), 64).alias("vector"))
+    return top_k(vectors.where("vec_id % 20 = 0"), vectors, k=20)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page allowed or blocked, by ``URL_RULES`` or by the model that they teach."""
+    return judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's score from a classifier that was trained on the corpus without labels."""
+    docs = _documents(spark, data_dir)
+    return score_quality(docs, QualityModel.fit(docs))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that each document gives to a mix of 150%, with sources weighing 3, 1, 2 in turn."""
+    return Mix.solve(_documents(spark, data_dir), MIX).report()
+
+
 def packing_manifest(docs: DataFrame) -> DataFrame:
     """Where each piece of a document lies in sequences of 4,096 tokens, with its ids' checksum."""
     pieces = pack_documents(docs, tokenizer_file(PACKING_TOKENIZER), END_OF_DOCUMENT)
