@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 
 from gamereach.llm.chat_template import ASSISTANT, parse_turns, render_turn, unescape
 from gamereach.llm.documents import id_of, text_of
-from gamereach.llm.workers import Batches, map_to_rows, rows_of
 from gamereach.operators.lookup import join_lookup
+from gamereach.workers import Batches, map_to_rows, rows_of
 
 MESSAGE, DELTA, EDIT, REGENERATE, DELETE = "message", "delta", "edit", "regenerate", "delete"
 EVENT_COLUMNS = ("conv_id", "turn", "seq", "kind", "role", "text")

@@ -18,9 +18,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gamereach.llm.workers import Batches, batched_udf, map_to_rows, rows_of
 from gamereach.operators.lookup import join_lookup
 from gamereach.runtime import shuffle_partitions, store
+from gamereach.workers import Batches, batched_udf, map_to_rows, rows_of
 
 # A block weighs as much as one task's share of all members, but stays within these bounds.
 MIN_BLOCK_WEIGHT = 64

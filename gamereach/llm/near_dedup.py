@@ -21,9 +21,9 @@ from gamereach.llm import hyperminhash
 from gamereach.llm.components import connected_components
 from gamereach.llm.documents import id_of, keep_winners, row_key, text_of
 from gamereach.llm.linking import Matcher, Matches, link_groups
-from gamereach.llm.workers import batched_udf
 from gamereach.operators.lookup import join_lookup
 from gamereach.runtime import store
+from gamereach.workers import batched_udf
 
 # In a tile, a text weighs one unit more for every so many shingles.
 SHINGLES_PER_WEIGHT = 1000

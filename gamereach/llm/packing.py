@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from gamereach.llm.documents import id_of, text_of
 from gamereach.llm.tokenizing import ID_BYTES, share_tokenizer, word_encoder
-from gamereach.llm.workers import Batches, batched_udf, map_batches, slices
 from gamereach.runtime import store
+from gamereach.workers import Batches, batched_udf, map_batches, slices
 
 SEQUENCE_LENGTH = 4096
 

@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from gamereach.functions.columns import quoted
 from gamereach.llm.documents import row_key, text_of
-from gamereach.llm.workers import batched_udf
 from gamereach.operators.lookup import join_lookup
 from gamereach.runtime import store
+from gamereach.workers import batched_udf
 
 DIGEST_BYTES = 16
 UNITS_TYPE = "array<struct<unit_no: int, start: int, end: int, n_words: int, digest: binary>>"

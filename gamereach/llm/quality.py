@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from gamereach.llm.documents import id_of, text_of
 from gamereach.llm.quality_signals import LABELLERS, Labeller, MeasuredText
 from gamereach.llm.weak_labels import LabelModel
-from gamereach.llm.workers import batched_udf
 from gamereach.runtime import store
+from gamereach.workers import batched_udf
 
 # With three possible votes each, this bounds the combinations that are collected.
 MAX_LABELLERS = 12

@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 
 from gamereach.functions.columns import quoted
 from gamereach.llm.documents import id_of
-from gamereach.llm.workers import supply_package
 from gamereach.runtime import shuffle_partitions
+from gamereach.workers import supply_package
 
 BLOCK_BYTES = 32 * 1024 * 1024
 SEGMENT_LENGTHS = (16, 4, 2)

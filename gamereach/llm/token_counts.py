@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from gamereach.functions.columns import quoted
 from gamereach.llm.documents import id_of, row_key, text_of
 from gamereach.llm.tokenizing import ID_BYTES, WORD_CUT, WordEncoder, share_tokenizer, word_encoder
-from gamereach.llm.workers import Batches, map_to_rows, rows_of, slices
 from gamereach.operators.lookup import join_lookup
+from gamereach.workers import Batches, map_to_rows, rows_of, slices
 
 LEAF_WORDS = 32
 # Leaves that edits have swollen beyond this are laid out afresh, which needs no encoding.
