@@ -51,9 +51,18 @@ def as_if_large(configure):
 
 @pytest.fixture(scope="session")
 def data_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01.", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(data_dir) -> str:
+    """The copy of the tables with nulls, repeated rows and repeated keys, if one lies beside them."""
+    path = os.path.join(os.path.dirname(data_dir), "odd")
+    return path if os.path.isdir(path) else data_dir
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
     """A folder of small tables that are full of awkward values."""
