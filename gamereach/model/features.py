@@ -69,8 +69,26 @@ class FeatureSpace:
         return F.transform(entries, rescale)
 
     def with_vectors(self, rows: DataFrame) -> DataFrame:
-        """Add ``features``: the rows' ``entries`` as the vectors that MLlib takes."""
-        return rows.withColumn("features", to_vector(F.col("entries"), self.width))
+        """Add ``features``: the rows' ``entries`` as the vectors that MLlib takes.
+
+        Flags and indicators are declared binary. MLlib would otherwise look for their threshold in
+        a sample of the rows, and never split on one that is too rare to be in it. A caller may send
+        any number for them: above one half it counts as 1, and otherwise as 0.
+        """
+        is_binary = [feature.kind in (FLAG, INDICATOR) for feature in self.features]
+        by_slot = constant(is_binary, "array<boolean>")
+
+        def decided(given: Column) -> Column:
+            slot, value = given["slot"], given["value"]
+            return entry(slot, F.when(by_slot[slot], (value > 0.5).cast("double")).otherwise(value))
+
+        attributes = {}
+        for slot, binary in enumerate(is_binary):
+            attributes.setdefault("binary" if binary else "numeric", []).append({"idx": slot})
+        metadata = {"ml_attr": {"attrs": attributes, "num_attrs": self.width}}
+        vector = to_vector(F.col("decided"), self.width).alias("features", metadata=metadata)
+        rows = rows.withColumn("decided", F.transform("entries", decided))
+        return rows.select("*", vector).drop("decided")
 
     def long_form(self, rows: DataFrame, key: str) -> DataFrame:
         """One row per entry: the key, ``feature``, ``feature_value`` and the other columns."""

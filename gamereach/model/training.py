@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
+from threading import Semaphore
 
 from pyspark.sql import DataFrame
 
@@ -19,15 +20,14 @@ from gamereach.operators.forest import (
     fit_classifier,
     fit_regressor,
     partition_count,
+    simultaneous_fits,
 )
 from gamereach.operators.metrics import regression_metrics
 from gamereach.operators.split import Split, SplitSizes
-from gamereach.runtime import checkpoint, concurrently, small_table
+from gamereach.runtime import checkpoint, concurrently, small_table, spread
 
 LABEL = "class_code"
 
-Scorer = Callable[[Forest, DataFrame], DataFrame]
-
 _EVALUATION_SCHEMA = (
     "evaluation string, n_fit bigint, n_eval bigint, n_features int, mse double, r2 double"
 )
@@ -37,10 +37,6 @@ class TrainingError(ValueError):
     """The catalog does not hold enough to fit or to measure a model."""
 
 
-def _plain_scores(forest: Forest, rows: DataFrame) -> DataFrame:
-    return forest.transform(rows)
-
-
 def prepare_and_split(games: DataFrame, recipe: Recipe) -> tuple[Preparation, Split]:
     """Fit the preparation and the split on labelled games, in the recipe's order."""
     spark = games.sparkSession
@@ -56,12 +52,20 @@ def prepare_and_split(games: DataFrame, recipe: Recipe) -> tuple[Preparation, Sp
 
 
 def encode_for_fitting(
-    games: DataFrame, n_games: int, preparation: Preparation, keep: Sequence[str] = ()
+    games: DataFrame,
+    n_games: int,
+    preparation: Preparation,
+    settings: ForestSettings,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Labelled games with ``class_code``, ``entries`` and ``features``, arranged and stored."""
-    layout = preparation.layout
-    games = arranged(games, layout.key, layout.target, partition_count(n_games))
-    return checkpoint(preparation.space.with_vectors(preparation.transform_labelled(games, keep)))
+    """Labelled games with ``class_code``, ``entries`` and ``features``, arranged and stored.
+
+    They are encoded by as many tasks as read them, and only then dealt to the fit's partitions.
+    """
+    space = preparation.space
+    encoded = space.with_vectors(preparation.transform_labelled(spread(games), keep))
+    n_partitions = partition_count(n_games, settings.row_bytes(space.width))
+    return checkpoint(arranged(encoded, preparation.layout.key, LABEL, n_partitions))
 
 
 @dataclass(frozen=True)
@@ -70,12 +74,14 @@ class TrainingSet:
 
     Attributes:
         rows: The key, ``class_code``, ``fold_no`` (null for test games), ``entries``, ``features``.
+        fit_permits: Held during a fit, so that no more run at once than memory allows.
     """
 
     recipe: Recipe
     preparation: Preparation
     sizes: SplitSizes
     rows: DataFrame
+    fit_permits: Semaphore
 
     @classmethod
     def build(
@@ -86,9 +92,11 @@ class TrainingSet:
         layout.require(catalog, [layout.key, *layout.model_columns])
         games = recipe.labelled(catalog)
         preparation, split = prepare_and_split(games, recipe)
-        divided = games.withColumn("fold_no", split.fold_no)
-        rows = encode_for_fitting(divided, split.sizes.n_rows, preparation, ["fold_no", *keep])
-        return cls(recipe, preparation, split.sizes, rows)
+        divided, n_games = games.withColumn("fold_no", split.fold_no), split.sizes.n_rows
+        rows = encode_for_fitting(divided, n_games, preparation, recipe.forest, ["fold_no", *keep])
+        row_bytes = recipe.forest.row_bytes(preparation.space.width)
+        permits = Semaphore(simultaneous_fits(catalog.sparkSession, n_games, row_bytes))
+        return cls(recipe, preparation, split.sizes, rows, permits)
 
     @property
     def train(self) -> DataFrame:
@@ -112,26 +120,32 @@ class TrainingSet:
     def _fit(self, rows: DataFrame, settings: ForestSettings | None) -> Forest:
         self.require_features()
         settings = settings or self.recipe.forest
-        if self.recipe.classify:
-            return fit_classifier(rows, LABEL, len(self.preparation.classes), settings)
-        return fit_regressor(rows, LABEL, settings)
+        with self.fit_permits:
+            if self.recipe.classify:
+                return fit_classifier(rows, LABEL, len(self.preparation.classes), settings)
+            return fit_regressor(rows, LABEL, settings)
 
     def fit(self, settings: ForestSettings | None = None) -> PopularityModel:
         """A model fitted on all training games, by default with the recipe's forest."""
         return PopularityModel(self.preparation, self._fit(self.train, settings))
 
-    def out_of_fold_scores(
-        self, settings: ForestSettings | None = None, score: Scorer = _plain_scores
-    ) -> DataFrame:
+    @cached_property
+    def _folds(self) -> DataFrame:
+        """The training rows, arranged for the fits of a cross-validation."""
+        key, sizes = self.recipe.layout.key, self.sizes
+        rows = self.train.select(quoted(key), "fold_no", LABEL, "features")
+        row_bytes = self.recipe.forest.row_bytes(self.preparation.space.width)
+        n_partitions = partition_count(sizes.n_train, row_bytes, sizes.n_folds)
+        return checkpoint(arranged(rows, key, LABEL, n_partitions))
+
+    def out_of_fold_scores(self, settings: ForestSettings | None = None) -> DataFrame:
         """The training rows, each scored by a forest that was fitted on the other folds."""
         self.require_folds()
-        key, n_folds = self.recipe.layout.key, self.sizes.n_folds
-        rows = self.train.select(quoted(key), "fold_no", LABEL, "features")
-        folds = checkpoint(arranged(rows, key, LABEL, partition_count(self.sizes.n_train, n_folds)))
+        folds, n_folds = self._folds, self.sizes.n_folds
 
         def score_fold(fold_no: int) -> DataFrame:
             forest = self._fit(folds.where(f"fold_no != {fold_no}"), settings)
-            return score(forest, folds.where(f"fold_no = {fold_no}"))
+            return forest.transform(folds.where(f"fold_no = {fold_no}"))
 
         steps = [partial(score_fold, fold_no) for fold_no in range(n_folds)]
         return reduce(DataFrame.unionByName, concurrently(self.rows.sparkSession, *steps))

@@ -12,10 +12,11 @@ from dataclasses import dataclass
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gamereach.functions.columns import quoted
+from gamereach.runtime import MAX_CONCURRENT_STEPS
 
 Forest = RandomForestRegressionModel | RandomForestClassificationModel
 
@@ -23,7 +24,10 @@ Forest = RandomForestRegressionModel | RandomForestClassificationModel
 HISTOGRAM_MEGABYTES = 64
 # Sending and merging one task's histograms costs about as much as adding this many rows to them.
 HISTOGRAM_COST_IN_ROWS = 256
-MAX_ROWS_PER_PARTITION = 1_000_000
+# The most that a fit's working copy of one partition may take.
+PARTITION_BYTES = 256 * 1024 * 1024
+# The memory of the whole cluster that simultaneous fits may fill. By default, a partition per core.
+FIT_MEMORY_SETTING = "spark.gamereach.fitBytes"
 
 
 @dataclass(frozen=True)
@@ -40,6 +44,10 @@ class ForestSettings:
     max_bins: int = 64
     seed: int = 42
 
+    def row_bytes(self, width: int) -> int:
+        """What a fit holds per row: an int for every feature, however sparse, and for every tree."""
+        return 4 * (width + self.n_trees) + 96
+
     def as_params(self) -> dict:
         return {
             "numTrees": self.n_trees,
@@ -53,14 +61,22 @@ class ForestSettings:
         }
 
 
-def partition_count(n_rows: int, n_fits: int = 1) -> int:
+def partition_count(n_rows: int, row_bytes: int, n_fits: int = 1) -> int:
     """How many partitions to fit on, when so many fits share the cluster.
 
     More partitions shorten each task but add histograms to merge, and the two balance near a
-    square root. Powers of two fill the usual numbers of cores without a ragged last wave.
+    square root. Powers of two fill the usual numbers of cores without a ragged last wave. In any
+    case there are enough to keep each within ``PARTITION_BYTES``.
     """
     balanced = max(1, math.isqrt(n_rows // (HISTOGRAM_COST_IN_ROWS * n_fits)))
-    return max(2 ** (balanced.bit_length() - 1), math.ceil(n_rows / MAX_ROWS_PER_PARTITION))
+    return max(2 ** (balanced.bit_length() - 1), math.ceil(n_rows * row_bytes / PARTITION_BYTES))
+
+
+def simultaneous_fits(spark: SparkSession, n_rows: int, row_bytes: int) -> int:
+    """How many fits may run at once, given that each holds its own dense copy of the rows."""
+    default = PARTITION_BYTES * spark.sparkContext.defaultParallelism
+    allowed = int(spark.conf.get(FIT_MEMORY_SETTING, str(default)))
+    return min(max(allowed // max(n_rows * row_bytes, 1), 1), MAX_CONCURRENT_STEPS)
 
 
 def arranged(rows: DataFrame, key: str, label: str, n_partitions: int) -> DataFrame:

@@ -8,15 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gamereach.functions.columns import all_quoted, quoted
-from gamereach.runtime import checkpoint, memory_budget, shuffle_partitions
+from gamereach.runtime import checkpoint, measured_bytes, memory_budget, shuffle_partitions
 
-STREAM_SALTS = 16
+STREAM_SALTS_SETTING = "spark.gamereach.streamSalts"
+DEFAULT_STREAM_SALTS = 16
 
 
 def fits_in_memory(table: DataFrame) -> bool:
     """Whether a table, measured as JSON text, is small enough to send to every executor."""
-    size = table.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
-    return size <= memory_budget(table.sparkSession)
+    return measured_bytes(table) <= memory_budget(table.sparkSession)
 
 
 def join_lookup(
@@ -44,7 +44,8 @@ def _with_salt_counts(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> li
     """Both sides with ``n_salts``, the number of tasks that a key's rows would fill."""
     if rows.isStreaming:
         # Nobody knows yet which keys of a stream will be frequent, so all are spread alike.
-        return [side.withColumn("n_salts", F.lit(STREAM_SALTS)) for side in (rows, lookup)]
+        n_salts = int(rows.sparkSession.conf.get(STREAM_SALTS_SETTING, str(DEFAULT_STREAM_SALTS)))
+        return [side.withColumn("n_salts", F.lit(n_salts)) for side in (rows, lookup)]
     n_tasks = shuffle_partitions(rows.sparkSession)
     key_hash = F.xxhash64(*all_quoted(keys))
     counts = checkpoint(rows.groupBy(key_hash.alias("frequent_key")).count())

@@ -23,7 +23,9 @@ SEED = 42
 TEST_SHARE = 0.2
 N_FOLDS = 5
 
-_BUCKET_DIGITS = 3
+MIN_BUCKET_DIGITS = 3
+# One task sorts a bucket, so larger tables get more buckets rather than larger ones.
+MAX_BUCKET_ROWS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -32,17 +34,23 @@ class Shuffle:
 
     Attributes:
         starts: The place of each bucket's first row, and last the number of rows.
+        digits: How many leading digits of a digest name its bucket.
     """
 
     key: str
     seed: int
     starts: tuple[int, ...] = ()
+    digits: int = MIN_BUCKET_DIGITS
 
     @classmethod
-    def fit(cls, table: DataFrame, key: str, seed: int = SEED) -> Shuffle:
-        sizes = dict(table.groupBy(cls(key, seed).bucket).count().collect())
-        in_order = (sizes.get(bucket, 0) for bucket in range(16**_BUCKET_DIGITS))
-        return cls(key, seed, tuple(accumulate(in_order, initial=0)))
+    def fit(
+        cls, table: DataFrame, key: str, seed: int = SEED, digits: int = MIN_BUCKET_DIGITS
+    ) -> Shuffle:
+        sizes = dict(table.groupBy(cls(key, seed, digits=digits).bucket).count().collect())
+        if sum(sizes.values()) > MAX_BUCKET_ROWS * 16**digits:
+            return cls.fit(table, key, seed, digits + 1)
+        in_order = (sizes.get(bucket, 0) for bucket in range(16**digits))
+        return cls(key, seed, tuple(accumulate(in_order, initial=0)), digits)
 
     @property
     def n_rows(self) -> int:
@@ -54,7 +62,7 @@ class Shuffle:
 
     @property
     def bucket(self) -> Column:
-        return F.conv(F.substring(self.digest, 1, _BUCKET_DIGITS), 16, 10).cast("int")
+        return F.conv(F.substring(self.digest, 1, self.digits), 16, 10).cast("int")
 
     def number(self, table: DataFrame) -> DataFrame:
         """Add ``shuffle_no``, the zero-based place, to the table or to whole buckets of it."""

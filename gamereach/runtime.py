@@ -17,6 +17,8 @@ from gamereach.functions.columns import constant
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MEMORY_SETTING = "spark.gamereach.inMemoryBytes"
 DEFAULT_MEMORY_BYTES = 16 * 1024 * 1024
+MODEL_SETTING = "spark.gamereach.modelBytes"
+DEFAULT_MODEL_BYTES = 256 * 1024 * 1024
 MAX_CONCURRENT_STEPS = 6
 # Up to this size, one more shuffle costs less than cores that wait for a few readers.
 SMALL_INPUT_BYTES = 512 * 1024 * 1024
@@ -103,18 +105,33 @@ def collect_at_most(table: DataFrame, limit: int, what: str) -> list[Row]:
     return rows
 
 
+def measured_bytes(table: DataFrame) -> int:
+    """A table's size as JSON text."""
+    return table.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
+
+
+def collect_for_model(table: DataFrame, what: str) -> list[Row]:
+    """All rows of a list that a model carries with it, if they fit the bytes that are allowed."""
+    allowed = int(table.sparkSession.conf.get(MODEL_SETTING, str(DEFAULT_MODEL_BYTES)))
+    if (size := measured_bytes(table)) > allowed:
+        raise TooLargeError(f"The {what} take {size:,} bytes. Raise {MODEL_SETTING} to allow that.")
+    return table.collect()
+
+
 def small_table(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:
     """A few known rows as a table, without starting Python workers to ship them."""
     listed = constant(list(rows), f"array<struct<{schema}>>")
     return spark.range(0, 1, 1, 1).select(F.inline(listed))
 
 
-def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+def concurrently(
+    spark: SparkSession, *steps: Callable[[], Any], at_once: int = MAX_CONCURRENT_STEPS
+) -> list[Any]:
     """Run independent steps side by side, so that one's stragglers do not idle the cluster.
 
     Results come in the order of the steps. After a failure, steps that still wait are dropped.
     """
-    pool = ThreadPoolExecutor(MAX_CONCURRENT_STEPS)
+    pool = ThreadPoolExecutor(at_once)
     try:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [future.result() for future in futures]
