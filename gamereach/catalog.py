@@ -29,6 +29,7 @@ class Layout:
             the prefix of its indicators' names.
         counted_lists: Comma-separated lists that yield only their number of distinct tokens,
             each with the name of that feature.
+        spellings: What files call a column, if not by its name. Its features are spelled so too.
     """
 
     columns: Mapping[str, str]
@@ -39,6 +40,10 @@ class Layout:
     date_forms: Sequence[str] = ("full",)
     indicator_lists: Mapping[str, str] = field(default_factory=dict)
     counted_lists: Mapping[str, str] = field(default_factory=dict)
+    spellings: Mapping[str, str] = field(default_factory=dict)
+
+    def spelling(self, column: str) -> str:
+        return self.spellings.get(column, column)
 
     @property
     def model_columns(self) -> list[str]:
@@ -169,6 +174,13 @@ GAMES = Layout(
     },
 )
 
+# The catalog as the store's own exports spell it.
+STORE = replace(
+    GAMES,
+    spellings={name: name.replace("_", " ").capitalize() for name in GAMES.columns}
+    | {"app_id": "AppID", "game_name": "Name", "peak_ccu": "Peak CCU", "dlc_count": "DLC count"},
+)
+
 # The name prefixes of all five lists, for encodings that give languages indicators too.
 LIST_PREFIXES = {
     **GAMES.indicator_lists,

@@ -8,8 +8,8 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gamereach.catalog import GAMES, SchemaError
-from gamereach.jobs import catalog, features, scoring, training
+from gamereach.catalog import GAMES, STORE, Layout, SchemaError
+from gamereach.jobs import catalog, exports, features, monitoring, scoring, training
 from gamereach.jobs.catalog import open_catalog
 from gamereach.model.recipe import Recipe
 from gamereach.model.training import TrainingError
@@ -18,6 +18,7 @@ from gamereach.operators.labels import Buckets
 from gamereach.operators.profile import missing_values, summarize_columns
 from gamereach.operators.scale import fit_scales
 from gamereach.runtime import TooLargeError, build_session
+from gamereach.sources.records import read_records
 from gamereach.sources.tables import stream_parquet
 from gamereach.streaming import catalog as catalog_streams
 from gamereach.streaming import monitors
@@ -35,6 +36,7 @@ _PATHS = {
     "output": "folder to publish the results in",
     "records": "Parquet table of CSV records",
     "requests": "Parquet table of scoring requests",
+    "sheets": "CSV file, folder or pattern with the feature rows to score",
 }
 
 
@@ -42,8 +44,9 @@ def _show(report: DataFrame, n_rows: int = 100) -> None:
     report.show(n_rows, truncate=False)
 
 
-def _recipe(spark: SparkSession, args: Namespace) -> Recipe:
+def _recipe(spark: SparkSession, args: Namespace, layout: Layout = GAMES) -> Recipe:
     return Recipe(
+        layout=layout,
         max_missing_share=args.max_missing_share,
         significance=args.significance,
         test_share=args.test_share,
@@ -61,6 +64,11 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
     catalog.ingest_files(spark, args.files, args.output)
 
 
+def scan(spark: SparkSession, args: Namespace) -> None:
+    """Read any CSV files into one table, with names from their headers and inferred types."""
+    catalog.scan_records(read_records(spark, args.files), args.output).printSchema()
+
+
 def profile(spark: SparkSession, args: Namespace) -> None:
     """Print the catalog's missing values and the statistics of its measures."""
     games = open_catalog(spark, args.catalog)
@@ -92,13 +100,27 @@ def export(spark: SparkSession, args: Namespace) -> None:
 
 def train(spark: SparkSession, args: Namespace) -> None:
     """Train, evaluate and publish a model from a catalog table."""
-    games = open_catalog(spark, args.catalog)
-    _show(training.train(games, args.output, _recipe(spark, args)).report)
+    games, recipe = open_catalog(spark, args.catalog), _recipe(spark, args)
+    recipe = recipe.narrowed_to(games) if args.allow_absent else recipe
+    _show(training.train(games, args.output, recipe).report)
 
 
 def train_from_csv(spark: SparkSession, args: Namespace) -> None:
     """Train, evaluate and publish a model from catalog CSV files."""
-    _show(training.train_from_files(spark, args.files, args.output, _recipe(spark, args)).report)
+    train_on = exports.train_files if args.by_name else training.train_from_files
+    recipe = _recipe(spark, args, STORE if args.by_name else GAMES)
+    _show(train_on(spark, args.files, args.output, recipe).report)
+
+
+def prepare_exports(spark: SparkSession, args: Namespace) -> None:
+    """Write the feature table of the store's CSV exports, whose columns come by name."""
+    exports.prepare_files(spark, args.files, args.output, _recipe(spark, args, STORE))
+
+
+def train_and_score(spark: SparkSession, args: Namespace) -> None:
+    """Train on the store's CSV exports, then score feature sheets of the same spelling."""
+    recipe = _recipe(spark, args, STORE)
+    exports.train_and_score_files(spark, args.files, args.sheets, args.model, args.output, recipe)
 
 
 def retrain(spark: SparkSession, args: Namespace) -> None:
@@ -133,6 +155,8 @@ def score_files(spark: SparkSession, args: Namespace) -> None:
         args.output,
         already_scaled=args.already_scaled,
         quoting=args.quoting,
+        any_spelling=args.any_spelling,
+        count_defaults=args.count_defaults,
         carried=args.carry,
     )
 
@@ -144,10 +168,18 @@ def score_requests(spark: SparkSession, args: Namespace) -> None:
 
 def update_predictions(spark: SparkSession, args: Namespace) -> None:
     """Bring stored predictions in line with a catalog, scoring only what changed."""
-    current = scoring.update_predictions(open_catalog(spark, args.catalog), args.model, args.output)
+    games = open_catalog(spark, args.catalog)
+    current = scoring.update_predictions(games, args.model, args.output, args.run_id)
     _show(current.groupBy("change_kind").count())
 
 
+def evaluate_served(spark: SparkSession, args: Namespace) -> None:
+    """Report day by day how well answers to requests matched the classes observed next."""
+    requests, crawls = spark.read.parquet(args.requests), spark.read.parquet(args.crawls)
+    report = monitoring.evaluate_served(requests, crawls, args.model, args.output)
+    _show(report.orderBy("request_day"))
+
+
 def stream_ingest(spark: SparkSession, args: Namespace) -> None:
     """Ingest catalog CSV records as they arrive."""
     records = stream_parquet(spark, args.records)
@@ -210,9 +242,27 @@ def _recipe_options(parser: ArgumentParser) -> None:
     parser.add_argument("--classify", action="store_true", help="also predict class probabilities")
 
 
+def _train_options(parser: ArgumentParser) -> None:
+    _recipe_options(parser)
+    parser.add_argument("--allow-absent", action="store_true", help="skip columns that are absent")
+
+
+def _train_csv_options(parser: ArgumentParser) -> None:
+    _recipe_options(parser)
+    parser.add_argument(
+        "--by-name", action="store_true", help="take columns by the store's names, in any order"
+    )
+
+
+def _run_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--run-id", help="name of the run; a finished run is not done again")
+
+
 def _file_options(parser: ArgumentParser) -> None:
     parser.add_argument("--already-scaled", action="store_true", help="do not scale the values")
-    parser.add_argument("--quoting", action="store_true", help="header names may be quoted")
+    parser.add_argument("--quoting", action="store_true", help="names and values may be quoted")
+    parser.add_argument("--any-spelling", action="store_true", help="take Peak CCU for peak_ccu")
+    parser.add_argument("--count-defaults", action="store_true", help="count features read as 0")
     parser.add_argument("--carry", nargs="+", default=(), help="columns to copy to the predictions")
 
 
@@ -240,20 +290,24 @@ def build_parser() -> ArgumentParser:
             options(command)
 
     add(ingest, "files output")
+    add(scan, "files output")
     add(profile, "catalog")
     add(validate, "catalog buckets output")
     add(prune, "catalog output")
     add(refresh, "catalog crawls output")
     add(export, "catalog output", _recipe_options)
-    add(train, "catalog output", _recipe_options)
-    add(train_from_csv, "files output", _recipe_options)
+    add(train, "catalog output", _train_options)
+    add(train_from_csv, "files output", _train_csv_options)
+    add(prepare_exports, "files output", _recipe_options)
+    add(train_and_score, "files sheets model output", _recipe_options)
     add(retrain, "catalog crawls output", _recipe_options)
     add(tune, "catalog output", _recipe_options)
     add(importances, "model", _top_option)
     add(score_games, "model catalog output")
     add(score_files, "model files output", _file_options)
     add(score_requests, "model requests output")
-    add(update_predictions, "model catalog output")
+    add(update_predictions, "model catalog output", _run_option)
+    add(evaluate_served, "model requests crawls output")
     add(stream_ingest, "records output", _stream_options)
     add(stream_refresh, "catalog crawls output", _stream_options)
     add(stream_scores, "model requests output", _stream_options)

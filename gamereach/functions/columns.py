@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import zlib
 from collections.abc import Callable, Iterable, Sequence
+from itertools import count
 from typing import Any
 
 from pyspark.sql import Column
@@ -20,6 +21,22 @@ def all_quoted(names: Iterable[str]) -> list[str]:
     return [quoted(name) for name in names]
 
 
+def distinct_names(names: Sequence[str]) -> list[str]:
+    """Names that Spark can tell apart. One that repeats another, in any case, gets a number."""
+    given, result = {name.lower() for name in names}, {}
+    for name in names:
+        if name.lower() in result:
+            numbered = (f"{name}.{number}" for number in count(1))
+            name = next(new for new in numbered if new.lower() not in given | result.keys())
+        result[name.lower()] = name
+    return list(result.values())
+
+
+def bare_name(name: Column) -> Column:
+    """A name without case, spaces and punctuation, in which ``Peak CCU`` equals ``peak_ccu``."""
+    return F.regexp_replace(F.lower(name), r"(?U)[\W_]", "")
+
+
 def sql_double(value: float | None) -> str:
     """SQL text for exactly this double."""
     return "double(NULL)" if value is None else f"double('{float(value)!r}')"

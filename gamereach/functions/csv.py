@@ -38,6 +38,7 @@ MISSING_MARKERS = (
 _OPENED = r'"(?:[^"]++|"")*+'
 _FIELD_AFTER_COMMA = rf'\G,({_OPENED}"|[^",\r\n]*+)'
 _ENDS_IN_QUOTES = rf'\A(?:(?:{_OPENED}"[^,]*+|[^",][^,]*+)?+,)*+{_OPENED}\z'
+_CLOSES_BADLY = r'\A(?:[^"]++|"")*+"(?!,|\r?\z)'
 
 
 def _unquote(field: Column) -> Column:
@@ -48,10 +49,12 @@ def _unquote(field: Column) -> Column:
 def csv_fields(record: Column) -> Column:
     """The record's fields, unquoted; null if the record is badly quoted."""
     found = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD_AFTER_COMMA))
-    return bind(
+    checked = bind(
         found,
         lambda fields: F.when(F.array_join(fields, ",") == record, F.transform(fields, _unquote)),
     )
+    needs_pattern = record.contains('"') | record.contains("\n") | record.contains("\r")
+    return F.when(needs_pattern, checked).otherwise(F.split(record, ","))
 
 
 def unless_missing(field: Column) -> Column:
@@ -66,3 +69,8 @@ def ends_in_quotes(line: Column) -> Column:
     does not swallow the rest of the file.
     """
     return line.rlike(_ENDS_IN_QUOTES)
+
+
+def closes_badly(line: Column) -> Column:
+    """Whether a line that starts inside a quoted field ends it, but goes on without a comma."""
+    return line.rlike(_CLOSES_BADLY)

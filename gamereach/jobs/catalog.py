@@ -5,32 +5,74 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gamereach.catalog import GAMES, Layout
-from gamereach.functions.columns import quoted
+from gamereach.functions.columns import all_quoted, distinct_names, quoted
 from gamereach.model.recipe import Recipe
-from gamereach.operators.crawls import listed, merge_crawls, tracked
+from gamereach.operators.crawls import latest_crawls, listed, merge_crawls, tracked
+from gamereach.operators.lookup import join_lookup
 from gamereach.operators.profile import column_roles
-from gamereach.operators.temporal import latest_rows
 from gamereach.operators.validation import find_problems
-from gamereach.runtime import checkpoint, concurrently
-from gamereach.sources.catalog_csv import accepted, parse_catalog, require_headers
+from gamereach.runtime import concurrently, store
+from gamereach.sources.catalog_csv import (
+    accepted,
+    infer_types,
+    parse_catalog,
+    require_headers,
+    typed_records,
+)
+from gamereach.sources.headers import NamedRecords
 from gamereach.sources.records import read_records, rejected
+from gamereach.sources.running import RunningTable
 from gamereach.sources.versions import Version, VersionedFolder
 
 
+def scan_records(records: DataFrame, output: str) -> DataFrame:
+    """Any CSV files as one table: columns by their headers' names, types from all their values.
+
+    No column is lost: where names repeat, also in another case, later ones get a number. The last
+    column is the ``record_id``, numbered too if a header has taken that name. Writes ``table``,
+    which is returned, and ``quarantine``, which holds every other record but the headers.
+    """
+    spark, named = records.sparkSession, NamedRecords.of(records)
+    # A header may hold any text, so columns go by their place until the very end.
+    fields, places = named.fields(named.names), [f"c{n}" for n in range(len(named.names))]
+    types = dict(infer_types(fields, places).select("column_name", "inferred_type").collect())
+    parsed = store(typed_records(fields, {place: types[place] for place in places}), "parsed")
+    table = accepted(parsed).toDF(*distinct_names([*named.names, "record_id"]))
+    with VersionedFolder(spark, output).publish() as version:
+        table, _ = concurrently(
+            spark,
+            lambda: version.write("table", table),
+            lambda: version.write("quarantine", rejected(parsed)),
+        )
+    return table
+
+
+def last_of_each_game(parsed: DataFrame, key: str) -> DataFrame:
+    """Each game's last accepted record. While few games repeat, only their keys are shuffled."""
+    games = accepted(parsed)
+    repeated = (
+        games.groupBy(quoted(key))
+        .agg(F.expr("max(record_id) AS last_id"), F.expr("count(*) AS n_records"))
+        .where("n_records > 1")
+    )
+    joined = join_lookup(games, repeated, [key], "left", spread_by="record_id")
+    return joined.where("last_id IS NULL OR record_id = last_id").select(all_quoted(games.columns))
+
+
 def ingest_records(records: DataFrame, output: str, layout: Layout = GAMES) -> DataFrame:
     """Type raw CSV records, keeping the last accepted record of each game.
 
     Writes ``catalog``, which is returned, and ``quarantine``.
     """
     spark = records.sparkSession
-    parsed = checkpoint(parse_catalog(records, layout))
-    games = latest_rows(accepted(parsed), [layout.key], ["record_id"])
+    parsed = store(parse_catalog(records, layout), "parsed")
     with VersionedFolder(spark, output).publish() as version:
         catalog, _ = concurrently(
             spark,
-            lambda: version.write("catalog", games),
+            lambda: version.write("catalog", last_of_each_game(parsed, layout.key)),
             lambda: version.write("quarantine", rejected(parsed)),
         )
     return catalog
@@ -43,13 +85,22 @@ def ingest_files(spark: SparkSession, path: str, output: str, layout: Layout = G
     return ingest_records(records, output, layout)
 
 
-def open_catalog(spark: SparkSession, path: str) -> DataFrame:
+def latest_crawl_table(
+    spark: SparkSession, path: str, key: str, columns: list[str]
+) -> RunningTable:
+    """A table of each game's latest crawl, delisting ones included."""
+    return RunningTable(spark, path, lambda rows: latest_crawls(rows, key, columns))
+
+
+def open_catalog(spark: SparkSession, path: str, layout: Layout = GAMES) -> DataFrame:
     """A catalog from a Parquet table, or from the output folder of a job that writes one."""
     version = VersionedFolder(spark, path).latest()
     if version is None:
         return spark.read.parquet(path)
     stored = version.read("catalog")
-    return listed(stored) if "delisted" in stored.columns else stored
+    changes = latest_crawl_table(spark, f"{path}/crawls", layout.key, layout.model_columns)
+    crawls = changes.unmerged_before(changes.n_batches)
+    return stored if crawls is None else listed(merge_crawls(tracked(stored), crawls, layout))
 
 
 def quarantine_unlabelled(version: Version, catalog: DataFrame, recipe: Recipe) -> DataFrame:
@@ -90,13 +141,19 @@ def refresh(
 ) -> DataFrame:
     """Merge crawls into the stored copy of a catalog, and return the games now listed.
 
-    The given catalog only starts the copy; later runs build on what is stored, so they need
-    only the crawls since. Merging a crawl again changes nothing. Writes ``catalog``, in which
-    delisted games stay as hidden rows; :func:`open_catalog` leaves them out.
+    The given catalog only starts the copy, and is written once, as ``catalog``. Every run adds no
+    more than its own games' latest crawls to ``crawls``, delistings included, and
+    :func:`open_catalog` applies them. Merging a crawl again changes nothing.
     """
-    store = VersionedFolder(catalog.sparkSession, output)
-    earlier = store.latest()
-    known = earlier.read("catalog") if earlier else tracked(catalog)
-    with store.publish() as version:
-        merged = version.write("catalog", merge_crawls(known, crawls, layout))
-    return listed(merged).drop("crawled_at")
+    spark, key, columns = catalog.sparkSession, layout.key, layout.model_columns
+    copy = VersionedFolder(spark, output)
+    changes = latest_crawl_table(spark, f"{output}/crawls", key, columns)
+
+    def start_copy() -> None:
+        if copy.latest() is None:
+            with copy.publish() as version:
+                version.write("catalog", catalog)
+
+    arrived = latest_crawls(crawls, key, columns)
+    concurrently(spark, start_copy, lambda: changes.add(changes.n_batches, arrived))
+    return open_catalog(spark, output, layout).drop("crawled_at")

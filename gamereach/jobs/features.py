@@ -8,9 +8,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from gamereach.jobs.catalog import quarantine_unlabelled
+from gamereach.model.features import NUMERIC
 from gamereach.model.popularity import find_model, model_path
 from gamereach.model.preparation import Preparation
 from gamereach.model.recipe import Recipe
+from gamereach.model.selection import screen, selection_report
 from gamereach.model.training import prepare_and_split
 from gamereach.operators.scale import apply_scales, fit_scales
 from gamereach.operators.split import split_name
@@ -44,8 +46,10 @@ class FeatureTable(NamedTuple):
         return self.preparation.space.long_form(self.rows, self.preparation.layout.key)
 
     def write_csv(self, version: Version) -> None:
-        space, key = self.preparation.space, self.preparation.layout.key
-        write_feature_csv(self.rows, space, key, feature_csv_path(version))
+        layout = self.preparation.layout
+        key = layout.spelling(layout.key)
+        rows = self.rows.withColumnRenamed(layout.key, key)
+        write_feature_csv(rows, self.preparation.space, key, feature_csv_path(version))
 
 
 def feature_csv_path(version: Version) -> str:
@@ -53,9 +57,12 @@ def feature_csv_path(version: Version) -> str:
 
 
 def export_features(catalog: DataFrame, output: str, recipe: Recipe = Recipe()) -> FeatureTable:
-    """Write the CSV table ``features``, its fitted state as ``model``, and ``quarantine``."""
+    """Write the CSV table ``features``, its fitted state as ``model``, and ``quarantine``.
+
+    Input columns that the catalog lacks, for instance after pruning, yield no features.
+    """
     spark = catalog.sparkSession
-    table = FeatureTable.build(catalog, recipe)
+    table = FeatureTable.build(catalog, recipe.narrowed_to(catalog))
     table = table._replace(rows=checkpoint(table.rows))
     with VersionedFolder(spark, output).publish() as version:
         concurrently(
@@ -75,6 +82,26 @@ def save_preparation(catalog: DataFrame, output: str, recipe: Recipe = Recipe())
     return table
 
 
+def save_selection(catalog: DataFrame, output: str, recipe: Recipe = Recipe()) -> DataFrame:
+    """Select features, however many, without fitting a model around them.
+
+    Writes the tables ``verdicts``, which is returned, ``features`` and ``numeric_features``. The
+    last two list the kept features with their place, ``feature_no``.
+    """
+    spark, layout = catalog.sparkSession, recipe.layout
+    layout.require(catalog, layout.model_columns)
+    _, candidates = screen(recipe.labelled(catalog), recipe)
+    with VersionedFolder(spark, output).publish() as version:
+        verdicts = version.write("verdicts", selection_report(candidates))
+        kept = verdicts.where("kept").select("feature_no", "feature", "kind")
+        concurrently(
+            spark,
+            lambda: version.write("features", kept),
+            lambda: version.write("numeric_features", kept.where(f"kind = '{NUMERIC}'")),
+        )
+    return verdicts
+
+
 def load_preparation(spark: SparkSession, folder: str) -> Preparation:
     """The current fitted state in the output folder of any job that saves one."""
     return Preparation.load(spark, find_model(spark, folder))

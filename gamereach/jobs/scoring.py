@@ -7,14 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gamereach.catalog import Layout
+from gamereach.catalog import GAMES, Layout
 from gamereach.functions.columns import all_quoted, quoted
 from gamereach.model.popularity import PopularityModel
+from gamereach.operators.lookup import join_lookup
 from gamereach.operators.profile import nan_to_null
+from gamereach.operators.temporal import latest_rows
 from gamereach.runtime import checkpoint, concurrently, spread
 from gamereach.sources.feature_csv import FeatureFiles
-from gamereach.sources.files import read_json, write_json
 from gamereach.sources.records import read_records, rejected
+from gamereach.sources.running import RunningTable
 from gamereach.sources.versions import VersionedFolder
 
 TOP_FEATURES = 20
@@ -22,6 +24,7 @@ TOP_FEATURES = 20
 _CHANGE_COLUMNS = ["fingerprint", "change_kind", "old_score"]
 _CHANGE_KIND = """
     CASE
+        WHEN fingerprint IS NULL THEN 'deleted'
         WHEN old_fingerprint IS NULL THEN 'inserted'
         WHEN old_fingerprint != fingerprint THEN 'updated'
         ELSE 'unchanged'
@@ -59,6 +62,8 @@ def score_feature_records(
     *,
     already_scaled: bool = False,
     quoting: bool = False,
+    any_spelling: bool = False,
+    count_defaults: bool = False,
     carried: Sequence[str] = (),
 ) -> DataFrame:
     """Score the records of feature files, each by its own file's header.
@@ -67,13 +72,18 @@ def score_feature_records(
 
     Args:
         already_scaled: The numeric features are scaled, as in an exported feature table.
-        quoting: Header names may be quoted, as in an exported feature table.
+        quoting: Names and values may be quoted, as in an exported feature table.
+        any_spelling: Names other than indicators' may differ in case, spaces and punctuation.
+        count_defaults: Also give ``n_defaulted``, the features of a record that fell back to 0.
         carried: Columns of the files, such as a key, to copy to the predictions as text.
     """
     spark = records.sparkSession
     model = PopularityModel.load(spark, model_folder)
-    files = FeatureFiles.of(records, model.space, quoting=quoting, carried=carried)
-    scored = checkpoint(model.score_entries(files.aligned(already_scaled=already_scaled)))
+    files = FeatureFiles.of(
+        records, model.space, quoting=quoting, any_spelling=any_spelling, carried=carried
+    )
+    aligned = files.aligned(already_scaled=already_scaled, count_defaults=count_defaults)
+    scored = checkpoint(model.score_entries(aligned))
     sound = scored.where("reason IS NULL").drop("reason", "record_text")
     with VersionedFolder(spark, output).publish() as version:
         predictions, _ = concurrently(
@@ -90,19 +100,12 @@ def score_feature_files(
     path: str,
     output: str,
     *,
-    already_scaled: bool = False,
     quoting: bool = False,
-    carried: Sequence[str] = (),
+    **options,
 ) -> DataFrame:
-    """:func:`score_feature_records` for a CSV file, a folder of them or a pattern."""
-    return score_feature_records(
-        read_records(spark, path, quoting=quoting),
-        model_folder,
-        output,
-        already_scaled=already_scaled,
-        quoting=quoting,
-        carried=carried,
-    )
+    """:func:`score_feature_records`, with its options, for a CSV file, a folder or a pattern."""
+    records = read_records(spark, path, quoting=quoting)
+    return score_feature_records(records, model_folder, output, quoting=quoting, **options)
 
 
 def _with_fingerprint(catalog: DataFrame, layout: Layout) -> DataFrame:
@@ -116,40 +119,79 @@ def _with_fingerprint(catalog: DataFrame, layout: Layout) -> DataFrame:
     return inputs.withColumn("fingerprint", F.expr(f"unhex(sha2(to_json(struct({values})), 256))"))
 
 
-def _revised(
-    stored: DataFrame, games: DataFrame, model: PopularityModel, same_model: bool
+def _prediction_table(spark: SparkSession, output: str, key: str) -> RunningTable:
+    def current(rows: DataFrame) -> DataFrame:
+        return latest_rows(rows, [key], ["run_no"]).where("change_kind != 'deleted'")
+
+    return RunningTable(spark, output, current)
+
+
+def read_predictions(
+    spark: SparkSession, output: str, key: str = GAMES.key, run_no: int | None = None
 ) -> DataFrame:
-    """Stored predictions where they still hold, and new ones for all other games."""
-    layout = model.preparation.layout
-    is_stale = F.expr("change_kind != 'unchanged'") if same_model else F.lit(True)
-    compared = checkpoint(
-        games.join(stored.withColumnRenamed("fingerprint", "old_fingerprint"), layout.key, "left")
-        .withColumns({"change_kind": F.expr(_CHANGE_KIND), "old_score": F.col("score")})
-        .withColumn("to_score", F.when(is_stale, F.struct(*all_quoted(layout.inputs))))
-        .drop(*layout.inputs, "old_fingerprint")
+    """The table that :func:`update_predictions` keeps, as a run left it, by default the last.
+
+    ``change_kind`` and ``old_score`` tell what that run did to each game.
+    """
+    table = _prediction_table(spark, output, key)
+    run_no = table.n_batches - 1 if run_no is None else run_no
+    is_older = F.col("run_no") < run_no
+    return table.read(run_no).withColumns(
+        {
+            "change_kind": F.when(is_older, "unchanged").otherwise(F.col("change_kind")),
+            "old_score": F.when(is_older, F.col("score")).otherwise(F.col("old_score")),
+        }
+    )
+
+
+def _changes(stored: DataFrame, games: DataFrame, model: PopularityModel) -> DataFrame:
+    """The key, ``change_kind`` and ``old_score`` of each game whose stored row does not hold."""
+    key = model.preparation.layout.key
+    before = stored.selectExpr(
+        quoted(key), "fingerprint AS old_fingerprint", "score AS old_score", "scored_by"
+    )
+    return checkpoint(
+        games.select(quoted(key), "fingerprint")
+        .join(before, key, "full")
+        .withColumn("change_kind", F.expr(_CHANGE_KIND))
+        .where((F.col("change_kind") != "unchanged") | (F.col("scored_by") != model.forest.uid))
+        .select(quoted(key), "change_kind", "old_score")
     )
-    stale = compared.where("to_score IS NOT NULL").select("*", "to_score.*")
-    current = compared.where("to_score IS NULL").drop("to_score")
-    return model.score_games(stale, _CHANGE_COLUMNS).unionByName(current)
 
 
-def update_predictions(catalog: DataFrame, model_folder: str, output: str) -> DataFrame:
-    """Bring the stored ``predictions`` in line with a catalog, scoring only what changed.
+def update_predictions(
+    catalog: DataFrame, model_folder: str, output: str, run_id: str | None = None
+) -> DataFrame:
+    """Bring stored predictions in line with a catalog, scoring and writing only what changed.
+
+    The first run scores every game. Later runs score inserted and updated games, and delete games
+    that the catalog no longer has. If the model has been replaced in the meantime, all games are
+    scored again. Returns :func:`read_predictions`.
 
-    The first run scores every game. Later runs score inserted and updated games, keep the scores
-    of the others and drop games that the catalog no longer has. If the model has been replaced
-    in the meantime, all games are scored again.
+    Args:
+        run_id: Names the run, for instance by its date. A run of that name that has finished is
+            not done again, and gives the same table. Without a name, a run that finds nothing to
+            change counts as a repetition of the last one.
     """
     spark = catalog.sparkSession
     model = PopularityModel.load(spark, model_folder)
-    games = _with_fingerprint(spread(catalog), model.preparation.layout)
-    store, identity = VersionedFolder(spark, output), {"forest": model.forest.uid}
-    if earlier := store.latest():
-        same_model = read_json(spark, f"{earlier.path}/scored_by.json") == identity
-        predictions = _revised(earlier.read("predictions"), games, model, same_model)
-    else:
+    key = model.preparation.layout.key
+    table = _prediction_table(spark, output, key)
+    if run_id is not None and (finished := table.find(run_id)) is not None:
+        return read_predictions(spark, output, key, finished)
+
+    games, run_no = _with_fingerprint(spread(catalog), model.preparation.layout), table.n_batches
+    if run_no == 0:
         new = games.selectExpr("*", "'inserted' AS change_kind", "double(NULL) AS old_score")
-        predictions = model.score_games(new, _CHANGE_COLUMNS)
-    with store.publish() as version:
-        write_json(spark, f"{version.path}/scored_by.json", identity)
-        return version.write("predictions", predictions)
+        rows = model.score_games(new, _CHANGE_COLUMNS)
+    else:
+        changes = _changes(table.read(), games, model)
+        if run_id is None and changes.isEmpty():
+            return read_predictions(spark, output, key)
+        stale = join_lookup(games, changes, [key], "inner", spread_by=key)
+        rows = model.score_games(stale, _CHANGE_COLUMNS).unionByName(
+            changes.where("change_kind = 'deleted'"), allowMissingColumns=True
+        )
+    origin = {"run_no": F.lit(run_no), "scored_by": F.lit(model.forest.uid)}
+    table.add(run_no, rows.withColumns(origin), label=run_id)
+    return read_predictions(spark, output, key)

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gamereach.functions.columns import bind, constant, index_of
+from gamereach.functions.columns import bare_name, bind, constant, index_of
 from gamereach.functions.values import feature_number
 from gamereach.functions.vectors import entry
 from gamereach.model.features import FeatureSpace
@@ -44,6 +44,21 @@ def locate_features(names: Column, space: FeatureSpace) -> Column:
     )
 
 
+def respelled(names: Column, space: FeatureSpace) -> Column:
+    """Names in the model's spelling, where they differ from it in case and punctuation only.
+
+    Indicators are left alone, since such differences tell tokens apart.
+    """
+    scalars = constant([space.names[slot] for slot in space.dense_slots], "array<string>")
+
+    def in_model(name: Column) -> Column:
+        place = F.array_position(F.transform(scalars, bare_name), bare_name(name)) - 1
+        is_exact = index_of(name, space.names).isNotNull()
+        return F.coalesce(F.when(~is_exact, F.get(scalars, place.cast("int"))), name)
+
+    return F.transform(names, in_model)
+
+
 def was_found(at: Column) -> Column:
     return at["place"] != NOWHERE
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import groupby
+from itertools import groupby, starmap
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -10,13 +10,17 @@ from pyspark.sql import functions as F
 
 from gamereach.functions.columns import constant, quoted
 from gamereach.functions.tokens import tokens
+from gamereach.functions.vectors import ENTRIES_TYPE
+from gamereach.model.features import NUMERIC
 from gamereach.model.popularity import PopularityModel
+from gamereach.model.preparation import Preparation
 from gamereach.model.training import LABEL, TrainingSet
-from gamereach.operators.forest import partition_count
 from gamereach.operators.labels import decode_score
 from gamereach.operators.metrics import regression_metrics
+from gamereach.operators.quantiles import evenly_ranked
+from gamereach.operators.reshape import stack_numbers
 from gamereach.operators.split import Shuffle
-from gamereach.runtime import checkpoint
+from gamereach.runtime import checkpoint, shuffle_partitions, small_table
 
 
 def error_by_token(model: PopularityModel, rows: DataFrame, list_column: str) -> DataFrame:
@@ -77,7 +81,7 @@ def permutation_importance(model: PopularityModel, data: TrainingSet) -> DataFra
     donated = test.select("key", F.expr("entries AS donated"))
     pairs = in_order(own, seed + 1).join(in_order(donated, seed + 2).drop("key"), "shuffle_no")
     # Every pair is scored once per column, which is more work than its size lets Spark expect.
-    pairs = checkpoint(pairs.repartition(partition_count(data.sizes.n_rows), "key"))
+    pairs = checkpoint(pairs.repartition(shuffle_partitions(test.sparkSession), "key"))
     base_mse = pairs.agg(F.avg("base_error")).first()[0]
 
     spans = constant(
@@ -106,3 +110,60 @@ def permutation_importance(model: PopularityModel, data: TrainingSet) -> DataFra
             "impurity_share",
         )
     )
+
+
+def partial_dependence(
+    model: PopularityModel, games: DataFrame, test_games: DataFrame, n_steps: int = 10
+) -> DataFrame:
+    """Per numeric feature and grid value: the mean score if all test games had that value.
+
+    A feature's grid runs evenly through its sorted values among ``games``, filled but unscaled.
+    One pass scores every variant of every test game. Equal grid values share a variant, and a
+    feature that the forest never splits on needs none.
+    """
+    spark, preparation, space = games.sparkSession, model.preparation, model.space
+    grids = _grids(preparation, games, n_steps)
+    shares = model.forest.featureImportances.toArray()
+    variants = sorted({(slot, value) for slot, _, value in grids if shares[slot] > 0})
+
+    def scaled(slot: int, value: float) -> dict:
+        scale = space.scales[space.names[slot]]
+        return {"slot": slot, "value": (value - scale.mean) / scale.deviation}
+
+    # The last variant matches no slot, and so leaves the games as they are.
+    settings = constant([*starmap(scaled, variants), {"slot": -1}], ENTRIES_TYPE)
+    # Every game is scored once per variant, which is more work than its size lets Spark expect.
+    rows = preparation.transform(test_games).repartition(shuffle_partitions(spark))
+    varied = rows.select("entries", F.posexplode(settings).alias("variant", "setting")).selectExpr(
+        "variant", "transform(entries, e -> if(e.slot = setting.slot, setting, e)) AS entries"
+    )
+    totals = model.score_entries(varied).groupBy("variant").agg(F.count("*"), F.avg("score"))
+    figures = {number: (count, mean) for number, count, mean in totals.collect()}
+    n_games, base_score = figures.pop(len(variants), (0, None))
+    mean_scores = {variants[number]: mean for number, (_, mean) in figures.items()}
+    report = [
+        {
+            "feature": space.names[slot],
+            "grid_no": step,
+            "grid_value": value,
+            "n_games": n_games,
+            "base_score": base_score,
+            "mean_score": mean_scores.get((slot, value), base_score),
+        }
+        for slot, step, value in grids
+    ]
+    schema = (
+        "feature string, grid_no int, grid_value double, n_games bigint, base_score double,"
+        " mean_score double"
+    )
+    return small_table(spark, report, schema)
+
+
+def _grids(preparation: Preparation, games: DataFrame, n_steps: int) -> list[tuple[int, int, float]]:
+    """Slot, step and unscaled value of every grid point of the model's numeric features."""
+    encoder, names = preparation.encoder, preparation.space.names
+    spelled = {column: encoder.spellings.get(column, column) for column in encoder.names_of(NUMERIC)}
+    slots = {column: names.index(name) for column, name in spelled.items() if name in names}
+    values = stack_numbers(encoder.transform(games), list(slots), "feature")
+    points = evenly_ranked(values, ["feature"], n_steps).collect()
+    return sorted((slots[column], step, value) for column, step, value in points)

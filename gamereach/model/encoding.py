@@ -75,6 +75,15 @@ class Encoder:
         ]
         return [block for block in blocks if block.source_column in self.fills]
 
+    @property
+    def spellings(self) -> dict[str, str]:
+        """The outside name of every encoded column that is named after its source column."""
+        return {
+            name: self.layout.spelling(source) + name.removeprefix(source)
+            for name, _, source in self.blocks
+            if source in self.layout.spellings and source not in self.layout.lists
+        }
+
     def names_of(self, *kinds: str) -> list[str]:
         return [block.name for block in self.blocks if block.kind in kinds]
 

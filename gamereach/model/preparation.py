@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from itertools import groupby
 
@@ -19,12 +19,9 @@ from gamereach.model.selection import screen
 from gamereach.operators.labels import encode_label
 from gamereach.operators.scale import Scale, apply_scales
 from gamereach.operators.vocabulary import token_slots
-from gamereach.runtime import collect_at_most, concurrently
+from gamereach.runtime import collect_for_model, concurrently
 from gamereach.sources.files import read_json, require, write_json
 
-# The candidates may be any number, but the kept ones travel with the model to every executor.
-MAX_FEATURES = 500_000
-
 _VOCABULARY_SCHEMA = "source_column string, feature string, kept boolean"
 
 
@@ -53,8 +50,13 @@ class Preparation:
             lambda: screen(games, recipe),
             lambda: classes or recipe.classes_of(games),
         )
-        needed = candidates.where(f"kept OR kind = '{NUMERIC}'")
-        rows = collect_at_most(needed, MAX_FEATURES, "features that pass selection")
+        if encoder.spellings:
+            candidates = candidates.replace(encoder.spellings, subset="feature")
+        # The candidates may be any number, but the kept ones travel with the model.
+        needed = candidates.where(f"kept OR kind = '{NUMERIC}'").select(
+            "block_no", "feature", "kind", "source_column", "kept", "mean", "variance"
+        )
+        rows = collect_for_model(needed, "features that pass selection")
         rows.sort(key=lambda row: (row.block_no, row.feature))
         space = FeatureSpace(
             [Feature(row.feature, row.kind, row.source_column) for row in rows if row.kept],
@@ -74,16 +76,22 @@ class Preparation:
             *all_quoted(self.encoder.fills),
             *[f"{quoted(name)} AS {alias}" for alias, name in aliases.items()],
         )
-        scaled = apply_scales(self.encoder.transform(inputs), self.space.scales)
-        return scaled.select(*aliases, self._entries()).toDF(*aliases.values(), "entries")
+        columns = {name: column for column, name in self.encoder.spellings.items()}
+        scales = {columns.get(name, name): scale for name, scale in self.space.scales.items()}
+        scaled = apply_scales(self.encoder.transform(inputs), scales)
+        return scaled.select(*aliases, self._entries(columns)).toDF(*aliases.values(), "entries")
 
     def transform_labelled(self, games: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """Like :meth:`transform`, with each game's ``class_code``."""
         code = encode_label(F.col(quoted(self.layout.target)), self.classes)
         return self.transform(games.withColumn("class_code", code), ["class_code", *keep])
 
-    def _entries(self) -> Column:
-        """The entries of an encoded row: runs of scalar features and of one list's indicators."""
+    def _entries(self, columns: Mapping[str, str]) -> Column:
+        """The entries of an encoded row: runs of scalar features and of one list's indicators.
+
+        Args:
+            columns: The column of each feature that is spelled differently from it.
+        """
         runs = [constant([], ENTRIES_TYPE)]
         for source, members in groupby(
             enumerate(self.space.features),
@@ -92,7 +100,7 @@ class Preparation:
             slots = {feature.name: slot for slot, feature in members}
             if source is None:
                 scalars = ", ".join(
-                    f"struct({slot} AS slot, double({quoted(name)}) AS value)"
+                    f"struct({slot} AS slot, double({quoted(columns.get(name, name))}) AS value)"
                     for name, slot in slots.items()
                 )
                 runs.append(F.expr(f"array({scalars})"))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,6 +50,11 @@ class Recipe:
         if self.n_folds < 2:
             raise ValueError("n_folds must be at least 2.")
 
+    def narrowed_to(self, catalog: DataFrame) -> Recipe:
+        """The recipe without the columns that a catalog lacks. Key and target stay required."""
+        present = [name for name in self.layout.inputs if name in catalog.columns]
+        return replace(self, layout=self.layout.with_inputs(present))
+
     def _is_labelled(self) -> Column:
         target = F.col(quoted(self.layout.target))
         if self.classes:

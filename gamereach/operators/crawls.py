@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from gamereach.catalog import Layout
 from gamereach.functions.columns import all_quoted, quoted
+from gamereach.operators.lookup import join_lookup
 from gamereach.operators.temporal import latest_rows
 
 CRAWL_ORDER = ["crawled_at", "update_id"]
@@ -23,8 +24,7 @@ _UNCRAWLED = {
 }
 _CRAWL_IS_NEWER = """
     crawl.update_id IS NOT NULL AND (
-        known.update_id IS NULL
-        OR (crawl.crawled_at, crawl.update_id) > (known.crawled_at, known.update_id)
+        update_id IS NULL OR (crawl.crawled_at, crawl.update_id) > (crawled_at, update_id)
     )
 """
 
@@ -49,15 +49,19 @@ def latest_crawls(crawls: DataFrame, key: str, columns: list[str]) -> DataFrame:
 def merge_crawls(catalog: DataFrame, crawls: DataFrame, layout: Layout) -> DataFrame:
     """A tracked catalog in which every game has the model columns of its latest crawl.
 
-    A crawl replaces all of them, gaps included. Descriptive columns stay as they are.
+    A crawl replaces all of them, gaps included. Descriptive columns stay as they are. As long as
+    the crawls are few, only the keys of the catalog are shuffled.
     """
-    latest = latest_crawls(crawls, layout.key, layout.model_columns)
+    key = layout.key
+    latest = latest_crawls(crawls, key, layout.model_columns)
 
     def merged(name: str) -> str:
         column = quoted(name)
-        if name == layout.key or name not in latest.columns:
+        if name == key or name not in latest.columns:
             return column
-        return f"if({_CRAWL_IS_NEWER}, crawl.{column}, known.{column}) AS {column}"
+        return f"if({_CRAWL_IS_NEWER}, crawl.{column}, {column}) AS {column}"
 
-    joined = catalog.alias("known").join(latest.alias("crawl"), layout.key, "full")
-    return joined.selectExpr(*map(merged, catalog.columns))
+    packed = latest.selectExpr(quoted(key), "struct(*) AS crawl")
+    known = join_lookup(catalog, packed, [key], "left", spread_by=key)
+    new = latest.join(catalog.select(quoted(key)), key, "left_anti")
+    return known.selectExpr(*map(merged, catalog.columns)).unionByName(new, allowMissingColumns=True)

@@ -9,16 +9,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gamereach.functions.columns import constant, index_of, quoted
-from gamereach.runtime import collect_at_most
+from gamereach.operators.lookup import join_lookup
+from gamereach.operators.ordering import number_rows
+from gamereach.runtime import collect_for_model
 
-# A model carries its class list with it. A target with more classes than this is a wrong column.
-MAX_CLASSES = 100_000
+
+def _distinct_labels(table: DataFrame, target: str) -> DataFrame:
+    return table.select(quoted(target)).dropna().distinct()
+
+
+def with_class_codes(table: DataFrame, target: str, key: str) -> DataFrame:
+    """Add ``class_code``, the label's place among the distinct labels in code point order.
+
+    The classes stay a table, so there may be any number of them.
+    """
+    places = number_rows(_distinct_labels(table, target), "class_code", [target])
+    codes = places.withColumn("class_code", F.col("class_code").cast("int"))
+    return join_lookup(table, codes, [target], "left", spread_by=key)
 
 
 def fit_classes(table: DataFrame, target: str) -> list[str]:
-    """The distinct labels in code point order. A label's place in the list is its code."""
-    labels = table.select(quoted(target)).dropna().distinct()
-    return sorted(row[0] for row in collect_at_most(labels, MAX_CLASSES, f"classes in {target}"))
+    """The classes as the list that a model carries. A label's place in it is its code."""
+    labels = collect_for_model(_distinct_labels(table, target), f"classes in {target}")
+    return sorted(row[0] for row in labels)
 
 
 def encode_label(label: Column, classes: Sequence[str]) -> Column:
@@ -41,7 +54,7 @@ class Buckets(NamedTuple):
     def of(cls, table: DataFrame) -> Buckets:
         """Read a table of ``owners_range`` and ``bucket_no``."""
         numbered = table.select("bucket_no", "owners_range")
-        rows = sorted(collect_at_most(numbered, MAX_CLASSES, "ownership ranges"))
+        rows = sorted(collect_for_model(numbered, "ownership ranges"))
         return cls([row.owners_range for row in rows], [row.bucket_no for row in rows])
 
     def number_of(self, label: Column) -> Column:

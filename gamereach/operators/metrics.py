@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gamereach.functions.columns import all_quoted, quoted
@@ -13,21 +13,29 @@ _R2 = "if(label_variance = 0, double(mse = 0), 1 - mse / label_variance)"
 
 
 def regression_metrics(
-    scored: DataFrame, label: str, score: str = "score", by: Sequence[str] = ()
+    scored: DataFrame,
+    label: str,
+    score: str = "score",
+    by: Sequence[str] = (),
+    also: Sequence[Column] = (),
 ) -> DataFrame:
     """Per group: ``n_eval``, ``mean_label``, ``label_variance``, ``mean_score``, ``mse``, ``r2``.
 
     Where the labels are constant, R-squared is 1 for perfect scores and otherwise 0.
+
+    Args:
+        also: Further aggregates to compute in the same pass.
     """
     label, score = quoted(label), quoted(score)
     return (
         scored.groupBy(all_quoted(by))
         .agg(
-            F.expr("count(*) AS n_eval"),
+            F.expr(f"count({label}) AS n_eval"),
             F.expr(f"avg({label}) AS mean_label"),
             F.expr(f"var_pop({label}) AS label_variance"),
             F.expr(f"avg({score}) AS mean_score"),
             F.expr(f"avg(pow({label} - {score}, 2)) AS mse"),
+            *also,
         )
         .withColumn("r2", F.expr(_R2))
     )

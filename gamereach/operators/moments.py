@@ -27,24 +27,6 @@ def moments(values: DataFrame, groups: Sequence[str]) -> DataFrame:
     )
 
 
-def counted_moments(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """The moments of groups given as distinct non-null ``value``s, each with its ``count``."""
-    centres = counts.groupBy(all_quoted(groups)).agg(
-        F.expr("if(min(value) = max(value), min(value), sum(count * value) / sum(count)) AS mean")
-    )
-    return (
-        counts.join(centres, list(groups))
-        .groupBy(*all_quoted(groups), "mean")
-        .agg(
-            F.expr("sum(count) AS n_rows"),
-            F.expr("sum(count) AS n_values"),
-            F.expr("sum(count * pow(value - mean, 2)) / sum(count) AS variance"),
-            F.expr("min(value) AS low"),
-            F.expr("max(value) AS high"),
-        )
-    )
-
-
 def pool(parts: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Merge the moments of a few parts, such as classes or folds, into those of each group.
 

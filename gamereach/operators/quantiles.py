@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gamereach.functions.columns import all_quoted, sql_double
-from gamereach.operators.ordering import slice_totals, sorted_slices
+from gamereach.operators.lookup import join_lookup
+from gamereach.operators.ordering import running_total, slice_totals, sorted_slices
 from gamereach.runtime import checkpoint, memory_budget
 
 MEDIAN = {"median_value": 0.5}
@@ -67,7 +68,23 @@ def _quantiles_by_slices(
     def interpolated(name: str, place: str) -> Column:
         below = f"max(value) FILTER (WHERE start <= floor({place}))"
         above = f"max(value) FILTER (WHERE start <= ceil({place}))"
-        return F.expr(f"{below} + ({above} - {below}) * max({place} - floor({place})) AS {name}")
+        # The very operations of ``percentile``, so that both ways give the same bits.
+        blend = f"max(ceil({place}) - {place}) * {below} + max({place} - floor({place})) * {above}"
+        return F.expr(f"if({below} = {above}, {below}, {blend}) AS {name}")
 
     quantiles = [interpolated(name, place) for name, place in places.items()]
     return placed.groupBy(group).agg(F.expr("max(in_group) AS n_ranked"), *quantiles)
+
+
+def evenly_ranked(values: DataFrame, groups: Sequence[str], n_steps: int) -> DataFrame:
+    """Per group and ``step`` from 0 to ``n_steps``, the ``value`` at that share of its sorted values.
+
+    Of n values, that is the one at zero-based place step(n - 1) / n_steps, rounded down.
+    """
+    group = all_quoted(groups)
+    counts = checkpoint(values.where("value IS NOT NULL").groupBy(*group, "value").count())
+    sizes = counts.groupBy(group).agg(F.expr("sum(count) AS n_values"))
+    placed = running_total(counts, "start", F.col("count"), ["value"], groups)
+    holds = f"step * (n_values - 1) DIV {n_steps} BETWEEN start AND start + count - 1"
+    steps = f"explode(filter(sequence(0, {n_steps}), step -> {holds})) AS step"
+    return join_lookup(placed, sizes, groups, "inner", "value").selectExpr(*group, steps, "value")

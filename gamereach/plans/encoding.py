@@ -12,7 +12,7 @@ from gamereach.jobs.features import standardize
 from gamereach.model.encoding import Encoder
 from gamereach.model.recipe import Recipe
 from gamereach.operators.impute import fill_numbers, fill_values, fit_medians, fit_modes
-from gamereach.operators.labels import Buckets, encode_label, fit_classes
+from gamereach.operators.labels import Buckets, with_class_codes
 from gamereach.operators.sketches import fill_with_approx_medians
 from gamereach.operators.vocabulary import learn_vocabulary, multi_hot
 from gamereach.runtime import concurrently, scratch_folder
@@ -23,11 +23,8 @@ def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each game's class as a code in text order, and as a bucket number in numeric order."""
     games, label = read_table(spark, data_dir, "games"), F.col(GAMES.target)
     buckets = Buckets.of(read_table(spark, data_dir, "owner_buckets"))
-    return games.select(
-        GAMES.key,
-        label,
-        encode_label(label, fit_classes(games, GAMES.target)).alias("class_code"),
-        buckets.number_of(label).alias("bucket_no"),
+    return with_class_codes(games, GAMES.target, GAMES.key).select(
+        GAMES.key, label, "class_code", buckets.number_of(label).alias("bucket_no")
     )
 
 
@@ -95,9 +92,10 @@ def standardize_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """All candidate features of the labelled games, filled but unscaled, in long form."""
     games = Recipe().labelled(read_table(spark, data_dir, "games"))
-    encoder, classes = concurrently(
-        spark, lambda: Encoder.fit(games, GAMES), lambda: fit_classes(games, GAMES.target)
+    encoder, coded = concurrently(
+        spark,
+        lambda: Encoder.fit(games, GAMES),
+        lambda: with_class_codes(games, GAMES.target, GAMES.key),
     )
-    coded = games.withColumn("class_code", encode_label(F.col(GAMES.target), classes))
     features = encoder.long_form(coded, [GAMES.key, "class_code"])
     return features.select(GAMES.key, "feature", "feature_value", "class_code")

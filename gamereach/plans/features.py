@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gamereach.catalog import GAMES
+from gamereach.jobs import exports
 from gamereach.jobs.features import (
     FeatureTable,
     export_features,
@@ -34,6 +35,12 @@ def export_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_features(games, scratch_folder(spark, "features")).long_form()
 
 
+def prepare_store_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table in long form, straight from the store's exports and in their spelling."""
+    records = spread(read_table(spark, data_dir, "store_csv"))
+    return exports.prepare_records(records, scratch_folder(spark, "features")).long_form()
+
+
 def feature_table_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shape, completeness and summary statistics of the finished feature table."""
     table = FeatureTable.build(read_table(spark, data_dir, "games"))
@@ -72,7 +79,7 @@ def align_request_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def scale_feature_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature files of differing layouts, aligned and scaled. Bad records are quarantined."""
     space = _feature_space(spark, data_dir)
-    aligned = FeatureFiles.of(read_table(spark, data_dir, "feature_csv"), space).aligned()
+    aligned = FeatureFiles.of(spread(read_table(spark, data_dir, "feature_csv")), space).aligned()
     with VersionedFolder(spark, scratch_folder(spark, "feature-files")).publish() as version:
         version.write("quarantine", rejected(aligned))
     return space.long_form(aligned.select("record_id", "entries"), "record_id")
@@ -80,5 +87,5 @@ def scale_feature_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feature file, how much of the model's input would silently fall back to 0."""
-    records = read_table(spark, data_dir, "feature_csv")
+    records = spread(read_table(spark, data_dir, "feature_csv"))
     return FeatureFiles.of(records, _feature_space(spark, data_dir)).audit()

@@ -7,25 +7,27 @@ from pyspark.sql import DataFrame, SparkSession
 from gamereach.catalog import GAMES
 from gamereach.jobs import catalog
 from gamereach.operators.labels import Buckets
-from gamereach.runtime import scratch_folder
-from gamereach.sources.catalog_csv import accepted, infer_types, scan_records
+from gamereach.runtime import scratch_folder, spread
+from gamereach.sources.catalog_csv import fields_by_position, infer_types
 from gamereach.sources.tables import read_table
 
 
 def ingest_catalog_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw CSV export as a typed table with one row per game. Bad records are quarantined."""
-    records = read_table(spark, data_dir, "catalog_csv")
+    records = spread(read_table(spark, data_dir, "catalog_csv"))
     return catalog.ingest_records(records, scratch_folder(spark, "ingest"))
 
 
 def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each column's type as the whole export implies it, with the counts that decide it."""
-    return infer_types(read_table(spark, data_dir, "catalog_csv"), list(GAMES.columns))
+    records = spread(read_table(spark, data_dir, "catalog_csv"))
+    return infer_types(fields_by_position(records, len(GAMES.columns)), list(GAMES.columns))
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The export's well-formed records, with names from the header and types inferred."""
-    return accepted(scan_records(read_table(spark, data_dir, "catalog_csv")))
+    """The export with names from its headers and inferred types. Bad records are quarantined."""
+    records = spread(read_table(spark, data_dir, "catalog_csv"))
+    return catalog.scan_records(records, scratch_folder(spark, "scan"))
 
 
 def validate_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

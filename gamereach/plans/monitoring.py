@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gamereach.catalog import GAMES
+from gamereach.jobs import monitoring
 from gamereach.model.recipe import Recipe
 from gamereach.operators.anova import drift
-from gamereach.operators.temporal import join_next_event
 from gamereach.operators.vocabulary import tokens_not_in
+from gamereach.plans.scoring import saved_model
+from gamereach.runtime import scratch_folder
 from gamereach.sources.tables import read_table
 
 
@@ -27,13 +29,12 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every scoring request with the ownership class that was observed next for its game."""
     requests = read_table(spark, data_dir, "score_requests")
-    crawls = Recipe().labelled(read_table(spark, data_dir, "game_updates"))
-    return join_next_event(
-        requests.select("request_id", GAMES.key, "requested_at"),
-        crawls.select(GAMES.key, "update_id", "crawled_at", GAMES.target),
-        GAMES.key,
-        probe_time="requested_at",
-        probe_id="request_id",
-        event_time="crawled_at",
-        event_id="update_id",
-    )
+    asked = requests.select("request_id", GAMES.key, "requested_at")
+    return monitoring.with_outcomes(asked, read_table(spark, data_dir, "game_updates"))
+
+
+def evaluate_served_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day by day, how well the model's answers to requests matched the classes observed next."""
+    feeds = [read_table(spark, data_dir, name) for name in ("score_requests", "game_updates")]
+    model, output = saved_model(spark, data_dir), scratch_folder(spark, "served")
+    return monitoring.evaluate_served(*feeds, model, output)

@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gamereach.catalog import GAMES
-from gamereach.jobs import scoring
+from gamereach.jobs import exports, scoring
 from gamereach.jobs.features import feature_csv_path
 from gamereach.jobs.training import fit_model
+from gamereach.model import diagnostics
+from gamereach.model.popularity import PopularityModel
+from gamereach.model.recipe import Recipe
 from gamereach.operators.crawls import listed, merge_crawls, tracked
-from gamereach.runtime import scratch_folder
+from gamereach.runtime import scratch_folder, spread
 from gamereach.sources.feature_csv import TARGET_HEADER
 from gamereach.sources.tables import read_table
 
@@ -26,6 +29,13 @@ def top_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.top_features(spark, saved_model(spark, data_dir))
 
 
+def partial_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which way each numeric feature moves the held-out games' scores, all else being equal."""
+    recipe, model = Recipe(), PopularityModel.load(spark, saved_model(spark, data_dir))
+    games = recipe.labelled(read_table(spark, data_dir, "games"))
+    return diagnostics.partial_dependence(model, games, games.where(~recipe.split(games).is_train))
+
+
 def score_new_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ownership class of newly listed games, from their raw catalog rows."""
     games, output = read_table(spark, data_dir, "new_games"), scratch_folder(spark, "predictions")
@@ -42,8 +52,15 @@ def score_request_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_feature_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """A score for every sound record of the feature files. The others are quarantined."""
     records, model = read_table(spark, data_dir, "feature_csv"), saved_model(spark, data_dir)
-    scored = scoring.score_feature_records(records, model, scratch_folder(spark, "predictions"))
-    return scored.drop("probabilities")
+    output = scratch_folder(spark, "predictions")
+    return scoring.score_feature_records(spread(records), model, output).drop("probabilities")
+
+
+def train_and_score_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores for quoted feature sheets, from a model trained on exports of the same spelling."""
+    inputs = [spread(read_table(spark, data_dir, name)) for name in ("store_csv", "sheet_csv")]
+    folders = [scratch_folder(spark, purpose) for purpose in ("model", "predictions")]
+    return exports.train_and_score_records(*inputs, *folders).drop("probabilities")
 
 
 def rescore_exported_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +88,7 @@ def rescore_changed_games(spark: SparkSession, data_dir: str) -> DataFrame:
     games = read_table(spark, data_dir, "games")
     crawls = read_table(spark, data_dir, "game_updates")
     model, output = saved_model(spark, data_dir), scratch_folder(spark, "predictions")
-    scoring.update_predictions(games, model, output)
+    scoring.update_predictions(games, model, output, run_id="catalog")
     refreshed = listed(merge_crawls(tracked(games), crawls, GAMES))
-    current = scoring.update_predictions(refreshed, model, output)
+    current = scoring.update_predictions(refreshed, model, output, run_id="crawls")
     return current.select(GAMES.key, "change_kind", "old_score", "score", "predicted_owners")

@@ -9,7 +9,7 @@ from gamereach.catalog import GAMES
 from gamereach.functions.dates import date_parts, parse_date
 from gamereach.functions.tails import is_significant
 from gamereach.functions.tokens import tokens
-from gamereach.jobs.features import save_preparation
+from gamereach.jobs.features import save_selection
 from gamereach.model import selection
 from gamereach.model.encoding import Encoder
 from gamereach.model.recipe import Recipe
@@ -59,8 +59,7 @@ def chi_square_test(spark: SparkSession, data_dir: str) -> DataFrame:
 def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on every candidate feature. The resulting feature lists are saved."""
     games = read_table(spark, data_dir, "games")
-    table = save_preparation(games, scratch_folder(spark, "preparation"))
-    return selection.selection_report(table.preparation.candidates)
+    return save_selection(games, scratch_folder(spark, "selection"))
 
 
 def selection_stability(spark: SparkSession, data_dir: str) -> DataFrame:

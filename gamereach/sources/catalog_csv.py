@@ -8,15 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gamereach.catalog import Layout, SchemaError
-from gamereach.functions.columns import all_quoted, bind, constant, index_of, quoted
+from gamereach.functions.columns import all_quoted, bare_name, constant, index_of, quoted
 from gamereach.functions.csv import csv_fields, unless_missing
 from gamereach.functions.values import boolean, numeral, whole_number
 from gamereach.operators.reshape import with_every
-from gamereach.runtime import checkpoint, spread
+from gamereach.sources.headers import BAD_QUOTING, TOO_MANY_FIELDS
 from gamereach.sources.records import RECORD_IDS
 
-BAD_QUOTING = "bad_quoting"
-TOO_MANY_FIELDS = "too_many_fields"
 MALFORMED = (BAD_QUOTING, TOO_MANY_FIELDS)
 
 # Other names that exports use for a column, in lower case and without punctuation.
@@ -34,15 +32,26 @@ _INFERRED_TYPE = """
 """
 
 
-def _fields() -> Column:
-    """A record's fields with missing markers as null; null if it is badly quoted."""
-    return F.transform(csv_fields(F.col("record_text")), unless_missing)
+def fields_by_position(records: DataFrame, n_columns: int) -> DataFrame:
+    """Each non-header record with its ``fields``, and a ``reason`` if it is malformed.
 
+    A field is null if it is a missing marker, or if the record ends before it.
+    """
+    n_fields = F.array_size("given")
+    reason = F.when(n_fields.isNull(), BAD_QUOTING).when(n_fields > n_columns, TOO_MANY_FIELDS)
+    places = constant(list(range(n_columns)), "array<int>")
+    fields = F.transform(places, lambda at: unless_missing(F.get("given", at)))
+    return (
+        records.where("record_no != 0")
+        .withColumn("given", csv_fields(F.col("record_text")))
+        .select(*RECORD_IDS, "record_text", reason.alias("reason"), fields.alias("fields"))
+    )
 
-def parse_records(
-    records: DataFrame, columns: Mapping[str, str], required: Sequence[str] = ()
+
+def typed_records(
+    fielded: DataFrame, columns: Mapping[str, str], required: Sequence[str] = ()
 ) -> DataFrame:
-    """Read the non-header records as the given columns, by position.
+    """Read the ``fields`` of records as the given columns.
 
     Every record gives a row: its ids, the typed columns and a ``reason``, which is null unless
     the record is rejected. Rejected records also keep their ``record_text``. Store the result
@@ -52,25 +61,24 @@ def parse_records(
         columns: Names and types, each ``bigint``, ``double``, ``boolean`` or ``string``.
         required: Columns that must have a value.
     """
-    faults = {BAD_QUOTING: "fields IS NULL", TOO_MANY_FIELDS: f"size(fields) > {len(columns)}"}
-    values = {}
+    faults, values = {}, {}
     for place, (name, data_type) in enumerate(columns.items()):
-        text = f"get(fields, {place})"
-        values[name] = F.expr(text)
+        text = f"fields[{place}]"
+        values[f"value_{place}"] = F.expr(text)
         if name in required:
             faults[f"missing_{name}"] = f"{text} IS NULL"
         if data_type != "string":
-            values[name] = _READERS[data_type](values[name])
-            faults[f"invalid_{name}"] = f"{text} IS NOT NULL AND {quoted(name)} IS NULL"
-    first_fault = F.expr(f"int(array_position(array({', '.join(faults.values())}), true)) - 1")
+            values[f"value_{place}"] = _READERS[data_type](F.expr(text))
+            faults[f"invalid_{name}"] = f"{text} IS NOT NULL AND value_{place} IS NULL"
+    checks = ", ".join([*faults.values(), "false"])
+    first_fault = F.expr(f"int(array_position(array({checks}), true)) - 1")
+    misfit = F.get(constant(list(faults), "array<string>"), first_fault)
     return (
-        spread(records.where("record_no != 0"))
-        .withColumn("fields", _fields())
-        .withColumns(values)
-        .withColumn("reason", F.get(constant(list(faults), "array<string>"), first_fault))
+        fielded.withColumns(values)
+        .withColumn("reason", F.coalesce("reason", misfit))
         .selectExpr(
             *RECORD_IDS,
-            *all_quoted(columns),
+            *[f"{value} AS {quoted(name)}" for value, name in zip(values, columns)],
             "reason",
             "if(reason IS NULL, NULL, record_text) AS record_text",
         )
@@ -78,8 +86,9 @@ def parse_records(
 
 
 def parse_catalog(records: DataFrame, layout: Layout) -> DataFrame:
-    """:func:`parse_records` for a catalog, in which every game needs its key and its flags."""
-    return parse_records(records, layout.columns, required=[layout.key, *layout.flags])
+    """:func:`typed_records` by position, for a catalog whose games need their key and flags."""
+    fielded = fields_by_position(records, len(layout.columns))
+    return typed_records(fielded, layout.columns, required=[layout.key, *layout.flags])
 
 
 def require_headers(records: DataFrame, layout: Layout) -> None:
@@ -89,7 +98,7 @@ def require_headers(records: DataFrame, layout: Layout) -> None:
     """
 
     def plain(name: Column) -> Column:
-        letters = F.regexp_replace(F.lower(name), r"(?U)[\W_]", "")
+        letters = bare_name(name)
         return F.coalesce(constant(HEADER_ALIASES, "map<string, string>")[letters], letters)
 
     found = F.transform(csv_fields(F.col("record_text")), plain)
@@ -108,18 +117,11 @@ def accepted(parsed: DataFrame) -> DataFrame:
     return parsed.where("reason IS NULL").selectExpr(*all_quoted(typed), "record_id")
 
 
-def infer_types(records: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Per column: the fields of each kind in all well-formed records, and the type that fits.
+def infer_types(fielded: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Per column: the ``fields`` of each kind in all well-formed records, and the type that fits.
 
     One odd value anywhere changes a type, and the counts show how many there are.
     """
-    padded = bind(
-        _fields(),
-        lambda fields: F.when(
-            F.size(fields) <= len(names),
-            F.concat(fields, F.array_repeat(F.lit(None), len(names) - F.size(fields))),
-        ),
-    )
     field = F.col("field")
     kind = (
         F.when(field.isNull(), "missing")
@@ -130,8 +132,7 @@ def infer_types(records: DataFrame, names: Sequence[str]) -> DataFrame:
     )
     kinds = ("missing", "whole", "decimal", "boolean", "other")
     counts = (
-        spread(records.where("record_no != 0"))
-        .select(F.posexplode(padded).alias("place", "field"))
+        fielded.selectExpr("posexplode(if(reason IS NULL, fields, NULL)) AS (place, field)")
         .groupBy("place", kind.alias("kind"))
         .count()
         .groupBy(constant(list(names), "array<string>")[F.col("place")].alias("column_name"))
@@ -147,19 +148,3 @@ def infer_types(records: DataFrame, names: Sequence[str]) -> DataFrame:
             *[f"n_{name}" for name in kinds],
         )
     )
-
-
-def header_names(records: DataFrame) -> list[str]:
-    """The column names of files that all have the same header."""
-    names = csv_fields(F.col("record_text"))
-    headers = records.where("record_no = 0").select(names).distinct().take(2)
-    if len(headers) != 1 or headers[0][0] is None:
-        raise SchemaError("The files do not share one readable header.")
-    return headers[0][0]
-
-
-def scan_records(records: DataFrame) -> DataFrame:
-    """Any CSV export as a table: names from its header, types inferred from all its values."""
-    names = header_names(records)
-    types = dict(infer_types(records, names).select("column_name", "inferred_type").collect())
-    return checkpoint(parse_records(records, {name: types[name] for name in names}))

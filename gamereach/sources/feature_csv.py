@@ -15,13 +15,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gamereach.functions.columns import bind, constant, quoted
+from gamereach.functions.columns import quoted
 from gamereach.functions.csv import csv_fields
 from gamereach.functions.values import feature_number
-from gamereach.model.alignment import locate_features, read_entries, was_found
+from gamereach.model.alignment import locate_features, read_entries, respelled, was_found
 from gamereach.model.features import FeatureSpace
-from gamereach.operators.lookup import join_lookup
-from gamereach.runtime import spread
+from gamereach.sources.headers import BLANK, header_names, join_headers, malformation, places_of
 from gamereach.sources.records import RECORD_IDS
 
 # The last column of an exported feature table, which holds the class code.
@@ -32,13 +31,6 @@ _PASS_THROUGH = {"quote": "", "sep": "\x1f", "comment": "\x1e"}
 _CONTROL_CHARACTER = re.compile(r"[\x00-\x1f]")
 # monotonically_increasing_id counts a task's rows in its lowest 33 bits.
 _IS_FIRST_IN_TASK = f"monotonically_increasing_id() % {2**33} = 0"
-_N_FIELDS = "octet_length(record_text) - octet_length(replace(record_text, ',', '')) + 1"
-_REASON = """
-    CASE
-        WHEN n_columns IS NULL THEN 'no_header'
-        WHEN n_fields > n_columns THEN 'too_many_fields'
-    END
-"""
 
 
 def write_feature_csv(rows: DataFrame, space: FeatureSpace, key: str, path: str) -> None:
@@ -67,13 +59,23 @@ def _dense_record(key: str, width: int) -> Column:
     return F.expr(f"concat({quoted(key)}, ',', replace(array_join({fields}, ','), '.0,', ','))")
 
 
+def _n_unreadable() -> Column:
+    """How many of the features that a record's header names are not numbers in the record."""
+
+    def is_unreadable(at: Column) -> Column:
+        return was_found(at) & feature_number(F.get("fields", at["place"])).isNull()
+
+    return F.size(F.filter("located", is_unreadable))
+
+
 @dataclass(frozen=True)
 class FeatureFiles:
     """Records of feature files, each matched with the header of its own file.
 
     Attributes:
         headers: Per file that has a header: its size, and where it holds the model's features.
-        body: The other records, with their header's columns and a ``reason`` if rejected.
+        body: The other records, with their header's columns, their ``fields``, and a ``reason``
+            if rejected.
     """
 
     space: FeatureSpace
@@ -88,52 +90,60 @@ class FeatureFiles:
         space: FeatureSpace,
         *,
         quoting: bool = False,
+        any_spelling: bool = False,
         carried: Sequence[str] = (),
     ) -> FeatureFiles:
         """Resolve each header once, and join it to its file's records.
 
         Args:
-            quoting: Whether header names may be quoted, as in an exported feature table.
+            quoting: Whether names and values may be quoted. Otherwise every comma ends a field,
+                and an empty record is one that lacks all values.
+            any_spelling: Whether ``Peak CCU`` and ``peak_ccu`` name the same feature.
             carried: Columns that are no features but whose text should be passed on.
         """
         text, names = F.col("record_text"), F.col("names")
+        features = respelled(names, space) if any_spelling else names
         headers = (
             records.where("record_no = 0")
-            .withColumn("names", csv_fields(text) if quoting else F.split(text, ","))
+            .withColumn("names", header_names(text) if quoting else F.split(text, ","))
             .select(
                 "file_name",
                 F.array_size(names).alias("n_columns"),
                 F.array_size(F.array_distinct(names)).alias("n_names"),
-                locate_features(names, space).alias("located"),
-                F.transform(
-                    constant(list(carried), "array<string>"),
-                    lambda name: (F.array_position(names, name) - 1).cast("int"),
-                ).alias("carried_places"),
+                locate_features(features, space).alias("located"),
+                places_of(carried, names).alias("carried_places"),
             )
         )
-        others = spread(records.where("record_no != 0"))
+        reason = malformation(F.array_size("fields"), F.col("n_columns"))
         body = (
-            join_lookup(others, headers, ["file_name"], "left", spread_by="record_id")
-            .withColumn("n_fields", F.expr(_N_FIELDS))
-            .withColumn("reason", F.expr(_REASON))
+            join_headers(records, headers)
+            .withColumn("fields", csv_fields(text) if quoting else F.split(text, ","))
+            .withColumn("reason", reason if quoting else F.nullif(reason, F.lit(BLANK)))
         )
         return cls(space, headers, body, carried)
 
-    def aligned(self, *, already_scaled: bool = False) -> DataFrame:
+    def aligned(self, *, already_scaled: bool = False, count_defaults: bool = False) -> DataFrame:
         """Every record's ids, carried texts, model-ready ``entries`` and ``reason``.
 
         A rejected record has no entries, and keeps its ``record_text`` instead.
+
+        Args:
+            count_defaults: Add ``n_defaulted``, the features that are absent or unreadable.
         """
-        fields, is_sound = F.split("record_text", ","), F.isnull("reason")
+        fields, is_sound = F.col("fields"), F.isnull("reason")
         entries = self.space.for_model(
             read_entries(F.col("located"), fields, self.space), already_scaled=already_scaled
         )
+        passed_on = [
+            F.get(fields, F.col("carried_places")[place]).alias(name)
+            for place, name in enumerate(self.carried)
+        ]
+        if count_defaults:
+            n_absent = self.space.width - F.size(F.filter("located", was_found))
+            passed_on.append((n_absent + _n_unreadable()).alias("n_defaulted"))
         return self.body.select(
             *RECORD_IDS,
-            *[
-                F.get(fields, F.col("carried_places")[place]).alias(name)
-                for place, name in enumerate(self.carried)
-            ],
+            *passed_on,
             F.when(is_sound, entries).otherwise(F.array()).alias("entries"),
             "reason",
             F.when(~is_sound, F.col("record_text")).alias("record_text"),
@@ -141,19 +151,11 @@ class FeatureFiles:
 
     def audit(self) -> DataFrame:
         """Per file: how its header differs from the model, and what would be lost or read as 0."""
-
-        def unreadable(fields: Column) -> Column:
-            return F.filter(
-                "located",
-                lambda at: was_found(at) & feature_number(F.get(fields, at["place"])).isNull(),
-            )
-
-        n_defaulted = F.size(bind(F.split("record_text", ","), unreadable))
         counts = self.body.groupBy("file_name").agg(
             F.expr("count(*) AS n_records"),
             F.expr("count(reason) AS n_rejected"),
-            F.expr("count_if(n_fields < n_columns) AS n_short"),
-            F.sum(F.when(F.isnull("reason"), n_defaulted)).alias("n_defaulted"),
+            F.expr("count_if(array_size(fields) < n_columns) AS n_short"),
+            F.sum(F.when(F.isnull("reason"), _n_unreadable())).alias("n_defaulted"),
         )
         n_found = F.size(F.filter("located", was_found))
         return (

@@ -4,37 +4,54 @@ A record has ``record_id`` (unique, rising by file and place), ``file_name``, ``
 the header) and ``record_text``. Keeping the text lets jobs read every file by its own header and
 quarantine what they reject.
 
-Spark's CSV reader gives a file whose quoted fields span lines to a single task. This reader
-splits such files into blocks like any other text. A block cannot know whether it begins inside a
-quoted field, so it works out its records for both cases, and one row per block then settles which
-case holds.
+Spark's CSV reader gives a file whose quoted fields span lines to a single task. This reader splits
+all files into blocks like any other text. A first scan counts each block's records, and from then
+on records are numbered as they are read, so the text is neither shuffled nor stored. The counts
+take one row per block, of which Spark keeps a list in any case.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from collections.abc import Iterator
+from dataclasses import asdict
+from itertools import groupby
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gamereach.functions.csv import ends_in_quotes
-from gamereach.operators.lookup import join_lookup
-from gamereach.operators.ordering import running_total
+from gamereach.functions.csv import closes_badly, ends_in_quotes
 from gamereach.runtime import checkpoint
+from gamereach.sources import blocks
+from gamereach.workers import Batches, map_to_rows, rows_of
 
 RECORD_IDS = ["record_id", "file_name", "record_no"]
 
-_BLOCK = ["file_name", "block"]
+_BLOCK = ["file_name", "block", "block_length"]
+_BLOCK_SCHEMA = "file_name string, block long, block_length long"
+_SPAN = "struct<start: long, stop: long, n_texts: long>"
+_SUMMARY = (
+    f"struct<head: {_SPAN}, head_effect: int, n_records: long, tail: {_SPAN},"
+    f" strays: array<{_SPAN}>>"
+)
 _HAS_TEXT = r"line NOT IN ('', '\r')"
+_SPLIT_SETTING = "spark.sql.files.minPartitionNum"
+_BLOCKS_CHANGED = "The files, or the settings that split them, changed while they were being read."
 
 
 def read_records(spark: SparkSession, path: str, *, quoting: bool = True) -> DataFrame:
     """The records of a file, a folder or a pattern. Blank lines between records are skipped.
 
     Args:
-        quoting: Whether fields may be quoted. Without quoting every line is a record, and the
-            text is not shuffled.
+        quoting: Whether fields may be quoted, and so span lines. Otherwise every line is a record.
     """
+    # By default the blocks follow the number of cores, which changes when an executor is lost.
+    if spark.conf.get(_SPLIT_SETTING, None) is None:
+        spark.conf.set(_SPLIT_SETTING, spark.sparkContext.defaultParallelism)
     lines = spark.read.text(path, lineSep="\n").selectExpr(
-        "_metadata.file_path AS file_name", "_metadata.file_block_start AS block", "value AS line"
+        "_metadata.file_path AS file_name",
+        "_metadata.file_block_start AS block",
+        "_metadata.file_block_length AS block_length",
+        "value AS line",
     )
     records = _quoted_records(lines) if quoting else _plain_records(lines)
     without_break = r"if(endswith(line, '\r'), left(line, length(line) - 1), line)"
@@ -46,84 +63,79 @@ def rejected(checked: DataFrame) -> DataFrame:
     return checked.where("reason IS NOT NULL").select(*RECORD_IDS, "record_text", "reason")
 
 
-def _numbered(lines: DataFrame, blocks: DataFrame, place_in_block: str) -> DataFrame:
-    """Give lines the id and number of their record, from ``n_records`` of each block."""
-    in_file = Window.partitionBy("file_name").orderBy("block")
-    blocks = running_total(blocks, "first_id", F.col("n_records"), _BLOCK)
-    blocks = blocks.withColumn("file_start", F.first("first_id").over(in_file))
+def _plain_records(lines: DataFrame) -> DataFrame:
+    lines = lines.where(_HAS_TEXT).withColumn("line_no", F.monotonically_increasing_id())
+    so_far = F.sum("n_records").over(Window.orderBy(*_BLOCK))
+    counts = checkpoint(
+        lines.groupBy(*_BLOCK)
+        .agg(F.expr("count(*) AS n_records"), F.expr("min(line_no) AS first_line"))
+        .withColumn("first_id", so_far - F.col("n_records"))
+        .withColumn("file_start", F.min("first_id").over(Window.partitionBy("file_name")))
+    )
+    place = F.col("line_no") - F.col("first_line")
+    as_counted = (place >= 0) & (place < F.col("n_records"))
+    record_id = F.when(as_counted, F.col("first_id") + place)
     return (
-        join_lookup(lines, blocks, _BLOCK, "inner", spread_by="line_no")
-        .withColumn("record_id", F.expr(f"first_id + {place_in_block}"))
+        lines.join(F.broadcast(counts), _BLOCK, "left")
+        .withColumn("record_id", record_id.otherwise(F.raise_error(_BLOCKS_CHANGED)))
         .withColumn("record_no", F.expr("record_id - file_start"))
     )
 
 
-def _plain_records(lines: DataFrame) -> DataFrame:
-    lines = lines.where(_HAS_TEXT).withColumn("line_no", F.monotonically_increasing_id())
-    lines = checkpoint(lines)
-    blocks = lines.groupBy(*_BLOCK).agg(
-        F.expr("count(*) AS n_records"), F.expr("min(line_no) AS first_line")
-    )
-    return _numbered(lines, blocks, "line_no - first_line")
+def _by_block(batches: Batches) -> Iterator[tuple[tuple, Iterator[blocks.Line]]]:
+    for key, rows in groupby(rows_of(batches), key=lambda row: row[: len(_BLOCK)]):
+        yield key, (blocks.Line(*row[len(_BLOCK) :]) for row in rows)
 
 
-def _follow_quotes(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
-    """Chain steps, lines or blocks, that each leave a quoted field open (1) or not (0).
+def _summarise(batches: Batches) -> Iterator[tuple]:
+    for key, lines in _by_block(batches):
+        yield *key, *map(asdict, blocks.summarise(lines))
 
-    ``if_closed`` and ``if_open`` say what a step leaves, by what it found. Afterwards they say
-    the same of all steps up to it together. A step either gives a fixed result, or passes on
-    what it found, flipped if ``if_closed`` is 1. So the outcome is the parity of ``if_closed``
-    summed from the last fixed step on.
-    """
-    last_fixed = F.max(F.expr("if(if_closed = if_open, flips - if_closed, NULL)")).over(in_order)
-    return (
-        steps.withColumn("flips", F.sum("if_closed").over(in_order))
-        .withColumn("forgotten", last_fixed)
-        .withColumns(
-            {
-                "if_closed": F.expr("(flips - coalesce(forgotten, 0)) % 2"),
-                "if_open": F.expr("(flips - coalesce(forgotten, -1)) % 2"),
-            }
-        )
-        .drop("flips", "forgotten")
-    )
+
+def _plan_blocks(lines: DataFrame) -> dict[tuple, blocks.BlockPlan]:
+    schema = f"{_BLOCK_SCHEMA}, outside {_SUMMARY}, inside {_SUMMARY}"
+    summaries = sorted(map_to_rows(lines.drop("line"), _summarise, schema).collect())
+    plans, file_start = {}, 0
+    for _, of_file in groupby(summaries, key=lambda row: row.file_name):
+        cases = {row[: len(_BLOCK)]: (row.outside, row.inside) for row in of_file}
+        planned = blocks.plan_file(cases.values(), file_start)
+        plans.update(zip(cases, planned))
+        file_start += sum(plan.n_records for plan in planned)
+    return plans
 
 
 def _quoted_records(lines: DataFrame) -> DataFrame:
-    in_block = Window.partitionBy(*_BLOCK).orderBy("line_no")
-    lines = lines.withColumns(
-        {
-            "line_no": F.monotonically_increasing_id(),
-            "if_closed": ends_in_quotes(F.col("line")).cast("int"),
-            "if_open": ends_in_quotes(F.concat(F.lit('"'), "line")).cast("int"),
-        }
-    )
-    lines = _follow_quotes(lines, in_block)
-    for case, at_first in (("closed", 0), ("open", 1)):
-        starts = (F.lag(f"if_{case}", 1, at_first).over(in_block) == 0) & F.expr(_HAS_TEXT)
-        lines = lines.withColumn(f"starts_if_{case}", starts).withColumn(
-            f"started_if_{case}", F.count_if(f"starts_if_{case}").over(in_block)
-        )
-    lines = checkpoint(lines)
-
-    def as_it_is(quantity: str) -> str:
-        return f"if(begins_open, {quantity}if_open, {quantity}if_closed)"
-
-    in_file = Window.partitionBy("file_name").orderBy("block")
-    outcomes = ["if_closed", "if_open", "started_if_closed", "started_if_open"]
-    at_last_line = [F.max_by(name, "line_no").alias(name) for name in outcomes]
-    blocks = (
-        _follow_quotes(lines.groupBy(*_BLOCK).agg(*at_last_line), in_file)
-        .withColumn("begins_open", F.lag("if_closed", 1, 0).over(in_file) == 1)
-        .selectExpr(*_BLOCK, "begins_open", f"{as_it_is('started_')} AS n_records")
+    """Headers and the few records that cross blocks are put together once, and kept."""
+    line, has_quote = F.col("line"), F.col("line").contains('"')
+    effect = (
+        F.when(~has_quote, blocks.CONTINUES)
+        .when(closes_badly(line), blocks.BREAKS)
+        .when(ends_in_quotes(F.concat(F.lit('"'), line)), blocks.CONTINUES)
+        .otherwise(blocks.CLOSES)
     )
-    lines = _numbered(lines, blocks, f"{as_it_is('started_')} - 1")
-
-    starts, ends = F.expr(as_it_is("starts_")), F.expr(f"{as_it_is('')} = 0")
-    spanning = (
-        lines.where(~ends | (~starts & F.expr(_HAS_TEXT)))
-        .groupBy(*RECORD_IDS)
-        .agg(F.expr("sort_array(collect_list(struct(block, line_no, line))).line AS parts"))
-        .select(*RECORD_IDS, F.array_join("parts", "\n").alias("line"))
+    lines = lines.select(
+        *_BLOCK,
+        F.expr(f"{_HAS_TEXT} AS has_text"),
+        (has_quote & ends_in_quotes(line)).alias("opens"),
+        effect.alias("effect"),
+        F.make_valid_utf8(line).alias("line"),
     )
-    return lines.where(starts & ends).select(*RECORD_IDS, "line").unionByName(spanning)
+    plans = lines.sparkSession.sparkContext.broadcast(_plan_blocks(lines))
+
+    def read(at_edges: bool) -> DataFrame:
+        def cut(batches: Batches) -> Iterator[tuple]:
+            for key, in_block in _by_block(batches):
+                if (plan := plans.value.get(key)) is None:
+                    raise RuntimeError(_BLOCKS_CHANGED)
+                for record_id, text, is_part in plan.records(in_block):
+                    if (is_part or record_id == plan.file_start) == at_edges:
+                        yield *key, record_id, record_id - plan.file_start, text
+
+        schema = f"{_BLOCK_SCHEMA}, record_id long, record_no long, line string"
+        return map_to_rows(lines, cut, schema)
+
+    joined = F.expr(r"array_join(sort_array(collect_list(struct(block, line))).line, '\n') AS line")
+    edges = checkpoint(read(at_edges=True).groupBy(*RECORD_IDS).agg(joined))
+    # The filter is always true, but lets Spark skip this scan when only headers are asked for.
+    others = read(at_edges=False).where("record_no != 0")
+    return others.select(*RECORD_IDS, "line").unionByName(edges)

@@ -1,8 +1,7 @@
-"""A stored table that a stream keeps current."""
+"""A stored table that a stream, or a job that runs again and again, keeps current."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import takewhile
@@ -11,9 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gamereach.functions.columns import all_quoted
+from gamereach.sources import files
 from gamereach.sources.versions import Version, VersionedFolder
 
 _ROWS = "rows"
+_LABEL = "label.json"
 
 
 @dataclass(frozen=True)
@@ -42,7 +43,13 @@ class RunningTable:
     def _changes(self) -> VersionedFolder:
         return VersionedFolder(self.spark, f"{self.path}/changes")
 
-    def _versions(self, n_batches: float) -> list[Version]:
+    @property
+    def n_batches(self) -> int:
+        """How many batches are stored, which is also the id of the next."""
+        latest = self._changes.latest()
+        return latest.number if latest else 0
+
+    def _versions(self, n_batches: int) -> list[Version]:
         """What the table consisted of after so many batches."""
         snapshot = next((v for v in self._snapshots.history() if v.number <= n_batches), None)
         covered = snapshot.number if snapshot else 0
@@ -58,26 +65,35 @@ class RunningTable:
             with self._snapshots.publish(0) as snapshot:
                 snapshot.write(_ROWS, rows)
 
-    def add(self, batch_id: int, changes: DataFrame) -> DataFrame:
-        """Store a batch's changes, and return them as stored."""
-        latest = self._changes.latest()
-        if latest and latest.number > batch_id + 1:
+    def add(self, batch_id: int, changes: DataFrame, label: str | None = None) -> DataFrame:
+        """Store a batch's changes, with a label to find it by, and return them as stored."""
+        if self.n_batches > batch_id + 1:
             raise RuntimeError(f"{self.path} is ahead of its stream, whose progress must be lost.")
         earlier = self._versions(batch_id) if self.merge else []
         if len(earlier) > self.max_changes:
             with self._snapshots.publish(batch_id) as snapshot:
                 snapshot.write(_ROWS, self.merge(self._union(earlier)))
         with self._changes.publish(batch_id + 1) as version:
+            if label is not None:
+                files.write_json(self.spark, f"{version.path}/{_LABEL}", label)
             return version.write(_ROWS, changes)
 
+    def find(self, label: str) -> int | None:
+        """The id of the batch that was stored with this label, if there is one."""
+        for version in self._changes.history():
+            path = f"{version.path}/{_LABEL}"
+            if files.exists(self.spark, path) and files.read_json(self.spark, path) == label:
+                return version.number - 1
+        return None
+
     def unmerged_before(self, batch_id: int) -> DataFrame | None:
         """The snapshot and change rows that a batch found, for callers that filter them first."""
         versions = self._versions(batch_id)
         return self._union(versions) if versions else None
 
-    def read(self) -> DataFrame:
-        """The table as of the last finished batch."""
-        versions = self._versions(math.inf)
+    def read(self, batch_id: int | None = None) -> DataFrame:
+        """The table as a batch left it, by default the last finished one."""
+        versions = self._versions(self.n_batches if batch_id is None else batch_id + 1)
         if not versions:
             raise FileNotFoundError(f"Nothing has been written to {self.path}.")
         return self.merge(self._union(versions)) if self.merge else self._union(versions)

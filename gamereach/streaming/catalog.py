@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from gamereach.catalog import GAMES, Layout
 from gamereach.functions.columns import all_quoted
+from gamereach.jobs.catalog import latest_crawl_table
 from gamereach.operators.crawls import latest_crawls, listed, tracked
+from gamereach.runtime import spread
 from gamereach.sources.catalog_csv import MALFORMED, accepted, parse_catalog
 from gamereach.sources.records import rejected
+from gamereach.sources.running import RunningTable, summed_by
 from gamereach.streaming.runner import StreamJob, start
-from gamereach.streaming.tables import RunningTable, summed_by
 
 
 class IngestTables(NamedTuple):
@@ -60,7 +62,7 @@ def ingest_records(
     tables = IngestTables.at(spark, output)
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_catalog(batch, layout).persist()
+        parsed = parse_catalog(spread(batch), layout).persist()
         try:
             tables.catalog.add(batch_id, accepted(parsed))
             set_aside = tables.quarantine.add(batch_id, rejected(parsed))
@@ -72,13 +74,6 @@ def ingest_records(
     return StreamJob(query, tables.file_counts.read)
 
 
-def latest_crawl_table(
-    spark: SparkSession, path: str, key: str, columns: list[str]
-) -> RunningTable:
-    """A table of each game's latest crawl, delisting ones included."""
-    return RunningTable(spark, path, lambda rows: latest_crawls(rows, key, columns))
-
-
 def refresh(
     catalog: DataFrame,
     crawls: DataFrame,

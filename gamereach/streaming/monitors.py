@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gamereach.catalog import GAMES, Layout
@@ -17,12 +17,13 @@ from gamereach.model.alignment import payload_lists
 from gamereach.operators.anova import f_test
 from gamereach.operators.crawls import latest_crawls, listed
 from gamereach.operators.lookup import join_lookup
-from gamereach.operators.moments import counted_moments
+from gamereach.operators.moments import moments, pool
 from gamereach.operators.profile import is_too_sparse, nan_to_null
 from gamereach.operators.reshape import stack_numbers, with_every
 from gamereach.operators.scale import Scale
 from gamereach.operators.vocabulary import TOKEN_KEY, token_rows
-from gamereach.streaming.catalog import latest_crawl_table
+from gamereach.runtime import small_table
+from gamereach.sources.running import RunningTable
 from gamereach.streaming.runner import (
     StreamJob,
     maintain_report,
@@ -30,7 +31,9 @@ from gamereach.streaming.runner import (
     read_report,
     start,
 )
-from gamereach.streaming.tables import RunningTable, summed_by
+
+# Stored games carry their bucket, so this must not change while an output folder is in use.
+KEY_BUCKETS = 1024
 
 
 def daily_gaps(
@@ -66,25 +69,42 @@ def new_tokens(
     layout: Layout = GAMES,
     every: str | None = None,
 ) -> StreamJob:
-    """The tokens that crawls hold and the training games lack: since when, and how widespread."""
-    lists, key = list(layout.indicator_lists), layout.key
+    """The tokens that crawls hold and the training games lack: since when, and how widespread.
+
+    Which crawls and games a token was seen in is only kept as state that drops repeats. A batch
+    passes on the pairs that are new, and stores one row of additions for each of their tokens.
+    """
+    spark, lists, key = crawls.sparkSession, list(layout.indicator_lists), layout.key
     sightings = token_rows(crawls, lists, ["update_id", key, "crawled_at"])
     known = token_rows(training_games, lists).distinct()
-    per_game = (
+    holders = f"stack(2, update_id, NULL, NULL, {quoted(key)}) AS (crawl, game)"
+    new_pairs = (
         join_lookup(sightings, known, TOKEN_KEY, "left_anti", spread_by="update_id")
-        .dropDuplicates([*TOKEN_KEY, "update_id"])
-        .groupBy(*TOKEN_KEY, quoted(key))
-        .agg(F.expr("min(crawled_at) AS first_crawled_at"), F.expr("count(*) AS n_crawls"))
+        .selectExpr(*TOKEN_KEY, "crawled_at", holders)
+        .dropDuplicates([*TOKEN_KEY, "crawl", "game"])
+        .selectExpr(
+            *TOKEN_KEY,
+            "crawled_at AS first_crawled_at",
+            "bigint(crawl IS NOT NULL) AS n_crawls",
+            "bigint(game IS NOT NULL) AS n_games",
+        )
     )
 
-    def per_token(totals: DataFrame) -> DataFrame:
-        return totals.groupBy(*TOKEN_KEY).agg(
+    def per_token(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*TOKEN_KEY).agg(
             F.expr("min(first_crawled_at) AS first_crawled_at"),
             F.expr("sum(n_crawls) AS n_crawls"),
-            F.expr("count(*) AS n_games"),
+            F.expr("sum(n_games) AS n_games"),
         )
 
-    return maintain_report(per_game, output, every, finish=per_token)
+    totals = RunningTable(spark, f"{output}/tokens", per_token)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        totals.add(batch_id, per_token(batch))
+        publish_report(totals.read(), output, batch_id)
+
+    query = start(spark, new_pairs.writeStream.foreachBatch(add), output, every)
+    return StreamJob(query, lambda: read_report(spark, output))
 
 
 def request_drift(
@@ -138,44 +158,42 @@ def running_anova(
 ) -> StreamJob:
     """Per measure: scaler statistics and the F value over every game's latest crawl.
 
-    A batch takes back what its games contributed before, and adds what they contribute now. The
-    running figures are counts of each value in each class. Unlike sums of doubles they can be
-    taken back exactly, so no error builds up and a constant measure is still seen as constant.
+    Games are kept sorted by a bucket of their key, and moments per bucket, measure and class. A
+    batch reads only the buckets that it touches and replaces their moments. Since those are always
+    computed afresh, no error builds up, and a constant measure is still seen as constant.
     """
     spark, key, target, measures = crawls.sparkSession, layout.key, layout.target, layout.measures
-    columns, cell = [target, *measures], ["measure", target, "value"]
 
-    def net_counts(rows: DataFrame) -> DataFrame:
-        return summed_by(*cell)(rows).where("count != 0")
+    def latest(rows: DataFrame) -> DataFrame:
+        return latest_crawls(rows, key, ["bucket", target, *measures]).sortWithinPartitions("bucket")
 
-    def contribution(crawled: DataFrame, sign: int) -> DataFrame:
-        games = listed(latest_crawls(crawled, key, columns)).dropna(subset=[quoted(target)])
-        values = stack_numbers(games, measures, "measure", [target])
-        return values.dropna().withColumn("count", F.lit(sign))
+    def newest(rows: DataFrame) -> DataFrame:
+        recency = F.rank().over(Window.partitionBy("bucket").orderBy(F.desc("batch_id")))
+        return rows.withColumn("recency", recency).where("recency = 1").drop("recency")
 
-    games = latest_crawl_table(spark, f"{output}/games", key, columns)
-    counts = RunningTable(spark, f"{output}/value_counts", net_counts)
+    games = RunningTable(spark, f"{output}/games", latest)
+    parts = RunningTable(spark, f"{output}/moments", newest)
 
     def revise(batch: DataFrame, batch_id: int) -> None:
-        arrived = games.add(batch_id, latest_crawls(batch, key, columns))
-        stored = games.unmerged_before(batch_id)
-        if stored is None:
-            counts.add(batch_id, net_counts(contribution(arrived, 1)))
-        else:
-            before = stored.join(arrived.select(quoted(key)), key, "left_semi").persist()
-            try:
-                now = contribution(before.unionByName(arrived), 1)
-                counts.add(batch_id, net_counts(now.union(contribution(before, -1))))
-            finally:
-                before.unpersist()
-        publish_report(_statistics(counts.read(), measures, target), output, batch_id)
+        bucket = F.pmod(F.hash(quoted(key)), F.lit(KEY_BUCKETS))
+        arrived = games.add(batch_id, latest(batch.withColumn("bucket", bucket)))
+        touched = [row.bucket for row in arrived.select("bucket").distinct().collect()]
+        stored = games.unmerged_before(batch_id + 1).where(F.col("bucket").isin(touched))
+        values = stack_numbers(listed(latest(stored)), measures, "measure", ["bucket", target])
+        # A bucket that has lost all its values still needs a row, to replace its earlier moments.
+        marks = small_table(spark, [{"bucket": number} for number in touched], "bucket int")
+        revised = moments(values.dropna(), ["bucket", "measure", target]).unionByName(
+            marks, allowMissingColumns=True
+        )
+        parts.add(batch_id, revised.withColumn("batch_id", F.lit(batch_id).cast("long")))
+        publish_report(_statistics(parts.read(), measures, target), output, batch_id)
 
     query = start(spark, crawls.writeStream.foreachBatch(revise), output, every)
     return StreamJob(query, lambda: read_report(spark, output))
 
 
-def _statistics(counts: DataFrame, measures: list[str], target: str) -> DataFrame:
-    tests = f_test(counted_moments(counts, ["measure", target]), ["measure"])
+def _statistics(parts: DataFrame, measures: list[str], target: str) -> DataFrame:
+    tests = f_test(pool(parts.where("n_values > 0"), ["measure", target]), ["measure"])
     return with_every(tests, "measure", measures).selectExpr(
         "measure",
         "coalesce(n_values, 0) AS n_games",

@@ -62,17 +62,12 @@ def read_report(spark: SparkSession, output: str) -> DataFrame:
     return VersionedFolder(spark, output).current().read("report")
 
 
-def maintain_report(
-    aggregate: DataFrame,
-    output: str,
-    every: str | None,
-    finish: Callable[[DataFrame], DataFrame] | None = None,
-) -> StreamJob:
-    """Publish a streaming aggregate after every batch, or what ``finish`` makes of it."""
+def maintain_report(aggregate: DataFrame, output: str, every: str | None) -> StreamJob:
+    """Publish a streaming aggregate of few rows after every batch."""
     spark = aggregate.sparkSession
 
     def publish(totals: DataFrame, batch_id: int) -> None:
-        publish_report(finish(totals) if finish else totals, output, batch_id)
+        publish_report(totals, output, batch_id)
 
     writer = aggregate.writeStream.outputMode("complete").foreachBatch(publish)
     return StreamJob(start(spark, writer, output, every), lambda: read_report(spark, output))

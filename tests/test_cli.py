@@ -7,6 +7,7 @@ import pytest
 from gamereach.catalog import GAMES
 from gamereach.cli import main
 from gamereach.jobs.catalog import open_catalog
+from gamereach.jobs.scoring import read_predictions
 from gamereach.sources.versions import VersionedFolder
 from tests import samples
 
@@ -39,14 +40,14 @@ def test_one_jobs_output_is_the_next_ones_input(spark, awkward_dir, model_folder
     options = ["--already-scaled", "--quoting", "--carry", "app_id"]
     assert main(["score-files", model_folder, exported, from_csv, *options]) == 0
 
-    def scored_games(output: str) -> set[int]:
-        predictions = VersionedFolder(spark, output).current().read("predictions")
+    def scored_games(predictions) -> set[int]:
         return {int(row.app_id) for row in predictions.collect()}
 
     listed = open_catalog(spark, catalog).collect()
     labelled = [game for game in listed if game.estimated_owners is not None]
-    assert scored_games(direct) == {game.app_id for game in listed}
-    assert scored_games(from_csv) == {game.app_id for game in labelled}
+    assert scored_games(read_predictions(spark, direct)) == {game.app_id for game in listed}
+    rescored = VersionedFolder(spark, from_csv).current().read("predictions")
+    assert scored_games(rescored) == {game.app_id for game in labelled}
 
 
 @pytest.mark.parametrize(
@@ -56,6 +57,7 @@ def test_one_jobs_output_is_the_next_ones_input(spark, awkward_dir, model_folder
         ("prune {games} {output}", "v*/catalog"),
         ("retrain {games} {game_updates} {output} --trees 2 --split-first", "v*/model/forest"),
         ("score-requests {model} {score_requests} {output}", "v*/predictions"),
+        ("evaluate-served {model} {score_requests} {game_updates} {output}", "v*/report"),
         ("stream-ingest {catalog_csv} {output}", "file_counts"),
         ("stream-refresh {games} {game_updates} {output}", "catalog/changes"),
         ("stream-scores {model} {score_requests} {output}", "predictions/*.parquet"),

@@ -80,7 +80,7 @@ SQL = {
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, data_dir, awkward_dir, tmp_path_factory):
+def comparisons(request, spark, data_dir, odd_dir, awkward_dir, tmp_path_factory):
     """The comparison behind each selected test. One leaves most cores idle, so several run at once.
 
     The awkward tables take the paths that are meant for large ones.
@@ -90,6 +90,7 @@ def comparisons(request, spark, data_dir, awkward_dir, tmp_path_factory):
         large.conf.set(name, value)
     setups = {
         "supplied": (spark, data_dir),
+        "odd": (spark, odd_dir),
         "awkward": (large, awkward_dir),
         "empty": (spark, samples.write_tables(tmp_path_factory.mktemp("empty"), {})),
     }
@@ -106,6 +107,6 @@ def comparisons(request, spark, data_dir, awkward_dir, tmp_path_factory):
 
 
 @pytest.mark.parametrize("query", SQL)
-@pytest.mark.parametrize("tables", ["supplied", "awkward", "empty"])
+@pytest.mark.parametrize("tables", ["supplied", "odd", "awkward", "empty"])
 def test_result_equals_sql(comparisons, tables, query):
     comparisons[tables, query].result()

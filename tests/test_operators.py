@@ -14,11 +14,11 @@ from pyspark.ml.stat import ChiSquareTest
 from pyspark.sql import functions as F
 from pytest import approx
 
-from gamereach.operators import lookup
+from gamereach.operators import lookup, split
 from gamereach.operators.anova import anova
 from gamereach.operators.chi_square import chi_square, token_cells, value_cells
 from gamereach.operators.impute import fit_medians, fit_modes
-from gamereach.operators.labels import fit_classes
+from gamereach.operators.labels import fit_classes, with_class_codes
 from gamereach.operators.metrics import regression_metrics
 from gamereach.operators.ordering import number_rows, slice_per_task, sorted_slices
 from gamereach.operators.profile import missing_values, summarize_columns
@@ -27,7 +27,7 @@ from gamereach.operators.scale import apply_scales, fit_scales
 from gamereach.operators.segments import token_tree
 from gamereach.operators.split import Split, SplitSizes, numbered_split
 from gamereach.operators.temporal import join_next_event
-from gamereach.runtime import TooLargeError, collect_at_most
+from gamereach.runtime import MEMORY_SETTING, TooLargeError, collect_at_most
 
 
 def largest_task_share(table) -> float:
@@ -71,6 +71,28 @@ def test_classes_are_in_text_order(spark):
     assert classes == ["0-20000", "100000-200000", "20000-50000"]
 
 
+def test_any_number_of_classes_can_be_coded(spark):
+    table = spark.range(120_000).selectExpr("id", "lpad(id, 6, '0') AS label")
+    assert with_class_codes(table, "label", "id").where("class_code = id").count() == 120_000
+
+
+def test_both_ways_to_a_quantile_give_the_same_bits(spark, configure):
+    values = spark.range(5_000).selectExpr("id % 203 AS g", "sin(id DIV 400 * 7 + id) / 3 AS value")
+    shares = {f"p{n}": n / 7 for n in range(8)}
+    in_memory = sorted(exact_quantiles(values, ["g"], shares).collect())
+    configure(MEMORY_SETTING, "-1")
+    assert sorted(exact_quantiles(values, ["g"], shares).collect()) == in_memory
+
+
+def test_a_larger_table_is_shuffled_in_more_buckets_to_the_same_order(spark, monkeypatch):
+    table = spark.range(5_000)
+    usual = split.Shuffle.fit(table, "id")
+    monkeypatch.setattr(split, "MAX_BUCKET_ROWS", 1)
+    finer = split.Shuffle.fit(table, "id")
+    assert finer.digits == usual.digits + 1
+    assert sorted(finer.number(table).collect()) == sorted(usual.number(table).collect())
+
+
 def test_missing_percentages_round_halves_to_even(spark):
     table = spark.range(800).selectExpr("if(id < 1, NULL, 1) AS a", "if(id < 3, NULL, 1) AS b")
     assert missing_values(table).collect() == [("b", 3, 0.38, 1), ("a", 1, 0.12, 2)]

@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 
-from gamereach.operators.crawls import latest_crawls
+from gamereach.catalog import GAMES
+from gamereach.operators.crawls import latest_crawls, merge_crawls, tracked
 from gamereach.plans import encoding, monitoring, splits
 from gamereach.runtime import concurrently, scratch_folder, shared_folder
+from gamereach.sources.feature_csv import FeatureFiles
+from gamereach.sources.records import read_records
 from gamereach.sources.tables import read_table
 
 
@@ -62,6 +67,26 @@ def test_scoring_is_one_narrow_pass_inside_the_jvm(spark, trained, awkward_dir,
     assert "about_the_game" not in games and "received_at" not in payloads
 
 
+@pytest.mark.parametrize("quoting", [True, False])
+def test_file_scoring_neither_shuffles_nor_stores_text(spark, trained, tmp_path, plan_of, quoting):
+    def stored_files() -> set[Path]:
+        return set(Path(urlparse(shared_folder(spark)).path).rglob("part-*"))
+
+    (tmp_path / "a.csv").write_text("positive,price\n" + "".join(f"{n},1\n" for n in range(50_000)))
+    before = stored_files()
+    records = read_records(spark, str(tmp_path), quoting=quoting)
+    aligned = FeatureFiles.of(records, trained.model.space, quoting=quoting).aligned()
+    plan = plan_of(trained.model.score_entries(aligned))
+    assert "Scan text" in plan and not re.search(r"\bExchange", plan)
+    assert sum(path.stat().st_size for path in stored_files() - before) < 10_000
+
+
+def test_merging_a_few_crawls_shuffles_no_prose(spark, awkward_dir, awkward_games, plan_of):
+    crawls = read_table(spark, awkward_dir, "game_updates")
+    plan = plan_of(merge_crawls(tracked(awkward_games), crawls, GAMES))
+    assert not re.search(r"\) Exchange\nInput.*about_the_game", plan)
+
+
 def test_crawls_are_reduced_before_they_are_shuffled(spark, awkward_dir, plan_of):
     crawls = read_table(spark, awkward_dir, "game_updates")
     assert "row_number(), 1, Partial" in plan_of(latest_crawls(crawls, "app_id", ["tags"]))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gamereach.catalog import GAMES, SchemaError
-from gamereach.jobs import catalog, scoring, training
+from gamereach.jobs import catalog, features, scoring, training
 from gamereach.model.popularity import PopularityModel
 from gamereach.operators.forest import ForestSettings
 from gamereach.plans import ingest_sql
@@ -53,6 +53,17 @@ def test_every_form_of_a_game_scores_alike(spark, trained, model_folder, awkward
     assert (rejected.record_no, rejected.reason) == (len(rows) + 1, "too_many_fields")
 
 
+def test_quoted_and_respelled_files_score_like_plain_ones(spark, model_folder, tmp_path):
+    (tmp_path / "a.csv").write_text("positive,peak_ccu,Tag_Co-op\n5000,3e12,1\n0,0,0")
+    (tmp_path / "b.csv").write_text('"Peak CCU",Positive,Tag_Co-op\n"3e12","5000","1"')
+    path, output = str(tmp_path / "*.csv"), str(tmp_path / "out")
+    options = {"quoting": True, "any_spelling": True}
+    plain, zeros, twin = sorted(
+        scoring.score_feature_files(spark, model_folder, path, output, **options).collect()
+    )
+    assert twin.score == plain.score != zeros.score
+
+
 def test_exported_features_must_not_be_scaled_twice(spark, trained, model_folder, tmp_path):
     def rescored(already_scaled: bool) -> dict:
         path, options = f"{trained.version.path}/features", {"quoting": True, "carried": ["app_id"]}
@@ -92,8 +103,26 @@ def test_only_changed_games_are_rescored(
     changes = current.where("change_kind != 'unchanged'").select("app_id", "change_kind")
     assert dict(changes.collect()) == {1: "inserted", 3: "updated"}
     again = scoring.update_predictions(later, model_folder, output)
-    assert scores(current) == afresh == scores(again)
-    assert scored == [[1, 3], []]
+    assert scores(current) == afresh
+    assert sorted(again.collect()) == sorted(current.collect())
+    assert scored == [[1, 3]]
+    written = VersionedFolder(later.sparkSession, f"{output}/changes").current().read("rows")
+    kinds = dict(written.select("app_id", "change_kind").collect())
+    assert kinds == {1: "inserted", 2: "deleted", 3: "updated"}
+
+
+def test_named_runs_can_be_repeated_from_the_start(model_folder, awkward_games, tmp_path):
+    def run_all() -> list:
+        catalogs = {"monday": "app_id != 1", "tuesday": "app_id != 2", "wednesday": "app_id != 2"}
+        tables = [
+            scoring.update_predictions(awkward_games.where(listed), model_folder, str(tmp_path), day)
+            for day, listed in catalogs.items()
+        ]
+        return [sorted(table.collect()) for table in tables]
+
+    first = run_all()
+    assert run_all() == first
+    assert {(row.change_kind, row.old_score - row.score) for row in first[2]} == {("unchanged", 0)}
 
 
 def test_a_new_model_rescores_every_game(model_folder, awkward_games, tmp_path):
@@ -113,12 +142,25 @@ def test_crawls_can_be_merged_late_and_again(spark, awkward_dir, awkward_games,
     assert catalog.open_catalog(spark, str(tmp_path)).count() == refreshed.count()
 
 
-def test_pruning_keeps_every_row_and_columns_that_are_half_full(spark, awkward_games, tmp_path):
+def test_a_later_refresh_writes_only_its_own_games(spark, awkward_dir, awkward_games, tmp_path):
+    crawls = read_table(spark, awkward_dir, "game_updates")
+    catalog.refresh(awkward_games, crawls.where("app_id != 7"), str(tmp_path))
+    before = set(tmp_path.rglob("*.parquet"))
+    catalog.refresh(awkward_games, crawls.where("app_id = 7"), str(tmp_path))
+    written = spark.read.parquet(*map(str, set(tmp_path.rglob("*.parquet")) - before))
+    assert [row.app_id for row in written.collect()] == [7]
+
+
+def test_pruning_keeps_every_row_and_columns_that_are_half_full(
+    spark, trained, awkward_games, tmp_path
+):
     catalog.prune(awkward_games, str(tmp_path))
     pruned = catalog.open_catalog(spark, str(tmp_path))
     assert pruned.count() == awkward_games.count()
     assert pruned.count() == 2 * pruned.dropna(subset="metacritic_score").count()
     assert not {"score_rank", *GAMES.descriptive} & set(pruned.columns)
+    exported = features.export_features(pruned, str(tmp_path / "features"))
+    assert exported.preparation.space.names == trained.model.space.names
     with pytest.raises(SchemaError, match="movies is absent"):
         catalog.prune(awkward_games.drop("movies"), str(tmp_path))
 

@@ -5,21 +5,24 @@ from __future__ import annotations
 import csv
 import gzip
 import random
+from itertools import batched, groupby
 
 import pandas as pd
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from gamereach.catalog import GAMES, SchemaError
 from gamereach.functions.vectors import ENTRIES_TYPE
-from gamereach.jobs.catalog import ingest_files
+from gamereach.jobs.catalog import ingest_files, scan_records
 from gamereach.model.features import INDICATOR, NUMERIC, Feature, FeatureSpace
 from gamereach.operators.scale import Scale
 from gamereach.plans.ingest import csv_scan, infer_csv_types
-from gamereach.sources.catalog_csv import accepted, scan_records
+from gamereach.sources import blocks
 from gamereach.sources.feature_csv import FeatureFiles, write_feature_csv
 from gamereach.sources.records import read_records
 from gamereach.sources.versions import VersionedFolder
-from tests.samples import csv_line
+from tests.samples import awkward_tables, csv_line, write_tables
 
 
 def texts_by_file(records) -> dict[str, list[str]]:
@@ -48,11 +51,49 @@ def test_quoted_records_are_whole_wherever_blocks_end(spark, tmp_path, configure
 
 
 def test_a_stray_quote_spoils_only_its_own_record(spark, tmp_path):
-    texts = ["a,b", '1,5" disk', '2,"fine"', '3,"closed" early', "4,x", '5,"never\nclosed']
+    texts = ["a,b", '1,5" disk', '2,"fine"', '3,"closed" early', "4,x", '5,"never', "closed"]
     (tmp_path / "a.csv.gz").write_bytes(gzip.compress("\n".join(texts).encode()))
     assert texts_by_file(read_records(spark, str(tmp_path))) == {"a.csv.gz": texts}
 
 
+@pytest.mark.parametrize("block_bytes", [20_000, 1 << 20])
+def test_sound_lines_after_an_unclosed_quote_stay_records(spark, tmp_path, configure, block_bytes):
+    configure("spark.sql.files.maxPartitionBytes", str(block_bytes))
+    sound = [f"{number},x" for number in range(blocks.MAX_DOUBTFUL_LINES + 5)]
+    long_and_valid = csv_line([0, "\n".join(sound)])
+    texts = ["a,b", '1,"open', *sound, '2,"fine"', long_and_valid, '3,"open', *sound]
+    (tmp_path / "a.csv").write_text("\n".join(texts))
+    assert texts_by_file(read_records(spark, str(tmp_path))) == {"a.csv": texts}
+
+
+_EFFECTS = st.sampled_from([blocks.CONTINUES, blocks.CLOSES, blocks.BREAKS])
+_LINES = st.tuples(st.just(True), st.booleans(), _EFFECTS) | st.just((False, False, blocks.CONTINUES))
+
+
+@settings(deadline=None, derandomize=True, max_examples=500)
+@given(st.lists(_LINES, min_size=1), st.integers(1, 5))
+def test_records_do_not_depend_on_where_blocks_end(kinds, block_lines):
+    lines = [blocks.Line(*kind, str(place)) for place, kind in enumerate(kinds)]
+
+    def read(parts: list) -> list[str]:
+        plans = blocks.plan_file(map(blocks.summarise, parts), 0)
+        rows = [row for plan, part in zip(plans, parts) for row in plan.records(part)]
+        whole = [(n, "\n".join(row[1] for row in same)) for n, same in groupby(rows, lambda r: r[0])]
+        assert [n for n, _ in whole] == list(range(sum(plan.n_records for plan in plans)))
+        return whole
+
+    assert read(list(batched(lines, block_lines))) == read([lines])
+
+
+@pytest.mark.parametrize("quoting", [True, False])
+def test_reading_fails_rather_than_misnumber_if_blocks_change(spark, tmp_path, configure, quoting):
+    (tmp_path / "a.csv").write_text("a,b\n" * 100)
+    records = read_records(spark, str(tmp_path), quoting=quoting)
+    configure("spark.sql.files.maxPartitionBytes", "250")
+    with pytest.raises(Exception, match="changed while they were being read"):
+        records.collect()
+
+
 def test_plain_records_are_lines(spark, tmp_path, configure):
     configure("spark.sql.files.maxPartitionBytes", "50")
     texts = [f'"{number},x' for number in range(60)]
@@ -66,13 +107,16 @@ def test_plain_records_are_lines(spark, tmp_path, configure):
 def test_a_scan_infers_what_pandas_does(spark, tmp_path):
     path = tmp_path / "a.csv"
     path.write_text('Id,Peak CCU,v1.5,Mac,About\n1,NA,1.5,True,"a,""b""\nc"\n2,7,2,false,17+\n')
-    table = accepted(scan_records(read_records(spark, str(path)))).drop("record_id")
+    table = scan_records(read_records(spark, str(path)), str(tmp_path / "out")).drop("record_id")
     assert list(dict(table.dtypes).values()) == ["bigint", "bigint", "double", "boolean", "string"]
     pd.testing.assert_frame_equal(table.orderBy("Id").toPandas(), pd.read_csv(path))
 
 
-def test_a_scan_keeps_every_value_of_the_well_formed_records(spark, awkward_dir):
-    table, types = csv_scan(spark, awkward_dir), infer_csv_types(spark, awkward_dir).collect()
+def test_a_scan_keeps_every_value_of_the_well_formed_records(spark, tmp_path):
+    delivered = awkward_tables()["catalog_csv"]
+    named = [row for row in delivered if row["record_text"] and row["file_name"] != "headless.csv"]
+    folder = write_tables(tmp_path, {"catalog_csv": named})
+    table, types = csv_scan(spark, folder), infer_csv_types(spark, folder).collect()
     rows = table.collect()
     assert table.columns == [*GAMES.columns, "record_id"]
     for name, _, data_type, n_missing, *n_present in types:
@@ -80,6 +124,22 @@ def test_a_scan_keeps_every_value_of_the_well_formed_records(spark, awkward_dir)
         assert sum(row[name] is None for row in rows) == n_missing == len(rows) - sum(n_present)
 
 
+def test_a_scan_loses_no_column_and_no_record_whatever_the_names(spark, tmp_path):
+    header = "a,,a,a.1,Tag_a,Tag_A,reason,file_name,record_id,fields,record_text,`x`.y,c0"
+    row, faults = ",".join(map(str, range(13))), {"," * 13: "too_many_fields", '1,2"': "bad_quoting"}
+    (tmp_path / "1.csv").write_text("\n".join([header, row, *faults]))
+    (tmp_path / "2.csv").write_text("new,reason\nyes,7")
+    (tmp_path / "3.csv").write_text('broken"header\nlost')
+    output = str(tmp_path / "out")
+    table = scan_records(read_records(spark, str(tmp_path / "*.csv")), output)
+    renamed = ["a", "Unnamed: 1", "a.2", "a.1", "Tag_a", "Tag_A.1"]
+    assert table.columns == [*renamed, *header.split(",")[6:], "new", "record_id.1"]
+    second = (*[None] * 6, 7, *[None] * 6, "yes", 5)
+    assert sorted(table.collect(), key=lambda row: row[-1]) == [(*range(13), None, 1), second]
+    quarantine = VersionedFolder(spark, output).current().read("quarantine")
+    assert dict(quarantine.select("record_text", "reason").collect()) == faults | {"lost": "no_header"}
+
+
 def test_every_record_of_a_delivery_is_kept_superseded_or_quarantined(spark, tmp_path):
     def record(**values) -> str:
         values = {"windows": True, "mac": False, "linux": False} | values

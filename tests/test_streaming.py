@@ -12,9 +12,10 @@ from gamereach.catalog import GAMES
 from gamereach.operators.scale import fit_scales
 from gamereach.plans import streams_sql
 from gamereach.sources import files
+from gamereach.sources.running import RunningTable, summed_by
 from gamereach.sources.tables import read_table, stream_parquet
+from gamereach.sources.versions import VersionedFolder
 from gamereach.streaming import catalog, monitors, scoring
-from gamereach.streaming.tables import RunningTable, summed_by
 from tests import samples
 from tests.comparing import assert_matches_sql
 
@@ -89,6 +90,25 @@ def test_new_tokens(run_in_pieces, awkward_dir, awkward_games):
     assert_matches_sql(result, awkward_dir, streams_sql.STREAM_NEW_TOKENS)
 
 
+def test_a_small_batch_writes_only_its_own_rows(spark, awkward_games, tmp_path):
+    def last_written(table: str):
+        return VersionedFolder(spark, f"{tmp_path}/{table}/changes").current().read("rows")
+
+    crawls = [
+        samples.crawl(n, n, 0, estimated_owners="0-0", price=float(n), tags=f"New {n}")
+        for n in range(20)
+    ]
+    for number, batch in enumerate([crawls, [samples.crawl(99, 19, 1, True, tags="New 3")]]):
+        samples.write_table(tmp_path / "in" / f"{number}.parquet", "game_updates", batch)
+        feed = stream_parquet(spark, str(tmp_path / "in"))
+        anova = monitors.running_anova(feed, str(tmp_path / "anova"))
+        monitors.new_tokens(feed, awkward_games, str(tmp_path / "new")).finish()
+        price = anova.finish().where("measure = 'price'").first()
+    assert (price.n_games, price.mean_value) == (19, 9)
+    assert last_written("anova/games").count() == last_written("anova/moments").count() == 1
+    assert [row.token for row in last_written("new/tokens").collect()] == ["New 3"]
+
+
 def test_request_drift(run_in_pieces, awkward_dir, awkward_games):
     scales = fit_scales(awkward_games, GAMES.measures)
     result = run_in_pieces(

@@ -6,6 +6,7 @@ import json
 import shutil
 from dataclasses import replace
 from pathlib import Path
+from statistics import fmean
 
 import pandas as pd
 import pytest
@@ -21,7 +22,6 @@ from gamereach.model import diagnostics, studies
 from gamereach.model.popularity import PopularityModel
 from gamereach.model.stages import CatalogFeatures
 from gamereach.model.training import TrainingError, TrainingSet
-from gamereach.operators.subforests import subforest_scores
 from gamereach.sources.tables import read_table
 from gamereach.sources.versions import VersionedFolder
 from tests.samples import QUICK, RANGES
@@ -144,14 +144,13 @@ def test_a_set_without_features_predicts_the_mean(trained):
     assert row.mse == approx(((test.class_code - train.class_code.mean()) ** 2).mean())
 
 
-def test_smaller_forests_can_be_read_off_a_larger_one(trained):
-    data, shallow = trained.data, QUICK.forest
-    deep = data.fit(replace(shallow, max_depth=7)).forest
-    found = subforest_scores(deep, data.rows, [(5, 3), (5, 7), (1, 7)]).collect()
-    for size, other in {(5, 3): trained.model.forest, (5, 7): deep, (1, 7): deep.trees[0]}.items():
-        rows = [row for row in found if (row.n_trees, row.max_depth) == size]
-        assert len(rows) == data.sizes.n_rows
-        assert [row.score for row in rows] == [other.predict(row.features) for row in rows]
+def test_tuning_cross_validates_every_setting_with_its_own_fits(trained):
+    _, report = studies.tune(trained.data, tree_counts=[2, 5], depths=[3])
+    errors = {row.n_trees: row.fold_mse for row in report.collect()}
+    small = replace(trained.data, recipe=replace(QUICK, forest=replace(QUICK.forest, n_trees=2)))
+    folds = trained.report.where("evaluation LIKE 'fold%'").orderBy("evaluation").collect()
+    assert errors[5] == approx([fold.mse for fold in folds], rel=1e-12)
+    assert errors[2] == approx([f["mse"] for f in small.cross_validation_figures()[:5]], rel=1e-12)
 
 
 def test_shuffling_a_column_without_splits_changes_nothing(trained):
@@ -159,6 +158,14 @@ def test_shuffling_a_column_without_splits_changes_nothing(trained):
     assert {row.mse_increase for row in report if row.impurity_share == 0} == {0}
 
 
+def test_partial_dependence_equals_scoring_the_altered_games(trained, awkward_games):
+    games = QUICK.labelled(awkward_games)
+    report = diagnostics.partial_dependence(trained.model, games, games, n_steps=2)
+    for row in report.where("feature = 'positive'").collect():
+        altered = games.withColumn("positive", F.lit(row.grid_value).cast("long"))
+        assert row.mean_score == approx(fmean(scores(trained.model, altered).values()))
+
+
 def test_any_table_can_be_modelled_given_its_layout(spark, tmp_path):
     table = spark.range(200).selectExpr(
         "concat('sku-', id) AS `Item no.`",
