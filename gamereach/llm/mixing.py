@@ -209,10 +209,19 @@ class Mix:
             "doc_id", "size", "source_size", "target", taken, "source", "rate", "copies"
         )
 
-    def documents(self) -> DataFrame:
-        """The input's rows, each as often as the mix takes it. No text is shuffled."""
-        copies = F.explode(F.array_repeat(F.lit(True), F.col("copies")))
-        return self._with_copies(self.rows).select("row", copies).select("row.*")
+    def documents(self, interleaved: bool = False) -> DataFrame:
+        """The input's rows, each as often as the mix takes it.
+
+        Args:
+            interleaved: Shuffle them into a seeded order, so that neither a source's documents nor
+                a document's copies follow each other. Otherwise no text is shuffled.
+        """
+        copies = F.expr("posexplode(array_repeat(true, copies)) AS (copy_no, taken)")
+        rows = self._with_copies(self.rows).select("row", "doc_id", "size", copies)
+        if interleaved:
+            place = F.xxhash64("copy_no", "doc_id", "size", F.lit(self.recipe.seed))
+            rows = rows.repartition(place).sortWithinPartitions(place)
+        return rows.select("row.*")
 
 
 def _rated(rows: DataFrame, sources: DataFrame, recipe: Recipe) -> DataFrame:

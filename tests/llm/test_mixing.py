@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 from pytest import approx
@@ -56,6 +57,12 @@ def test_documents_are_repeated_as_reported_without_a_shuffle(spark, mix, capsys
     assert Counter(row.doc_id for row in mixed.collect()) == expected
 
 
+def test_interleaving_parts_the_copies_of_a_document(mix):
+    ids = [row.doc_id for row in mix.documents(interleaved=True).collect()]
+    assert Counter(ids) == Counter(row.doc_id for row in mix.documents().collect())
+    assert sum(one == other for one, other in pairwise(ids)) < 10
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_a_rerun_on_other_partitions_agrees(spark, mix):
     again = Mix.solve(table(spark, ROWS[::-1], SCHEMA).repartition(5), MIX)
