@@ -36,7 +36,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave documents out or repeat them, under their own id, until each source has its share."""
-    return Mix.solve(docs, MIX).documents()
+    return Mix.solve(docs, MIX).documents(interleaved=True)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
