@@ -104,8 +104,8 @@ def lowest_estimate(similarity: float, miss_rate: float) -> float:
     """The estimate that sets of this similarity fall short of with a chance below ``miss_rate``."""
     tail = 0.0
     for agreeing in range(N_BUCKETS + 1):
-        differing = N_BUCKETS - agreeing
-        tail += math.comb(N_BUCKETS, agreeing) * similarity**agreeing * (1 - similarity) ** differing
+        chance = similarity**agreeing * (1 - similarity) ** (N_BUCKETS - agreeing)
+        tail += math.comb(N_BUCKETS, agreeing) * chance
         if tail > miss_rate:
             break
     return (agreeing - 0.5) / N_BUCKETS

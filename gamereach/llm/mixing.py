@@ -88,7 +88,7 @@ class _Dual:
 
     @classmethod
     def start(cls, source: Source, size: int, target: float, max_copies: int) -> _Dual:
-        """At the log of the mean rate, a one-word document has that rate and all others overshoot."""
+        """The tilt lies between 0 and what it would be if every document had one word."""
         if target == 0:
             return cls(source, size, target, tilt=-1e9, solved=True)
         if target >= max_copies * size:
@@ -227,7 +227,8 @@ class Mix:
 def _rated(rows: DataFrame, sources: DataFrame, recipe: Recipe) -> DataFrame:
     """Add ``rate`` and ``priority``, which is null where the rate is whole."""
     rate = F.when(F.col("size") > 0, _rate(recipe.max_copies)).otherwise(0.0)
-    draw = (F.shiftrightunsigned(F.xxhash64("doc_id", "size", F.lit(recipe.seed)), 12) + 0.5) / 2**52
+    hashed = F.xxhash64("doc_id", "size", F.lit(recipe.seed))
+    draw = (F.shiftrightunsigned(hashed, 12) + 0.5) / 2**52
     fraction = F.col("rate") - F.floor("rate")
     priority = F.when(fraction > 0, F.ln(draw / (1 - draw)) - F.ln(fraction / (1 - fraction)))
     return _with_sources(rows, sources).withColumn("rate", rate).withColumn("priority", priority)

@@ -99,7 +99,7 @@ def _count_votes(texts: DataFrame, labellers: Sequence[Labeller]) -> tuple[np.nd
 def _fit_scorer(
     sample: DataFrame, labels: LabelModel, training: Training
 ) -> tuple[np.ndarray, float]:
-    """Weights and intercept. A soft label is one good and one bad row, weighted by their chances."""
+    """Weights and intercept. A soft label is a good and a bad row, weighted by their chances."""
     # Imported here because tasks load this module too, and have no use for MLlib.
     from pyspark.ml.classification import LogisticRegression
 

@@ -76,7 +76,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words that each document gives to a mix of 150%, with sources weighing 3, 1, 2 in turn."""
+    """The words that each document gives to a mix of 150% in which sources weigh 3, 1, 2, 3..."""
     return Mix.solve(_documents(spark, data_dir), MIX).report()
 
 

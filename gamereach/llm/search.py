@@ -45,8 +45,8 @@ class Metric(Enum):
     INNER_PRODUCT = "inner_product"
     EUCLIDEAN = "euclidean"
 
-    def score(self, product: np.ndarray, square: np.ndarray, other_square: np.ndarray) -> np.ndarray:
-        return product if self is Metric.INNER_PRODUCT else 2 * product - square - other_square
+    def score(self, product: np.ndarray, *squared_norms: np.ndarray) -> np.ndarray:
+        return product if self is Metric.INNER_PRODUCT else 2 * product - sum(squared_norms)
 
 
 def quantise(vector: Column, scale: float) -> Column:
@@ -88,7 +88,7 @@ class _Leaders:
 
     def challenge(self, candidates: _Tile) -> None:
         places, others = self.survivors(candidates)
-        scores = np.concatenate([self.scores, self._exact_scores(places, others, candidates)])
+        scores = np.concatenate([self.scores, self._score(places, others, candidates)])
         ids = np.concatenate([self.ids, candidates.ids[others]])
         places = np.concatenate([self.places, places])
         order = np.lexsort((~scores, places))
@@ -113,7 +113,8 @@ class _Leaders:
                 alive[places, others] = self.metric.score(products, *squares) >= needed[places]
         return np.nonzero(alive)
 
-    def _exact_scores(self, places: np.ndarray, others: np.ndarray, candidates: _Tile) -> np.ndarray:
+    def _score(self, places: np.ndarray, others: np.ndarray, candidates: _Tile) -> np.ndarray:
+        """Exact scores, in Python's own integers where 64 bits might overflow."""
         own, theirs = self.queries.vectors[places], candidates.vectors[others]
         if self.queries.squares.max() + candidates.squares.max() > LONG.max / 4:
             own, theirs = own.astype(object), theirs.astype(object)
@@ -189,9 +190,11 @@ def top_k(
         _deal(candidates, "down", n_down, "across", n_across)
     )
     n_tasks = min(n_across * n_down, shuffle_partitions(spark))
+    # A task gets neighbouring cells, so that it can merge a query's hits before the shuffle.
+    task = F.expr(f"int((across * {n_down}L + down) * {n_tasks} DIV {n_across * n_down})")
     supply_package(spark)
     hits = (
-        dealt.withColumn("task", F.expr(f"int((across * {n_down}L + down) % {n_tasks})"))
+        dealt.withColumn("task", task)
         .repartitionById(n_tasks, "task")
         .groupBy("task", "across", "down")
         .applyInArrow(lambda rows: _search_blocks(rows, k, metric, skip_own), HITS_SCHEMA)

@@ -31,7 +31,7 @@ REMEMBERED_WORDS = 1_000_000
 LONGEST_REMEMBERED_WORD = 24
 
 WORD_CUT = re.compile(r"(?<=\S)(?=[ \t\n\r])|(?<=[A-Za-z])(?=[.,])")
-PROBE = "It's 12.5 km,  isn't it?\n\nYes...\tÉté,   x.y ,z\r\n New York. é 東京 "
+PROBE = "It's 12.5 km,  isn't it?\n\nYes...\tÉté, \u00a0 x.y ,z\r\n New York. e\u0301 東京 "
 
 
 def _byte_set(members: bytes) -> np.ndarray:

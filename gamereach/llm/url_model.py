@@ -114,9 +114,10 @@ class MarkovPair:
                 F.broadcast(table.where(F.col("order") == order).drop("order"))
                 for table in (self.contexts, self.runs)
             )
+            context, run = (F.substring("window", start, length) for length in (order, order + 1))
             windows = (
-                windows.join(contexts, F.substring("window", start, order) == F.col("context"), "left")
-                .join(runs, F.substring("window", start, order + 1) == F.col("run"), "left")
+                windows.join(contexts, context == F.col("context"), "left")
+                .join(runs, run == F.col("run"), "left")
                 .withColumns(blended)
                 .select(windows.columns)
             )

@@ -43,7 +43,8 @@ def test_a_shuffled_log_with_repeats_folds_into_its_final_messages(spark):
     random.Random(0).shuffle(events)
     (row,) = chat.format_conversations(table(spark, events, LOG)).collect()
     assert row.text == (
-        "[SYS]Be brief.[/SYS][INST]Hello<\\/s>[/INST][REPLY]Hi \U0001f3b2</s>[ROLE]tool[/ROLE]42[END]"
+        "[SYS]Be brief.[/SYS][INST]Hello<\\/s>[/INST]"
+        "[REPLY]Hi \U0001f3b2</s>[ROLE]tool[/ROLE]42[END]"
     )
     assert [row.text[start:end] for start, end in row.loss_spans] == ["Hi \U0001f3b2"]
     assert row.n_turns == 4
@@ -53,7 +54,7 @@ def test_the_audit_reads_back_what_went_in(spark):
     conversations = {
         1: [(turn, ["user", "assistant"][turn % 2], f"turn {turn}") for turn in range(900)],
         2: [(0, "user", "x" * 1_200_000), (1, "assistant", "\\[INST]"), (2, "assistant", None)],
-        3: [(0, None, "who"), (0, "user", "a"), (0, "user", "a"), (0, "user", "b"), (None, "x", "")],
+        3: [(0, None, "?"), (0, "user", "a"), (0, "user", "a"), (0, "user", "b"), (None, "x", "")],
         None: [(5, "assistant", "no id")],
     }
     rows = [(conv_id, *turn) for conv_id, turns in conversations.items() for turn in turns]

@@ -34,7 +34,7 @@ def brute_force(texts: dict[int, str | None], percent: int) -> dict:
     links = [
         (a, b)
         for (a, one), (b, other) in combinations(sets.items(), 2)
-        if (shared := len(one & other)) and 100 * shared >= percent * (len(one) + len(other) - shared)
+        if one & other and 100 * len(one & other) >= percent * len(one | other)
     ]
     return smallest_reachable(sets, links)
 

@@ -46,7 +46,8 @@ def test_hits_equal_those_from_all_pairs(spark, metric, block_bytes):
 
 def test_scores_too_large_for_doubles_stay_exact(spark, capsys):
     big = 2**30
-    rows = [(0, [big, 1]), (1, [big, 1]), (2, [big, 2]), (3, [big, 3]), (4, [2**62]), (5, [-(2**62)])]
+    rows = [(0, [big, 1]), (1, [big, 1]), (2, [big, 2]), (3, [big, 3])]
+    rows += [(4, [2**62]), (5, [-(2**62)])]
     known = table(spark, rows, SCHEMA)
     for k in (2, 20):
         found = top_k(known.where("vec_id = 0"), known, k)

@@ -25,8 +25,9 @@ from gamereach.llm.tokenizing import WordEncoder, share_tokenizer, tokenizer_fil
 from tests.llm.corpora import ODD_TEXTS, documents, prose, table
 
 BYTES, WORDS = "byte_bpe_50k.json", "word_bpe_49k.json"
-_PIECES = [*"aZs1 \n\t\r.,'é́ 　 \x85\x0b\x1fΣ東", "  ", "'ll", " the"]
-AWKWARD = st.lists(st.sampled_from([*_PIECES, "<|endoftext|>", " a b" * 70]), max_size=60).map("".join)
+_PIECES = [*"aZs1 \n\t\r.,'é\u0301\u00a0\u3000\u2028\x85\x0b\x1fΣ東", "  ", "'ll", " the"]
+_PIECES += ["<|endoftext|>", " a b" * 70]
+AWKWARD = st.lists(st.sampled_from(_PIECES), max_size=60).map("".join)
 EDITS = st.lists(st.tuples(st.integers(-2, 500), st.integers(-1, 300), AWKWARD), max_size=6)
 
 
@@ -75,7 +76,8 @@ def test_rows_are_counted_with_their_edits_and_little_is_encoded_again(spark):
     rows += [(None, "no edits", None)] * 2 + [(99, "tail", [None, (None, None, "s")])]
     docs = table(spark, rows, f"doc_id long, text string, changes {EDITS_TYPE}")
     found = count_tokens(docs, tokenizer_file(BYTES), edits_col="changes").collect()
-    expected = [edited(text or "", edits) for _, text, _ in rows[:-3]] + ["no edits"] * 2 + ["tails"]
+    expected = [edited(text or "", edits) for _, text, _ in rows[:-3]]
+    expected += ["no edits", "no edits", "tails"]
     assert [row.text for row in found] == expected
     assert [row.n_tokens for row in found] == [len(ids_of(text)) for text in expected]
     assert [row.n_tokens_before for row in found] == [len(ids_of(row[1])) for row in rows]
@@ -94,7 +96,8 @@ def test_a_log_of_edits_updates_only_its_documents(spark):
     edits = [(rng.randrange(1200), rng.randrange(9), prose(rng, 1)) for _ in range(3000)]
     log = [(0, seq, *edit) for seq, edit in enumerate(edits)] + [(1, 0, 0, 9, ""), (9, 0, 0, 1, "")]
     rng.shuffle(log)
-    counts = count_tokens(documents(spark, [*enumerate(texts), (1, texts[1])]), tokenizer_file(BYTES))
+    docs = documents(spark, [*enumerate(texts), (1, texts[1])])
+    counts = count_tokens(docs, tokenizer_file(BYTES))
     schema = "doc_id long, seq long, start long, length long, replacement string"
     found = apply_edit_log(counts, table(spark, log, schema), tokenizer_file(BYTES))
     expected = [(0, edited(texts[0], edits)), (1, texts[1][9:]), (1, texts[1][9:])]
