@@ -54,8 +54,8 @@ def ingest_exports(
     """Type records by their files' headers, keeping the last accepted record of each game.
 
     A known column that a file lacks is missing there. An unknown column becomes a further measure
-    if it holds only numerals among the labelled games, and is otherwise ignored. Writes ``catalog``,
-    ``quarantine`` with the rejected records, and ``unlabelled``.
+    if it holds only numerals among the labelled games, and is otherwise ignored. Writes
+    ``catalog``, ``quarantine`` with the rejected records, and ``unlabelled``.
     """
     spark, known = records.sparkSession, recipe.layout
     named = NamedRecords.of(records)

@@ -159,10 +159,10 @@ def partial_dependence(
     return small_table(spark, report, schema)
 
 
-def _grids(preparation: Preparation, games: DataFrame, n_steps: int) -> list[tuple[int, int, float]]:
+def _grids(preparation: Preparation, games: DataFrame, n_steps: int) -> list[tuple]:
     """Slot, step and unscaled value of every grid point of the model's numeric features."""
     encoder, names = preparation.encoder, preparation.space.names
-    spelled = {column: encoder.spellings.get(column, column) for column in encoder.names_of(NUMERIC)}
+    spelled = {name: encoder.spellings.get(name, name) for name in encoder.names_of(NUMERIC)}
     slots = {column: names.index(name) for column, name in spelled.items() if name in names}
     values = stack_numbers(encoder.transform(games), list(slots), "feature")
     points = evenly_ranked(values, ["feature"], n_steps).collect()

@@ -62,6 +62,7 @@ def merge_crawls(catalog: DataFrame, crawls: DataFrame, layout: Layout) -> DataF
         return f"if({_CRAWL_IS_NEWER}, crawl.{column}, {column}) AS {column}"
 
     packed = latest.selectExpr(quoted(key), "struct(*) AS crawl")
-    known = join_lookup(catalog, packed, [key], "left", spread_by=key)
+    joined = join_lookup(catalog, packed, [key], "left", spread_by=key)
+    known = joined.selectExpr(*map(merged, catalog.columns))
     new = latest.join(catalog.select(quoted(key)), key, "left_anti")
-    return known.selectExpr(*map(merged, catalog.columns)).unionByName(new, allowMissingColumns=True)
+    return known.unionByName(new, allowMissingColumns=True)

@@ -45,7 +45,7 @@ class ForestSettings:
     seed: int = 42
 
     def row_bytes(self, width: int) -> int:
-        """What a fit holds per row: an int for every feature, however sparse, and for every tree."""
+        """What a fit holds per row: an int for each feature, however sparse, and each tree."""
         return 4 * (width + self.n_trees) + 96
 
     def as_params(self) -> dict:

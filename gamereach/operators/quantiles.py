@@ -77,7 +77,7 @@ def _quantiles_by_slices(
 
 
 def evenly_ranked(values: DataFrame, groups: Sequence[str], n_steps: int) -> DataFrame:
-    """Per group and ``step`` from 0 to ``n_steps``, the ``value`` at that share of its sorted values.
+    """Per group and ``step`` from 0 to ``n_steps``, the ``value`` that far into its order.
 
     Of n values, that is the one at zero-based place step(n - 1) / n_steps, rounded down.
     """

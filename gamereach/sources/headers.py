@@ -19,7 +19,7 @@ BLANK = "blank"
 BAD_QUOTING = "bad_quoting"
 TOO_MANY_FIELDS = "too_many_fields"
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 
 
 def header_names(header: Column) -> Column:

@@ -165,7 +165,8 @@ def running_anova(
     spark, key, target, measures = crawls.sparkSession, layout.key, layout.target, layout.measures
 
     def latest(rows: DataFrame) -> DataFrame:
-        return latest_crawls(rows, key, ["bucket", target, *measures]).sortWithinPartitions("bucket")
+        per_game = latest_crawls(rows, key, ["bucket", target, *measures])
+        return per_game.sortWithinPartitions("bucket")
 
     def newest(rows: DataFrame) -> DataFrame:
         recency = F.rank().over(Window.partitionBy("bucket").orderBy(F.desc("batch_id")))

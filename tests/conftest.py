@@ -58,7 +58,7 @@ def data_dir() -> str:
 
 @pytest.fixture(scope="session")
 def odd_dir(data_dir) -> str:
-    """The copy of the tables with nulls, repeated rows and repeated keys, if one lies beside them."""
+    """The tables with nulls, repeated rows and repeated keys, if they lie beside the others."""
     path = os.path.join(os.path.dirname(data_dir), "odd")
     return path if os.path.isdir(path) else data_dir
 

@@ -19,7 +19,7 @@ from gamereach.plans.scoring import train_and_score_files
 from gamereach.sources.headers import NamedRecords
 from gamereach.sources.tables import read_table
 from gamereach.sources.versions import VersionedFolder
-from tests.samples import QUICK, awkward_tables, csv_line
+from tests.samples import QUICK, awkward_tables
 
 REJECTED = {'"open,1': "bad_quoting", ",0-0": "missing_app_id", "7.5,0-0": "invalid_app_id"}
 
@@ -27,7 +27,8 @@ REJECTED = {'"open,1': "bad_quoting", ",0-0": "missing_app_id", "7.5,0-0": "inva
 @pytest.fixture(scope="module")
 def delivery(tmp_path_factory) -> Path:
     """The awkward games in files of different column order, without Linux and with extras."""
-    folder, rng, games = tmp_path_factory.mktemp("store"), random.Random(0), awkward_tables()["games"]
+    folder, rng = tmp_path_factory.mktemp("store"), random.Random(0)
+    games = awkward_tables()["games"]
     for number in (1, 2):
         columns = [(STORE.spelling(name), name) for name in GAMES.columns if name != "linux"]
         columns += [("Wishlist count", "positive"), ("Store shelf", "publishers")]
@@ -46,8 +47,8 @@ def test_exports_give_the_features_of_the_same_games_in_a_table(
     table = exports.prepare_files(spark, str(delivery), str(tmp_path))
     found = {(row[0], row[1], row[3]): row[2] for row in table.long_form().collect()}
     games = awkward_games.drop("linux").replace(list(MISSING_MARKERS), None)
-    expected = {}
-    for key, name, value, code in FeatureTable.build(games, QUICK.narrowed_to(games)).long_form().collect():
+    from_table, expected = FeatureTable.build(games, QUICK.narrowed_to(games)), {}
+    for key, name, value, code in from_table.long_form().collect():
         spelled = STORE.spelling(name).replace("release_date_", "Release date_")
         for feature in [spelled, "Wishlist count"] if name == "positive" else [spelled]:
             expected[key, feature, code] = value
@@ -68,19 +69,21 @@ def test_sheets_score_by_the_spelling_of_the_training_files(spark, delivery, tmp
     sheets, model, output = (tmp_path / name for name in ("sheets", "model", "scores"))
     sheets.mkdir()
     (sheets / "a.csv").write_text("Positive,Peak CCU\n5000,3e12\n1,0\n")
-    (sheets / "b.csv").write_text('﻿"Peak CCU",reason,Positive,Positive\n"3e12","a,\nb",5000,1')
+    (sheets / "b.csv").write_text('\ufeff"Peak CCU",reason,Positive,Positive\n"3e12","a,\nb",5000,1')
     (sheets / "c.csv").write_text("positive,peak_ccu\n5000,3e12\n")
-    assert main(["train-and-score", *map(str, (delivery, sheets, model, output)), "--trees", "5"]) == 0
+    paths = map(str, (delivery, sheets, model, output))
+    assert main(["train-and-score", *paths, "--trees", "5"]) == 0
     predictions = VersionedFolder(spark, str(output)).current().read("predictions")
     many, few, quoted, misspelled = sorted(predictions.collect())
     width = PopularityModel.load(spark, str(model)).space.width
     assert many.score == quoted.score != few.score
-    assert (many.n_defaulted, quoted.n_defaulted, misspelled.n_defaulted) == (width - 2,) * 2 + (width,)
+    assert many.n_defaulted == quoted.n_defaulted == width - 2 and misspelled.n_defaulted == width
 
 
 def test_the_supplied_sheets_score_higher_with_more_ratings(spark, data_dir):
     sheets = NamedRecords.of(read_table(spark, data_dir, "sheet_csv")).fields(["Positive"])
-    sound = sheets.where("reason IS NULL").selectExpr("record_id", "try_cast(fields[0] AS double) n")
+    ratings = "try_cast(fields[0] AS double) AS n"
+    sound = sheets.where("reason IS NULL").selectExpr("record_id", ratings)
     scored = train_and_score_files(spark, data_dir).join(sound, "record_id", "full").toPandas()
     assert scored.score.notna().all() and len(scored) == sound.count()
     assert scored.score[scored.n >= 1000].mean() >= scored.score[scored.n < 100].mean() + 2

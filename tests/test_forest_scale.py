@@ -81,7 +81,7 @@ def test_fits_take_turns_when_memory_is_short(awkward_games, configure, monkeypa
     assert overlaps == [1, 1, 1]
 
 
-def test_only_a_model_needs_its_lists_to_fit_in_memory(spark, awkward_dir, awkward_games, configure):
+def test_only_a_model_needs_its_lists_in_memory(spark, awkward_dir, awkward_games, configure):
     configure(MODEL_SETTING, "0")
     for query in (encoding.encode_catalog, selection.select_features):
         assert not query(spark, awkward_dir).isEmpty()

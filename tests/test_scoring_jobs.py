@@ -115,8 +115,8 @@ def test_named_runs_can_be_repeated_from_the_start(model_folder, awkward_games,
     def run_all() -> list:
         catalogs = {"monday": "app_id != 1", "tuesday": "app_id != 2", "wednesday": "app_id != 2"}
         tables = [
-            scoring.update_predictions(awkward_games.where(listed), model_folder, str(tmp_path), day)
-            for day, listed in catalogs.items()
+            scoring.update_predictions(awkward_games.where(kept), model_folder, str(tmp_path), day)
+            for day, kept in catalogs.items()
         ]
         return [sorted(table.collect()) for table in tables]
 

@@ -67,7 +67,8 @@ def test_sound_lines_after_an_unclosed_quote_stay_records(spark, tmp_path, confi
 
 
 _EFFECTS = st.sampled_from([blocks.CONTINUES, blocks.CLOSES, blocks.BREAKS])
-_LINES = st.tuples(st.just(True), st.booleans(), _EFFECTS) | st.just((False, False, blocks.CONTINUES))
+_BLANK = st.just((False, False, blocks.CONTINUES))
+_LINES = st.tuples(st.just(True), st.booleans(), _EFFECTS) | _BLANK
 
 
 @settings(deadline=None, derandomize=True, max_examples=500)
@@ -75,10 +76,11 @@ _LINES = st.tuples(st.just(True), st.booleans(), _EFFECTS) | st.just((False, Fal
 def test_records_do_not_depend_on_where_blocks_end(kinds, block_lines):
     lines = [blocks.Line(*kind, str(place)) for place, kind in enumerate(kinds)]
 
-    def read(parts: list) -> list[str]:
+    def read(parts: list) -> list[tuple[int, str]]:
         plans = blocks.plan_file(map(blocks.summarise, parts), 0)
         rows = [row for plan, part in zip(plans, parts) for row in plan.records(part)]
-        whole = [(n, "\n".join(row[1] for row in same)) for n, same in groupby(rows, lambda r: r[0])]
+        by_id = groupby(rows, lambda row: row[0])
+        whole = [(record_id, "\n".join(row[1] for row in same)) for record_id, same in by_id]
         assert [n for n, _ in whole] == list(range(sum(plan.n_records for plan in plans)))
         return whole
 
@@ -126,7 +128,8 @@ def test_a_scan_keeps_every_value_of_the_well_formed_records(spark, tmp_path):
 
 def test_a_scan_loses_no_column_and_no_record_whatever_the_names(spark, tmp_path):
     header = "a,,a,a.1,Tag_a,Tag_A,reason,file_name,record_id,fields,record_text,`x`.y,c0"
-    row, faults = ",".join(map(str, range(13))), {"," * 13: "too_many_fields", '1,2"': "bad_quoting"}
+    row = ",".join(map(str, range(13)))
+    faults = {"," * 13: "too_many_fields", '1,2"': "bad_quoting"}
     (tmp_path / "1.csv").write_text("\n".join([header, row, *faults]))
     (tmp_path / "2.csv").write_text("new,reason\nyes,7")
     (tmp_path / "3.csv").write_text('broken"header\nlost')
@@ -137,7 +140,8 @@ def test_a_scan_loses_no_column_and_no_record_whatever_the_names(spark, tmp_path
     second = (*[None] * 6, 7, *[None] * 6, "yes", 5)
     assert sorted(table.collect(), key=lambda row: row[-1]) == [(*range(13), None, 1), second]
     quarantine = VersionedFolder(spark, output).current().read("quarantine")
-    assert dict(quarantine.select("record_text", "reason").collect()) == faults | {"lost": "no_header"}
+    reasons = dict(quarantine.select("record_text", "reason").collect())
+    assert reasons == faults | {"lost": "no_header"}
 
 
 def test_every_record_of_a_delivery_is_kept_superseded_or_quarantined(spark, tmp_path):

@@ -37,9 +37,9 @@ def _games() -> list[dict]:
 
 
 def _request(request_id: int, day: int, *entries: tuple) -> dict:
-    moment = datetime(2025, 1, day)
+    times = dict.fromkeys(["requested_at", "received_at"], datetime(2025, 1, day))
     payload = [{"feature": name, "raw_value": text} for name, text in entries] or None
-    return {"request_id": request_id, "requested_at": moment, "received_at": moment, "payload": payload}
+    return {"request_id": request_id, "payload": payload, **times}
 
 
 @pytest.fixture(scope="module")
@@ -67,13 +67,20 @@ def run(spark, tmp_path_factory):
     }
     tables = {
         "games": _games(),
-        "new_games": [game(20, price=5.0, tags="hit, Hit,hit,Unlabelled"), game(21, price=7.0, tags="hit,")],
+        "new_games": [
+            game(20, price=5.0, tags="hit, Hit,hit,Unlabelled"),
+            game(21, price=7.0, tags="hit,"),
+        ],
         "game_updates": crawls,
         "score_requests": requests,
         "feature_csv": records(sheets),
     }
     folder = write_tables(tmp_path_factory.mktemp("worked"), tables)
-    return lambda query, n_keys=1: {row[:n_keys]: row[n_keys:] for row in query(spark, folder).collect()}
+
+    def result_by_key(query, n_keys: int = 1) -> dict:
+        return {row[:n_keys]: row[n_keys:] for row in query(spark, folder).collect()}
+
+    return result_by_key
 
 
 def test_contingency_tables(run):
