@@ -7,6 +7,8 @@ stage, repeated rows in the second, and an empty table passes through all five.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gamereach.llm.exact_dedup import drop_exact_duplicates
@@ -14,7 +16,7 @@ from gamereach.llm.mixing import Mix
 from gamereach.llm.near_dedup import drop_near_duplicates
 from gamereach.llm.quality import QualityModel, drop_low_quality
 from gamereach.llm.queries import MIX, packing_manifest
-from gamereach.runtime import spread, store
+from gamereach.runtime import build_session, spread, store
 from gamereach.sources.tables import read_table
 
 
@@ -59,3 +61,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("tables", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the pieces of the packed sequences")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
