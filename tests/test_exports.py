@@ -69,7 +69,8 @@ def test_sheets_score_by_the_spelling_of_the_training_files(spark, delivery, tmp
     sheets, model, output = (tmp_path / name for name in ("sheets", "model", "scores"))
     sheets.mkdir()
     (sheets / "a.csv").write_text("Positive,Peak CCU\n5000,3e12\n1,0\n")
-    (sheets / "b.csv").write_text('\ufeff"Peak CCU",reason,Positive,Positive\n"3e12","a,\nb",5000,1')
+    awkward = '\ufeff"Peak CCU",reason,Positive,Positive\n"3e12","a,\nb",5000,1'
+    (sheets / "b.csv").write_text(awkward, "utf-8")
     (sheets / "c.csv").write_text("positive,peak_ccu\n5000,3e12\n")
     paths = map(str, (delivery, sheets, model, output))
     assert main(["train-and-score", *paths, "--trees", "5"]) == 0
