@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gamereach.llm.chat_template import ASSISTANT, parse_turns, render_turn, unescape
-from gamereach.llm.documents import id_of, text_of
+from gamereach.llm.documents import id_of, readable_text
 from gamereach.operators.lookup import join_lookup
 from gamereach.workers import Batches, map_to_rows, rows_of
 
@@ -134,7 +134,7 @@ def format_conversations(events: DataFrame) -> DataFrame:
         id_of("conv_id").alias("conv_id"),
         _block().alias("block"),
         *(id_of(name).alias(name) for name in ("turn", "seq")),
-        *(text_of(name).alias(name) for name in ("kind", "role", "text")),
+        *(readable_text(name).alias(name) for name in ("kind", "role", "text")),
     )
     ordered = log.repartition("conv_id", "block").sortWithinPartitions(*order)
     return map_to_rows(ordered, _format_partition, SEGMENTS_SCHEMA)

@@ -22,6 +22,11 @@ def text_of(text_col: str) -> Column:
     return F.coalesce(F.col(quoted(text_col)).cast("string"), F.lit(""))
 
 
+def readable_text(text_col: str) -> Column:
+    """``text_of`` for Python, which needs U+FFFD in the place of bytes that are not UTF-8."""
+    return F.make_valid_utf8(text_of(text_col))
+
+
 def row_key(id_col: str, text_col: str) -> Column:
     """A narrow join key that finds a row again even if its id is null or another text's too."""
     return F.struct(id_of(id_col).alias("id"), F.xxhash64(text_of(text_col)).alias("text_hash"))

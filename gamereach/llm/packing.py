@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gamereach.llm.documents import id_of, text_of
+from gamereach.llm.documents import id_of, readable_text
 from gamereach.llm.tokenizing import ID_BYTES, share_tokenizer, word_encoder
 from gamereach.runtime import store
 from gamereach.workers import Batches, batched_udf, map_batches, slices
@@ -73,7 +73,7 @@ def pack_documents(
     """
     if sequence_length < 1:
         raise ValueError("A sequence must hold at least one token.")
-    texts = docs.select(id_of(id_col).alias("doc_id"), text_of(text_col).alias("text"))
+    texts = docs.select(id_of(id_col).alias("doc_id"), readable_text(text_col).alias("text"))
     encoded = _encode_partitions(texts, tokenizer_path, end_id)
     # One row per input partition, which bounds both this window and the broadcast.
     parts = (

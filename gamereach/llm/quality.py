@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gamereach.llm.documents import id_of, text_of
+from gamereach.llm.documents import id_of, readable_text
 from gamereach.llm.quality_signals import LABELLERS, Labeller, MeasuredText
 from gamereach.llm.weak_labels import LabelModel
 from gamereach.runtime import store
@@ -65,7 +65,7 @@ class QualityModel:
         """Learn from the documents that have words. Without any, every text gets the same score."""
         if len(training.labellers) > MAX_LABELLERS:
             raise ValueError(f"There may be at most {MAX_LABELLERS} labellers.")
-        texts = docs.select(id_of(id_col).alias("id"), text_of(text_col).alias("text"))
+        texts = docs.select(id_of(id_col).alias("id"), readable_text(text_col).alias("text"))
         texts = texts.where(F.col("text").rlike(r"\S"))
         votes, counts = _count_votes(texts, training.labellers)
         labels = LabelModel.fit(votes, counts)
@@ -82,7 +82,7 @@ class QualityModel:
         return (1 + math.tanh((self.weights[slots] @ values + self.intercept) / 2)) / 2
 
     def score_column(self, spark: SparkSession, text_col: str) -> Column:
-        return batched_udf(spark, self.score, "double")(text_of(text_col))
+        return batched_udf(spark, self.score, "double")(readable_text(text_col))
 
 
 def _count_votes(texts: DataFrame, labellers: Sequence[Labeller]) -> tuple[np.ndarray, np.ndarray]:

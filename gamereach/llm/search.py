@@ -31,6 +31,8 @@ BLOCK_BYTES = 32 * 1024 * 1024
 SEGMENT_LENGTHS = (16, 4, 2)
 TILE_QUERIES = 128
 TILE_CANDIDATES = 1024
+# Survivors are gathered and scored in portions of so many components.
+SCORED_COMPONENTS = 1 << 20
 # Above this share of surviving pairs, one matrix product is cheaper than gathering them.
 DENSE_SHARE = 1 / 32
 # Far more than the relative rounding error of a bound, which therefore never drops a winner.
@@ -88,6 +90,11 @@ class _Leaders:
 
     def challenge(self, candidates: _Tile) -> None:
         places, others = self.survivors(candidates)
+        step = max(SCORED_COMPONENTS // candidates.vectors.shape[1], 1)
+        for start in range(0, len(places), step):
+            self._admit(places[start : start + step], others[start : start + step], candidates)
+
+    def _admit(self, places: np.ndarray, others: np.ndarray, candidates: _Tile) -> None:
         scores = np.concatenate([self.scores, self._score(places, others, candidates)])
         ids = np.concatenate([self.ids, candidates.ids[others]])
         places = np.concatenate([self.places, places])

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gamereach.functions.columns import quoted
-from gamereach.llm.documents import id_of, row_key, text_of
+from gamereach.llm.documents import id_of, readable_text, row_key
 from gamereach.llm.tokenizing import ID_BYTES, WORD_CUT, WordEncoder, share_tokenizer, word_encoder
 from gamereach.operators.lookup import join_lookup
 from gamereach.workers import Batches, map_to_rows, rows_of, slices
@@ -181,7 +181,7 @@ def count_tokens(
     """
     rows = docs.select(
         id_of(id_col).alias("doc_id"),
-        text_of(text_col).alias("text"),
+        readable_text(text_col).alias("text"),
         _optional(tree_col, TREE_TYPE).alias("tree"),
         _optional(edits_col, EDITS_TYPE).alias("edits"),
         F.lit(1).alias("copies"),
