@@ -1,130 +1,162 @@
 """Remove passages that an earlier document, or an earlier place in the same one, already has.
 
 Texts are cut into *units*, lines or paragraphs, which are normalised and hashed. The digests are
-grouped over the whole corpus, and every occurrence but the earliest is a repeat. Only digests and
-offsets are shuffled, and they are reduced within each task first, so a line that a third of the
-corpus shares costs no more than any other.
+grouped over the whole corpus, and each document is told which of its units came first; the others
+are repeats. Both steps are aggregates that reduce within each task, so a line that a third of the
+corpus shares costs no more than any other. The texts themselves are shuffled once.
+
+That cannot see a passage which was pasted into the middle of a line. What remains therefore goes
+through the same grouping again, with every window of so many words as a unit. Only windows whose
+anchor occurs twice can repeat, so all others, which are nearly all, are never listed.
 """
 
 from __future__ import annotations
 
-import hashlib
-import re
-import unicodedata
-from collections.abc import Iterator, Mapping, Sequence
-from enum import Enum
-from itertools import groupby
+from collections.abc import Mapping, Sequence
+from functools import partial
+from itertools import batched, groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gamereach.functions.columns import quoted
-from gamereach.llm.documents import row_key, text_of
+from gamereach.llm.documents import readable_text, row_key
+from gamereach.llm.passage_units import Span, Unit, Windows, merge_spans, split_units
 from gamereach.operators.lookup import join_lookup
 from gamereach.runtime import store
 from gamereach.workers import batched_udf
 
-DIGEST_BYTES = 16
-UNITS_TYPE = "array<struct<unit_no: int, start: int, end: int, n_words: int, digest: binary>>"
-CLEANED_TYPE = (
-    "struct<text: string, removed_chars: long, "
-    "removed: array<struct<start: int, end: int, first_doc_id: long, first_start: int>>>"
-)
+_SPANS = "array<struct<start: int, end: int>>"
+_UNITS = "array<struct<start: int, end: int, digest: binary, n_words: int>>"
+_STRETCHES = "array<struct<start: int, end: int, anchor: long, occurrences: int>>"
+_OUTLINE = f"struct<units: {_UNITS}, stretches: {_STRETCHES}>"
+_WINDOWS = "array<struct<start: int, end: int, digest: binary>>"
+_CLEANED = f"struct<text: string, n_removed: long, removed_chars: long, removed: {_SPANS}>"
 
+Places = Sequence[Mapping] | None
 
-class Unit(Enum):
-    """What ends a unit. That break belongs to the unit, and is removed with it."""
 
-    LINE = re.compile(r"\n")
-    PARAGRAPH = re.compile(r"\n\s*\n")
+def _spans(places: Places) -> list[Span]:
+    return [(place["start"], place["end"]) for place in places or ()]
 
 
-def split_units(text: str, unit: Unit) -> Iterator[tuple[int, int, int, int, bytes]]:
-    """Number, start, end, word count and digest of each unit that has words.
+def _earliest(rows: DataFrame, units_col: str) -> DataFrame:
+    """Per row that has any, ``firsts``: where its units start that no earlier unit equals."""
+    return (
+        rows.select("rank", "row_key", F.inline(units_col))
+        .groupBy("digest")
+        .agg(F.min(F.struct("rank", "row_key", "start")).alias("first"))
+        .groupBy(F.col("first.row_key").alias("row_key"))
+        .agg(F.collect_list("first.start").alias("firsts"))
+    )
+
+
+def _long_repeats(units: Places, firsts: Sequence[int] | None, min_words: int) -> list[Span]:
+    kept, spans = set(firsts or ()), []
+    for is_first, alike in groupby(units, lambda unit: unit["start"] in kept):
+        run = list(alike)
+        if not is_first and sum(unit["n_words"] for unit in run) >= min_words:
+            spans.append((run[0]["start"], run[-1]["end"]))
+    return spans
+
+
+def _marks(outlines: DataFrame, min_words: int) -> DataFrame:
+    """Per row: the ``spans`` of its repeated units, and ``bounds`` where windows may repeat."""
+    long_repeats = partial(_long_repeats, min_words=min_words)
+    spans = batched_udf(outlines.sparkSession, long_repeats, _SPANS)("units", "firsts")
+    is_removed = "exists(spans, span -> span.start <= it.start AND it.end <= span.end)"
+    judged = store(
+        outlines.withColumn("units", F.transform("units", lambda unit: unit.dropFields("digest")))
+        .join(_earliest(outlines, "units"), "row_key", "left")
+        .withColumn("spans", spans)
+        .selectExpr("row_key", "spans", f"filter(stretches, it -> NOT {is_removed}) AS stretches"),
+        "repeated-units",
+    )
+    stretches = judged.select("row_key", F.inline("stretches"))
+    recurring = stretches.groupBy("anchor").agg(F.sum("occurrences").alias("n")).where("n > 1")
+    return (
+        join_lookup(stretches, recurring.select("anchor"), ["anchor"], "left_semi", "row_key")
+        .select("row_key", F.struct("start", "end").alias("bound"))
+        .unionByName(judged.where("size(spans) > 0").drop("stretches"), allowMissingColumns=True)
+        .groupBy("row_key")
+        .agg(F.max("spans").alias("spans"), F.collect_set("bound").alias("bounds"))
+    )
 
-    Units are equal if they differ only in Unicode compatibility forms, case and white space.
-    """
-    start = unit_no = 0
-    for end in [*(found.end() for found in unit.value.finditer(text)), len(text)]:
-        words = unicodedata.normalize("NFKC", text[start:end]).casefold().split()
-        if words:
-            digest = hashlib.blake2b(" ".join(words).encode(), digest_size=DIGEST_BYTES).digest()
-            yield unit_no, start, end, len(words), digest
-            unit_no += 1
-        start = end
-
-
-def _cut(text: str, repeats: Sequence[Mapping] | None, min_words: int) -> tuple:
-    removed = []
-    for _, numbered in groupby(enumerate(repeats or ()), lambda pair: pair[1]["unit_no"] - pair[0]):
-        passage = [repeat for _, repeat in numbered]
-        if sum(repeat["n_words"] for repeat in passage) >= min_words:
-            removed += passage
-    starts = [0, *(repeat["end"] for repeat in removed)]
-    ends = [*(repeat["start"] for repeat in removed), len(text)]
-    rest = "".join(text[start:end] for start, end in zip(starts, ends))
-    return rest, len(text) - len(rest), removed
+
+def _suspects(text: str, spans: Places, bounds: Places, width: int) -> tuple:
+    """The spans, with the windows that a text itself repeats, and its other doubtful windows."""
+    removed, windows = _spans(spans), {}
+    for window in Windows(text, width).within(_spans(bounds)) if bounds else ():
+        if windows.setdefault(window[2], window) is not window:
+            removed.append(window[:2])
+    return merge_spans(removed), list(windows.values())
+
+
+def _cut(text: str, spans: Places, windows: Places, firsts: Sequence[int] | None) -> tuple:
+    kept = set(firsts or ())
+    removed = merge_spans(_spans(spans) + [span for span in _spans(windows) if span[0] not in kept])
+    edges = [0, *(edge for span in removed for edge in span), len(text)]
+    rest = "".join(text[start:end] for start, end in batched(edges, 2))
+    return rest, len(removed), len(text) - len(rest), removed
 
 
 def remove_repeated_passages(
     docs: DataFrame,
     unit: Unit = Unit.LINE,
     min_words: int = 50,
+    inside_units: bool = True,
     rank_col: str | None = None,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
     """Every row's text without its repeated passages.
 
-    A null text is the empty text, and units without words are never removed. Repeated rows are the
-    same occurrence, and each gets the same result. An empty table gives an empty result, and other
-    columns are ignored.
+    Case, white space and Unicode compatibility forms make no difference. A null text is the empty
+    text, and blank units go only inside a passage. Repeated rows are the same occurrence, and each
+    gets the same result. An empty table gives an empty result, and other columns are ignored.
 
     Args:
-        min_words: Repeats in a row form a passage, which goes if it has at least so many words.
-            Headings and stock phrases thus stay. With 1, every repeated unit goes.
+        min_words: Repeated units in a row form a passage, which goes if it has at least so many
+            words. Headings and stock phrases thus stay.
+        inside_units: Whether any other repeated run of ``min_words`` words goes too. Without this
+            and with ``min_words`` of 1, exactly the repeated units go.
         rank_col: Orders the documents, for instance by crawl time. Ties go by id and then by a hash
             of the text. Nulls come first.
 
     Returns:
-        ``doc_id``; the remaining ``text``; ``n_removed`` units and ``removed_chars``; and
-        ``removed``, with each such unit's ``start`` and ``end`` in code points of the original text,
-        and the ``first_doc_id`` and ``first_start`` of the occurrence that stays.
+        ``doc_id``; the remaining ``text``; ``n_removed`` passages and ``removed_chars``; and
+        ``removed``, with each passage's ``start`` and ``end`` in code points of the original text.
     """
+    if min_words < 1:
+        raise ValueError("A passage has at least one word.")
     spark = docs.sparkSession
     texts = docs.select(
         row_key(id_col, text_col).alias("row_key"),
         (F.col(quoted(rank_col)) if rank_col else F.lit(0)).alias("rank"),
-        text_of(text_col).alias("text"),
-    )
-    units_of = batched_udf(spark, lambda text: list(split_units(text, unit)), UNITS_TYPE)
-    units = store(texts.select("rank", "row_key", F.inline(units_of("text"))), "units")
-
-    place = F.struct("rank", "row_key", "start")
-    firsts = (
-        units.groupBy("digest")
-        .agg(F.min(place).alias("first"), F.count("*").alias("occurrences"))
-        .where("occurrences > 1")
-        .selectExpr("digest", "first.row_key AS first_key", "first.start AS first_start")
-    )
-    first_doc_id = F.col("first_key.id").alias("first_doc_id")
-    repeat = F.struct("unit_no", "start", "end", "n_words", first_doc_id, "first_start")
-    repeats = (
-        join_lookup(units, firsts, ["digest"], "inner", "row_key")
-        .where("row_key != first_key OR start != first_start")
-        .groupBy("row_key")
-        .agg(F.sort_array(F.collect_set(repeat)).alias("repeats"))
+        readable_text(text_col).alias("text"),
     )
 
-    cut = batched_udf(spark, lambda text, found: _cut(text, found, min_words), CLEANED_TYPE)
+    def outline_of(text: str) -> tuple:
+        stretches = Windows(text, min_words).stretches() if inside_units else []
+        return list(split_units(text, unit)), stretches
+
+    outlined = texts.withColumn("outline", batched_udf(spark, outline_of, _OUTLINE)("text"))
+    marks = _marks(store(outlined.select("rank", "row_key", "outline.*"), "outlines"), min_words)
+
+    suspects_type = f"struct<spans: {_SPANS}, windows: {_WINDOWS}>"
+    suspects = batched_udf(spark, partial(_suspects, width=min_words), suspects_type)
+    marked = store(
+        texts.join(marks, "row_key", "left")
+        .withColumn("suspects", suspects("text", "spans", "bounds"))
+        .select("rank", "row_key", "text", "suspects.*"),
+        "marked-texts",
+    )
+    places = F.transform("windows", lambda window: window.dropFields("digest")).alias("windows")
+    rows = marked.select("row_key", "text", "spans", places)
+    doubtful = rows.where("size(windows) > 0").join(_earliest(marked, "windows"), "row_key", "left")
+    cleaned = batched_udf(spark, _cut, _CLEANED)("text", "spans", "windows", "firsts")
     return (
-        join_lookup(texts, repeats, ["row_key"], "left", "rank")
-        .select(F.col("row_key.id").alias("doc_id"), cut("text", "repeats").alias("cleaned"))
-        .select(
-            "doc_id",
-            "cleaned.text",
-            F.size("cleaned.removed").cast("long").alias("n_removed"),
-            "cleaned.removed_chars",
-            "cleaned.removed",
-        )
+        doubtful.unionByName(rows.where("size(windows) = 0"), allowMissingColumns=True)
+        .select(F.col("row_key.id").alias("doc_id"), cleaned.alias("cleaned"))
+        .select("doc_id", "cleaned.*")
     )

@@ -6,8 +6,9 @@ import random
 
 import pytest
 
-from gamereach.llm.passage_dedup import Unit, remove_repeated_passages
-from tests.llm.corpora import ODD_TEXTS, documents, prose, table
+from gamereach.llm.passage_dedup import remove_repeated_passages
+from gamereach.llm.passage_units import Unit
+from tests.llm.corpora import ODD_TEXTS, documents, prose, table, words
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -18,37 +19,68 @@ def test_only_the_first_of_equal_lines_stays(spark):
     texts += [*ODD_TEXTS, "\n".join(lines * 200)]
     seen, expected = {}, []
     for doc_id, text in enumerate(texts):
-        kept, removed, start = "", [], 0
-        for line in (text or "").splitlines(keepends=True):
-            first = seen.setdefault(line.strip(), (doc_id, start))
+        text, removed, start = text or "", [], 0
+        for line in text.splitlines(keepends=True):
+            first, end = seen.setdefault(line.strip(), (doc_id, start)), start + len(line)
             if line.strip() and first != (doc_id, start):
-                removed.append((start, start + len(line), *first))
-            else:
-                kept += line
-            start += len(line)
-        expected.append((doc_id, kept, len(removed), start - len(kept), removed))
+                follows = removed and not text[removed[-1][1] : start].strip()
+                removed.append((removed.pop()[0] if follows else start, end))
+            start = end
+        gone = {place for span in removed for place in range(*span)}
+        kept = "".join(character for place, character in enumerate(text) if place not in gone)
+        expected.append((doc_id, kept, len(removed), len(gone), removed))
     docs = documents(spark, rng.sample(list(enumerate(texts)), len(texts)))
-    assert sorted(remove_repeated_passages(docs, min_words=1).collect()) == expected
+    found = remove_repeated_passages(docs, min_words=1, inside_units=False)
+    assert sorted(found.collect()) == expected
+
+
+def test_every_repeated_run_of_words_goes_wherever_it_lies(spark):
+    rng, width = random.Random(1), 12
+    pieces = [words(rng, rng.randint(8, 30)) for _ in range(25)]
+    pieces += [["\U0001f3b2"] * 13, ["a", "b"] * 9]
+    corpus = [
+        [word for piece in rng.sample(pieces, 3) for word in words(rng, rng.randint(0, 9)) + piece]
+        for _ in range(60)
+    ]
+    seen, expected = set(), []
+    for text in corpus:
+        runs = [tuple(text[at : at + width]) for at in range(len(text) - width + 1)]
+        repeated = [at for at, run in enumerate(runs) if run in seen or seen.add(run)]
+        gone = {place for at in repeated for place in range(at, at + width)}
+        expected.append([word for place, word in enumerate(text) if place not in gone])
+    texts = [rng.choice([" ", "\t", "\u3000 "]).join(text) for text in corpus]
+    docs = documents(spark, list(enumerate([*texts, *ODD_TEXTS])))
+    found = sorted(remove_repeated_passages(docs, min_words=width).collect())
+    assert [row.text.split() for row in found[: len(texts)]] == expected
+    assert [row.text for row in found[len(texts) :]] == [text or "" for text in ODD_TEXTS]
+    for text, row in zip(texts, found):
+        for start, end in reversed(row.removed):
+            text = text[:start] + text[end:]
+        assert text == row.text
 
 
 def test_long_passages_go_and_stock_phrases_stay(spark):
-    rng = random.Random(1)
+    rng = random.Random(2)
     verse, long = "\n".join(prose(rng, 10) for _ in range(5)), prose(rng, 50)
     first = f"Read more\n{verse}\n{long}"
     second = f"Read more\nOwn line\n{verse.upper()}\nOther line\n  {long.replace(' ', '  ')}"
-    docs = documents(spark, [(2, second), (1, first), (1, first)])
-    assert sorted(remove_repeated_passages(docs).select("doc_id", "text").collect()) == [
+    too_short = long.partition(" ")[2]
+    rows = [(2, second), (1, first), (1, first), (3, f"Before {long} after"), (4, too_short)]
+    found = remove_repeated_passages(documents(spark, rows)).select("doc_id", "text")
+    assert sorted(found.collect()) == [
         (1, first),
         (1, first),
         (2, "Read more\nOwn line\nOther line\n"),
+        (3, "Before  after"),
+        (4, too_short),
     ]
 
 
 def test_paragraphs_go_by_rank_before_id(spark):
-    rows = [(1, "a b\nc\n\nd\ne", 9), (None, "d\n \nA\nb c", 3)]
+    rows = [(1, "a b\nc\n\nd\ne", 9), (None, "d\n \nA\nｂ c", 3)]
     docs = table(spark, rows, "doc_id long, text string, day int")
-    found = remove_repeated_passages(docs, Unit.PARAGRAPH, min_words=1, rank_col="day").collect()
+    found = remove_repeated_passages(docs, Unit.PARAGRAPH, 1, False, rank_col="day").collect()
     assert {row.doc_id: (row.text, row.removed) for row in found} == {
-        1: ("d\ne", [(0, 7, None, 4)]),
+        1: ("d\ne", [(0, 7)]),
         None: (rows[1][1], []),
     }

@@ -38,6 +38,22 @@ def test_empty_tables_give_empty_results(spark, data_dir, tmp_path):
     assert all(result.collect() == [] for result in concurrently(spark, *runs))
 
 
+@pytest.mark.parametrize("text", ["string(NULL)", "string(X'6120FF2062')"])
+def test_columns_of_nulls_or_of_broken_utf8_give_a_row_each(spark, tmp_path, text):
+    folder = str(tmp_path)
+    rows = spark.range(3).selectExpr(f"{text} AS text", "text AS url", "string(NULL) AS source")
+    rows = rows.selectExpr("*", "bigint(NULL) AS doc_id", "bigint(NULL) AS page_id")
+    for name in ("documents", "pages"):
+        rows.write.parquet(f"{folder}/{name}.parquet")
+    per_row = (
+        *(queries.exact_duplicates, queries.near_duplicates, queries.repeated_passages),
+        *(queries.url_verdicts, queries.quality_scores, queries.source_mix, queries.packed_pieces),
+    )
+    runs = [partial(query, spark, folder) for query in per_row]
+    runs.append(partial(count_tokens, rows, tokenizer_file("byte_bpe_50k.json")))
+    assert [len(result.collect()) for result in concurrently(spark, *runs)] == [3] * len(runs)
+
+
 def test_each_stage_of_the_pipeline_works_on_what_the_last_one_kept(spark, odd_dir):
     tables = [read_table(spark, odd_dir, "documents")]
     for name, stage in corpus_pipeline.STAGES:
