@@ -7,6 +7,7 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from importlib import resources
 from importlib.resources.abc import Traversable
+from itertools import islice
 from typing import Any
 from weakref import WeakSet
 
@@ -61,9 +62,23 @@ def slices(batches: Batches) -> Iterator[pa.RecordBatch]:
             yield batch
 
 
+def _values(column: pa.Array) -> list:
+    """What ``to_pylist`` gives, many times faster, since no value is wrapped on its way."""
+    if column.null_count:
+        present = iter(_values(column.drop_null()))
+        return [next(present) if is_valid else None for is_valid in _values(column.is_valid())]
+    if pa.types.is_struct(column.type):
+        names = [field.name for field in column.type]
+        return [dict(zip(names, row)) for row in zip(*map(_values, column.flatten()))]
+    if pa.types.is_list(column.type):
+        items = iter(_values(column.flatten()))
+        return [list(islice(items, length)) for length in _values(column.value_lengths())]
+    return column.to_numpy(zero_copy_only=False).tolist()
+
+
 def rows_of(batches: Batches) -> Iterator[tuple]:
     for batch in slices(batches):
-        yield from zip(*(column.to_pylist() for column in batch.columns))
+        yield from zip(*map(_values, batch.columns))
 
 
 def map_batches(table: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
