@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -31,6 +32,8 @@ SESSION_DEFAULTS = {
     # Recording the Python call site of every expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# Once a table is stored, nothing reads the shuffles that made it, so their disk can be freed.
+STORE_DEFAULTS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 class TooLargeError(ValueError):
@@ -43,6 +46,19 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     return SparkSession.builder.appName(name).config(map=options).getOrCreate()
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for a while, except those that the session has chosen itself."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
@@ -81,7 +97,8 @@ def store(table: DataFrame, purpose: str) -> DataFrame:
     """Like ``checkpoint``, but as compressed Parquet, for tables that are large or read in part."""
     spark = table.sparkSession
     path = scratch_folder(spark, purpose)
-    table.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path, compression="zstd")
+    with default_settings(spark, STORE_DEFAULTS):
+        table.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path, compression="zstd")
     return spark.read.schema(table.schema).parquet(path)
 
 

@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from gamereach.runtime import default_settings
 from gamereach.sources.versions import VersionedFolder
 
 # Remembering every id for ever takes more than the heap, so state goes to disk, and only its
@@ -42,14 +43,8 @@ def start(
             what has arrived and then ends.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    unset = [name for name in STATE_DEFAULTS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, STATE_DEFAULTS[name])
-    try:
+    with default_settings(spark, STATE_DEFAULTS):
         return writer.option("checkpointLocation", f"{output}/progress").trigger(**trigger).start()
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
 
 
 def publish_report(report: DataFrame, output: str, batch_id: int) -> None:
