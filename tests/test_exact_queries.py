@@ -101,7 +101,7 @@ def comparisons(request, spark, data_dir, odd_dir, awkward_dir, tmp_path_factory
 
     tests = [item for item in request.session.items if item.module is request.module]
     cases = [(test.callspec.params["tables"], test.callspec.params["query"]) for test in tests]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     yield {case: pool.submit(compare, *case) for case in cases}
     pool.shutdown(cancel_futures=True)
 
