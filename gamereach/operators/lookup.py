@@ -12,11 +12,14 @@ from gamereach.runtime import checkpoint, measured_bytes, memory_budget, shuffle
 
 STREAM_SALTS_SETTING = "spark.gamereach.streamSalts"
 DEFAULT_STREAM_SALTS = 16
+# Enough to estimate within a tenth whether a key has more than one task's share of the rows.
+PROBED_ROWS_PER_TASK = 1_000
 
 
 def fits_in_memory(table: DataFrame) -> bool:
-    """Whether a table, measured as JSON text, is small enough to send to every executor."""
-    return measured_bytes(table) <= memory_budget(table.sparkSession)
+    """Whether a stored table, measured as JSON text, is small enough to send to every executor."""
+    n_cores = table.sparkSession.sparkContext.defaultParallelism
+    return measured_bytes(table.coalesce(n_cores)) <= memory_budget(table.sparkSession)
 
 
 def join_lookup(
@@ -24,38 +27,51 @@ def join_lookup(
 ) -> DataFrame:
     """Join rows to a lookup table without gathering a frequent key in one task.
 
-    The lookup table is measured first. A small one is broadcast. With a large one, the rows of
-    each frequent key are spread over several tasks, which all get a copy of its lookup row.
+    The lookup table is measured first. A small one is broadcast, and a large one goes to
+    :func:`join_salted`.
 
     Args:
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
         spread_by: A column of ``rows`` that varies among the rows of one key.
     """
-    keys, lookup = list(keys), checkpoint(lookup)
+    lookup = checkpoint(lookup)
     if fits_in_memory(lookup):
-        return rows.join(F.broadcast(lookup), keys, how)
+        return rows.join(F.broadcast(lookup.coalesce(1)), list(keys), how)
+    return join_salted(rows, lookup, keys, how, spread_by)
+
+
+def join_salted(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, spread_by: str
+) -> DataFrame:
+    """:func:`join_lookup` for a lookup table that is known to grow with the rows.
+
+    The rows of each frequent key are spread over several tasks, which all get a copy of its lookup
+    row. How frequent a key is, is only estimated: that steers the plan, and no row of the result.
+    """
     rows, lookup = _with_salt_counts(rows, lookup, keys)
     salted = rows.withColumn("salt", F.pmod(F.xxhash64(quoted(spread_by)), "n_salts"))
     copies = lookup.withColumn("salt", F.expr("explode(sequence(0L, n_salts - 1))"))
     return salted.join(copies, [*keys, "salt"], how).drop("salt", "n_salts")
 
 
-def _with_salt_counts(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> list[DataFrame]:
+def _with_salt_counts(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> list[DataFrame]:
     """Both sides with ``n_salts``, the number of tasks that a key's rows would fill."""
     if rows.isStreaming:
         # Nobody knows yet which keys of a stream will be frequent, so all are spread alike.
         n_salts = int(rows.sparkSession.conf.get(STREAM_SALTS_SETTING, str(DEFAULT_STREAM_SALTS)))
         return [side.withColumn("n_salts", F.lit(n_salts)) for side in (rows, lookup)]
-    n_tasks = shuffle_partitions(rows.sparkSession)
     key_hash = F.xxhash64(*all_quoted(keys))
-    counts = checkpoint(rows.groupBy(key_hash.alias("frequent_key")).count())
-    rows_per_task = max(1, (counts.agg(F.sum("count")).first()[0] or 0) / n_tasks)
-    # Fewer than n_tasks keys can each have more than one task's share of the rows.
-    frequent = counts.where(F.col("count") > rows_per_task).select(
-        "frequent_key", F.ceil(F.col("count") / rows_per_task).alias("n_salts")
+    rows_per_task = max(1, rows.count() / shuffle_partitions(rows.sparkSession))
+    probed_per_task = min(rows_per_task, PROBED_ROWS_PER_TASK)
+    probed = rows.select(key_hash.alias("frequent_key")).sample(probed_per_task / rows_per_task, 0)
+    # There are fewer keys with more than one task's share of the rows than there are tasks.
+    frequent = checkpoint(
+        probed.groupBy("frequent_key")
+        .agg(F.ceil(F.count("*") / probed_per_task).alias("n_salts"))
+        .where("n_salts > 1")
     )
     return [
-        side.join(F.broadcast(frequent), key_hash == F.col("frequent_key"), "left")
+        side.join(F.broadcast(frequent.coalesce(1)), key_hash == F.col("frequent_key"), "left")
         .drop("frequent_key")
         .fillna({"n_salts": 1})
         for side in (rows, lookup)
