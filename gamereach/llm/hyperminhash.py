@@ -108,7 +108,7 @@ def lowest_estimate(similarity: float, miss_rate: float) -> float:
         tail += math.comb(N_BUCKETS, agreeing) * chance
         if tail > miss_rate:
             break
-    return (agreeing - 0.5) / N_BUCKETS
+    return (max(agreeing, 1) - 0.5) / N_BUCKETS
 
 
 @dataclass(frozen=True)

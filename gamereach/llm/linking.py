@@ -3,9 +3,10 @@
 A task takes a *tile* of bounded size, searches it breadth first, and returns one link per member. A
 group too large for a tile is dealt into blocks, each of which also gets the group's most central
 member, its *anchor*. Members that reach the anchor are connected already and need never meet, so a
-million near copies cost a million comparisons. The others, the *strays*, visit every block of their
-group, unless too much of them is found in no other member for any match. That exact test clears a
-crowd which merely shares a passage. No match that would join two components is left untried.
+million near copies cost a million comparisons. The others, the *strays*, visit the rest of their
+group in parties. What a stray has that no other member has bounds the size of any match for it, and
+that exact test spares most visits: it clears a crowd that merely shares a passage, and copies that
+are all a little too far apart. No match that would join two components is left untried.
 """
 
 from __future__ import annotations
@@ -37,20 +38,22 @@ class Matcher:
         prepare: Takes a tile's payloads. Its result takes the place of one member and the places of
             others, and says for each of those whether it matches.
         features: A payload's distinct features, as 64-bit numbers.
-        least_shared: The share of its features that a member has in common with any match.
+        largest_match: Takes how many features a member has, and how many of them others have too.
+            Gives the most features that a match for it can have, or null if it can have none.
     """
 
     prepare: Callable[[Sequence[bytes]], Matches]
     features: Callable[[bytes], np.ndarray]
-    least_shared: float
+    largest_match: Callable[[Column, Column], Column]
 
 
 def link_groups(members: DataFrame, matcher: Matcher) -> DataFrame:
     """Links ``a``-``b`` that connect the same ids as all matches within the groups would.
 
     Args:
-        members: ``group``; ``id``; ``payload``; ``weight``, at least 1, for the memory that the
-            payload needs; and ``centrality``, high for members that are likely to match many.
+        members: ``group``; ``id``; ``payload``; its number of features, ``size``; ``weight``, at
+            least 1, for the memory that it needs; and ``centrality``, high for members that are
+            likely to match many.
     """
     members = store(members, "group-members")
     total = members.agg(F.sum("weight")).first()[0] or 0
@@ -58,7 +61,9 @@ def link_groups(members: DataFrame, matcher: Matcher) -> DataFrame:
     capacity = min(max(task_share, MIN_BLOCK_WEIGHT), MAX_BLOCK_WEIGHT)
     n_blocks = F.least(F.ceil(F.sum("weight") / capacity), F.ceil(F.count("*") / 2))
     groups = members.groupBy("group").agg(
-        n_blocks.alias("n_blocks"), F.max(F.struct("centrality", "id"))["id"].alias("anchor")
+        n_blocks.alias("n_blocks"),
+        F.max(F.struct("centrality", "id"))["id"].alias("anchor"),
+        F.min("size").alias("smallest"),
     )
     members = join_lookup(members, groups.where("n_blocks > 1"), ["group"], "left", "id")
 
@@ -67,14 +72,7 @@ def link_groups(members: DataFrame, matcher: Matcher) -> DataFrame:
     crowds = members.where("n_blocks > 1")
     strays = _strays(crowds, found, matcher)
     if strays is not None:
-        parties = strays.groupBy("group").agg(n_blocks.alias("n_parties"))
-        hosts, guests = (
-            join_lookup(side, parties, ["group"], "inner", "id") for side in (crowds, strays)
-        )
-        visits = _seat(hosts, _own("n_blocks"), _every("n_parties")).unionByName(
-            _seat(guests, _every("n_blocks"), _own("n_parties"))
-        )
-        found = found.unionByName(_search(visits, matcher))
+        found = found.unionByName(_search(_visits(crowds, strays, n_blocks), matcher))
     return found.where("id != root").selectExpr("id AS a", "root AS b")
 
 
@@ -100,14 +98,15 @@ def _search(seats: DataFrame, matcher: Matcher) -> DataFrame:
 
     def search_tiles(batches: Batches) -> Iterator[tuple]:
         for (group, _, _), tile in groupby(rows_of(batches), key=lambda seat: seat[:3]):
-            ids, anchors, payloads = zip(*(seat[3:] for seat in tile))
+            # Repeated rows share their block, however many they are, and take one seat.
+            ids, anchors, payloads = zip(*(seat[3:] for seat, _ in groupby(tile)))
             for places in _reachable(len(ids), matcher.prepare(payloads)):
                 reached = {ids[place] for place in places}
                 root, astray = min(reached), anchors[0] is not None and anchors[0] not in reached
                 yield from ((group, member, root, astray) for member in reached)
 
     tile = ["group", "block", "party"]
-    ordered = seats.repartition(*tile).sortWithinPartitions(*tile, F.desc("centrality"))
+    ordered = seats.repartition(*tile).sortWithinPartitions(*tile, F.desc("centrality"), "id")
     schema = "group long, id long, root long, astray boolean"
     return map_to_rows(ordered.drop("centrality"), search_tiles, schema)
 
@@ -132,18 +131,37 @@ def _strays(crowds: DataFrame, found: DataFrame, matcher: Matcher) -> DataFrame
     if astray.isEmpty():
         return None
     features = batched_udf(crowds.sparkSession, matcher.features, "array<long>")
-    loners = (
+    unshared = (
         join_lookup(crowds, astray.select("group").distinct(), ["group"], "left_semi", "id")
-        .select("group", "id", F.explode(F.array(features("payload"))).alias("features"))
-        .select("group", "id", F.size("features").alias("size"), "features")
-        .select("group", "id", "size", F.explode("features").alias("feature"))
+        .select("group", "id", "size", F.explode(features("payload")).alias("feature"))
         .groupBy("group", "feature")
         .agg(F.count("*").alias("holders"), F.min("id").alias("id"), F.min("size").alias("size"))
         .where("holders = 1")
         .groupBy("group", "id", "size")
         .agg(F.count("*").alias("unshared"))
-        .where((F.col("size") - F.col("unshared")) / F.col("size") < matcher.least_shared)
     )
-    hopeful = astray.join(loners, ["group", "id"], "left_anti")
-    strays = store(join_lookup(crowds, hopeful, ["group", "id"], "left_semi", "id"), "strays")
+    shared = F.expr("size - coalesce(unshared, 0)")
+    strays = store(
+        join_lookup(crowds, astray, ["group", "id"], "left_semi", "id")
+        .join(unshared, ["group", "id", "size"], "left")
+        .withColumn("largest_match", matcher.largest_match(F.col("size"), shared))
+        .where("largest_match >= smallest"),
+        "strays",
+    )
     return None if strays.isEmpty() else strays
+
+
+def _visits(crowds: DataFrame, strays: DataFrame, n_blocks: Column) -> DataFrame:
+    """Seats at which each party of strays meets each block of the members small enough for any."""
+    parties = strays.groupBy("group").agg(
+        n_blocks.alias("n_parties"), F.max("largest_match").alias("largest")
+    )
+    hosts = join_lookup(crowds, parties, ["group"], "inner", "id").where("size <= largest")
+    grids = store(hosts.groupBy("group", "n_parties").agg(n_blocks.alias("n_blocks")), "grids")
+    hosts, guests = (
+        join_lookup(side.drop("n_blocks", "n_parties"), grids, ["group"], "inner", "id")
+        for side in (hosts, strays)
+    )
+    return _seat(hosts, _own("n_blocks"), _every("n_parties")).unionByName(
+        _seat(guests, _every("n_blocks"), _own("n_parties"))
+    )

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gamereach.llm import hyperminhash
@@ -57,13 +57,20 @@ class Similarity:
                 hyperminhash.estimate_jaccard(sketches[one], sketches[others]) >= cutoff
             )
 
-        return Matcher(prepare, hyperminhash.filled_registers, cutoff)
+        def largest_match(n_filled: Column, n_shared: Column) -> Column:
+            return F.when(n_shared >= cutoff * n_filled, n_shared / cutoff)
+
+        return Matcher(prepare, hyperminhash.filled_registers, largest_match)
 
     def by_text(self) -> Matcher:
         def features(content: bytes) -> np.ndarray:
             return hyperminhash.shingle_hashes(content, self.shingle_words).view(np.int64)
 
-        return Matcher(self._compare_sets, features, self.percent / 100)
+        def largest_match(size: Column, n_shared: Column) -> Column:
+            largest_union = F.floor(100 * n_shared / self.percent)
+            return F.when(size <= largest_union, largest_union - size + n_shared)
+
+        return Matcher(self._compare_sets, features, largest_match)
 
     def _compare_sets(self, contents: Sequence[bytes]) -> Matches:
         """Each set is held as its difference from the first, which is small among near copies."""
@@ -90,9 +97,9 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
         hashes = hyperminhash.shingle_hashes(content, similarity.shingle_words)
         registers = hyperminhash.registers_of(hashes)
         sketch = np.array((len(hashes), registers), hyperminhash.SKETCH)
-        return len(hashes), sketch.tobytes(), banding.keys(registers)
+        return len(hashes), np.count_nonzero(registers), sketch.tobytes(), banding.keys(registers)
 
-    summary_type = "struct<n_shingles: long, sketch: binary, band_keys: array<long>>"
+    summary_type = "struct<n_shingles: long, n_filled: int, sketch: binary, band_keys: array<long>>"
     summary = batched_udf(texts.sparkSession, summarise, summary_type)("content")
     digest = F.unhex(F.sha2("content", 256))
     sketched = texts.select("id", "row_key", digest.alias("digest"), summary.alias("summary"))
@@ -113,7 +120,7 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _candidates(representatives: DataFrame) -> DataFrame:
-    """Per id with company in some band: those ``buckets``, and their total size as ``centrality``.
+    """Those with company in some band, with these ``buckets`` and their sizes as ``centrality``.
 
     Close texts meet in many bands, so of buckets with the same members only one is listed.
     """
@@ -131,12 +138,13 @@ def _candidates(representatives: DataFrame) -> DataFrame:
         .agg(F.min("bucket").alias("bucket"))
         .select("bucket", "size")
     )
-    candidates = (
+    per_id = (
         join_lookup(bands, buckets, ["bucket"], "inner", "id")
         .groupBy("id")
         .agg(F.collect_set("bucket").alias("buckets"), F.sum("size").alias("centrality"))
     )
-    return store(candidates, "candidates")
+    found = join_lookup(representatives.drop("band_keys"), per_id, ["id"], "inner", "id")
+    return store(found, "candidates")
 
 
 def _groups(docs: DataFrame, similarity: Similarity, id_col: str, text_col: str) -> DataFrame:
@@ -146,21 +154,29 @@ def _groups(docs: DataFrame, similarity: Similarity, id_col: str, text_col: str)
         text_of(text_col).cast("binary").alias("content"),
     )
     sketches = _sketch(texts, similarity)
-    representatives = sketches.where("id = representative")
-    candidates = join_lookup(representatives, _candidates(representatives), ["id"], "inner", "id")
+    representatives = sketches.where("id = representative").select(
+        "id", "row_key", "n_shingles", "n_filled", "sketch", "band_keys"
+    )
+    candidates = _candidates(store(representatives, "representatives"))
 
     in_buckets = candidates.selectExpr(
-        "explode(buckets) AS group", "id", "sketch AS payload", "1 AS weight", "centrality"
+        "explode(buckets) AS group",
+        "id",
+        "sketch AS payload",
+        "n_filled AS size",
+        "1 AS weight",
+        "centrality",
     )
     clusters = connected_components(link_groups(in_buckets, similarity.by_sketch()))
     wanted = join_lookup(candidates, clusters, ["id"], "inner", "id").selectExpr(
         "row_key",
         "component_id AS group",
+        "n_shingles AS size",
         f"1 + n_shingles DIV {SHINGLES_PER_WEIGHT} AS weight",
         "centrality",
     )
     in_clusters = join_lookup(texts, wanted.distinct(), ["row_key"], "inner", "id").selectExpr(
-        "group", "id", "content AS payload", "weight", "centrality"
+        "group", "id", "content AS payload", "size", "weight", "centrality"
     )
     components = connected_components(link_groups(in_clusters, similarity.by_text()))
 

@@ -71,17 +71,31 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert Counter(row.doc_id for row in kept.collect()) == Counter([2, None, 7, 8])
 
 
+def linked_as_one_group(spark, texts: dict[int, str]) -> dict:
+    rows = [(0, key, text.encode(), len(shingles(text)), 1, 0) for key, text in texts.items()]
+    schema = "group long, id long, payload binary, size long, weight long, centrality long"
+    links = linking.link_groups(spark.createDataFrame(rows, schema), Similarity().by_text())
+    return smallest_reachable(texts, links.collect())
+
+
 def test_members_far_from_the_anchor_find_each_other_across_blocks(spark, monkeypatch):
     monkeypatch.setattr(linking, "MAX_BLOCK_WEIGHT", 6)
     rng = random.Random(2)
-    bases = [words(rng, 100) for _ in range(30)]
-    texts = dict(enumerate(changed(rng, base, 1) for base in bases + bases[:20]))
-    members = spark.createDataFrame(
-        [(0, doc_id, text.encode(), 1, 0) for doc_id, text in texts.items()],
-        "group long, id long, payload binary, weight long, centrality long",
-    )
-    links = linking.link_groups(members, Similarity().by_text()).collect()
-    assert smallest_reachable(texts, links) == brute_force(texts, 80)
+    bases = [words(rng, 104) for _ in range(40)]
+    # The first 84 words have 80 of a text's 100 shingles: exactly the threshold.
+    variants = [changed(rng, base, 2) for base in bases[:15]]
+    variants += [" ".join(base[: 83 + place % 2]) for place, base in enumerate(bases[15:35])]
+    texts = dict(enumerate([*map(" ".join, bases), *variants]))
+    assert linked_as_one_group(spark, texts) == brute_force(texts, 80)
+
+
+def test_copies_that_are_all_too_far_apart_need_no_visits(spark, monkeypatch):
+    monkeypatch.setattr(linking, "MAX_BLOCK_WEIGHT", 6)
+    monkeypatch.delattr(linking, "_visits")
+    rng = random.Random(4)
+    passage = words(rng, 92)
+    texts = {key: " ".join(passage + words(rng, 12)) for key in range(50)}
+    assert linked_as_one_group(spark, texts) == {key: key for key in texts}
 
 
 def test_components_of_a_chain_and_a_hub(spark):

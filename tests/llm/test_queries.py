@@ -38,6 +38,7 @@ def test_empty_tables_give_empty_results(spark, data_dir, tmp_path):
     assert all(result.collect() == [] for result in concurrently(spark, *runs))
 
 
+# The second text is made up for the test, with a byte that is not UTF-8.
 @pytest.mark.parametrize("text", ["string(NULL)", "string(X'6120FF2062')"])
 def test_columns_of_nulls_or_of_broken_utf8_give_a_row_each(spark, tmp_path, text):
     folder = str(tmp_path)
