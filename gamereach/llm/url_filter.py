@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gamereach.functions.columns import constant
 from gamereach.llm.documents import id_of, text_of
 from gamereach.llm.url_model import Training, UrlModel, address_digest
-from gamereach.operators.lookup import join_lookup
+from gamereach.operators.lookup import join_salted
 from gamereach.runtime import shuffle_partitions, store
 
 ALLOW, BLOCK = "allow", "block"
@@ -94,7 +94,7 @@ def judge_urls(
     model = UrlModel.fit(addresses.where("blocked IS NOT NULL"), training)
     keyed = parsed.withColumn("digest", address_digest(F.col("address")))
     by_model = F.when(F.col("block_probability") > threshold, BLOCK).otherwise(ALLOW)
-    return join_lookup(keyed, model.score(addresses), ["digest"], "left", "page_id").select(
+    return join_salted(keyed, model.score(addresses), ["digest"], "left", "page_id").select(
         "page_id",
         "host",
         "path",
