@@ -26,8 +26,8 @@ from tokenizers import Tokenizer
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 ID_BYTES = 4
-# Together these hold a worker's memory of words to about 50 MB.
-REMEMBERED_WORDS = 250_000
+# Together these hold a worker's memory of words to about 100 MB.
+REMEMBERED_WORDS = 500_000
 LONGEST_REMEMBERED_WORD = 24
 
 WORD_CUT = re.compile(r"(?<=\S)(?=[ \t\n\r])|(?<=[A-Za-z])(?=[.,])")
