@@ -8,6 +8,7 @@ documents as it can: a source gains or loses its words mostly through its longer
 
 Newton's method finds the tilts. In each iteration Spark sums the dual's gradient and curvature over
 a table of counts per source and size, in which a dominant source is no larger than any other.
+Weights, targets and tilts are tables too, so every site of a crawl can be a source of its own.
 
 Rates become whole copies by order sampling (Rosen, 1997). A document gets its rate rounded down,
 and one more copy if its priority, a hash weighted by the rate's fraction, is within the source's
@@ -17,24 +18,27 @@ cutoff. The cutoff is where the source comes nearest to its target.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gamereach.functions.columns import quoted
 from gamereach.llm.documents import id_of, text_of
+from gamereach.operators.lookup import fits_in_memory, join_lookup
 from gamereach.operators.ordering import running_total
-from gamereach.runtime import checkpoint, collect_at_most, small_table, store
+from gamereach.runtime import checkpoint, small_table, store
 
 WORD = r"[^\x20\x09-\x0D]+"
 MAX_ITERATIONS = 100
 # A source's expected words may miss its target by this share. Rounding makes up the rest.
 TOLERANCE = 1e-6
+# With this tilt, or its negative, every rate is at the limit, or at 0.
+EXTREME_TILT = 1e9
 
-Source = str | None
-Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Sequence[float]]
+Weights = Mapping[str | None, float] | Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -42,125 +46,118 @@ class Recipe:
     """What a mix should hold.
 
     Attributes:
-        weights: The weight of each source, with 0 for those not named; or a function that gets the
-            sources by code point, null last, and returns their weights.
+        weights: The weight of each source, with 0 for those not named; or a function that adds
+            ``weight`` to a table with a row per ``source`` and its ``source_size``. A weight that
+            is null, NaN or negative counts as 0.
         budget: The words of the mix, as a multiple of the corpus's.
         max_copies: How often a document may appear.
-        max_sources: Sources are planned in one process, and more than these are refused.
     """
 
     weights: Weights
     budget: float = 1.0
     max_copies: int = 2
     seed: int = 0
-    max_sources: int = 100_000
 
-    def weights_of(self, sources: Sequence[Source]) -> Sequence[float]:
-        if callable(self.weights):
-            return self.weights(sources)
-        return [self.weights.get(source, 0.0) for source in sources]
-
-
-def share_out(total: float, weights: Sequence[float], limits: Sequence[float]) -> list[float]:
-    """Divide a total by weight. What exceeds a limit is shared among the others in the same way."""
-    shares = [0.0] * len(weights)
-    takers = [place for place, weight in enumerate(weights) if weight > 0]
-    weight_left = math.fsum(weights[place] for place in takers)
-    for place in sorted(takers, key=lambda place: limits[place] / weights[place]):
-        shares[place] = total * weights[place] / weight_left
-        if shares[place] >= limits[place]:
-            shares[place] = float(limits[place])
-            total, weight_left = total - limits[place], weight_left - weights[place]
-    return shares
-
-
-@dataclass
-class _Dual:
-    """One source's tilt, between bounds that close in on it so that no Newton step can stray."""
-
-    source: Source
-    source_size: int
-    target: float
-    tilt: float = 0.0
-    low: float = -math.inf
-    high: float = math.inf
-    solved: bool = False
+    def __post_init__(self) -> None:
+        if not (self.budget >= 0 and self.max_copies >= 1):
+            raise ValueError("The budget must be at least 0, and max_copies at least 1.")
 
-    @classmethod
-    def start(cls, source: Source, size: int, target: float, max_copies: int) -> _Dual:
-        """The tilt lies between 0 and what it would be if every document had one word."""
-        if target == 0:
-            return cls(source, size, target, tilt=-1e9, solved=True)
-        if target >= max_copies * size:
-            return cls(source, size, target, tilt=1e9, solved=True)
-        low, high = sorted((0.0, math.log(target / size)))
-        return cls(source, size, target, low=low, high=high)
-
-    def step(self, expected: float, curvature: float) -> None:
-        gradient = expected - self.target
-        self.solved = abs(gradient) <= TOLERANCE * self.target
-        if self.solved:
-            return
-        self.low, self.high = (self.low, self.tilt) if gradient > 0 else (self.tilt, self.high)
-        newton = self.tilt - gradient / curvature if curvature else math.nan
-        self.tilt = newton if self.low <= newton <= self.high else (self.low + self.high) / 2
+    def weigh(self, sources: DataFrame) -> DataFrame:
+        if callable(self.weights):
+            weighed = self.weights(sources)
+        else:
+            listed = [
+                {"key": {"source": source}, "weight": weight}
+                for source, weight in self.weights.items()
+            ]
+            schema = "key: struct<source: string>, weight: double"
+            named = small_table(sources.sparkSession, listed, schema)
+            weighed = join_lookup(sources, named, ["key"], "left", "source")
+        weight = F.nanvl(F.col("weight").cast("double"), F.lit(0.0))
+        return weighed.withColumn("weight", F.greatest(weight, F.lit(0.0)))
+
+
+def _exact_sum(terms: Column, decimals: int) -> Column:
+    """A sum that does not depend on the order in which tasks finish."""
+    return F.sum(terms.cast(f"decimal(38, {decimals})")).cast("double")
+
+
+def share_out(total: float, takers: DataFrame) -> DataFrame:
+    """Add ``target``: a total divided by ``weight``, with what exceeds a ``limit`` shared again."""
+    share, n_full_before = F.lit(0.0), -1
+    while True:
+        full = share >= F.col("limit")
+        n_full, used, weight_left = takers.agg(
+            F.count_if(full),
+            F.sum(F.when(full, F.col("limit")).otherwise(0)),
+            _exact_sum(F.when(~full, F.col("weight")), decimals=18),
+        ).first()
+        if n_full <= n_full_before or not weight_left:
+            return takers.withColumn("target", F.least(share, F.col("limit").cast("double")))
+        share, n_full_before = (total - used) * F.col("weight") / weight_left, n_full
 
 
 def _rate(max_copies: int) -> Column:
     return F.least(F.exp(F.col("tilt") * F.col("size")), F.lit(float(max_copies)))
 
 
-def _with_sources(rows: DataFrame, sources: DataFrame) -> DataFrame:
-    """Join rows to a table with one row per source, of which there are at most ``max_sources``."""
-    renamed = F.broadcast(sources.withColumnRenamed("source", "planned"))
-    return rows.join(renamed, F.col("source").eqNullSafe(F.col("planned"))).drop("planned")
+def _first_duals(targets: DataFrame) -> DataFrame:
+    """A tilt lies between 0 and what it would be if every document had one word."""
+    unused, full = F.col("target") == 0, F.col("target") >= F.col("limit")
+    farthest = F.ln(F.try_divide("target", "source_size"))
+    return targets.select(
+        "key",
+        "source_size",
+        "target",
+        F.when(unused, -EXTREME_TILT).when(full, EXTREME_TILT).otherwise(0.0).alias("tilt"),
+        F.least(farthest, F.lit(0.0)).alias("low"),
+        F.greatest(farthest, F.lit(0.0)).alias("high"),
+        (unused | full).alias("solved"),
+    )
 
 
-def _as_table(rows: DataFrame, duals: Sequence[_Dual]) -> DataFrame:
-    names = ("source", "source_size", "target", "tilt", "solved")
-    listed = [
-        {"source_no": number} | {name: getattr(dual, name) for name in names}
-        for number, dual in enumerate(duals)
-    ]
-    schema = (
-        "source_no: int, source: string, source_size: long, target: double, tilt: double, "
-        "solved: boolean"
+def _newton_step(histogram: DataFrame, duals: DataFrame, max_copies: int) -> DataFrame:
+    """Move every tilt once. Its bounds close in, and a step that would leave them halves them."""
+    tilt, target, gradient = F.col("tilt"), F.col("target"), F.col("gradient")
+    words = F.col("words") * _rate(max_copies)
+    growth = F.when(tilt * F.col("size") <= math.log(max_copies), words * F.col("size"))
+    solved = F.abs(gradient) <= TOLERANCE * F.greatest(target, F.lit(1.0))
+    low = F.when(gradient > 0, F.col("low")).otherwise(tilt)
+    high = F.when(gradient > 0, tilt).otherwise(F.col("high"))
+    newton = tilt - F.try_divide(gradient, "curvature")
+    moved = F.when(solved, tilt).when(newton.between(low, high), newton).otherwise((low + high) / 2)
+    return (
+        histogram.join(duals, "key")
+        .groupBy(duals.columns)
+        .agg(
+            (_exact_sum(words, decimals=12) - target).alias("gradient"),
+            _exact_sum(growth, decimals=12).alias("curvature"),
+        )
+        .withColumns({"tilt": moved, "low": low, "high": high, "solved": solved})
+        .select(duals.columns)
     )
-    return small_table(rows.sparkSession, listed, schema)
 
 
 def _balance(sizes: DataFrame, recipe: Recipe) -> DataFrame:
     """Per source: its size, its target, and the tilt under which its rates yield that target."""
-    histogram = checkpoint(sizes.groupBy("source", "size").agg(F.sum("size").alias("words")))
-    totals = histogram.groupBy("source").agg(F.sum("words"))
-    size_of = dict(collect_at_most(totals, recipe.max_sources, "sources"))
-    sources = sorted(size_of, key=lambda source: (source is None, source))
-    limits = [recipe.max_copies * size_of[source] for source in sources]
-    targets = share_out(recipe.budget * sum(size_of.values()), recipe.weights_of(sources), limits)
-    duals = [
-        _Dual.start(source, size_of[source], target, recipe.max_copies)
-        for source, target in zip(sources, targets)
-    ]
-    words = F.col("words") * _rate(recipe.max_copies)
-    below_limit = F.col("tilt") * F.col("size") <= math.log(recipe.max_copies)
+    histogram = checkpoint(sizes.groupBy("key", "size").agg(F.sum("size").alias("words")))
+    sources = histogram.groupBy("key").agg(F.sum("words").alias("source_size"))
+    sources = checkpoint(recipe.weigh(sources.withColumn("source", F.col("key.source"))))
+    total = sources.agg(F.sum("source_size")).first()[0] or 0
+    takers = sources.withColumn("limit", recipe.max_copies * F.col("source_size"))
+    duals = _first_duals(share_out(recipe.budget * total, takers))
+    # Solved sources drop out, so a table that is small at the start stays small.
+    is_small, finished = fits_in_memory(duals), []
     for _ in range(MAX_ITERATIONS):
-        if all(dual.solved for dual in duals):
-            return _as_table(sizes, duals)
-        derivatives = (
-            _with_sources(histogram, _as_table(sizes, duals).where("NOT solved"))
-            .groupBy("source_no")
-            .agg(F.sum(words), F.sum(F.when(below_limit, words * F.col("size"))))
-        )
-        for number, expected, curvature in derivatives.collect():
-            duals[number].step(_steady(expected), _steady(curvature or 0.0))
+        finished.append(duals.where("solved").drop("low", "high", "solved"))
+        unsolved = duals.where("NOT solved")
+        if unsolved.isEmpty():
+            return reduce(DataFrame.unionByName, finished)
+        unsolved = F.broadcast(unsolved) if is_small else unsolved
+        duals = checkpoint(_newton_step(histogram, unsolved, recipe.max_copies))
     raise ArithmeticError("The sources' tilts did not converge.")
 
 
-def _steady(total: float) -> float:
-    """A sum without the last digits, which depend on the order in which tasks finish."""
-    return float(f"{total:.8e}")
-
-
 @dataclass(frozen=True)
 class Mix:
     """A solved mix. A document's copies follow from its own row and its source's.
@@ -189,13 +186,14 @@ class Mix:
         rows = docs.select(
             F.struct("*").alias("row"),
             id_of(id_col).alias("doc_id"),
-            F.col(quoted(source_col)).cast("string").alias("source"),
+            # Inside a struct, the null source joins like any other.
+            F.struct(F.col(quoted(source_col)).cast("string").alias("source")).alias("key"),
             F.regexp_count(text_of(text_col), F.lit(WORD)).cast("long").alias("size"),
         )
         sizes = store(rows.drop("row"), "document-sizes")
         sources = _balance(sizes, recipe)
         cutoffs = _cutoffs(_rated(sizes, sources, recipe))
-        return cls(recipe, rows, sizes, checkpoint(sources.join(cutoffs, "source_no", "left")))
+        return cls(recipe, rows, sizes, checkpoint(sources.join(cutoffs, "key", "left")))
 
     def _with_copies(self, rows: DataFrame) -> DataFrame:
         extra = F.coalesce(F.col("priority") <= F.col("cutoff"), F.lit(False)).cast("int")
@@ -206,7 +204,7 @@ class Mix:
         """Per row: its ``size``, its source's size and target, and the words ``taken`` from it."""
         taken = (F.col("copies") * F.col("size")).alias("taken")
         return self._with_copies(self.sizes).select(
-            "doc_id", "size", "source_size", "target", taken, "source", "rate", "copies"
+            "doc_id", "size", "source_size", "target", taken, "key.source", "rate", "copies"
         )
 
     def documents(self, interleaved: bool = False) -> DataFrame:
@@ -214,7 +212,8 @@ class Mix:
 
         Args:
             interleaved: Shuffle them into a seeded order, so that neither a source's documents nor
-                a document's copies follow each other. Otherwise no text is shuffled.
+                a document's copies follow each other. Otherwise no text is shuffled, unless there
+                are too many sources to broadcast.
         """
         copies = F.expr("posexplode(array_repeat(true, copies)) AS (copy_no, taken)")
         rows = self._with_copies(self.rows).select("row", "doc_id", "size", copies)
@@ -231,23 +230,24 @@ def _rated(rows: DataFrame, sources: DataFrame, recipe: Recipe) -> DataFrame:
     draw = (F.shiftrightunsigned(hashed, 12) + 0.5) / 2**52
     fraction = F.col("rate") - F.floor("rate")
     priority = F.when(fraction > 0, F.ln(draw / (1 - draw)) - F.ln(fraction / (1 - fraction)))
-    return _with_sources(rows, sources).withColumn("rate", rate).withColumn("priority", priority)
+    tilted = join_lookup(rows, sources, ["key"], "inner", "doc_id")
+    return tilted.withColumn("rate", rate).withColumn("priority", priority)
 
 
 def _cutoffs(rated: DataFrame) -> DataFrame:
     """Per source, the last priority whose extra copies bring it nearer to its target."""
-    missing = rated.groupBy("source_no").agg(
+    missing = rated.groupBy("key").agg(
         (F.max("target") - F.sum(F.floor("rate") * F.col("size"))).alias("missing")
     )
     offers = (
         rated.where("priority IS NOT NULL")
-        .groupBy("source_no", "priority")
+        .groupBy("key", "priority")
         .agg(F.sum("size").alias("words"))
     )
+    in_order = running_total(offers, "earlier", F.col("words"), ["priority"], ["key"])
     return (
-        running_total(offers, "earlier", F.col("words"), ["priority"], ["source_no"])
-        .join(F.broadcast(missing), "source_no")
+        join_lookup(in_order, missing, ["key"], "inner", "priority")
         .where("earlier + words / 2 <= missing")
-        .groupBy("source_no")
+        .groupBy("key")
         .agg(F.max("priority").alias("cutoff"))
     )

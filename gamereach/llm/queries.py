@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from itertools import cycle
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gamereach.llm.exact_dedup import exact_duplicate_groups
-from gamereach.llm.mixing import Mix, Recipe, Source
+from gamereach.llm.mixing import Mix, Recipe
 from gamereach.llm.near_dedup import Similarity, near_duplicate_groups
 from gamereach.llm.packing import pack_documents
 from gamereach.llm.passage_dedup import remove_repeated_passages
@@ -17,6 +14,7 @@ from gamereach.llm.quality import QualityModel, score_quality
 from gamereach.llm.search import quantise, top_k
 from gamereach.llm.tokenizing import tokenizer_file
 from gamereach.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
+from gamereach.operators.ordering import number_rows
 from gamereach.runtime import spread
 from gamereach.sources.tables import read_table
 
@@ -31,8 +29,11 @@ URL_RULES = (
 )
 
 
-def rotating_weights(sources: Sequence[Source]) -> list[int]:
-    return [weight for _, weight in zip(sources, cycle((3, 1, 2)))]
+def rotating_weights(sources: DataFrame) -> DataFrame:
+    """Weigh sources 3, 1, 2 in turn, in the order of their code points and with null last."""
+    sources = sources.withColumn("unnamed", F.isnull("source"))
+    numbered = number_rows(sources, "place", ["unnamed", "source"])
+    return numbered.withColumn("weight", F.expr("array(3, 1, 2)[place % 3]"))
 
 
 MIX = Recipe(rotating_weights, budget=1.5, max_copies=2)

@@ -8,6 +8,7 @@ from collections import Counter
 from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 from pytest import approx
 
 from gamereach.llm.mixing import Mix, Recipe, share_out
@@ -26,10 +27,26 @@ def mix(spark) -> Mix:
     return Mix.solve(table(spark, ROWS, SCHEMA), MIX)
 
 
-def test_excess_is_shared_again_until_no_limit_is_passed():
-    assert share_out(90, [1, 1, 1], [10, 35, 100]) == [10, 35, 45]
-    assert share_out(60, [3, 1, 2, 0], [100] * 4) == [30, 10, 20, 0]
-    assert share_out(60, [1, 1], [5, 0]) == [5, 0]
+def reshared(total: float, weights: list[int], limits: list[int]) -> list[float]:
+    shares = [total * weight / sum(weights) for weight in weights]
+    while excess := sum(max(share - limit, 0) for share, limit in zip(shares, limits)):
+        free = [weight * (share < limit) for weight, share, limit in zip(weights, shares, limits)]
+        extras = [excess * weight / sum(free) for weight in free]
+        shares = [min(share, limit) + extra for share, limit, extra in zip(shares, limits, extras)]
+    return shares
+
+
+@pytest.mark.parametrize(
+    ("total", "weights", "limits", "expected"),
+    [
+        (90, [1, 1, 1], [10, 35, 100], [10, 35, 45]),
+        (60, [3, 1, 2, 0], [100] * 4, [30, 10, 20, 0]),
+        (60, [1, 1], [5, 0], [5, 0]),
+    ],
+)
+def test_excess_is_shared_again_until_no_limit_is_passed(spark, total, weights, limits, expected):
+    takers = table(spark, list(zip(weights, limits)), "weight double, limit long")
+    assert [row.target for row in share_out(total, takers).collect()] == expected
 
 
 def test_every_source_comes_within_half_a_document_of_its_target(mix):
@@ -39,9 +56,10 @@ def test_every_source_comes_within_half_a_document_of_its_target(mix):
     order = ["B", "a", "hot", "tiny", "void", None]
     by_source = [[row for row in report if row.source == source] for source in order]
     sizes = [sum(row.size for row in rows) for rows in by_source]
-    targets = share_out(1.5 * sum(sizes), [3, 1, 2, 3, 1, 2], [2 * size for size in sizes])
+    targets = reshared(1.5 * sum(sizes), [3, 1, 2, 3, 1, 2], [2 * size for size in sizes])
     for rows, size, target in zip(by_source, sizes, targets):
-        assert {(row.source_size, row.target) for row in rows} == {(size, target)}
+        (reported,) = {(row.source_size, row.target) for row in rows}
+        assert reported == (size, approx(target, rel=1e-14))
         assert sum(row.rate * row.size for row in rows) == approx(target, rel=1e-5)
         assert abs(sum(row.taken for row in rows) - target) <= 100
         assert all(math.floor(row.rate) <= row.copies <= math.ceil(row.rate) <= 2 for row in rows)
@@ -75,3 +93,20 @@ def test_named_weights_leave_other_sources_out_and_cope_with_a_giant_text(spark)
     totals = {row[0]: row[1:] for row in report.groupBy("source", "target").sum("taken").collect()}
     assert totals["a"] == (0, 0)
     assert all(abs(taken - target) <= 100 for target, taken in totals.values())
+
+
+def test_more_sources_than_can_be_broadcast_are_weighed_by_their_size(spark):
+    docs = spark.range(360_000).selectExpr(
+        "id AS doc_id",
+        "repeat('w ', 1 + pmod(hash(id), 4)) AS text",
+        "if(id % 3 = 0, 'hot', 'site' || id DIV 3) AS source",
+    )
+    recipe = Recipe(lambda sources: sources.withColumn("weight", F.pow("source_size", 0.9)))
+    per_source = Mix.solve(docs, recipe).report().groupBy("source", "source_size", "target")
+    n_sources, given, wanted, worst = (
+        per_source.agg(F.sum("taken").alias("taken"))
+        .selectExpr("count(*)", "sum(source_size)", "sum(target)", "max(abs(taken - target))")
+        .first()
+    )
+    assert (n_sources, wanted) == (120_001, approx(given))
+    assert worst <= 2
