@@ -1,4 +1,8 @@
-"""Allow or block URLs: by rule where one fits, and otherwise by a model learned from the rules."""
+"""Allow or block URLs: by rule where one fits, and otherwise by a model learned from the rules.
+
+Rules are found by equality joins, first on the domains that a host lies in and then on the
+beginnings of its path. An address thus costs about the same under five rules as under millions.
+"""
 
 from __future__ import annotations
 
@@ -9,11 +13,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gamereach.functions.columns import constant
 from gamereach.llm.documents import id_of, text_of
 from gamereach.llm.url_model import Training, UrlModel, address_digest
-from gamereach.operators.lookup import join_salted
-from gamereach.runtime import shuffle_partitions, store
+from gamereach.operators.lookup import join_lookup, join_salted
+from gamereach.runtime import checkpoint, shuffle_partitions, small_table, store
 
 ALLOW, BLOCK = "allow", "block"
 HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
@@ -21,7 +24,7 @@ HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 
 @dataclass(frozen=True)
 class Rule:
-    """A verdict for a lower-case host with all its subdomains, on paths that start alike."""
+    """A verdict for a host with all its subdomains, on paths that start alike."""
 
     verdict: str
     host: str
@@ -32,10 +35,13 @@ class Rule:
             raise ValueError(f"A verdict is {ALLOW} or {BLOCK}, not {self.verdict}.")
 
 
+def _lower_case(text: Column) -> Column:
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def host_of(url: Column) -> Column:
     """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z in lower case."""
-    host = F.regexp_extract(url, HOST_AND_PATH, 1)
-    return F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
+    return _lower_case(F.regexp_extract(url, HOST_AND_PATH, 1))
 
 
 def path_of(url: Column) -> Column:
@@ -43,24 +49,40 @@ def path_of(url: Column) -> Column:
     return F.regexp_extract(url, HOST_AND_PATH, 2)
 
 
-def fitting_rule(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
-    """The longest rule that fits, as ``(verdict, host, path)``, or null. Earlier rules win ties."""
-    longest_first = sorted(rules, key=lambda rule: -len(rule.host + rule.path))
-    listed = constant(
-        [vars(rule) for rule in longest_first],
-        "array<struct<verdict: string, host: string, path: string>>",
-    )
+def _distinct_rules(rules: DataFrame) -> DataFrame:
+    """One row per ``domain`` and path ``prefix``, with whether any rule for them has it blocked."""
+    verdict = F.col("verdict")
+    unknown = F.raise_error(f"A rule's verdict is {ALLOW} or {BLOCK}.")
+    blocked = F.when(verdict.isin(ALLOW, BLOCK), verdict == BLOCK).otherwise(unknown)
+    keys = _lower_case(F.col("host")).alias("domain"), text_of("path").alias("prefix")
+    return checkpoint(rules.groupBy(*keys).agg(F.max(blocked).alias("blocked")))
 
-    def fits(rule: Column) -> Column:
-        in_domain = (host == rule["host"]) | host.endswith(F.concat(F.lit("."), rule["host"]))
-        return in_domain & path.startswith(rule["path"])
 
-    return F.get(F.filter(listed, fits), 0)
+def _apply_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
+    """Per distinct ``host`` and ``path``: their ``address``, its ``rule`` and ``blocked``."""
+    n_labels = 1 + (rules.selectExpr("max(regexp_count(domain, '[.]'))").first()[0] or 0)
+    domains = f"transform(sequence(1, {n_labels}), n -> substring_index(host, '.', -n))"
+    in_domains = addresses.selectExpr(
+        "*", "host || path AS address", f"explode(array_distinct({domains})) AS domain"
+    )
+    # However many rules a domain has, its longest rule bounds this set.
+    lengths = rules.groupBy("domain").agg(F.collect_set(F.length("prefix")).alias("lengths"))
+    beginnings = join_lookup(in_domains, lengths, ["domain"], "left", "address").withColumn(
+        "prefix", F.expr("explode_outer(transform(lengths, n -> left(path, n)))")
+    )
+    rule = F.concat("domain", "prefix").alias("rule")
+    ranked = F.struct(F.length(rule), F.length("domain"), rule, "blocked")
+    return (
+        join_lookup(beginnings, rules, ["domain", "prefix"], "left", "address")
+        .groupBy("host", "path", "address")
+        .agg(F.max(F.when(F.col("blocked").isNotNull(), ranked)).alias("longest"))
+        .select("address", "longest.rule", "longest.blocked")
+    )
 
 
 def judge_urls(
     pages: DataFrame,
-    rules: Sequence[Rule],
+    rules: Sequence[Rule] | DataFrame,
     threshold: float = 0.5,
     training: Training = Training(),
     id_col: str = "page_id",
@@ -74,32 +96,37 @@ def judge_urls(
     empty host and path. Repeated rows and null ids are judged like any other, an empty table gives
     an empty result, and other columns are ignored.
 
+    Args:
+        rules: A list, or a table of any size with ``verdict``, ``host`` and ``path``, in which a
+            null host fits nothing and a null path everything. Of the rules that fit, the longest
+            wins, then the one with the longer host, and then the one that blocks.
+
     Returns:
         ``page_id``, ``host``, ``path``, ``rule`` (its host and path, or null), ``verdict``, and the
         model's ``log_ratio`` and ``block_probability``.
     """
+    if not isinstance(rules, DataFrame):
+        schema = "verdict: string, host: string, path: string"
+        rules = small_table(pages.sparkSession, map(vars, rules), schema)
     url = text_of(url_col)
     parsed = pages.select(
         id_of(id_col).alias("page_id"), host_of(url).alias("host"), path_of(url).alias("path")
-    ).withColumns(
-        {
-            "address": F.concat("host", "path"),
-            "rule": fitting_rule(F.col("host"), F.col("path"), rules),
-        }
-    )
-    blocked = F.max(F.col("rule.verdict") == BLOCK).alias("blocked")
-    addresses = store(parsed.groupBy("address").agg(blocked), "addresses")
+    ).withColumn("address", F.concat("host", "path"))
+    distinct = parsed.select("host", "path").distinct()
+    addresses = store(_apply_rules(distinct, _distinct_rules(rules)), "addresses")
+    digest = address_digest(F.col("address")).alias("digest")
+    ruled = addresses.where("rule IS NOT NULL").select(digest, "rule", "blocked")
     # Each address becomes a row per character, so its few bytes understate the work on it.
     addresses = addresses.repartition(shuffle_partitions(pages.sparkSession), "address")
     model = UrlModel.fit(addresses.where("blocked IS NOT NULL"), training)
-    keyed = parsed.withColumn("digest", address_digest(F.col("address")))
-    by_model = F.when(F.col("block_probability") > threshold, BLOCK).otherwise(ALLOW)
-    return join_salted(keyed, model.score(addresses), ["digest"], "left", "page_id").select(
+    judged = model.score(addresses).join(ruled, "digest", "left")
+    blocked = F.coalesce("blocked", F.col("block_probability") > threshold)
+    return join_salted(parsed.select("*", digest), judged, ["digest"], "left", "page_id").select(
         "page_id",
         "host",
         "path",
-        F.concat("rule.host", "rule.path").alias("rule"),
-        F.coalesce("rule.verdict", by_model).alias("verdict"),
+        "rule",
+        F.when(blocked, BLOCK).otherwise(ALLOW).alias("verdict"),
         "log_ratio",
         "block_probability",
     )

@@ -6,6 +6,7 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import pytest
 from pytest import approx
 
 from gamereach.llm.queries import URL_RULES
@@ -41,6 +42,36 @@ def test_the_longest_fitting_rule_decides(spark, capsys):
     assert "Python" not in plan_of(judged, capsys)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_table_of_rules_decides_like_trying_each_rule(spark):
+    rng = random.Random(1)
+
+    def address(least: int, most: int) -> tuple[str, str]:
+        host, path = (rng.choices("abc", k=rng.randint(least, most)) for _ in range(2))
+        return ".".join(host), "/" + "".join(path)
+
+    rules = [(rng.choice([ALLOW, BLOCK]), *address(2, 3)) for _ in range(150)]
+    rules += [(BLOCK, "A.A.A", None), (BLOCK, None, "/")]
+
+    def longest(host: str, path: str) -> tuple:
+        usable = [(verdict, own.lower(), start or "") for verdict, own, start in rules if own]
+        fitting = [
+            (len(own + start), len(own), own + start, verdict)
+            for verdict, own, start in usable
+            if f".{host}".endswith(f".{own}") and path.startswith(start)
+        ]
+        return max(fitting)[2:] if fitting else (None,)
+
+    pages = [(number, "http://" + "".join(address(1, 5))) for number in range(600)]
+    listed = table(spark, rules, "verdict string, host string, path string")
+    judged = judge_urls(table(spark, pages, SCHEMA), listed, training=Training(max_order=1))
+    rows = judged.collect()
+    assert sorted(row.page_id for row in rows) == list(range(len(pages)))
+    for row in rows:
+        expected = longest(row.host, row.path)
+        assert (row.rule, row.verdict)[: len(expected)] == expected
+
+
 def test_the_model_judges_hosts_that_no_rule_names(spark):
     rng = random.Random(0)
 
