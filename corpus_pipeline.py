@@ -3,6 +3,9 @@
 Each stage takes the session, the documents that its predecessor kept, and the folder of tables. All
 but the last return rows with the columns they were given. Null and empty texts leave in the first
 stage, repeated rows in the second, and an empty table passes through all five.
+
+``run`` lists where each document ends up. ``publish``, which the command line calls, writes the
+sequences themselves, and can be started again after a stop.
 """
 
 from __future__ import annotations
@@ -14,10 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from gamereach.llm.exact_dedup import drop_exact_duplicates
 from gamereach.llm.mixing import Mix
 from gamereach.llm.near_dedup import drop_near_duplicates
+from gamereach.llm.packing import assemble_sequences, pack_documents
 from gamereach.llm.quality import QualityModel, drop_low_quality
-from gamereach.llm.queries import MIX, packing_manifest
+from gamereach.llm.queries import END_OF_DOCUMENT, MIX, PACKING_TOKENIZER, packing_manifest
+from gamereach.llm.tokenizing import tokenizer_file
 from gamereach.runtime import build_session, spread, store
+from gamereach.sources.files import read_json, write_json
 from gamereach.sources.tables import read_table
+from gamereach.sources.versions import VersionedFolder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,12 +70,37 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The sequences whose pieces ``pack`` lists, with their token ids and document boundaries."""
+    pieces = pack_documents(docs, tokenizer_file(PACKING_TOKENIZER), END_OF_DOCUMENT)
+    return assemble_sequences(pieces, pad_id=END_OF_DOCUMENT)
+
+
+def publish(spark: SparkSession, sf_dir: str, output: str) -> str:
+    """Write each stage's result under ``output``, and return the path of the training sequences.
+
+    A stage that has been published from the same input is not run again, so a job that was stopped
+    goes on after its last finished stage. Inputs are told apart by their paths: if the documents
+    change in place, take a new output folder.
+    """
+    path = f"{sf_dir}/documents.parquet"
+    for name, stage in [*STAGES[:-1], ("sequences", pack_sequences)]:
+        folder = VersionedFolder(spark, f"{output}/{name}")
+        version = folder.latest()
+        if version is None or read_json(spark, f"{version.path}/input.json") != path:
+            with folder.publish() as version:
+                version.write("rows", stage(spark, spark.read.parquet(path), sf_dir))
+                write_json(spark, f"{version.path}/input.json", path)
+        path = f"{version.path}/rows"
+    return path
+
+
 def main() -> None:
     parser = ArgumentParser(description=__doc__)
     parser.add_argument("tables", help="folder that holds documents.parquet")
-    parser.add_argument("output", help="new folder for the pieces of the packed sequences")
+    parser.add_argument("output", help="folder for the stages' results and the sequences")
     args = parser.parse_args()
-    run(build_session("corpus pipeline"), args.tables).write.parquet(args.output)
+    print(publish(build_session("corpus pipeline"), args.tables, args.output))
 
 
 if __name__ == "__main__":

@@ -71,3 +71,33 @@ def test_each_stage_of_the_pipeline_works_on_what_the_last_one_kept(spark, odd_d
     assert after == pytest.approx(1.5 * before, rel=0.02)
     packed = [piece.doc_id for piece in pieces if piece.start == 0]
     assert sorted(packed) == sorted(row.doc_id for row in mixed)
+
+
+def test_a_stopped_pipeline_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    tables, output, calls = str(tmp_path), str(tmp_path / "output"), []
+    docs = spark.range(40).selectExpr("id AS doc_id", "repeat('word ', 300) AS text")
+    docs.write.parquet(f"{tables}/documents.parquet")
+
+    def halve(spark, docs, sf_dir):
+        calls.append("halve")
+        return docs.where("doc_id < 20")
+
+    def stop_once(spark, docs, sf_dir):
+        calls.append("stop_once")
+        if calls.count("stop_once") == 1:
+            raise InterruptedError
+        return docs
+
+    stages = [("halve", halve), ("stop_once", stop_once), corpus_pipeline.STAGES[-1]]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.publish(spark, tables, output)
+    path = corpus_pipeline.publish(spark, tables, output)
+    assert corpus_pipeline.publish(spark, tables, output) == path
+    assert calls == ["halve", "stop_once", "stop_once"]
+
+    sequences = spark.read.parquet(path).collect()
+    assert {len(row.input_ids) for row in sequences} == {4096}
+    assert {piece.doc_id for row in sequences for piece in row.boundaries} == set(range(20))
+    ends = sum(row.input_ids[: row.n_tokens].count(queries.END_OF_DOCUMENT) for row in sequences)
+    assert ends == 20
