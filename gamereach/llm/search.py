@@ -194,7 +194,7 @@ def top_k(
     )
     n_across, n_down = _grid(queries.unionByName(candidates), block_bytes)
     dealt = _deal(queries.distinct(), "across", n_across, "down", n_down).unionByName(
-        _deal(candidates, "down", n_down, "across", n_across)
+        _deal(_rankable(candidates, k), "down", n_down, "across", n_across)
     )
     n_tasks = min(n_across * n_down, shuffle_partitions(spark))
     # A task gets neighbouring cells, so that it can merge a query's hits before the shuffle.
@@ -211,6 +211,13 @@ def top_k(
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
+def _rankable(candidates: DataFrame, k: int) -> DataFrame:
+    """At most ``k`` copies of a row. More could get no rank, and would all crowd into one block."""
+    counted = candidates.groupBy(candidates.columns).count()
+    copies = counted.withColumn("count", F.expr(f"explode(sequence(1, least(count, {k})))"))
+    return copies.drop("count")
+
+
 def _grid(rows: DataFrame, block_bytes: int) -> tuple[int, int]:
     """How many blocks of queries and of candidates fit the size and give every core some work."""
     n_queries, n_rows, longest = rows.selectExpr(
@@ -224,6 +231,6 @@ def _grid(rows: DataFrame, block_bytes: int) -> tuple[int, int]:
 
 def _deal(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
     """Each row in one block of its own side, once for every block of the other side."""
-    return rows.withColumn(own, F.pmod(F.hash("id"), F.lit(n_own))).withColumn(
+    return rows.withColumn(own, F.pmod(F.hash("id", "vector"), F.lit(n_own))).withColumn(
         other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1)))
     )

@@ -44,6 +44,14 @@ def test_hits_equal_those_from_all_pairs(spark, metric, block_bytes):
     assert sorted(found.collect()) == brute_force(rows, 7, metric)
 
 
+def test_an_id_with_most_of_the_rows_takes_a_rank_for_each_that_earns_one(spark):
+    rows = [(0, [1, 1]), (20, [-1, 0]), (40, [0, 1]), *[(9, [0, 90])] * 3]
+    rows += [(7, [-5, 2])] * 500 + [(7, [number, 1]) for number in range(500)]
+    known = table(spark, rows, SCHEMA)
+    found = top_k(known.where("vec_id % 20 = 0"), known, 7, block_bytes=10_000)
+    assert sorted(found.collect()) == brute_force(rows, 7, Metric.INNER_PRODUCT)
+
+
 def test_scores_too_large_for_doubles_stay_exact(spark, capsys):
     big = 2**30
     rows = [(0, [big, 1]), (1, [big, 1]), (2, [big, 2]), (3, [big, 3])]
