@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gamereach.functions.columns import quoted
+from gamereach.operators.landmarks import landmarks_for
 from gamereach.runtime import MAX_CONCURRENT_STEPS
 
 Forest = RandomForestRegressionModel | RandomForestClassificationModel
@@ -90,19 +91,35 @@ def arranged(rows: DataFrame, key: str, label: str, n_partitions: int) -> DataFr
     return rows.repartition(n_partitions, key).sortWithinPartitions(label, key)
 
 
+def _with_landmarks(
+    rows: DataFrame, label: str, settings: ForestSettings
+) -> tuple[DataFrame, dict]:
+    """The rows to fit on and the learner's parameters. No leaf may hold landmarks alone."""
+    n_rows = rows.count()
+    landmarks = landmarks_for(rows, n_rows, settings.max_bins)
+    if landmarks is None:
+        return rows, settings.as_params()
+    real = rows.select("features", quoted(label), F.lit(1.0).alias("row_weight"))
+    added = landmarks.withColumns({label: F.lit(0), "row_weight": F.lit(0.0)})
+    weighing = {"weightCol": "row_weight", "minWeightFractionPerNode": 0.5 / n_rows}
+    return real.unionByName(added), settings.as_params() | weighing
+
+
 def fit_regressor(
     rows: DataFrame, label: str, settings: ForestSettings
 ) -> RandomForestRegressionModel:
     """A forest that minimizes squared error."""
-    return RandomForestRegressor(labelCol=label, **settings.as_params()).fit(rows)
+    rows, params = _with_landmarks(rows, label, settings)
+    return RandomForestRegressor(labelCol=label, **params).fit(rows)
 
 
 def fit_classifier(
     rows: DataFrame, label: str, n_classes: int, settings: ForestSettings
 ) -> RandomForestClassificationModel:
     """A forest that also adds ``probability``, with a place for classes that the rows lack."""
+    rows, params = _with_landmarks(rows, label, settings)
     declared = rows.withMetadata(label, {"ml_attr": {"type": "nominal", "num_vals": n_classes}})
-    return RandomForestClassifier(labelCol=label, **settings.as_params()).fit(declared)
+    return RandomForestClassifier(labelCol=label, **params).fit(declared)
 
 
 def only_slots(rows: DataFrame, slots: Sequence[int]) -> DataFrame:

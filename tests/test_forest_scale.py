@@ -9,12 +9,13 @@ import pytest
 
 from gamereach.catalog import Layout
 from gamereach.model import training
+from gamereach.model.features import NUMERIC, Feature, FeatureSpace
 from gamereach.model.recipe import Recipe
 from gamereach.model.training import LABEL, TrainingSet
 from gamereach.operators import forest
 from gamereach.operators.forest import ForestSettings
 from gamereach.plans import encoding, selection
-from gamereach.runtime import MODEL_SETTING, TooLargeError
+from gamereach.runtime import MODEL_SETTING, TooLargeError, checkpoint
 from tests.samples import QUICK
 
 N_RARE = 8
@@ -50,6 +51,25 @@ def test_rare_indicators_still_get_splits_after_slicing(rare_tags):
     assert forest.fit_regressor(sliced, LABEL, RARE_FOREST).featureImportances.toArray().all()
 
 
+def test_nearly_constant_measures_get_splits_that_mllib_alone_would_miss(spark, monkeypatch):
+    games = spark.range(0, 200_000, 1, 4).selectExpr(
+        f"int(id < {6 * N_RARE}) AS {LABEL}",
+        f"double({LABEL} * (1 + id * id) * if(id % 2 = 0, 1, -1)) AS value",
+        f"array(struct(int(id % {N_RARE}) AS slot, value)) AS entries",
+    )
+    measures = [Feature(f"measure{slot}", NUMERIC, f"measure{slot}") for slot in range(N_RARE)]
+    rows = checkpoint(FeatureSpace(measures, {}).with_vectors(games))
+    regressor = forest.fit_regressor(rows, LABEL, RARE_FOREST)
+    assert regressor.featureImportances.toArray().all()
+    scores = regressor.transform(rows).groupBy(LABEL).avg("score")
+    assert dict(scores.collect()) == {0: 0, 1: pytest.approx(1, abs=0.15)}
+    sliced = forest.only_slots(rows, range(1, N_RARE))
+    assert forest.fit_classifier(sliced, LABEL, 2, RARE_FOREST).featureImportances.toArray().all()
+
+    monkeypatch.setattr(forest, "landmarks_for", lambda *arguments: None)
+    assert not forest.fit_regressor(rows, LABEL, RARE_FOREST).featureImportances.toArray().all()
+
+
 def test_an_indicator_counts_as_set_above_one_half(spark, rare_model):
     texts = ["0", "1", "2", "0.5", "0.51", "-1", "1e30"]
     table = spark.createDataFrame([(text, text) for text in texts], "sent string, Tag_rare0 string")
