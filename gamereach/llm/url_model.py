@@ -6,7 +6,8 @@ smoothing. An address's score is the mean, over its characters and its end, of t
 under the blocked model less that under the allowed one. A logistic curve, fitted on held-out
 addresses, turns scores into probabilities.
 
-Counting and scoring are built-in Spark expressions.
+Counting and scoring are built-in Spark expressions. The models are tables that grow with the
+addresses they learn from, so they are joined by key and never have to fit in one process.
 """
 
 from __future__ import annotations
@@ -18,7 +19,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gamereach.runtime import checkpoint
+from gamereach.operators.lookup import join_salted
+from gamereach.runtime import store
 
 CLASSES = ("blocked", "allowed")
 START, END = "\x02", "\x03"
@@ -27,6 +29,8 @@ ALPHABET_SIZE = 256
 # Calibration sees scores rounded to this many decimals, which bounds the rows it collects.
 SCORE_DECIMALS = 3
 
+_CONTEXT = "left(run, length(run) - 1)"
+
 
 @dataclass(frozen=True)
 class Training:
@@ -35,14 +39,11 @@ class Training:
     Attributes:
         max_order: The most characters that a prediction may look back.
         min_count: A run of characters seen less often is left to the lower orders.
-        min_share: So is one at a smaller share of all places. Each order therefore has at most
-            ``1 / min_share`` runs, on any amount of data, and the model can be broadcast.
         holdout_folds: One address in so many is held out for calibration.
     """
 
     max_order: int = 6
     min_count: int = 3
-    min_share: float = 1e-5
     holdout_folds: int = 5
 
 
@@ -52,15 +53,21 @@ def _windows(address: Column, max_order: int) -> Column:
     return F.regexp_extract_all(padded, F.lit(f"(?s)(?=(.{{{max_order + 1}}}))."), 1)
 
 
+def _with_runs(windows: DataFrame, max_order: int) -> DataFrame:
+    """A row per ``window`` and ``order``, with the ``run`` of its last ``order + 1`` characters."""
+    orders = F.explode(F.sequence(F.lit(0), F.lit(max_order)))
+    return windows.withColumn("order", orders).withColumn("run", F.expr("right(window, order + 1)"))
+
+
 @dataclass(frozen=True)
 class MarkovPair:
     """Both classes' models.
 
     Attributes:
-        runs: Per ``run`` of ``order + 1`` characters and class, the ``own`` share of its last
-            character after the others.
-        contexts: Per ``context`` of ``order`` characters and class, the weight ``lower`` that is
-            left for the next lower order.
+        runs: Per ``run`` of characters and class, how often it was seen.
+        contexts: Per ``context``, which is a run without its last character, and class: the total
+            ``all`` that its runs are shares of, and the weight ``lower`` that is left for the next
+            lower order.
     """
 
     runs: DataFrame
@@ -69,20 +76,21 @@ class MarkovPair:
 
     @classmethod
     def count(cls, examples: DataFrame, training: Training) -> MarkovPair:
-        counts = checkpoint(
+        windows = (
             examples.select("blocked", F.explode(_windows(F.col("address"), training.max_order)))
             .groupBy(F.col("col").alias("window"))
             .agg(F.count_if("blocked").alias("blocked"), F.expr("count_if(NOT blocked) AS allowed"))
-            .withColumn("order", F.explode(F.sequence(F.lit(0), F.lit(training.max_order))))
-            .groupBy("order", F.expr("right(window, order + 1) AS run"))
-            .agg(*(F.sum(name).alias(name) for name in CLASSES))
-            .withColumn("context", F.expr("left(run, order)"))
         )
-        seen = F.col("blocked") + F.col("allowed")
-        n_places = counts.where("order = 0").agg(F.sum(seen)).first()[0] or 0
-        frequent = seen >= max(training.min_count, training.min_share * n_places)
-        totals = checkpoint(
-            counts.groupBy("order", "context")
+        counts = store(
+            _with_runs(windows, training.max_order)
+            .groupBy("run")
+            .agg(*(F.sum(name).alias(name) for name in CLASSES)),
+            "url-runs",
+        )
+        frequent = F.col("blocked") + F.col("allowed") >= training.min_count
+        lower = {f"{name}_lower": 1 - _share(f"{name}_own", name) for name in CLASSES}
+        contexts = (
+            counts.groupBy(F.expr(_CONTEXT).alias("context"))
             .agg(
                 F.bool_or(frequent).alias("needed"),
                 # Witten-Bell: each distinct follower also counts once for the lower order.
@@ -90,38 +98,42 @@ class MarkovPair:
                 *(F.sum(F.when(frequent, F.col(name))).alias(f"{name}_own") for name in CLASSES),
             )
             .where("needed")
+            .withColumns(lower)
+            .select("context", *(f"{name}_all" for name in CLASSES), *lower)
         )
-
-        def share(part: str, name: str) -> Column:
-            return F.coalesce(F.try_divide(part, f"{name}_all"), F.lit(0.0))
-
-        runs = counts.where(frequent).join(F.broadcast(totals), ["order", "context"])
-        own = [share(name, name).alias(f"{name}_own") for name in CLASSES]
-        lower = [(1 - share(f"{name}_own", name)).alias(f"{name}_lower") for name in CLASSES]
-        contexts = totals.select("order", "context", *lower)
-        return cls(checkpoint(runs.select("order", "run", *own)), contexts, training.max_order)
+        return cls(counts.where(frequent), store(contexts, "url-contexts"), training.max_order)
 
     def probabilities(self, windows: DataFrame) -> DataFrame:
-        """Add each class's probability, ``<class>_p``, for the last character of ``window``."""
-        windows = windows.withColumns({f"{name}_p": F.lit(1 / ALPHABET_SIZE) for name in CLASSES})
-        blended = {
-            f"{name}_p": F.expr(f"coalesce({name}_own, 0) + coalesce({name}_lower, 1) * {name}_p")
-            for name in CLASSES
-        }
-        for order in range(self.max_order + 1):
-            start = self.max_order - order + 1
-            contexts, runs = (
-                F.broadcast(table.where(F.col("order") == order).drop("order"))
-                for table in (self.contexts, self.runs)
+        """Per distinct ``window``, each class's probability ``<class>_p`` of its last character."""
+        distinct = store(windows.select("window").distinct(), "url-windows")
+        runs = _with_runs(distinct, self.max_order)
+        # Among distinct runs, a context has one row per following character, so no key is frequent.
+        terms = (
+            runs.select("run")
+            .distinct()
+            .join(self.runs, "run", "left")
+            .join(self.contexts, F.expr(_CONTEXT) == F.col("context"), "left")
+            .select(
+                "run",
+                *(_share(name, name).alias(f"{name}_own") for name in CLASSES),
+                *(F.expr(f"coalesce({name}_lower, 1) AS {name}_lower") for name in CLASSES),
             )
-            context, run = (F.substring("window", start, length) for length in (order, order + 1))
-            windows = (
-                windows.join(contexts, context == F.col("context"), "left")
-                .join(runs, run == F.col("run"), "left")
-                .withColumns(blended)
-                .select(windows.columns)
+        )
+
+        def blended(name: str) -> Column:
+            return F.aggregate(
+                "terms",
+                F.lit(1 / ALPHABET_SIZE),
+                lambda p, term: term[f"{name}_own"] + term[f"{name}_lower"] * p,
             )
-        return windows
+
+        by_order = F.sort_array(F.collect_list(F.struct("order", *terms.drop("run").columns)))
+        return (
+            join_salted(runs, terms, ["run"], "left", "window")
+            .groupBy("window")
+            .agg(by_order.alias("terms"))
+            .select("window", *(blended(name).alias(f"{name}_p") for name in CLASSES))
+        )
 
     def log_ratios(self, addresses: DataFrame) -> DataFrame:
         """``digest`` and ``log_ratio`` for each row of a table of distinct ``address`` values."""
@@ -129,8 +141,18 @@ class MarkovPair:
             address_digest(F.col("address")).alias("digest"),
             _windows(F.col("address"), self.max_order).alias("windows"),
         ).select("digest", F.explode_outer("windows").alias("window"))
-        log_ratio = F.avg(F.ln(F.col("blocked_p") / F.col("allowed_p")))
-        return self.probabilities(windows).groupBy("digest").agg(log_ratio.alias("log_ratio"))
+        # Unlike doubles, decimals have the same sum in whatever order a shuffle delivers them.
+        log_ratio = F.expr("cast(ln(blocked_p / allowed_p) AS decimal(18, 15)) AS log_ratio")
+        ratios = store(self.probabilities(windows).select("window", log_ratio), "url-ratios")
+        return (
+            join_salted(windows, ratios, ["window"], "left", "digest")
+            .groupBy("digest")
+            .agg(F.avg("log_ratio").cast("double").alias("log_ratio"))
+        )
+
+
+def _share(part: str, name: str) -> Column:
+    return F.coalesce(F.try_divide(part, f"{name}_all"), F.lit(0.0))
 
 
 def address_digest(address: Column) -> Column:

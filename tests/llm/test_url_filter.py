@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter, defaultdict
+from hashlib import sha256
 
 import pytest
 from pytest import approx
@@ -87,6 +88,19 @@ def test_the_model_judges_hosts_that_no_rule_names(spark):
     assert sum(abs(row.block_probability - row.page_id % 2) for row in judged) < 0.1 * len(judged)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_rare_blocked_word_is_still_learned_among_many_unrelated_addresses(spark):
+    # The two words share their letters, so only runs of several characters tell them apart.
+    words = {"qzxj": True, "jxzq": False}
+    rare = [(f"{n}/{word}/", blocked) for word, blocked in words.items() for n in range(3)]
+    unrelated = spark.range(30_000).selectExpr("'busy.test/page/' || id", "id % 2 = 0")
+    examples = spark.createDataFrame(rare, ["address", "blocked"]).union(unrelated)
+    model = MarkovPair.count(examples, Training())
+    unseen = spark.createDataFrame([("9/qzxj/",), ("9/jxzq/",)], ["address"])
+    found = dict(model.log_ratios(unseen).collect())
+    assert found[sha256(b"9/qzxj/").digest()] > 1 and found[sha256(b"9/jxzq/").digest()] < -1
+
+
 def test_ratios_are_those_of_witten_bell_smoothing(spark):
     training = Training(max_order=2, min_count=2)
     examples = [("abab.c", True), ("abba", True), ("cab.a", False), ("cc\U0001f3b2c", False)]
