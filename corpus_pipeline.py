@@ -4,8 +4,8 @@ Each stage takes the session, the documents that its predecessor kept, and the f
 but the last return rows with the columns they were given. Null and empty texts leave in the first
 stage, repeated rows in the second, and an empty table passes through all five.
 
-``run`` lists where each document ends up. ``publish``, which the command line calls, writes the
-sequences themselves, and can be started again after a stop.
+``run`` returns the sequences. ``publish``, which the command line calls, writes them to a folder,
+and can be started again after a stop.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from gamereach.llm.mixing import Mix
 from gamereach.llm.near_dedup import drop_near_duplicates
 from gamereach.llm.packing import assemble_sequences, pack_documents
 from gamereach.llm.quality import QualityModel, drop_low_quality
-from gamereach.llm.queries import END_OF_DOCUMENT, MIX, PACKING_TOKENIZER, packing_manifest
+from gamereach.llm.queries import END_OF_DOCUMENT, MIX, PACKING_TOKENIZER
 from gamereach.llm.tokenizing import tokenizer_file
 from gamereach.runtime import build_session, spread, store
 from gamereach.sources.files import read_json, write_json
@@ -48,9 +48,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return Mix.solve(docs, MIX).documents(interleaved=True)
 
 
-def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents' tokens into sequences, and list the pieces."""
-    return packing_manifest(docs)
+def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Cut the documents' tokens into padded sequences, with their ids and document boundaries."""
+    pieces = pack_documents(docs, tokenizer_file(PACKING_TOKENIZER), END_OF_DOCUMENT)
+    return assemble_sequences(pieces, pad_id=END_OF_DOCUMENT)
 
 
 STAGES = [
@@ -58,7 +59,7 @@ STAGES = [
     ("exact_dedup", remove_copies),
     ("near_dedup", remove_near_copies),
     ("mixing", mix_sources),
-    ("packing", pack),
+    ("packing", pack_sequences),
 ]
 
 
@@ -70,12 +71,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The sequences whose pieces ``pack`` lists, with their token ids and document boundaries."""
-    pieces = pack_documents(docs, tokenizer_file(PACKING_TOKENIZER), END_OF_DOCUMENT)
-    return assemble_sequences(pieces, pad_id=END_OF_DOCUMENT)
-
-
 def publish(spark: SparkSession, sf_dir: str, output: str) -> str:
     """Write each stage's result under ``output``, and return the path of the training sequences.
 

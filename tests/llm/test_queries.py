@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import partial
 
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from gamereach.llm import chat, queries, queries_sql
@@ -60,7 +61,7 @@ def test_each_stage_of_the_pipeline_works_on_what_the_last_one_kept(spark, odd_d
     for name, stage in corpus_pipeline.STAGES:
         tables.append(store(stage(spark, tables[-1], odd_dir), name))
     assert all(table.dtypes == tables[0].dtypes for table in tables[:-1])
-    given, sound, distinct, dissimilar, mixed, pieces = (table.collect() for table in tables)
+    given, sound, distinct, dissimilar, mixed, sequences = (table.collect() for table in tables)
     assert set(given) > set(sound) > set(distinct) > set(dissimilar) >= set(mixed)
 
     labels = dict(read_table(spark, odd_dir, "labels").select("doc_id", "quality").collect())
@@ -69,10 +70,25 @@ def test_each_stage_of_the_pipeline_works_on_what_the_last_one_kept(spark, odd_d
     assert sorted(row.text for row in distinct) == sorted({row.text for row in sound})
     before, after = (sum(len(row.text.split()) for row in rows) for rows in (dissimilar, mixed))
     assert after == pytest.approx(1.5 * before, rel=0.02)
+    pieces = [piece for row in sequences for piece in row.boundaries]
     packed = [piece.doc_id for piece in pieces if piece.start == 0]
     assert sorted(packed) == sorted(row.doc_id for row in mixed)
 
 
+def test_the_pipeline_ends_in_padded_sequences_that_hold_every_token(spark, tmp_path, monkeypatch):
+    text = " ".join(f"word{number}" for number in range(700))
+    docs = spark.range(0, 5, 1, 1).selectExpr("id AS doc_id", f"'{text}' AS text")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-1:])
+    sequences = corpus_pipeline.run(spark, str(tmp_path)).sort("sequence_id").collect()
+
+    tokenizer = Tokenizer.from_file(tokenizer_file(queries.PACKING_TOKENIZER))
+    ids = [*tokenizer.encode(text, add_special_tokens=False).ids, queries.END_OF_DOCUMENT] * 5
+    padding = [queries.END_OF_DOCUMENT] * (-len(ids) % 4096)
+    assert [token for row in sequences for token in row.input_ids] == ids + padding
+    assert sum(row.n_tokens for row in sequences) == len(ids) > 4096
+
+
 def test_a_stopped_pipeline_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
     tables, output, calls = str(tmp_path), str(tmp_path / "output"), []
     docs = spark.range(40).selectExpr("id AS doc_id", "repeat('word ', 300) AS text")
