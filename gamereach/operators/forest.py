@@ -1,4 +1,4 @@
-"""Random forests from MLlib, set up to give the same trees for the same rows.
+"""Random forests as MLlib models, set up to give the same trees for the same rows.
 
 The rows have a vector column ``features``. A fitted forest adds its output as ``score``.
 """
@@ -17,10 +17,9 @@ from pyspark.sql import functions as F
 
 from gamereach.functions.columns import quoted
 from gamereach.operators.landmarks import landmarks_for
+from gamereach.operators.sparse_forest import Forest, Learner, grow_forest
 from gamereach.runtime import MAX_CONCURRENT_STEPS
 
-Forest = RandomForestRegressionModel | RandomForestClassificationModel
-
 # The memory that one task may use for the histograms of open nodes in one pass.
 HISTOGRAM_MEGABYTES = 64
 # Sending and merging one task's histograms costs about as much as adding this many rows to them.
@@ -29,6 +28,10 @@ HISTOGRAM_COST_IN_ROWS = 256
 PARTITION_BYTES = 256 * 1024 * 1024
 # The memory of the whole cluster that simultaneous fits may fill. By default, a partition per core.
 FIT_MEMORY_SETTING = "spark.gamereach.fitBytes"
+# MLlib's learner stores and visits every feature of every row, zeros too. Beyond this many values,
+# rows times features, the trees are grown from the rows' entries instead.
+DENSE_FIT_SETTING = "spark.gamereach.denseFitValues"
+DEFAULT_DENSE_VALUES = 10_000_000
 
 
 @dataclass(frozen=True)
@@ -83,7 +86,7 @@ def simultaneous_fits(spark: SparkSession, n_rows: int, row_bytes: int) -> int:
 def arranged(rows: DataFrame, key: str, label: str, n_partitions: int) -> DataFrame:
     """The rows in an arrangement that depends on nothing but their keys and labels.
 
-    MLlib draws its samples partition by partition, so only then does a seed fix the forest,
+    Samples are drawn partition by partition, so only then does a seed fix the forest,
     whatever the files or the cluster look like. Rows of one label are put together because they
     tend to reach the same nodes, whose histograms then stay in the processor's cache.
     """
@@ -91,35 +94,35 @@ def arranged(rows: DataFrame, key: str, label: str, n_partitions: int) -> DataFr
     return rows.repartition(n_partitions, key).sortWithinPartitions(label, key)
 
 
-def _with_landmarks(
-    rows: DataFrame, label: str, settings: ForestSettings
-) -> tuple[DataFrame, dict]:
-    """The rows to fit on and the learner's parameters. No leaf may hold landmarks alone."""
-    n_rows = rows.count()
-    landmarks = landmarks_for(rows, n_rows, settings.max_bins)
-    if landmarks is None:
-        return rows, settings.as_params()
-    real = rows.select("features", quoted(label), F.lit(1.0).alias("row_weight"))
-    added = landmarks.withColumns({label: F.lit(0), "row_weight": F.lit(0.0)})
-    weighing = {"weightCol": "row_weight", "minWeightFractionPerNode": 0.5 / n_rows}
-    return real.unionByName(added), settings.as_params() | weighing
+def _fit(learner: Learner, rows: DataFrame, n_classes: int = 0) -> Forest:
+    """Fit with the landmarks that the rows need. No leaf may hold landmarks alone."""
+    n_rows, label = rows.count(), learner.getLabelCol()
+    landmarks = landmarks_for(rows, n_rows, learner.getMaxBins())
+    n_values = n_rows * rows.schema["features"].metadata["ml_attr"]["num_attrs"]
+    if n_values > int(rows.sparkSession.conf.get(DENSE_FIT_SETTING, str(DEFAULT_DENSE_VALUES))):
+        # Copying a learner has MLlib check its parameters.
+        return grow_forest(learner.copy(), rows, n_rows, landmarks, n_classes)
+    if landmarks is not None:
+        real = rows.select("features", quoted(label), F.lit(1.0).alias("row_weight"))
+        rows = real.unionByName(landmarks.withColumns({label: F.lit(0), "row_weight": F.lit(0.0)}))
+        learner.setWeightCol("row_weight").setMinWeightFractionPerNode(0.5 / n_rows)
+    if n_classes:
+        rows = rows.withMetadata(label, {"ml_attr": {"type": "nominal", "num_vals": n_classes}})
+    return learner.fit(rows)
 
 
 def fit_regressor(
     rows: DataFrame, label: str, settings: ForestSettings
 ) -> RandomForestRegressionModel:
     """A forest that minimizes squared error."""
-    rows, params = _with_landmarks(rows, label, settings)
-    return RandomForestRegressor(labelCol=label, **params).fit(rows)
+    return _fit(RandomForestRegressor(labelCol=label, **settings.as_params()), rows)
 
 
 def fit_classifier(
     rows: DataFrame, label: str, n_classes: int, settings: ForestSettings
 ) -> RandomForestClassificationModel:
     """A forest that also adds ``probability``, with a place for classes that the rows lack."""
-    rows, params = _with_landmarks(rows, label, settings)
-    declared = rows.withMetadata(label, {"ml_attr": {"type": "nominal", "num_vals": n_classes}})
-    return RandomForestClassifier(labelCol=label, **params).fit(declared)
+    return _fit(RandomForestClassifier(labelCol=label, **settings.as_params()), rows, n_classes)
 
 
 def only_slots(rows: DataFrame, slots: Sequence[int]) -> DataFrame:

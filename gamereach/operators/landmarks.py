@@ -27,6 +27,18 @@ SIGHTINGS = 32
 VALUE_GROUPS = 4
 
 
+def sample_size(max_bins: int) -> int:
+    """How many rows thresholds are taken from."""
+    return max(LEAST_SAMPLE_ROWS, max_bins**2)
+
+
+def numeric_slots(rows: DataFrame) -> list[int]:
+    """The slots of ``features`` that are not declared binary, and so need thresholds."""
+    described = rows.schema["features"].metadata["ml_attr"]
+    binary = {each["idx"] for each in described.get("attrs", {}).get("binary", ())}
+    return [slot for slot in range(described["num_attrs"]) if slot not in binary]
+
+
 def _rare_values(rows: DataFrame, slots: list[int], least_rows: int) -> list[dict]:
     """``slot`` and some ``values`` of each feature that varies, but in fewer than so many rows."""
     slicer = VectorSlicer(inputCol="features", outputCol="measures", indices=slots)
@@ -47,10 +59,8 @@ def _rare_values(rows: DataFrame, slots: list[int], least_rows: int) -> list[dic
 
 def landmarks_for(rows: DataFrame, n_rows: int, max_bins: int) -> DataFrame | None:
     """The ``features`` of the landmarks that these rows need, if any; about 0.3% as many rows."""
-    sample_rows = max(LEAST_SAMPLE_ROWS, max_bins**2)
+    sample_rows, slots = sample_size(max_bins), numeric_slots(rows)
     described = rows.schema["features"].metadata["ml_attr"]
-    binary = {each["idx"] for each in described.get("attrs", {}).get("binary", ())}
-    slots = [slot for slot in range(described["num_attrs"]) if slot not in binary]
     if n_rows <= sample_rows or not slots:
         return None
     n_landmarks = math.ceil(SIGHTINGS * n_rows / sample_rows)
