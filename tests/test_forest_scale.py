@@ -101,6 +101,13 @@ def test_fits_take_turns_when_memory_is_short(awkward_games, configure, monkeypa
     assert overlaps == [1, 1, 1]
 
 
+def test_fits_that_keep_no_rows_in_memory_need_not_take_turns(awkward_games, configure):
+    configure(forest.FIT_MEMORY_SETTING, "1000")
+    configure(forest.DENSE_FIT_SETTING, "0")
+    permits = TrainingSet.build(awkward_games, QUICK).fit_permits
+    assert all(permits.acquire(blocking=False) for _ in range(QUICK.n_folds + 1))
+
+
 def test_only_a_model_needs_its_lists_in_memory(spark, awkward_dir, awkward_games, configure):
     configure(MODEL_SETTING, "0")
     for query in (encoding.encode_catalog, selection.select_features):
