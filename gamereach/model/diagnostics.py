@@ -20,6 +20,7 @@ from gamereach.operators.metrics import regression_metrics
 from gamereach.operators.quantiles import evenly_ranked
 from gamereach.operators.reshape import stack_numbers
 from gamereach.operators.split import Shuffle
+from gamereach.operators.variants import with_donated_runs
 from gamereach.runtime import checkpoint, shuffle_partitions, small_table
 
 
@@ -77,30 +78,25 @@ def permutation_importance(model: PopularityModel, data: TrainingSet) -> DataFra
         return Shuffle.fit(test, "key", order_seed).number(rows)
 
     base_error = F.expr(f"pow({LABEL} - score, 2) AS base_error")
-    own = model.forest.transform(test).select("key", LABEL, base_error, F.expr("entries AS own"))
-    donated = test.select("key", F.expr("entries AS donated"))
+    own = model.forest.transform(test).select("key", LABEL, base_error, "features")
+    donated = test.select("key", F.expr("features AS donated"))
     pairs = in_order(own, seed + 1).join(in_order(donated, seed + 2).drop("key"), "shuffle_no")
     # Every pair is scored once per column, which is more work than its size lets Spark expect.
     pairs = checkpoint(pairs.repartition(shuffle_partitions(test.sparkSession), "key"))
     base_mse = pairs.agg(F.avg("base_error")).first()[0]
 
-    spans = constant(
-        _source_spans(model),
-        "array<struct<source_column: string, first_slot: int, n_features: int,"
-        " impurity_share: double>>",
+    spans = _source_spans(model)
+    described = constant(
+        spans, "array<struct<source_column: string, n_features: int, impurity_share: double>>"
     )
-    mixed = F.expr(
-        """concat(
-            filter(own, e -> e.slot < first_slot),
-            filter(donated, e -> e.slot >= first_slot AND e.slot < first_slot + n_features),
-            filter(own, e -> e.slot >= first_slot + n_features)
-        )"""
-    )
-    shuffled = pairs.select("*", F.inline(spans)).withColumn("entries", mixed)
+    runs = [(span["first_slot"], span["n_features"]) for span in spans]
+    shuffled = with_donated_runs(pairs.select(LABEL, "base_error", "features", "donated"), runs)
     return (
-        model.score_entries(shuffled)
-        .groupBy("source_column", "n_features", "impurity_share")
+        model.score_vectors(shuffled)
+        .groupBy("variant")
         .agg(F.expr(f"avg(pow({LABEL} - score, 2) - base_error) AS mse_increase"))
+        .select(described[F.col("variant")].alias("span"), "mse_increase")
+        .select("span.*", "mse_increase")
         .select(
             "source_column",
             "n_features",

@@ -16,7 +16,7 @@ from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StructType
 
 from gamereach.runtime import scratch_folder
 from gamereach.sources.files import write_bytes
@@ -81,7 +81,9 @@ def rows_of(batches: Batches) -> Iterator[tuple]:
         yield from zip(*map(_values, batch.columns))
 
 
-def map_batches(table: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
+def map_batches(
+    table: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str
+) -> DataFrame:
     supply_package(table.sparkSession)
     return table.mapInArrow(function, schema)
 
