@@ -20,7 +20,7 @@ from gamereach.operators.metrics import regression_metrics
 from gamereach.operators.quantiles import evenly_ranked
 from gamereach.operators.reshape import stack_numbers
 from gamereach.operators.split import Shuffle
-from gamereach.operators.variants import with_donated_runs
+from gamereach.operators.variants import with_donated_runs, with_set_values
 from gamereach.runtime import checkpoint, shuffle_partitions, small_table
 
 
@@ -124,16 +124,17 @@ def partial_dependence(
 
     def scaled(slot: int, value: float) -> dict:
         scale = space.scales[space.names[slot]]
-        return {"slot": slot, "value": (value - scale.mean) / scale.deviation}
+        return {"entries": [{"slot": slot, "value": (value - scale.mean) / scale.deviation}]}
 
-    # The last variant matches no slot, and so leaves the games as they are.
-    settings = constant([*starmap(scaled, variants), {"slot": -1}], ENTRIES_TYPE)
+    # Grid values pass through a vector too, which rounds them exactly like the values of games.
+    points = small_table(spark, starmap(scaled, variants), f"entries {ENTRIES_TYPE}")
+    vectors = space.with_vectors(points).select("features").collect()
+    settings = [(vector.indices[0], vector.values[0]) for (vector,) in vectors]
     # Every game is scored once per variant, which is more work than its size lets Spark expect.
     rows = preparation.transform(test_games).repartition(shuffle_partitions(spark))
-    varied = rows.select("entries", F.posexplode(settings).alias("variant", "setting")).selectExpr(
-        "variant", "transform(entries, e -> if(e.slot = setting.slot, setting, e)) AS entries"
-    )
-    totals = model.score_entries(varied).groupBy("variant").agg(F.count("*"), F.avg("score"))
+    # The last variant matches no slot, and so leaves the games as they are.
+    varied = with_set_values(space.with_vectors(rows).select("features"), [*settings, (-1, 0.0)])
+    totals = model.score_vectors(varied).groupBy("variant").agg(F.count("*"), F.avg("score"))
     figures = {number: (count, mean) for number, count, mean in totals.collect()}
     n_games, base_score = figures.pop(len(variants), (0, None))
     mean_scores = {variants[number]: mean for number, (_, mean) in figures.items()}

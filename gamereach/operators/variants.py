@@ -62,3 +62,14 @@ def with_donated_runs(rows: DataFrame, runs: Sequence[tuple[int, int]]) -> DataF
             yield row_no[stays], slots[stays], values[stays]
 
     return _varied(rows, ["features", "donated"], vary)
+
+
+def with_set_values(rows: DataFrame, settings: Sequence[tuple[int, float]]) -> DataFrame:
+    """One variant per slot and value, in which a row's entry for that slot, if any, has it."""
+
+    def vary(own: Entries) -> Iterator[Entries]:
+        row_no, slots, values = own
+        for slot, value in settings:
+            yield row_no, slots, np.where(slots == slot, value, values)
+
+    return _varied(rows, ["features"], vary)

@@ -43,3 +43,10 @@ def test_shuffling_columns_reuses_the_vectors_of_training(trained, n_built):
     report = diagnostics.permutation_importance(trained.model, trained.data).collect()
     assert any(row.mse_increase for row in report)
     assert n_built.value == 0
+
+
+def test_all_grid_values_share_one_vector_per_game(trained, awkward_games, n_built):
+    games = trained.data.recipe.labelled(awkward_games)
+    report = diagnostics.partial_dependence(trained.model, games, games).collect()
+    assert len({row.mean_score for row in report}) > 1
+    assert report[0].n_games < n_built.value <= report[0].n_games + len(report)
