@@ -89,3 +89,18 @@ def test_a_large_catalog_is_never_made_dense_and_keeps_its_rare_features(spark,
     model = forest.fit_regressor(rows, "code", ForestSettings(n_trees=2, max_depth=4))
     assert model.featureImportances.indices.tolist() == [0, 1, 2, 3]
     assert model.transform(rows).where("score != code").isEmpty()
+
+
+@pytest.fixture
+def only_sparse_fits(configure, monkeypatch):
+    configure(forest.DENSE_FIT_SETTING, "0")
+    for learner_type in (RandomForestRegressor, RandomForestClassifier):
+        monkeypatch.setattr(learner_type, "fit", lambda *_: pytest.fail("A dense fit."))
+
+
+def test_sparse_fits_reach_the_full_depth_that_tuning_tries(rows, only_sparse_fits):
+    model = forest.fit_regressor(rows, "code", ForestSettings(n_trees=2, max_depth=10))
+    assert [tree.depth for tree in model.trees] == [10, 10]
+    scores = outputs(model, rows)
+    assert 0 <= scores.min() and scores.max() <= 5
+    assert np.mean((scores - outputs(model, rows, "code")) ** 2) < 0.3
