@@ -104,3 +104,10 @@ def test_sparse_fits_reach_the_full_depth_that_tuning_tries(rows, only_sparse_fi
     scores = outputs(model, rows)
     assert 0 <= scores.min() and scores.max() <= 5
     assert np.mean((scores - outputs(model, rows, "code")) ** 2) < 0.3
+
+
+def test_a_sparse_classifier_gives_absent_classes_no_probability(rows, only_sparse_fits):
+    model = forest.fit_classifier(rows, "code", 8, ForestSettings(n_trees=2, max_depth=2))
+    shares = outputs(model, rows, "probability")
+    assert shares.shape == (N_ROWS, 8) and not shares[:, 6:].any()
+    assert shares.sum(axis=1) == pytest.approx(1)
