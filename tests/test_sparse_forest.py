@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.regression import RandomForestRegressor
 
 from gamereach.model.features import INDICATOR, NUMERIC, Feature, FeatureSpace
-from gamereach.operators import forest, sparse_forest
+from gamereach.operators import forest, histograms, sparse_forest
 from gamereach.operators.forest import ForestSettings
 from gamereach.runtime import checkpoint
 
@@ -111,3 +112,39 @@ def test_a_sparse_classifier_gives_absent_classes_no_probability(rows, only_spar
     shares = outputs(model, rows, "probability")
     assert shares.shape == (N_ROWS, 8) and not shares[:, 6:].any()
     assert shares.sum(axis=1) == pytest.approx(1)
+
+
+def test_the_fits_of_a_cross_validation_divide_the_cores(
+    spark, trained, only_sparse_fits, monkeypatch
+):
+    n_tasks = []
+
+    def watched(table):
+        stored = checkpoint(table)
+        if "histogram" in stored.columns:
+            n_tasks.append(stored.rdd.getNumPartitions())
+        return stored
+
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 10)
+    monkeypatch.setattr(sparse_forest, "checkpoint", watched)
+    trained.data.out_of_fold_scores(ForestSettings(n_trees=2, max_depth=1))
+    assert n_tasks == [2] * 5
+
+
+def test_a_fit_gives_the_same_trees_alone_and_beside_others(rows, only_sparse_fits):
+    settings = ForestSettings(n_trees=4, max_depth=2)
+    alone, beside = (forest.fit_regressor(rows, "code", settings, n_fits) for n_fits in (1, 5))
+    assert outputs(beside, rows).tolist() == outputs(alone, rows).tolist()
+
+
+@pytest.mark.parametrize("weight", [1, 7, 8, 255])
+@pytest.mark.parametrize(
+    ("label", "in_words"), [(127, True), (128, False), (-1, False), (0.5, False)]
+)
+def test_histograms_are_exact_whether_or_not_their_sums_share_a_word(label, in_words, weight):
+    n_rows, bins = histograms.CHUNK_ROWS + 5, histograms.Bins([([0.5], 0.0)], 0)
+    cells = bins.listed(pa.array([[0]] * n_rows), pa.array([[1.0]] * n_rows))
+    block = histograms.Block(bins, np.full(n_rows, float(label)).tobytes(), *cells)
+    found = block.histogram(np.arange(n_rows), np.full(n_rows, weight, np.uint8))
+    assert (block.words is not None) == in_words
+    assert found[:, 1].tolist() == [n_rows * weight * label**power for power in range(3)]
