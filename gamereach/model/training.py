@@ -8,8 +8,10 @@ from functools import cached_property, partial, reduce
 from threading import Semaphore
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gamereach.functions.columns import quoted
+from gamereach.functions.vectors import ENTRIES_TYPE
 from gamereach.model.popularity import PopularityModel
 from gamereach.model.preparation import Preparation
 from gamereach.model.recipe import Recipe
@@ -61,11 +63,15 @@ def encode_for_fitting(
     """Labelled games with ``class_code``, ``entries`` and ``features``, arranged and stored.
 
     They are encoded by as many tasks as read them, and only then dealt to the fit's partitions.
+    Entries take over twice the room of a vector, so only their unrounded values travel beside it.
     """
     space = preparation.space
     encoded = space.with_vectors(preparation.transform_labelled(spread(games), keep))
     n_partitions = partition_count(n_games, settings.row_bytes(space.width))
-    return checkpoint(arranged(encoded, preparation.layout.key, LABEL, n_partitions))
+    compact = encoded.withColumn("entries", F.col("entries.value"))
+    stored = checkpoint(arranged(compact, preparation.layout.key, LABEL, n_partitions))
+    entries = F.arrays_zip(F.unwrap_udt("features")["indices"], "entries")
+    return stored.withColumn("entries", entries.cast(ENTRIES_TYPE))
 
 
 @dataclass(frozen=True)

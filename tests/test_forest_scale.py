@@ -114,3 +114,15 @@ def test_only_a_model_needs_its_lists_in_memory(spark, awkward_dir, awkward_game
         assert not query(spark, awkward_dir).isEmpty()
     with pytest.raises(TooLargeError, match=MODEL_SETTING):
         TrainingSet.build(awkward_games, QUICK)
+
+
+def test_stored_games_hold_their_slots_once_and_give_back_their_entries(
+    trained, awkward_games, monkeypatch
+):
+    stored, preparation = [], trained.model.preparation
+    monkeypatch.setattr(training, "checkpoint", lambda it: stored.append(it) or checkpoint(it))
+    games = QUICK.labelled(awkward_games)
+    rows = training.encode_for_fitting(games, games.count(), preparation, QUICK.forest)
+    assert "slot" not in stored[0].schema.simpleString()
+    expected = preparation.transform_labelled(games)
+    assert sorted(rows.drop("features").collect()) == sorted(expected.collect())
