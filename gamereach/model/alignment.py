@@ -17,29 +17,45 @@ from gamereach.functions.values import feature_number
 from gamereach.functions.vectors import entry
 from gamereach.model.features import FeatureSpace
 
+# A location is one number, with the slot above the place. Numbers sort faster than structs.
+_PLACE_BITS = 31
 # The place of a name that is absent. It sorts after every real place, and no array reaches it.
-NOWHERE = 2**31 - 1
+NOWHERE = 2**_PLACE_BITS - 1
+
+
+def slot_of(at: Column) -> Column:
+    return F.shiftright(at, _PLACE_BITS).cast("int")
+
+
+def place_of(at: Column) -> Column:
+    return at.bitwiseAND(NOWHERE).cast("int")
+
+
+def _locate_names(names: Column, space: FeatureSpace) -> Column:
+    """The location of each name in turn; null for one that is no feature."""
+
+    def location(name: Column, place: Column) -> Column:
+        return F.shiftleft(index_of(name, space.names).cast("long"), _PLACE_BITS) + place
+
+    return F.transform(names, location)
+
+
+def _is_dense(space: FeatureSpace) -> Column:
+    dense = set(space.dense_slots)
+    return constant([slot in dense for slot in range(space.width)], "array<boolean>")
 
 
 def locate_features(names: Column, space: FeatureSpace) -> Column:
-    """``(slot, place)`` for the first occurrence of each feature's name, in slot order.
+    """The location of the first occurrence of each feature's name, in slot order.
 
     Features other than indicators are listed even if their name is absent.
     """
-
-    def at_place(name: Column, place: Column) -> Column:
-        return F.struct(index_of(name, space.names).alias("slot"), place.alias("place"))
-
-    given = F.transform(names, at_place)
-    absent = constant(
-        [{"slot": slot, "place": NOWHERE} for slot in space.dense_slots],
-        "array<struct<slot: int, place: int>>",
-    )
+    absent = [(slot << _PLACE_BITS) + NOWHERE for slot in space.dense_slots]
     # Unwanted names have a null slot and sort first, where they equal the null before the array.
     return bind(
-        F.sort_array(F.concat(given, absent)),
+        F.sort_array(F.concat(_locate_names(names, space), constant(absent, "array<bigint>"))),
         lambda found: F.filter(
-            found, lambda at, i: ~at["slot"].eqNullSafe(F.get(found, i - 1)["slot"])
+            found, lambda at, i: ~slot_of(at).eqNullSafe(slot_of(F.get(found, i - 1)))
         ),
     )
 
@@ -60,20 +76,42 @@ def respelled(names: Column, space: FeatureSpace) -> Column:
 
 
 def was_found(at: Column) -> Column:
-    return at["place"] != NOWHERE
+    return place_of(at) != NOWHERE
+
+
+def header_lookups(names: Column, located: Column, space: FeatureSpace) -> dict[str, Column]:
+    """The columns that :func:`locate_nonzero` needs, worked out once for all of a file."""
+    is_dense = _is_dense(space)
+    indicators = F.filter(located, lambda at: ~is_dense[slot_of(at)])
+    return {
+        "dense_locations": F.filter(located, lambda at: is_dense[slot_of(at)]),
+        "indicator_places": F.transform(indicators, place_of),
+        "location_by_place": _locate_names(names, space),
+    }
+
+
+def locate_nonzero(texts: Column) -> Column:
+    """A header's locations without the indicators that a record gives as 0, or does not reach.
+
+    Those are nearly all of a wide record, and each costs a single comparison here.
+    """
+    places = bind(
+        texts, lambda fields: F.filter("indicator_places", lambda at: F.get(fields, at) != "0")
+    )
+    indicators = F.transform(places, lambda place: F.col("location_by_place")[place])
+    return F.sort_array(F.concat("dense_locations", indicators))
 
 
 def read_entries(located: Column, texts: Column, space: FeatureSpace) -> Column:
     """Unscaled entries, with null for absent values and junk. Indicators of 0 are left out."""
-    dense = set(space.dense_slots)
-    is_dense = constant([slot in dense for slot in range(space.width)], "array<boolean>")
+    is_dense = _is_dense(space)
 
     def read(fields: Column) -> Column:
         def text(at: Column) -> Column:
-            return F.get(fields, at["place"])
+            return F.get(fields, place_of(at))
 
-        worth_reading = F.filter(located, lambda at: is_dense[at["slot"]] | (text(at) != "0"))
-        return F.transform(worth_reading, lambda at: entry(at["slot"], feature_number(text(at))))
+        worth_reading = F.filter(located, lambda at: (text(at) != "0") | is_dense[slot_of(at)])
+        return F.transform(worth_reading, lambda at: entry(slot_of(at), feature_number(text(at))))
 
     return F.filter(bind(texts, read), lambda item: is_dense[item["slot"]] | (item["value"] != 0))
 

@@ -18,7 +18,15 @@ from pyspark.sql import functions as F
 from gamereach.functions.columns import quoted
 from gamereach.functions.csv import csv_fields
 from gamereach.functions.values import feature_number
-from gamereach.model.alignment import locate_features, read_entries, respelled, was_found
+from gamereach.model.alignment import (
+    header_lookups,
+    locate_features,
+    locate_nonzero,
+    place_of,
+    read_entries,
+    respelled,
+    was_found,
+)
 from gamereach.model.features import FeatureSpace
 from gamereach.sources.headers import BLANK, header_names, join_headers, malformation, places_of
 from gamereach.sources.records import RECORD_IDS
@@ -63,7 +71,7 @@ def _n_unreadable() -> Column:
     """How many of the features that a record's header names are not numbers in the record."""
 
     def is_unreadable(at: Column) -> Column:
-        return was_found(at) & feature_number(F.get("fields", at["place"])).isNull()
+        return was_found(at) & feature_number(F.get("fields", place_of(at))).isNull()
 
     return F.size(F.filter("located", is_unreadable))
 
@@ -106,13 +114,17 @@ class FeatureFiles:
         headers = (
             records.where("record_no = 0")
             .withColumn("names", header_names(text) if quoting else F.split(text, ","))
+            .withColumn("features", features)
             .select(
                 "file_name",
+                "features",
                 F.array_size(names).alias("n_columns"),
                 F.array_size(F.array_distinct(names)).alias("n_names"),
-                locate_features(features, space).alias("located"),
+                locate_features(F.col("features"), space).alias("located"),
                 places_of(carried, names).alias("carried_places"),
             )
+            .withColumns(header_lookups(F.col("features"), F.col("located"), space))
+            .drop("features")
         )
         reason = malformation(F.array_size("fields"), F.col("n_columns"))
         body = (
@@ -132,7 +144,7 @@ class FeatureFiles:
         """
         fields, is_sound = F.col("fields"), F.isnull("reason")
         entries = self.space.for_model(
-            read_entries(F.col("located"), fields, self.space), already_scaled=already_scaled
+            read_entries(locate_nonzero(fields), fields, self.space), already_scaled=already_scaled
         )
         passed_on = [
             F.get(fields, F.col("carried_places")[place]).alias(name)

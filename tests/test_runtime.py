@@ -8,8 +8,11 @@ from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from gamereach.catalog import GAMES
+from gamereach.model import alignment
+from gamereach.model.features import INDICATOR, NUMERIC, Feature, FeatureSpace
 from gamereach.operators.crawls import latest_crawls, merge_crawls, tracked
 from gamereach.plans import encoding, monitoring, splits
 from gamereach.runtime import concurrently, scratch_folder, shared_folder
@@ -103,3 +106,17 @@ def test_scans_read_only_what_they_need(spark, awkward_dir, plan_of):
 )
 def test_ordered_work_needs_neither_one_task_nor_pairs(spark, awkward_dir, plan_of, query):
     assert not re.search("SinglePartition|Cartesian|NestedLoop", plan_of(query(spark, awkward_dir)))
+
+
+def test_only_the_nonzero_indicators_of_a_wide_record_are_read(spark):
+    tags = [Feature(f"Tag_{n}", INDICATOR, "tags") for n in range(4)]
+    space = FeatureSpace([*tags, Feature("price", NUMERIC, "price")], {})
+    texts = ["Tag_2,other,Tag_1,Tag_0,Tag_1,Tag_3", "1,1,0,true,1"]
+    records = spark.createDataFrame(
+        [(n, "a.csv", n, text) for n, text in enumerate(texts)],
+        "record_id long, file_name string, record_no long, record_text string",
+    )
+    files = FeatureFiles.of(records, space)
+    read = F.transform(alignment.locate_nonzero(F.col("fields")), alignment.slot_of)
+    assert files.body.select(read).first()[0] == [0, 2, 4]
+    assert files.aligned().first().entries == [(0, 1.0), (2, 1.0), (4, 0.0)]
