@@ -11,6 +11,9 @@ from typing import Any
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The JSON reader takes values of any length, but no longer keys than this.
+_MAX_KEY_BYTES = 50_000
+
 
 def quoted(name: str) -> str:
     """A column name that Spark takes literally, even with dots or spaces in it."""
@@ -56,16 +59,21 @@ def index_of(text: Column, choices: Sequence[str]) -> Column:
     """The zero-based place of a text among the choices, or null.
 
     Spark searches literal arrays and maps from the front, so the choices are spread over hash
-    buckets, and a lookup costs the same for ten choices as for a hundred thousand.
+    buckets, and a lookup costs the same for ten choices as for a hundred thousand. A bucket is
+    searched as a map, because ``array_position`` is slow inside a lambda.
     """
-    buckets: list[dict[str, list]] = [{"texts": [], "places": []} for _ in range(len(choices) + 1)]
+    buckets: list[dict[str, int]] = [{} for _ in range(len(choices) + 1)]
+    overlong: dict[str, int] = {}
     for place, choice in enumerate(choices):
-        bucket = buckets[zlib.crc32(choice.encode()) % len(buckets)]
-        bucket["texts"].append(choice)
-        bucket["places"].append(place)
-    table = constant(buckets, "array<struct<texts: array<string>, places: array<int>>>")
-    found = table[F.crc32(text) % len(buckets)]
-    return F.get(found["places"], (F.array_position(found["texts"], text) - 1).cast("int"))
+        content = choice.encode()
+        bucket = buckets[zlib.crc32(content) % len(buckets)]
+        (bucket if len(content) <= _MAX_KEY_BYTES else overlong).setdefault(choice, place)
+    found = constant(buckets, "array<map<string, int>>")[F.crc32(text) % len(buckets)][text]
+    if not overlong:
+        return found
+    texts = constant(list(overlong), "array<string>")
+    places = constant(list(overlong.values()), "array<int>")
+    return F.coalesce(found, F.map_from_arrays(texts, places)[text])
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -80,7 +80,8 @@ class FeatureSpace:
 
         def decided(given: Column) -> Column:
             slot, value = given["slot"], given["value"]
-            return entry(slot, F.when(by_slot[slot], (value > 0.5).cast("double")).otherwise(value))
+            rounded = entry(slot, (value > 0.5).cast("double"))
+            return F.when((value != 1.0) & by_slot[slot], rounded).otherwise(given)
 
         attributes = {}
         for slot, binary in enumerate(is_binary):

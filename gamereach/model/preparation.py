@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 from gamereach.catalog import Layout
 from gamereach.functions.columns import all_quoted, constant, quoted
-from gamereach.functions.vectors import ENTRIES_TYPE, entry
+from gamereach.functions.vectors import ENTRIES_TYPE
 from gamereach.model.encoding import Encoder
 from gamereach.model.features import INDICATOR, NUMERIC, Feature, FeatureSpace
 from gamereach.model.recipe import Recipe
 from gamereach.model.selection import screen
 from gamereach.operators.labels import encode_label
 from gamereach.operators.scale import Scale, apply_scales
-from gamereach.operators.vocabulary import token_slots
+from gamereach.operators.vocabulary import token_entries
 from gamereach.runtime import collect_for_model, concurrently
 from gamereach.sources.files import read_json, require, write_json
 
@@ -106,8 +106,7 @@ class Preparation:
                 runs.append(F.expr(f"array({scalars})"))
             else:
                 known = [name.removeprefix(f"{self.encoder.prefixes[source]}_") for name in slots]
-                held = token_slots(quoted(source), known, min(slots.values()))
-                runs.append(F.transform(held, lambda slot: entry(slot, F.lit(1.0))))
+                runs.append(token_entries(quoted(source), known, min(slots.values())))
         return F.concat(*runs)
 
     def save(self, path: str) -> None:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gamereach.functions.columns import all_quoted, constant, index_of, quoted
 from gamereach.functions.tokens import tokens
+from gamereach.functions.vectors import ENTRIES_TYPE
 from gamereach.operators.lookup import fits_in_memory, join_lookup
 from gamereach.operators.ordering import number_rows
 from gamereach.operators.reshape import stack, stack_texts
@@ -105,6 +106,13 @@ def token_slots(held: Column | str, choices: Sequence[str], first_slot: int) ->
     return F.sort_array(F.array_compact(slots))
 
 
+def token_entries(held: Column | str, choices: Sequence[str], first_slot: int) -> Column:
+    """:func:`token_slots` as entries of value 1, which are looked up and not built for each row."""
+    slots = range(first_slot, first_slot + len(choices))
+    entries = constant([{"slot": slot, "value": 1.0} for slot in slots], ENTRIES_TYPE)
+    return F.transform(token_slots(held, choices, 0), lambda place: entries[place])
+
+
 def tokens_not_in(table: DataFrame, known: DataFrame, lists: Sequence[str]) -> DataFrame:
     """The tokens of a table that another lacks, with the number and share of games holding each."""
     unseen = token_counts(table, lists).join(token_rows(known, lists).distinct(), TOKEN_KEY, "anti")

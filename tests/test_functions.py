@@ -114,3 +114,9 @@ def test_vectors_stay_sparse_and_take_any_magnitude(spark):
     rows = spark.createDataFrame([([(1, 0.5), (4, -1e300)],), ([],)], f"entries {ENTRIES_TYPE}")
     found = [row[0] for row in rows.select(to_vector(F.col("entries"), 6)).collect()]
     assert found == [Vectors.sparse(6, {1: 0.5, 4: -math.inf}), Vectors.sparse(6, {})]
+
+
+def test_index_of_gives_the_first_place_of_a_repeated_choice(apply):
+    choices = ["a", "x" * 50_000, "x" * 50_001]
+    found = apply(lambda text: index_of(text, choices * 2), choices)
+    assert list(found.values()) == [0, 1, 2]

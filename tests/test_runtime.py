@@ -120,3 +120,7 @@ def test_only_the_nonzero_indicators_of_a_wide_record_are_read(spark):
     read = F.transform(alignment.locate_nonzero(F.col("fields")), alignment.slot_of)
     assert files.body.select(read).first()[0] == [0, 2, 4]
     assert files.aligned().first().entries == [(0, 1.0), (2, 1.0), (4, 0.0)]
+
+
+def test_tokens_are_looked_up_without_searching_an_array(trained, awkward_games, plan_of):
+    assert "array_position" not in plan_of(trained.model.preparation.transform(awkward_games))
