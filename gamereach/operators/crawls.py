@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 
 from gamereach.catalog import Layout
 from gamereach.functions.columns import all_quoted, quoted
-from gamereach.operators.lookup import join_lookup
+from gamereach.operators.lookup import join_stored
 from gamereach.operators.temporal import latest_rows
+from gamereach.runtime import checkpoint
 
 CRAWL_ORDER = ["crawled_at", "update_id"]
 TRACKING = ["update_id", "crawled_at", "delisted"]
@@ -50,10 +51,11 @@ def merge_crawls(catalog: DataFrame, crawls: DataFrame, layout: Layout) -> DataF
     """A tracked catalog in which every game has the model columns of its latest crawl.
 
     A crawl replaces all of them, gaps included. Descriptive columns stay as they are. As long as
-    the crawls are few, only the keys of the catalog are shuffled.
+    the crawls are few, only the keys of the catalog are shuffled. The crawls are read and ranked
+    once, however often the result is used.
     """
     key = layout.key
-    latest = latest_crawls(crawls, key, layout.model_columns)
+    latest = checkpoint(latest_crawls(crawls, key, layout.model_columns))
 
     def merged(name: str) -> str:
         column = quoted(name)
@@ -62,7 +64,7 @@ def merge_crawls(catalog: DataFrame, crawls: DataFrame, layout: Layout) -> DataF
         return f"if({_CRAWL_IS_NEWER}, crawl.{column}, {column}) AS {column}"
 
     packed = latest.selectExpr(quoted(key), "struct(*) AS crawl")
-    joined = join_lookup(catalog, packed, [key], "left", spread_by=key)
+    joined = join_stored(catalog, packed, [key], "left", spread_by=key)
     known = joined.selectExpr(*map(merged, catalog.columns))
     new = latest.join(catalog.select(quoted(key)), key, "left_anti")
     return known.unionByName(new, allowMissingColumns=True)

@@ -34,7 +34,13 @@ def join_lookup(
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
         spread_by: A column of ``rows`` that varies among the rows of one key.
     """
-    lookup = checkpoint(lookup)
+    return join_stored(rows, checkpoint(lookup), keys, how, spread_by)
+
+
+def join_stored(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, spread_by: str
+) -> DataFrame:
+    """:func:`join_lookup` for a lookup table that has been stored already."""
     if fits_in_memory(lookup):
         return rows.join(F.broadcast(lookup.coalesce(1)), list(keys), how)
     return join_salted(rows, lookup, keys, how, spread_by)

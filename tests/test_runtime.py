@@ -124,3 +124,8 @@ def test_only_the_nonzero_indicators_of_a_wide_record_are_read(spark):
 
 def test_tokens_are_looked_up_without_searching_an_array(trained, awkward_games, plan_of):
     assert "array_position" not in plan_of(trained.model.preparation.transform(awkward_games))
+
+
+def test_a_merged_catalog_ranks_no_crawls_again(spark, awkward_dir, awkward_games, plan_of):
+    crawls = read_table(spark, awkward_dir, "game_updates")
+    assert "Window" not in plan_of(merge_crawls(tracked(awkward_games), crawls, GAMES))
