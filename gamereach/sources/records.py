@@ -16,7 +16,7 @@ from collections.abc import Iterator
 from dataclasses import asdict
 from itertools import groupby
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gamereach.functions.csv import closes_badly, ends_in_quotes
@@ -53,7 +53,13 @@ def read_records(spark: SparkSession, path: str, *, quoting: bool = True) -> Dat
         "_metadata.file_block_length AS block_length",
         "value AS line",
     )
-    records = _quoted_records(lines) if quoting else _plain_records(lines)
+    if not quoting:
+        records = _plain_records(lines)
+    elif lines.where(_opens_quote()).isEmpty():
+        # No record spans lines, so no text has to pass through Python to be put together.
+        records = _plain_records(lines.withColumn("line", F.make_valid_utf8("line")))
+    else:
+        records = _quoted_records(lines)
     without_break = r"if(endswith(line, '\r'), left(line, length(line) - 1), line)"
     return records.selectExpr(*RECORD_IDS, f"{without_break} AS record_text")
 
@@ -63,6 +69,11 @@ def rejected(checked: DataFrame) -> DataFrame:
     return checked.where("reason IS NOT NULL").select(*RECORD_IDS, "record_text", "reason")
 
 
+def _opens_quote() -> Column:
+    line = F.col("line")
+    return line.contains('"') & ends_in_quotes(line)
+
+
 def _plain_records(lines: DataFrame) -> DataFrame:
     lines = lines.where(_HAS_TEXT).withColumn("line_no", F.monotonically_increasing_id())
     so_far = F.sum("n_records").over(Window.orderBy(*_BLOCK))
@@ -116,7 +127,7 @@ def _quoted_records(lines: DataFrame) -> DataFrame:
     lines = lines.select(
         *_BLOCK,
         F.expr(f"{_HAS_TEXT} AS has_text"),
-        (has_quote & ends_in_quotes(line)).alias("opens"),
+        _opens_quote().alias("opens"),
         effect.alias("effect"),
         F.make_valid_utf8(line).alias("line"),
     )

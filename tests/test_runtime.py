@@ -129,3 +129,23 @@ def test_tokens_are_looked_up_without_searching_an_array(trained, awkward_games,
 def test_a_merged_catalog_ranks_no_crawls_again(spark, awkward_dir, awkward_games, plan_of):
     crawls = read_table(spark, awkward_dir, "game_updates")
     assert "Window" not in plan_of(merge_crawls(tracked(awkward_games), crawls, GAMES))
+
+
+def test_quoted_files_of_one_line_records_stay_inside_the_jvm(spark, tmp_path, plan_of):
+    # The byte that is not UTF-8 is made up for the test.
+    (tmp_path / "a.csv").write_bytes(b'"a,b",c\r\n\r\n"1",x"y\n2,\xff\n')
+    records = read_records(spark, str(tmp_path))
+    assert "MapInArrow" not in plan_of(records)
+    found = sorted(records.select("record_no", "record_text").collect())
+    assert found == [(0, '"a,b",c'), (1, '"1",x"y'), (2, "2,\ufffd")]
+
+
+def test_records_of_several_lines_are_neither_shuffled_nor_misnumbered(
+    spark, tmp_path, plan_of, configure
+):
+    (tmp_path / "a.csv").write_text('"a\nb",c\n' * 100)
+    records = read_records(spark, str(tmp_path))
+    assert records.count() == 100 and not re.search(r"\bExchange", plan_of(records))
+    configure("spark.sql.files.maxPartitionBytes", "250")
+    with pytest.raises(Exception, match="changed while they were being read"):
+        records.select("record_text").collect()
