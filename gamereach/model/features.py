@@ -60,11 +60,13 @@ class FeatureSpace:
             [scales.get(name, _UNSCALED)._asdict() for name in self.names],
             "array<struct<mean: double, deviation: double>>",
         )
+        is_scaled = constant([name in scales for name in self.names], "array<boolean>")
 
         def rescale(given: Column) -> Column:
             slot, value = given["slot"], F.coalesce(given["value"], F.lit(0.0))
             scale = by_slot[slot]
-            return entry(slot, (value - scale["mean"]) / scale["deviation"])
+            rescaled = entry(slot, (value - scale["mean"]) / scale["deviation"])
+            return F.when(is_scaled[slot] | given["value"].isNull(), rescaled).otherwise(given)
 
         return F.transform(entries, rescale)
 
