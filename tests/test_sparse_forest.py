@@ -8,10 +8,12 @@ import pytest
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.regression import RandomForestRegressor
 
+from gamereach.model import studies
 from gamereach.model.features import INDICATOR, NUMERIC, Feature, FeatureSpace
 from gamereach.operators import forest, histograms, sparse_forest
 from gamereach.operators.forest import ForestSettings
 from gamereach.runtime import checkpoint
+from tests.samples import QUICK
 
 N_ROWS = 4_000
 N_TAGS = 12
@@ -148,3 +150,15 @@ def test_histograms_are_exact_whether_or_not_their_sums_share_a_word(label, in_w
     found = block.histogram(np.arange(n_rows), np.full(n_rows, weight, np.uint8))
     assert (block.words is not None) == in_words
     assert found[:, 1].tolist() == [n_rows * weight * label**power for power in range(3)]
+
+
+def test_the_years_of_a_backtest_divide_the_cores(awkward_games, only_sparse_fits, monkeypatch):
+    sharers = []
+
+    def watched(learner, rows, n_rows, landmarks, n_classes, n_fits):
+        sharers.append(n_fits)
+        return sparse_forest.grow_forest(learner, rows, n_rows, landmarks, n_classes, n_fits)
+
+    monkeypatch.setattr(forest, "grow_forest", watched)
+    assert studies.backtest_by_year(awkward_games, "release_date", QUICK, n_years=2).count() == 2
+    assert sharers == [2, 2]
