@@ -126,3 +126,10 @@ def test_stored_games_hold_their_slots_once_and_give_back_their_entries(
     assert "slot" not in stored[0].schema.simpleString()
     expected = preparation.transform_labelled(games)
     assert sorted(rows.drop("features").collect()) == sorted(expected.collect())
+
+
+def test_vectors_are_not_sliced_when_all_slots_are_kept(trained):
+    rows, slots = trained.data.train, list(range(trained.model.space.width))
+    assert forest.only_slots(rows, slots) is rows
+    turned = forest.only_slots(rows, slots[::-1]).first().features.toArray()
+    assert turned.tolist() == rows.first().features.toArray().tolist()[::-1]
