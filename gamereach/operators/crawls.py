@@ -8,10 +8,11 @@ crawl can be told from a newer one, and cannot bring a delisted game back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gamereach.catalog import Layout
 from gamereach.functions.columns import all_quoted, quoted
-from gamereach.operators.lookup import join_stored
+from gamereach.operators.lookup import fits_in_memory
 from gamereach.operators.temporal import latest_rows
 from gamereach.runtime import checkpoint
 
@@ -51,8 +52,9 @@ def merge_crawls(catalog: DataFrame, crawls: DataFrame, layout: Layout) -> DataF
     """A tracked catalog in which every game has the model columns of its latest crawl.
 
     A crawl replaces all of them, gaps included. Descriptive columns stay as they are. As long as
-    the crawls are few, only the keys of the catalog are shuffled. The crawls are read and ranked
-    once, however often the result is used.
+    the crawls are few, only the keys of the catalog are shuffled. Many crawls meet the catalog in a
+    single join, which also brings in their new games. The crawls are read and ranked once, however
+    often the result is used.
     """
     key = layout.key
     latest = checkpoint(latest_crawls(crawls, key, layout.model_columns))
@@ -61,10 +63,17 @@ def merge_crawls(catalog: DataFrame, crawls: DataFrame, layout: Layout) -> DataF
         column = quoted(name)
         if name == key or name not in latest.columns:
             return column
-        return f"if({_CRAWL_IS_NEWER}, crawl.{column}, {column}) AS {column}"
+        if name not in catalog.columns:
+            return f"if(in_catalog, NULL, crawl.{column}) AS {column}"
+        return f"if(in_catalog IS NULL OR {_CRAWL_IS_NEWER}, crawl.{column}, {column}) AS {column}"
 
+    games = catalog.withColumn("in_catalog", F.lit(True))
     packed = latest.selectExpr(quoted(key), "struct(*) AS crawl")
-    joined = join_stored(catalog, packed, [key], "left", spread_by=key)
-    known = joined.selectExpr(*map(merged, catalog.columns))
-    new = latest.join(catalog.select(quoted(key)), key, "left_anti")
-    return known.unionByName(new, allowMissingColumns=True)
+    # If the keys alone are too many to broadcast, the wide rows need not be measured.
+    if fits_in_memory(packed.drop("crawl")) and fits_in_memory(packed):
+        known = games.join(F.broadcast(packed.coalesce(1)), key, "left")
+        new = packed.join(catalog.select(quoted(key)), key, "left_anti")
+        joined = known.unionByName(new, allowMissingColumns=True)
+    else:
+        joined = games.join(packed, key, "full")
+    return joined.selectExpr(*map(merged, dict.fromkeys([*catalog.columns, *latest.columns])))

@@ -19,6 +19,7 @@ from gamereach.runtime import concurrently, scratch_folder, shared_folder
 from gamereach.sources.feature_csv import FeatureFiles
 from gamereach.sources.records import read_records
 from gamereach.sources.tables import read_table
+from tests.samples import AS_IF_LARGE
 
 
 def session(master: str, setting: str | None) -> Mock:
@@ -90,6 +91,22 @@ def test_merging_a_few_crawls_shuffles_no_prose(spark, awkward_dir, awkward_game
     assert not re.search(r"\) Exchange\nInput.*about_the_game", plan)
 
 
+def test_many_crawls_give_the_same_catalog_in_a_single_join(
+    spark, awkward_dir, awkward_games, plan_of, configure
+):
+    def with_null_keys(table):
+        return table.union(table.withColumn("app_id", F.expr("if(app_id % 3 = 0, NULL, app_id)")))
+
+    catalog = tracked(with_null_keys(awkward_games))
+    crawls = with_null_keys(read_table(spark, awkward_dir, "game_updates"))
+    few = merge_crawls(catalog, crawls, GAMES).collect()
+    for name, value in AS_IF_LARGE.items():
+        configure(name, value)
+    many = merge_crawls(catalog, crawls, GAMES)
+    assert len(re.findall(r"\(\d+\) \w+Join", plan_of(many))) == 1
+    assert sorted(map(repr, many.collect())) == sorted(map(repr, few))
+
+
 def test_crawls_are_reduced_before_they_are_shuffled(spark, awkward_dir, plan_of):
     crawls = read_table(spark, awkward_dir, "game_updates")
     assert "row_number(), 1, Partial" in plan_of(latest_crawls(crawls, "app_id", ["tags"]))
