@@ -17,7 +17,8 @@ def score_requests(
     """
     spark, path = requests.sparkSession, f"{output}/predictions"
     model = PopularityModel.load(spark, model_folder)
-    new = requests.dropDuplicates(["request_id"])
-    scored = model.score_payloads(new, ["request_id", "app_id", "requested_at"])
+    # Copies are dropped after scoring, so that narrow rows are shuffled and not payloads.
+    answers = model.score_payloads(requests, ["request_id", "app_id", "requested_at"])
+    scored = answers.dropDuplicates(["request_id"])
     query = start(spark, scored.writeStream.format("parquet").option("path", path), output, every)
     return StreamJob(query, lambda: spark.read.schema(scored.schema).parquet(path))

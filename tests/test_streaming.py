@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from pathlib import Path
 
 import pytest
@@ -142,3 +143,15 @@ def test_a_running_table_is_unchanged_by_snapshots_and_repeated_batches(spark, t
     assert len({Path(name).parent for name in table.read().inputFiles()}) <= 3
     with pytest.raises(RuntimeError, match="ahead of its stream"):
         table.add(0, rows(1))
+
+
+def test_copies_of_requests_are_dropped_without_shuffling_payloads(
+    spark, model_folder, awkward_dir, tmp_path, capsys
+):
+    requests = stream_parquet(spark, f"{awkward_dir}/score_requests.parquet")
+    job = scoring.score_requests(requests, model_folder, str(tmp_path))
+    asked = read_table(spark, awkward_dir, "score_requests").select("request_id").distinct()
+    assert sorted(job.finish().select("request_id").collect()) == sorted(asked.collect())
+    job.query.explain()
+    after_shuffle, before_shuffle = re.split(r"\bExchange", capsys.readouterr().out)
+    assert "payload#" in before_shuffle and "payload#" not in after_shuffle
