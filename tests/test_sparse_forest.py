@@ -10,6 +10,7 @@ from pyspark.ml.regression import RandomForestRegressor
 
 from gamereach.model import studies
 from gamereach.model.features import INDICATOR, NUMERIC, Feature, FeatureSpace
+from gamereach.model.preparation import Preparation
 from gamereach.operators import forest, histograms, sparse_forest
 from gamereach.operators.forest import ForestSettings
 from gamereach.runtime import checkpoint
@@ -162,3 +163,16 @@ def test_the_years_of_a_backtest_divide_the_cores(awkward_games, only_sparse_fit
     monkeypatch.setattr(forest, "grow_forest", watched)
     assert studies.backtest_by_year(awkward_games, "release_date", QUICK, n_years=2).count() == 2
     assert sharers == [2, 2]
+
+
+def test_a_backtest_picks_its_games_without_parsing_dates_again(awkward_games, monkeypatch, capsys):
+    fit = Preparation.fit
+
+    def explained(games, *arguments):
+        games.explain("formatted")
+        return fit(games, *arguments)
+
+    monkeypatch.setattr(Preparation, "fit", explained)
+    (row,) = studies.backtest_by_year(awkward_games, "release_date", QUICK, n_years=1).collect()
+    plan = capsys.readouterr().out
+    assert f"LessThan(release_year,{row.release_year})" in plan and "RLIKE" not in plan
