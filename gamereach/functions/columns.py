@@ -82,3 +82,11 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     A lambda that mentions an outer expression would compute it again for every array element.
     """
     return F.transform(F.array(value), body)[0]
+
+
+def choose(condition: Column, then: Any, otherwise: Any = None) -> Column:
+    """What ``when`` and ``otherwise`` give, as SQL's ``if``, for use on every element of an array.
+
+    Spark does not compile lambdas, and inside one a ``CASE`` costs far more than an ``if``.
+    """
+    return F.call_function("if", condition, F.lit(then), F.lit(otherwise))

@@ -7,6 +7,8 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from gamereach.functions.columns import choose
+
 WHOLE_NUMBER = r"\A[+-]?[0-9]++\z"
 NUMERAL = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 BOOLEAN = r"(?i)\A(?:true|false)\z"
@@ -20,19 +22,16 @@ def whole_number(text: Column) -> Column:
 def numeral(text: Column) -> Column:
     """A finite decimal number. A plain cast would also take ``7d``, ``NaN`` and ``1e999``."""
     number = text.try_cast("double")
-    return F.when(text.rlike(NUMERAL) & (F.abs(number) < math.inf), number)
+    return choose(text.rlike(NUMERAL) & (F.abs(number) < math.inf), number)
 
 
 def boolean(text: Column) -> Column:
     """Exactly ``true`` or ``false``, in any case."""
-    return F.when(text.rlike(BOOLEAN), text.try_cast("boolean"))
+    return choose(text.rlike(BOOLEAN), text.try_cast("boolean"))
 
 
 def feature_number(text: Column) -> Column:
     """A feature's value as a caller writes it: a numeral, or a boolean for 1 and 0."""
+    parsed = F.coalesce(numeral(text), boolean(text).cast("double"))
     # Nearly all values are indicators, which are worth keeping away from the patterns.
-    return (
-        F.when(text == "0", 0.0)
-        .when(text == "1", 1.0)
-        .otherwise(F.coalesce(numeral(text), boolean(text).cast("double")))
-    )
+    return choose(text == "0", 0.0, choose(text == "1", 1.0, parsed))

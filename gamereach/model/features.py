@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gamereach.functions.columns import all_quoted, constant, quoted
+from gamereach.functions.columns import all_quoted, choose, constant, quoted
 from gamereach.functions.vectors import entry, to_vector
 from gamereach.operators.scale import Scale
 
@@ -66,7 +66,7 @@ class FeatureSpace:
             slot, value = given["slot"], F.coalesce(given["value"], F.lit(0.0))
             scale = by_slot[slot]
             rescaled = entry(slot, (value - scale["mean"]) / scale["deviation"])
-            return F.when(is_scaled[slot] | given["value"].isNull(), rescaled).otherwise(given)
+            return choose(is_scaled[slot] | given["value"].isNull(), rescaled, given)
 
         return F.transform(entries, rescale)
 
@@ -83,7 +83,7 @@ class FeatureSpace:
         def decided(given: Column) -> Column:
             slot, value = given["slot"], given["value"]
             rounded = entry(slot, (value > 0.5).cast("double"))
-            return F.when((value != 1.0) & by_slot[slot], rounded).otherwise(given)
+            return choose((value != 1.0) & by_slot[slot], rounded, given)
 
         attributes = {}
         for slot, binary in enumerate(is_binary):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from gamereach.functions import csv, dates, tails, tokens, values
-from gamereach.functions.columns import index_of
+from gamereach.functions.columns import choose, index_of
 from gamereach.functions.vectors import ENTRIES_TYPE, to_vector
 from gamereach.operators.labels import decode_score
 
@@ -120,3 +120,9 @@ def test_index_of_gives_the_first_place_of_a_repeated_choice(apply):
     choices = ["a", "x" * 50_000, "x" * 50_001]
     found = apply(lambda text: index_of(text, choices * 2), choices)
     assert list(found.values()) == [0, 1, 2]
+
+
+def test_choose_takes_null_as_false_and_computes_only_its_choice(apply):
+    cases = {4: 0.25, 0: -1, None: -1}
+    assert apply(lambda x: choose(x != 0, 1 / x, -1.0), cases, "int") == cases
+    assert apply(lambda x: choose(x != 0, "x"), cases, "int") == {4: "x", 0: None, None: None}

@@ -166,3 +166,8 @@ def test_records_of_several_lines_are_neither_shuffled_nor_misnumbered(
     configure("spark.sql.files.maxPartitionBytes", "250")
     with pytest.raises(Exception, match="changed while they were being read"):
         records.select("record_text").collect()
+
+
+def test_the_values_of_a_request_pass_through_no_case(spark, trained, awkward_dir, plan_of):
+    requests = read_table(spark, awkward_dir, "score_requests")
+    assert "CASE" not in plan_of(trained.model.score_payloads(requests, ["request_id"]))
