@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gamereach.functions.columns import bind
+from gamereach.functions.columns import bind, choose
 
 # The texts that exporting tools write for a missing value.
 MISSING_MARKERS = (
@@ -43,7 +43,7 @@ _CLOSES_BADLY = r'\A(?:[^"]++|"")*+"(?!,|\r?\z)'
 
 def _unquote(field: Column) -> Column:
     inner = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    return choose(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"')), field)
 
 
 def csv_fields(record: Column) -> Column:
@@ -59,7 +59,7 @@ def csv_fields(record: Column) -> Column:
 
 def unless_missing(field: Column) -> Column:
     """The field, or null if it is a missing marker."""
-    return F.when(~field.isin(*MISSING_MARKERS), field)
+    return choose(~field.isin(*MISSING_MARKERS), field)
 
 
 def ends_in_quotes(line: Column) -> Column:

@@ -14,12 +14,13 @@ from gamereach.operators.crawls import latest_crawls, listed, merge_crawls, trac
 from gamereach.operators.lookup import join_lookup
 from gamereach.operators.profile import column_roles
 from gamereach.operators.validation import find_problems
-from gamereach.runtime import concurrently, store
+from gamereach.runtime import concurrently
 from gamereach.sources.catalog_csv import (
     accepted,
     infer_types,
     parse_catalog,
     require_headers,
+    store_parsed,
     typed_records,
 )
 from gamereach.sources.headers import NamedRecords
@@ -39,7 +40,7 @@ def scan_records(records: DataFrame, output: str) -> DataFrame:
     # A header may hold any text, so columns go by their place until the very end.
     fields, places = named.fields(named.names), [f"c{n}" for n in range(len(named.names))]
     types = dict(infer_types(fields, places).select("column_name", "inferred_type").collect())
-    parsed = store(typed_records(fields, {place: types[place] for place in places}), "parsed")
+    parsed = store_parsed(typed_records(fields, {place: types[place] for place in places}))
     table = accepted(parsed).toDF(*distinct_names([*named.names, "record_id"]))
     with VersionedFolder(spark, output).publish() as version:
         table, _ = concurrently(
@@ -68,7 +69,7 @@ def ingest_records(records: DataFrame, output: str, layout: Layout = GAMES) -> D
     Writes ``catalog``, which is returned, and ``quarantine``.
     """
     spark = records.sparkSession
-    parsed = store(parse_catalog(records, layout), "parsed")
+    parsed = store_parsed(parse_catalog(records, layout))
     with VersionedFolder(spark, output).publish() as version:
         catalog, _ = concurrently(
             spark,

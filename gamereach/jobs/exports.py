@@ -18,8 +18,8 @@ from gamereach.jobs import features, scoring, training
 from gamereach.jobs.catalog import last_of_each_game
 from gamereach.model.recipe import Recipe
 from gamereach.operators.reshape import stack_texts
-from gamereach.runtime import concurrently, store
-from gamereach.sources.catalog_csv import typed_records
+from gamereach.runtime import concurrently
+from gamereach.sources.catalog_csv import store_parsed, typed_records
 from gamereach.sources.headers import NamedRecords
 from gamereach.sources.records import read_records, rejected
 from gamereach.sources.versions import VersionedFolder
@@ -66,7 +66,7 @@ def ingest_exports(
     layout = replace(known.with_inputs(known.inputs), spellings={**known.spellings, **further})
     columns = {**layout.columns, **dict.fromkeys(further, "string")}
     fields = named.fields([layout.spelling(name) for name in columns])
-    parsed = store(typed_records(fields, columns, required=[layout.key]), "parsed")
+    parsed = store_parsed(typed_records(fields, columns, required=[layout.key]))
 
     games = last_of_each_game(parsed, layout.key)
     measures = _numeric_columns(recipe.labelled(games), list(further))

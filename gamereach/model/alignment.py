@@ -102,8 +102,11 @@ def locate_nonzero(texts: Column) -> Column:
     return F.sort_array(F.concat("dense_locations", indicators))
 
 
-def read_entries(located: Column, texts: Column, space: FeatureSpace) -> Column:
-    """Unscaled entries, with null for absent values and junk. Indicators of 0 are left out."""
+def read_values(located: Column, texts: Column, space: FeatureSpace) -> Column:
+    """An unscaled entry for every feature but the indicators that are absent or written ``0``.
+
+    Its value is null for junk and for an absent text.
+    """
     is_dense = _is_dense(space)
 
     def read(fields: Column) -> Column:
@@ -113,7 +116,18 @@ def read_entries(located: Column, texts: Column, space: FeatureSpace) -> Column:
         worth_reading = F.filter(located, lambda at: (text(at) != "0") | is_dense[slot_of(at)])
         return F.transform(worth_reading, lambda at: entry(slot_of(at), feature_number(text(at))))
 
-    return F.filter(bind(texts, read), lambda item: is_dense[item["slot"]] | (item["value"] != 0))
+    return bind(texts, read)
+
+
+def sparse_entries(values: Column, space: FeatureSpace) -> Column:
+    """What :func:`read_values` gave, without the indicators that are 0 or junk."""
+    is_dense = _is_dense(space)
+    return F.filter(values, lambda item: is_dense[item["slot"]] | (item["value"] != 0))
+
+
+def read_entries(located: Column, texts: Column, space: FeatureSpace) -> Column:
+    """Unscaled entries, with null for absent values and junk. Indicators of 0 are left out."""
+    return sparse_entries(read_values(located, texts, space), space)
 
 
 def payload_lists(payload: Column) -> tuple[Column, Column]:

@@ -12,6 +12,7 @@ from gamereach.functions.columns import all_quoted, bare_name, constant, index_o
 from gamereach.functions.csv import csv_fields, unless_missing
 from gamereach.functions.values import boolean, numeral, whole_number
 from gamereach.operators.reshape import with_every
+from gamereach.runtime import default_settings, store
 from gamereach.sources.headers import BAD_QUOTING, TOO_MANY_FIELDS
 from gamereach.sources.records import RECORD_IDS
 
@@ -22,6 +23,10 @@ HEADER_ALIASES = {"name": "gamename"}
 
 _READERS = {"bigint": whole_number, "double": numeral, "boolean": boolean}
 
+# Typing dozens of columns in one generated method makes it longer than the JVM will compile.
+# Told of that length, Spark uses many short methods instead.
+PARSING_DEFAULTS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 _INFERRED_TYPE = """
     CASE
         WHEN n_other > 0 OR (n_boolean > 0 AND n_whole + n_decimal > 0) THEN 'string'
@@ -85,6 +90,12 @@ def typed_records(
     )
 
 
+def store_parsed(parsed: DataFrame) -> DataFrame:
+    """Work out :func:`typed_records` once, and keep them for any number of readers."""
+    with default_settings(parsed.sparkSession, PARSING_DEFAULTS):
+        return store(parsed, "parsed")
+
+
 def parse_catalog(records: DataFrame, layout: Layout) -> DataFrame:
     """:func:`typed_records` by position, for a catalog whose games need their key and flags."""
     fielded = fields_by_position(records, len(layout.columns))

@@ -23,8 +23,9 @@ from gamereach.model.alignment import (
     locate_features,
     locate_nonzero,
     place_of,
-    read_entries,
+    read_values,
     respelled,
+    sparse_entries,
     was_found,
 )
 from gamereach.model.features import FeatureSpace
@@ -76,6 +77,13 @@ def _n_unreadable() -> Column:
     return F.size(F.filter("located", is_unreadable))
 
 
+def _n_defaulted(space: FeatureSpace) -> Column:
+    """The nulls among a record's ``values``, and the indicators that it or its header lacks."""
+    n_indicators, n_fields = space.width - len(space.dense_slots), F.array_size("fields")
+    n_given = F.size(F.filter("indicator_places", lambda place: place < n_fields))
+    return n_indicators - n_given + F.size(F.filter("values", lambda item: item["value"].isNull()))
+
+
 @dataclass(frozen=True)
 class FeatureFiles:
     """Records of feature files, each matched with the header of its own file.
@@ -143,17 +151,17 @@ class FeatureFiles:
             count_defaults: Add ``n_defaulted``, the features that are absent or unreadable.
         """
         fields, is_sound = F.col("fields"), F.isnull("reason")
+        values = read_values(locate_nonzero(fields), fields, self.space)
         entries = self.space.for_model(
-            read_entries(locate_nonzero(fields), fields, self.space), already_scaled=already_scaled
+            sparse_entries(F.col("values"), self.space), already_scaled=already_scaled
         )
         passed_on = [
             F.get(fields, F.col("carried_places")[place]).alias(name)
             for place, name in enumerate(self.carried)
         ]
         if count_defaults:
-            n_absent = self.space.width - F.size(F.filter("located", was_found))
-            passed_on.append((n_absent + _n_unreadable()).alias("n_defaulted"))
-        return self.body.select(
+            passed_on.append(_n_defaulted(self.space).alias("n_defaulted"))
+        return self.body.withColumn("values", values).select(
             *RECORD_IDS,
             *passed_on,
             F.when(is_sound, entries).otherwise(F.array()).alias("entries"),

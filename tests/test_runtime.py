@@ -8,9 +8,11 @@ from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from gamereach.catalog import GAMES
+from gamereach.jobs.catalog import ingest_records
 from gamereach.model import alignment
 from gamereach.model.features import INDICATOR, NUMERIC, Feature, FeatureSpace
 from gamereach.operators.crawls import latest_crawls, merge_crawls, tracked
@@ -171,3 +173,32 @@ def test_records_of_several_lines_are_neither_shuffled_nor_misnumbered(
 def test_the_values_of_a_request_pass_through_no_case(spark, trained, awkward_dir, plan_of):
     requests = read_table(spark, awkward_dir, "score_requests")
     assert "CASE" not in plan_of(trained.model.score_payloads(requests, ["request_id"]))
+
+
+def test_defaults_are_counted_without_reading_the_numbers_again(spark, plan_of):
+    tags = [Feature(f"Tag_{n}", INDICATOR, "tags") for n in range(3)]
+    measures = [Feature(name, NUMERIC, name) for name in ("price", "positive")]
+    # Made-up records: two whole ones, one with junk, a short one and a badly quoted one.
+    texts = ["Tag_0,price,Tag_1", "0,0,1", '0.0,"2.5",false', "x,,0", "1", '"1']
+    records = spark.createDataFrame(
+        [(n, "a.csv", n, text) for n, text in enumerate(texts)],
+        "record_id long, file_name string, record_no long, record_text string",
+    )
+    files = FeatureFiles.of(records, FeatureSpace([*tags, *measures], {}), quoting=True)
+    counted = files.aligned(count_defaults=True)
+    assert [row.n_defaulted for row in counted.orderBy("record_id").collect()] == [2, 2, 4, 4, 5]
+    assert plan_of(counted).count("RLIKE") == plan_of(files.aligned()).count("RLIKE") > 0
+
+
+def test_records_are_typed_in_methods_that_the_jvm_compiles(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
+    setting, write, limits = "spark.sql.codegen.hugeMethodLimit", DataFrameWriter.parquet, []
+
+    def watched(*args, **options):
+        limits.append(spark.conf.get(setting, None))
+        write(*args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    ingest_records(read_table(spark, awkward_dir, "catalog_csv"), str(tmp_path))
+    assert limits == ["8000", None, None]
