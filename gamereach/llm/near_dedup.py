@@ -14,14 +14,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gamereach.llm import hyperminhash
 from gamereach.llm.components import connected_components
 from gamereach.llm.documents import id_of, keep_winners, row_key, text_of
 from gamereach.llm.linking import Matcher, Matches, link_groups
-from gamereach.operators.lookup import join_lookup
+from gamereach.operators.lookup import join_lookup, split_by_frequency
 from gamereach.runtime import store
 from gamereach.workers import batched_udf
 
@@ -119,12 +119,24 @@ def _sketch(texts: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
+def _shared_bands(representatives: DataFrame) -> DataFrame:
+    """``bucket`` and ``id`` for the members of buckets that have more than one.
+
+    Most bands are alone in their bucket. They are shuffled once, with nothing but their id, and
+    take no part in later steps. Frequent buckets have company anyway, and skip the shuffle.
+    """
+    bands = representatives.select(F.explode("band_keys").alias("bucket"), "id")
+    ordinary, frequent = split_by_frequency(bands, ["bucket"])
+    sized = ordinary.withColumn("size", F.count("*").over(Window.partitionBy("bucket")))
+    return store(sized.where("size > 1").drop("size").unionByName(frequent), "shared-bands")
+
+
 def _candidates(representatives: DataFrame) -> DataFrame:
     """Those with company in some band, with these ``buckets`` and their sizes as ``centrality``.
 
     Close texts meet in many bands, so of buckets with the same members only one is listed.
     """
-    bands = representatives.select("id", F.explode("band_keys").alias("bucket"))
+    bands = _shared_bands(representatives)
     buckets = (
         bands.groupBy("bucket")
         .agg(

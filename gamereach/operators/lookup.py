@@ -54,6 +54,15 @@ def join_salted(
     return salted.join(copies, [*keys, "salt"], how).drop("salt", "n_salts")
 
 
+def split_by_frequency(rows: DataFrame, keys: Sequence[str]) -> list[DataFrame]:
+    """The rows of keys that one task can take whole, and those of keys too frequent for that.
+
+    The frequencies are estimates, but all rows of a key, null included, are on the same side.
+    """
+    counted, _ = _with_salt_counts(rows, rows, keys)
+    return [counted.where(side).drop("n_salts") for side in ("n_salts = 1", "n_salts > 1")]
+
+
 def _with_salt_counts(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> list[DataFrame]:
     """Both sides with ``n_salts``, the number of tasks that a key's rows would fill."""
     if rows.isStreaming:

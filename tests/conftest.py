@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 import pytest
 
@@ -49,6 +50,26 @@ def as_if_large(configure):
         configure(name, value)
 
 
+@pytest.fixture
+def collect_counting_shuffled(spark):
+    """A function that builds a table, and gives its rows and how many were shuffled on the way."""
+    context = spark.sparkContext
+
+    def measure(build) -> tuple[list, int]:
+        context.setLocalProperty("spark.jobGroup.id", group := uuid.uuid4().hex)
+        try:
+            rows = build().collect()
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        tracker, status = context.statusTracker(), context._jsc.sc().statusStore()
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+        stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+        return rows, sum(status.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+    return measure
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     if "TEST_DATA_DIR" not in os.environ:

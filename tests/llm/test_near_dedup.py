@@ -10,7 +10,7 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
-from gamereach.llm import hyperminhash, linking
+from gamereach.llm import hyperminhash, linking, near_dedup
 from gamereach.llm.components import connected_components
 from gamereach.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicate_groups
 from tests.llm.corpora import ODD_TEXTS, documents, words
@@ -71,6 +71,34 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert Counter(row.doc_id for row in kept.collect()) == Counter([2, None, 7, 8])
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_bands_without_company_are_shuffled_once(spark, collect_counting_shuffled):
+    representatives = spark.range(1000).selectExpr(
+        "id", "transform(sequence(0, 35), n -> xxhash64(id % 990, n)) AS band_keys"
+    )
+    found, n_shuffled = collect_counting_shuffled(lambda: near_dedup._candidates(representatives))
+    assert sorted(row.id for row in found) == [*range(10), *range(990, 1000)]
+    assert 36_000 <= n_shuffled < 1.5 * 36_000
+
+
+def test_a_dominant_bucket_keeps_its_members_without_a_shuffle(spark, collect_counting_shuffled):
+    representatives = spark.range(3000).selectExpr("id", "array(if(id < 90, id, 7)) AS band_keys")
+    found, n_shuffled = collect_counting_shuffled(lambda: near_dedup._shared_bands(representatives))
+    assert sorted(found) == [(7, member) for member in (7, *range(90, 3000))]
+    assert n_shuffled < 1000
+
+
+def test_null_and_repeated_ids_are_each_reported(spark):
+    rng = random.Random(5)
+    one, other, lone = (" ".join(words(rng, 60)) for _ in range(3))
+    # Id 4 has two texts, and so joins the groups of both.
+    rows = [(1, one), (4, one + " more"), (4, other + " more"), (6, other), (8, lone), (8, lone)]
+    rows += [(None, one), (9, None), (10, "")]
+    found = near_duplicate_groups(documents(spark, rows)).select("doc_id", "component_id")
+    expected = [(1, 1), (4, 1), (4, 1), (6, 1), (8, 8), (8, 8), (None, None), (9, 9), (10, 10)]
+    assert Counter(map(tuple, found.collect())) == Counter(expected)
+
+
 def linked_as_one_group(spark, texts: dict[int, str]) -> dict:
     rows = [(0, key, text.encode(), len(shingles(text)), 1, 0) for key, text in texts.items()]
     schema = "group long, id long, payload binary, size long, weight long, centrality long"
