request_outcomes: shuffle the rows of ordinary games once

Symptom: On 0.05 GB of requests and crawls, the next-crawl join wrote 58 MB of shuffle and read 77 MB.
Evidence: The whole timeline crossed three exchanges of 18 to 20 MB (remove copies, cut ranges, deal out slices), and every row held its key, time and id twice. Only very frequent games need slices.
Fix: Send the other games through one shuffle by key, in flat rows that hold each value once, and drop copies in the sort that finds the next crawl. Frequent games are sliced as before. evaluate_served stores its answers first, so it still scores each request once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 227 -> 212 s, shuffle 0.59 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.34 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 151 -> 84 MB; at 6 GB of input CPU 538 -> 436 s, shuffle 3.54 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 2.03 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 403 -> 336 MB; with hot keys, at 1 GB of input CPU 269 -> 284 s, shuffle 0.58 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.33 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 151 -> 84 MB.

@@ -11,7 +11,7 @@ from gamereach.model.popularity import PopularityModel
 from gamereach.operators.labels import encode_label
 from gamereach.operators.metrics import regression_metrics
 from gamereach.operators.temporal import join_next_event
-from gamereach.runtime import spread
+from gamereach.runtime import spread, store
 from gamereach.sources.versions import VersionedFolder
 
 
@@ -42,9 +42,10 @@ def evaluate_served(
     layout, outcome = model.preparation.layout, F.col(quoted(model.preparation.layout.target))
     # Scoring comes first, so that narrow rows are shuffled and not payloads.
     answers = model.score_payloads(spread(requests), ["request_id", layout.key, "requested_at"])
+    answers = store(answers.drop("probabilities"), "answers")
     is_known = F.col("code").isNotNull()
     judged = (
-        with_outcomes(answers.drop("probabilities"), crawls, layout)
+        with_outcomes(answers, crawls, layout)
         .withColumn("code", encode_label(outcome, model.preparation.classes))
         .withColumns(
             {"request_day": F.to_date("requested_at"), "score": F.when(is_known, F.col("score"))}

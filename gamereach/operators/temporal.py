@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gamereach.functions.columns import all_quoted, quoted
+from gamereach.operators.lookup import split_by_frequency
 from gamereach.operators.ordering import slice_per_task, sorted_slices
 
 
@@ -33,40 +34,77 @@ def join_next_event(
 ) -> DataFrame:
     """Give each probe the columns of the first event of its key strictly after it, or nulls.
 
-    Among simultaneous events the greatest id wins. Copies of a row count once.
+    Among simultaneous events the greatest id wins. Copies of a row count once. Both tables are read
+    more than once: store them if they are costly to compute.
 
     No pairs are formed: both tables are merged into one timeline, running backwards, on which a
-    probe's answer is the last event seen. The timeline is cut into slices of equal size, so a key
-    with a large share of the rows is worked on by as large a share of the tasks.
+    probe's answer is the last event seen. An ordinary key is shuffled once, to one task. Frequent
+    keys are cut into slices of equal size, so a key with a large share of the rows is worked on by
+    many tasks.
     """
     events = events.dropna(subset=all_quoted([key, event_time]))
-    found = [quoted(name) for name in events.columns if name != key]
-
-    def place(time: str, row_id: str) -> list[str]:
-        return [f"{quoted(key)} AS key", f"{quoted(time)} AS time", f"{quoted(row_id)} AS id"]
-
-    asked = probes.selectExpr(
-        *place(probe_time, probe_id), "true AS is_probe", "struct(*) AS probe"
-    )
-    happened = events.selectExpr(
-        *place(event_time, event_id), "false AS is_probe", f"struct({', '.join(found)}) AS event"
-    )
-    timeline = asked.unionByName(happened, allowMissingColumns=True).distinct()
+    probe_place = {"key": key, "time": probe_time, "id": probe_id}
+    event_place = {"key": key, "time": event_time, "id": event_id}
+    alike = [
+        part
+        for part in probe_place
+        if _type_of(probes, probe_place[part]) == _type_of(events, event_place[part])
+    ]
+    asked, probe_names = _on_timeline(probes, probe_place, alike, "probe")
+    happened, event_names = _on_timeline(events, event_place, alike, "event")
+    found = [F.col(held).alias(name) for name, held in event_names.items() if name != key]
+    event = F.when(~F.col("is_probe"), F.struct(*found))
     backwards = [F.desc("time"), F.desc("is_probe"), F.asc("id")]
-    sliced = sorted_slices(timeline, ["key", *backwards])
 
-    in_slice = Window.partitionBy("slice_no", "key").orderBy(*backwards)
-    seen = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    def answered(rows: DataFrame, *group: str) -> DataFrame:
+        # Probes tie only with their copies, of which the first has its rank as its row number.
+        others = [held for held in probe_names.values() if held not in alike]
+        in_order = Window.partitionBy(*group).orderBy(*backwards, *others)
+        seen = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return rows.withColumns(
+            {
+                "event": F.last(event, ignorenulls=True).over(seen),
+                "is_copy": F.row_number().over(in_order) > F.rank().over(in_order),
+            }
+        ).where("is_probe AND NOT is_copy")
+
+    timeline = asked.unionByName(happened, allowMissingColumns=True)
+    ordinary, frequent = split_by_frequency(timeline, ["key"])
+    # No slice's bound can part the copies of a row, so they are reduced first.
+    sliced = sorted_slices(frequent.distinct(), ["key", *backwards])
+    carried = _carried_events(sliced.withColumn("event", event))
+    in_slices = answered(slice_per_task(sliced), "slice_no", "key").join(
+        F.broadcast(carried), ["slice_no", "key"], "left"
+    )
     return (
-        slice_per_task(sliced)
-        .withColumn("event", F.last("event", ignorenulls=True).over(seen))
-        .where("is_probe")
-        .join(F.broadcast(_carried_events(sliced)), ["slice_no", "key"], "left")
-        .selectExpr("probe", "if(time IS NULL, NULL, coalesce(event, carried)) AS event")
-        .select("probe.*", "event.*")
+        answered(ordinary.repartition("key"), "key")
+        .unionByName(in_slices, allowMissingColumns=True)
+        .withColumn("event", F.expr("if(time IS NULL, NULL, coalesce(event, carried))"))
+        .select(*(F.col(held).alias(name) for name, held in probe_names.items()), "event.*")
     )
 
 
+def _type_of(table: DataFrame, name: str) -> str:
+    return table.select(quoted(name)).dtypes[0][1]
+
+
+def _on_timeline(
+    table: DataFrame, place: Mapping[str, str], alike: Sequence[str], side: str
+) -> tuple[DataFrame, dict[str, str]]:
+    """One side's rows for the timeline, and the name under which it holds each of their columns.
+
+    Args:
+        place: The columns that give a row's ``key``, ``time`` and ``id``.
+        alike: Those of the three that have one type on both sides. Merging leaves their values as
+            they are, so their columns need not be carried a second time.
+    """
+    parts = {place[part]: part for part in alike}
+    names = {name: parts.get(name, f"{side}_{number}") for number, name in enumerate(table.columns)}
+    sources = {**place, **{held: name for name, held in names.items()}}
+    columns = [F.col(quoted(name)).alias(held) for held, name in sources.items()]
+    return table.select(*columns, F.lit(side == "probe").alias("is_probe")), names
+
+
 def _carried_events(sliced: DataFrame) -> DataFrame:
     """The last event that earlier slices saw of each key that continues in a later slice.
 

@@ -173,6 +173,56 @@ def test_next_event_equals_brute_force(spark, configure):
     assert sorted(found.collect()) == [(*probe, *answer(*probe[1:])) for probe in probes]
 
 
+def next_sightings(probes, events):
+    return join_next_event(
+        probes, events, "k", probe_time="asked", probe_id="ask", event_time="seen", event_id="sight"
+    )
+
+
+def test_next_event_shuffles_ordinary_keys_once(spark, collect_counting_shuffled):
+    probes = spark.range(2000).selectExpr("id AS ask", "id % 100 AS k", "id AS asked")
+    events = spark.range(8000).selectExpr("id % 100 AS k", "id AS sight", "id AS seen")
+    found, n_shuffled = collect_counting_shuffled(lambda: next_sightings(probes, events))
+    assert sorted(found) == [(n, n % 100, n, n + 100, n + 100) for n in range(2000)]
+    assert 10_000 <= n_shuffled < 1.2 * 10_000
+
+
+@pytest.mark.parametrize("dominant", ["0", "NULL"])
+@pytest.mark.usefixtures("as_if_large")
+def test_next_event_spreads_a_dominant_key(spark, dominant):
+    key = f"if(id % 2 = 0, {dominant}, id) AS k"
+    probes = spark.range(4000).selectExpr("id AS ask", key, "1 AS asked")
+    events = spark.range(100).selectExpr(key, "id AS sight", "2 AS seen")
+    assert largest_task_share(next_sightings(probes, events)) < 0.2
+
+
+@pytest.mark.parametrize("n_other_keys", [0, 500])
+@pytest.mark.usefixtures("as_if_large")
+def test_next_event_with_nulls_copies_and_repeated_ids(spark, n_other_keys):
+    # Each probe with its answer. Among other keys, theirs are ordinary; alone, they are frequent.
+    expected = [
+        (1, 1, 5, "a", 12, 7),
+        (1, 1, 5, "b", 12, 7),
+        (1, 1, 5, None, 12, 7),
+        (1, 1, 7, "a", None, 9),
+        (None, 1, 6, "a", 12, 7),
+        (2, 1, 9, "a", None, None),
+        (3, 1, None, "a", None, None),
+        (4, None, 5, "a", None, None),
+        (5, 2, 5, "a", None, None),
+    ]
+    sightings = [(1, 11, 7), (1, 12, 7), (1, None, 7), (1, None, 9), (1, 13, None), (None, 14, 8)]
+    sightings += [(100 + n, n, 6) for n in range(n_other_keys)]
+    asked = [row[:4] for row in expected] * 3
+    probes = spark.createDataFrame(asked, "ask int, k int, asked int, `a.note` string")
+    events = spark.createDataFrame(sightings * 2, "k int, sight long, seen int")
+    found = next_sightings(probes, events)
+    assert found.dtypes == probes.dtypes + events.dtypes[1:]
+    assert Counter(map(tuple, found.collect())) == Counter(expected)
+    assert next_sightings(probes, events.limit(0)).where("seen IS NULL").count() == len(expected)
+    assert next_sightings(probes.limit(0), events).collect() == []
+
+
 def test_anova_and_its_degenerate_cases(spark):
     values = [1, 2, 3, 2, 3, 4, 6, 7, 8]
     table = spark.createDataFrame(list(enumerate(values)), "n int, x int").selectExpr(

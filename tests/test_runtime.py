@@ -12,6 +12,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from gamereach.catalog import GAMES
+from gamereach.jobs import monitoring as monitoring_jobs
 from gamereach.jobs.catalog import ingest_records
 from gamereach.model import alignment
 from gamereach.model.features import INDICATOR, NUMERIC, Feature, FeatureSpace
@@ -127,6 +128,16 @@ def test_ordered_work_needs_neither_one_task_nor_pairs(spark, awkward_dir, plan_
     assert not re.search("SinglePartition|Cartesian|NestedLoop", plan_of(query(spark, awkward_dir)))
 
 
+def test_served_requests_are_scored_once(
+    spark, awkward_dir, model_folder, tmp_path, plan_of, monkeypatch
+):
+    join = Mock(wraps=monitoring_jobs.with_outcomes)
+    monkeypatch.setattr(monitoring_jobs, "with_outcomes", join)
+    feeds = [read_table(spark, awkward_dir, name) for name in ("score_requests", "game_updates")]
+    monitoring_jobs.evaluate_served(*feeds, model_folder, str(tmp_path))
+    assert "payload" not in plan_of(join.call_args.args[0])
+
+
 def test_only_the_nonzero_indicators_of_a_wide_record_are_read(spark):
     tags = [Feature(f"Tag_{n}", INDICATOR, "tags") for n in range(4)]
     space = FeatureSpace([*tags, Feature("price", NUMERIC, "price")], {})
