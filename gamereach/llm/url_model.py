@@ -104,36 +104,39 @@ class MarkovPair:
         return cls(counts.where(frequent), store(contexts, "url-contexts"), training.max_order)
 
     def probabilities(self, windows: DataFrame) -> DataFrame:
-        """Per distinct ``window``, each class's probability ``<class>_p`` of its last character."""
+        """Per distinct ``window``, each class's probability ``<class>_p`` of its last character.
+
+        A run's probability follows from that of the run without its first character. Orders are
+        thus blended from the lowest up, and each run once, however many windows end in it.
+        """
         distinct = store(windows.select("window").distinct(), "url-windows")
-        runs = _with_runs(distinct, self.max_order)
-        # Among distinct runs, a context has one row per following character, so no key is frequent.
-        terms = (
-            runs.select("run")
+        # Among distinct runs, a context has one row per following character and a shorter run one
+        # per preceding character, so no key is frequent.
+        terms = store(
+            _with_runs(distinct, self.max_order)
+            .select("run")
             .distinct()
             .join(self.runs, "run", "left")
             .join(self.contexts, F.expr(_CONTEXT) == F.col("context"), "left")
             .select(
                 "run",
+                F.expr("length(run) - 1 AS order"),
                 *(_share(name, name).alias(f"{name}_own") for name in CLASSES),
                 *(F.expr(f"coalesce({name}_lower, 1) AS {name}_lower") for name in CLASSES),
-            )
+            ),
+            "url-terms",
         )
-
-        def blended(name: str) -> Column:
-            return F.aggregate(
-                "terms",
-                F.lit(1 / ALPHABET_SIZE),
-                lambda p, term: term[f"{name}_own"] + term[f"{name}_lower"] * p,
+        blend = [f"{name}_own + {name}_lower * {name}_p AS {name}_p" for name in CLASSES]
+        uniform = {f"{name}_p": F.lit(1 / ALPHABET_SIZE) for name in CLASSES}
+        blended = terms.where("order = 0").withColumns(uniform).selectExpr("run", *blend)
+        for order in range(1, self.max_order + 1):
+            blended = (
+                terms.where(F.col("order") == order)
+                .withColumn("shorter", F.expr("substring(run, 2)"))
+                .join(blended.withColumnRenamed("run", "shorter"), "shorter", "left")
+                .selectExpr("run", *blend)
             )
-
-        by_order = F.sort_array(F.collect_list(F.struct("order", *terms.drop("run").columns)))
-        return (
-            join_salted(runs, terms, ["run"], "left", "window")
-            .groupBy("window")
-            .agg(by_order.alias("terms"))
-            .select("window", *(blended(name).alias(f"{name}_p") for name in CLASSES))
-        )
+        return blended.withColumnRenamed("run", "window")
 
     def log_ratios(self, addresses: DataFrame) -> DataFrame:
         """``digest`` and ``log_ratio`` for each row of a table of distinct ``address`` values."""
