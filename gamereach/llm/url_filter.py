@@ -118,8 +118,7 @@ def judge_urls(
     ruled = addresses.where("rule IS NOT NULL").select(digest, "rule", "blocked")
     # Each address becomes a row per character, so its few bytes understate the work on it.
     addresses = addresses.repartition(shuffle_partitions(pages.sparkSession), "address")
-    model = UrlModel.fit(addresses.where("blocked IS NOT NULL"), training)
-    judged = model.score(addresses).join(ruled, "digest", "left")
+    judged = UrlModel.fit(addresses, training).score().join(ruled, "digest", "left")
     blocked = F.coalesce("blocked", F.col("block_probability") > threshold)
     return join_salted(parsed.select("*", digest), judged, ["digest"], "left", "page_id").select(
         "page_id",

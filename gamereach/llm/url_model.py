@@ -200,27 +200,42 @@ def fit_logistic(bins: Sequence[tuple[float, int, int]]) -> tuple[float, float]:
 
 @dataclass(frozen=True)
 class UrlModel:
-    """The two language models and the calibration of their ratio."""
+    """The two language models and the calibration of their ratio.
+
+    Attributes:
+        own_ratios: ``digest`` and ``log_ratio`` of the addresses that ``fit`` was given.
+    """
 
     markov: MarkovPair
     slope: float
     intercept: float
+    own_ratios: DataFrame
 
     @classmethod
     def fit(cls, examples: DataFrame, training: Training = Training()) -> UrlModel:
-        """Learn from all rows of ``address`` and ``blocked``, with each address in one row."""
+        """Learn from all rows of ``address`` and ``blocked``, with each address in one row.
+
+        Rows whose ``blocked`` is null teach nothing. Calibration needs the ratios of the held-out
+        rows, and the same pass works out those of all others for ``score``.
+        """
+        labelled = examples.where("blocked IS NOT NULL")
         held_out = F.pmod(F.xxhash64("address"), F.lit(training.holdout_folds)) == 0
-        markov = MarkovPair.count(examples.where(~held_out), training)
-        tests = examples.where(held_out)
+        markov = MarkovPair.count(labelled.where(~held_out), training)
+        ratios = store(markov.log_ratios(examples), "url-scores")
         bins = (
-            tests.select(address_digest(F.col("address")).alias("digest"), "blocked")
-            .join(markov.log_ratios(tests), "digest")
+            labelled.where(held_out)
+            .select(address_digest(F.col("address")).alias("digest"), "blocked")
+            .join(ratios, "digest")
             .groupBy(F.round("log_ratio", SCORE_DECIMALS))
             .agg(F.count_if("blocked"), F.expr("count_if(NOT blocked)"))
         )
-        return cls(markov, *fit_logistic(sorted(bins.collect())))
+        return cls(markov, *fit_logistic(sorted(bins.collect())), ratios)
+
+    def score(self, addresses: DataFrame | None = None) -> DataFrame:
+        """``digest``, ``log_ratio`` and ``block_probability`` of distinct ``address`` values.
 
-    def score(self, addresses: DataFrame) -> DataFrame:
-        """``digest``, ``log_ratio`` and ``block_probability`` of distinct ``address`` values."""
+        Without a table, those of the addresses that ``fit`` was given.
+        """
+        ratios = self.own_ratios if addresses is None else self.markov.log_ratios(addresses)
         odds = F.exp(-(F.col("log_ratio") * self.slope + self.intercept))
-        return self.markov.log_ratios(addresses).withColumn("block_probability", 1 / (1 + odds))
+        return ratios.withColumn("block_probability", 1 / (1 + odds))
